@@ -1,0 +1,43 @@
+"""Orders and lines seen per person. A person is a ``customer_unique_id`` and may own several accounts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillmart.frames import Tables
+from tillmart.functions.orders import is_valid, line_total, purchase_date
+from tillmart.operators.joins import lookup
+from tillmart.plans.gold.dimensions import translate_categories
+
+PERSON = "customer_unique_id"
+
+
+def as_of_date(silver: Tables) -> DataFrame:
+    """One row with the latest purchase date of any order."""
+    return silver["orders"].agg(F.max(purchase_date()).alias("as_of_date"))
+
+
+def valid_orders(silver: Tables) -> DataFrame:
+    """The typed orders that are dated and not canceled, with their ``purchase_date``."""
+    return silver["orders"].where(is_valid()).withColumn("purchase_date", purchase_date())
+
+
+def with_person(rows: DataFrame, silver: Tables) -> DataFrame:
+    """Add the person behind each row's ``customer_id``, leaving out rows that have none."""
+    owners = silver["customers"].select("customer_id", PERSON).where(F.isnotnull(PERSON))
+    return lookup(rows.where(F.isnotnull("customer_id")), owners, "customer_id", "inner")
+
+
+def categorized_lines(silver: Tables, only_categorized: bool = True) -> DataFrame:
+    """Each line's ``order_id``, English ``category`` and ``line_total``."""
+    products = translate_categories(silver["products"], silver["category_translation"])
+    categories = products.select("product_id", F.col("product_category_english").alias("category")).dropna()
+    lines = silver["order_items"].select("order_id", "product_id", line_total().alias("line_total"))
+    return lookup(lines, categories, "product_id", "inner" if only_categorized else "left").drop("product_id")
+
+
+def person_lines(silver: Tables) -> DataFrame:
+    """The categorized lines of people's valid orders, with the person and the ``purchase_date``."""
+    orders = with_person(valid_orders(silver), silver).select("order_id", PERSON, "purchase_date")
+    return lookup(categorized_lines(silver), orders, "order_id", "inner")
