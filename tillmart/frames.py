@@ -9,15 +9,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-Tables = Mapping[str, DataFrame]
+Builder = Callable[[str], DataFrame]
 
 
-class LazyTables(Mapping[str, DataFrame]):
-    """Tables that are planned on first use, so that a job lists only the files it reads."""
+class Tables(Mapping[str, DataFrame]):
+    """Tables by name. Each is planned on first use, so that a job lists only the files it reads."""
 
-    def __init__(self, names: Iterable[str], build: Callable[[str], DataFrame]):
+    def __init__(self, names: Iterable[str], build: Builder, source: Builder | None = None):
         self._frames: dict[str, DataFrame | None] = dict.fromkeys(names)
         self._build = build
+        self._source = source or self.__getitem__
+
+    @classmethod
+    def of(cls, frames: Mapping[str, DataFrame]) -> Tables:
+        return cls(frames, frames.__getitem__)
+
+    def source(self, name: str) -> DataFrame:
+        """The stored rows that a table is made from. They have much the same keys and need no shuffle to read."""
+        return self._source(name)
+
+    def replacing(self, **frames: DataFrame) -> Tables:
+        """These tables, with some exchanged or added."""
+
+        def or_replacement(original: Builder) -> Builder:
+            return lambda name: frames[name] if name in frames else original(name)
+
+        return Tables([*self, *frames], or_replacement(self.__getitem__), or_replacement(self.source))
 
     def __getitem__(self, name: str) -> DataFrame:
         if self._frames[name] is None:

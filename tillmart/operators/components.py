@@ -7,6 +7,8 @@ needs only a logarithmic number of passes. No step gathers a node's neighbours i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,14 +22,18 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
-def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    step = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
-    return lookup(rows, step, column).withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _follow(rows: DataFrame, columns: Iterable[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in ``columns`` of a written table by their leaders, where they have one."""
+    followed = rows
+    for column in columns:
+        step = leaders.select(F.col("node").alias(column), F.col("component").alias("_leader"))
+        followed = lookup(followed, step, column, source=rows).withColumn(column, F.coalesce("_leader", column))
+        followed = followed.select(rows.columns)
+    return followed
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    between = _follow(_follow(links, "a", leaders), "b", leaders).where(F.col("a") != F.col("b"))
+    between = _follow(links, ["a", "b"], leaders).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -41,5 +47,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     for leaders in reversed(passes):
-        labels = _follow(leaders, "component", labels)
-    return labels.select("node", "component")
+        labels = _follow(leaders, ["component"], labels)
+    return labels

@@ -5,44 +5,46 @@ No side is broadcast by hint: Spark broadcasts a table when it finds it small, a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
 _SAMPLE_FRACTION = 0.001
 _MAX_HOT_KEYS = 256
+_ONE_TASK_BYTES = 4 * 2**20
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> dict[str, list]:
-    """Per column, the heaviest values that a sample puts at ``min_rows`` rows or more.
+def _stored_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The heaviest keys that a sample puts at ``min_rows`` rows or more.
 
     The answer only steers how :func:`lookup` spreads its work. A key that is missed is still joined.
     """
-    sample = rows.select(*columns).sample(_SAMPLE_FRACTION, seed=1)
-    counts = sample.unpivot([], list(columns), "column", "key").dropna().groupBy("column", "key").count()
+    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=1).dropna().groupBy(key).count()
     heaviest = counts.where(F.col("count") >= min_rows * _SAMPLE_FRACTION).orderBy(F.desc("count"))
-    found = heaviest.take(_MAX_HOT_KEYS)
-    return {column: [row.key for row in found if row.column == column] for column in columns}
+    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot: Sequence = ()) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", source: DataFrame | None = None) -> DataFrame:
     """Join many rows to the one row of ``table`` that has their key, without overloading a task.
 
-    The join runs on the key and a salt. Rows with a null key or one of the ``hot`` keys take the salt from
+    The join runs on the key and a salt. ``source`` is the stored table that the rows' keys come from; unless
+    one task could hold it anyway, it is sampled for hot keys. Rows with a hot or null key take the salt from
     their input partition, which a retried task reproduces, and so spread over all tasks. Only the table's
     hot rows are repeated for every salt.
 
-    Skew that nobody announced is left to adaptive execution. It can split a partition only if both sides
-    come straight from a shuffle, which the salt ensures even when ``table`` was just grouped by the key.
+    Any skew that remains is left to adaptive execution. That can split a partition only if both sides come
+    straight from a shuffle, which the salt ensures even when ``table`` was just grouped by the key.
     """
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     own_salt = F.pmod(F.hash(key), F.lit(salts))
     spread, table_salt = F.isnull(key), own_salt
-    if hot:
-        is_hot = F.col(key).isin(*hot)
+    if source is not None and _stored_bytes(source) > _ONE_TASK_BYTES and (hot := hot_keys(source, key)):
+        is_hot = F.col(key).isin(hot)
         spread = spread | is_hot
         table_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own_salt)))
     salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(own_salt))
@@ -50,12 +52,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", hot:
 
 
 def resolve_key(
-    facts: DataFrame, dimension: DataFrame, business_id: str, surrogate_key: str, hot: Sequence = ()
+    facts: DataFrame, dimension: DataFrame, business_id: str, surrogate_key: str, source: DataFrame | None = None
 ) -> DataFrame:
     """Add a dimension's surrogate key. Key and id are both null where the dimension lacks the id."""
-    known = dimension.select(business_id, surrogate_key, F.col(business_id).alias("_known_id"))
-    resolved = lookup(facts, known, business_id, hot=hot)
-    return resolved.drop(business_id).withColumnRenamed("_known_id", business_id)
+    resolved = lookup(facts, dimension.select(business_id, surrogate_key), business_id, source=source)
+    return resolved.withColumn(business_id, F.when(F.isnotnull(surrogate_key), F.col(business_id)))
 
 
 def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import whole_quotient
@@ -40,17 +40,17 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, cell_width:
     ranked. A task therefore sees one row per cell of the value range, or one per distinct value of a cell,
     however many rows a group has.
     """
-    levels = rows.groupBy(*group, value).agg(F.count("*").alias("_rows"))
-    levels = levels.withColumn("_cell", F.floor(F.col(value).cast("double") / float(cell_width)))
+    placed = rows.withColumn("_cell", F.floor(F.col(value).cast("double") / float(cell_width)))
+    cell, count = [*group, "_cell"], F.count("*").alias("_rows")
 
-    def holds_middle(before):
+    def holds_middle(before: Column) -> Column:
         size = F.col("value_count")
         return (before <= whole_quotient(size, 2)) & (before + F.col("_rows") >= whole_quotient(size + 1, 2))
 
-    cells = _accumulate(levels.groupBy(*group, "_cell").agg(F.sum("_rows").alias("_rows")), group, "_cell")
+    cells = _accumulate(placed.groupBy(*cell).agg(count), group, "_cell")
     cells = cells.withColumnsRenamed({"_before": "_before_cell", "_total": "value_count"})
     middle_cells = cells.where(holds_middle(F.col("_before_cell"))).drop("_rows")
 
-    candidates = _accumulate(levels.join(middle_cells, [*group, "_cell"]), [*group, "_cell"], value)
+    candidates = _accumulate(placed.groupBy(*cell, value).agg(count).join(middle_cells, cell), cell, value)
     middle = candidates.where(holds_middle(F.col("_before_cell") + F.col("_before")))
     return middle.groupBy(*group, "value_count").agg(F.avg(value).alias("median"))

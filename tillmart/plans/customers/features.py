@@ -11,7 +11,7 @@ from tillmart.functions.dates import days_between
 from tillmart.functions.orders import delay_days, delivery_days
 from tillmart.operators.aggregates import most_frequent
 from tillmart.operators.joins import attach_scalars
-from tillmart.plans.customers.people import PERSON, as_of_date, person_lines, valid_orders, with_person
+from tillmart.plans.relations import PERSON, as_of_date, person_lines, valid_orders, with_person
 from tillmart.plans.logistics.delivery import mean_rating, ratings_per_order
 from tillmart.plans.segmentation.metrics import paid_per_order
 

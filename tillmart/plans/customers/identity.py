@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import lookup
-from tillmart.plans.customers.people import PERSON
+from tillmart.plans.relations import PERSON
 from tillmart.sources.scratch import materialize
 
 
@@ -20,11 +20,12 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     filings = raw_customers.select("customer_id", PERSON).where(F.isnotnull("customer_id"))
     accounts = materialize(filings.groupBy("customer_id").agg(F.min(PERSON).alias("home"), F.max(PERSON).alias("last")))
     refiled = accounts.where(F.col("home") != F.col("last")).select("customer_id", "home")
-    links = lookup(filings, refiled, "customer_id", "inner").where(F.col(PERSON) != F.col("home"))
+    links = lookup(filings, refiled, "customer_id", "inner", raw_customers).where(F.col(PERSON) != F.col("home"))
     components = materialize(connected_components(links.select("home", PERSON).distinct()))
 
-    filed = lookup(accounts.where(F.isnotnull("home")), components.withColumnRenamed("node", "home"), "home")
-    members = filed.select("customer_id", F.coalesce("component", "home").alias("component"))
+    homes = components.withColumnRenamed("node", "home")
+    filed = lookup(accounts.where(F.isnotnull("home")), homes, "home", source=accounts)
+    members = materialize(filed.select("customer_id", F.coalesce("component", "home").alias("component")))
     groups = (
         members.groupBy("component")
         .agg(F.min("customer_id").alias("group_id"), F.count("*").alias("accounts"))
@@ -32,4 +33,5 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
         .fillna({"person_ids": 1})
     )
     unfiled = accounts.where(F.isnull("home")).select("customer_id", "customer_id", F.lit(1), F.lit(0))
-    return lookup(members, groups, "component").select("customer_id", "group_id", "accounts", "person_ids").union(unfiled)
+    grouped = lookup(members, groups, "component", source=members)
+    return grouped.select("customer_id", "group_id", "accounts", "person_ids").union(unfiled)

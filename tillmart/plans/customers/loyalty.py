@@ -9,7 +9,7 @@ from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
 from tillmart.functions.dates import days_between
 from tillmart.operators.joins import attach_scalars
-from tillmart.plans.customers.people import PERSON, as_of_date, valid_orders, with_person
+from tillmart.plans.relations import PERSON, as_of_date, valid_orders, with_person
 from tillmart.plans.segmentation.metrics import paid_per_order
 
 

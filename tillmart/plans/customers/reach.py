@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.operators.joins import lookup
-from tillmart.plans.customers.people import categorized_lines, valid_orders
+from tillmart.plans.relations import by_customer, categorized_lines, lines_of, valid_orders
 from tillmart.plans.quality.profiles import SKETCH_BITS
 
 SKETCHES = "customer_sketches"
@@ -21,9 +20,9 @@ def customer_sketches(silver: Tables) -> DataFrame:
     """Per category and purchase month, the lines of known customers' valid orders and a sketch of who bought."""
     month = F.trunc("purchase_date", "month").alias("purchase_month")
     orders = valid_orders(silver).select("order_id", "customer_id", month)
-    known = lookup(orders, silver["customers"].select("customer_id"), "customer_id", "inner")
+    known = by_customer(orders, silver["customers"].select("customer_id"), silver, "inner")
     buyers = known.select("order_id", "purchase_month", F.xxhash64("customer_id").alias("buyer"))
-    lines = lookup(categorized_lines(silver, only_categorized=False), buyers, "order_id", "inner")
+    lines = lines_of(buyers, categorized_lines(silver, "left"), silver)
     return lines.groupBy("category", "purchase_month").agg(
         F.count("*").alias("units"), F.hll_sketch_agg("buyer", SKETCH_BITS).alias("sketch")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
 from tillmart.operators.joins import attach_scalars, lookup
-from tillmart.plans.customers.people import PERSON, categorized_lines, person_lines, valid_orders
+from tillmart.plans.relations import PERSON, categorized_lines, person_lines, valid_orders
 from tillmart.sources.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def category_affinity(silver: Tables) -> DataFrame:
 
     shares = pairs.withColumn("person_share", F.col("units") / F.sum("units").over(Window.partitionBy(PERSON)))
     lift = F.col("person_share") / F.col("market_share")
-    return lookup(shares, market, "category").select(*shares.columns, lift.alias("lift"))
+    return lookup(shares, market, "category", source=pairs).select(*shares.columns, lift.alias("lift"))
 
 
 def baskets(silver: Tables) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.frames import Tables
 from tillmart.functions.dates import calendar_parts, date_key
 from tillmart.functions.orders import purchase_date
 from tillmart.operators.aggregates import named
@@ -19,24 +20,26 @@ from tillmart.schemas import STAR
 DEFAULT_SPAN = (date(2016, 1, 1), date(2019, 12, 31))
 
 
-def dim_customer(customers: DataFrame) -> DataFrame:
-    return add_surrogate_key(customers, "customer_id", "customer_key")
+def dim_customer(silver: Tables) -> DataFrame:
+    return add_surrogate_key(silver["customers"], "customer_id", "customer_key")
 
 
-def dim_seller(sellers: DataFrame) -> DataFrame:
-    return add_surrogate_key(sellers, "seller_id", "seller_key")
+def dim_seller(silver: Tables) -> DataFrame:
+    return add_surrogate_key(silver["sellers"], "seller_id", "seller_key")
 
 
-def translate_categories(products: DataFrame, translation: DataFrame) -> DataFrame:
+def with_english_category(products: DataFrame, silver: Tables) -> DataFrame:
     """Add ``product_category_english``, matching names in lower case; it is null without a match."""
-    match = F.lower("product_category_name").alias("_category")
-    english = translation.select(match, F.col("product_category_name_english").alias("product_category_english"))
-    return lookup(products.select("*", match), english, "_category").drop("_category")
+    match = F.lower(F.trim("product_category_name")).alias("_category")
+    english = F.col("product_category_name_english").alias("product_category_english")
+    translation = silver["category_translation"].select(match, english)
+    source = silver.source("products").select("*", match)
+    return lookup(products.select("*", match), translation, "_category", source=source).drop("_category")
 
 
-def dim_product(products: DataFrame, translation: DataFrame) -> DataFrame:
-    keyed = add_surrogate_key(products, "product_id", "product_key")
-    return translate_categories(keyed, translation).select(STAR["dim_product"].columns)
+def dim_product(silver: Tables) -> DataFrame:
+    keyed = add_surrogate_key(silver["products"], "product_id", "product_key")
+    return with_english_category(keyed, silver).select(STAR["dim_product"].columns)
 
 
 def purchase_span(orders: DataFrame) -> DataFrame:

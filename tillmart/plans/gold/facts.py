@@ -1,12 +1,10 @@
 """The three facts. Each has exactly the rows of its silver source, because no lookup drops or repeats a row.
 
-``hot`` maps a column to those of its values that so many rows share that the lookup should spread them.
+``source`` is the stored table behind the rows, in which the lookups search for hot keys to spread.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,8 +14,6 @@ from tillmart.functions.dates import date_key
 from tillmart.operators.joins import lookup, resolve_key
 from tillmart.schemas import STAR
 
-HotKeys = Mapping[str, Sequence[str]]
-
 ORDER_DATE_KEYS = {
     "purchase_date_key": "order_purchase_timestamp",
     "approved_date_key": "order_approved_at",
@@ -46,27 +42,27 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(derived).drop("shipping_limit_date")
 
 
-def fact_orders(orders: DataFrame, star: Tables, hot: HotKeys) -> DataFrame:
-    resolved = _resolve(describe_orders(orders), star, "customer", hot)
+def fact_orders(orders: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    resolved = _resolve(describe_orders(orders), star, "customer", source)
     return resolved.select(STAR["fact_orders"].columns)
 
 
-def fact_order_items(lines: DataFrame, star: Tables, hot: HotKeys) -> DataFrame:
-    resolved = with_customer_of_order(describe_lines(lines), star["fact_orders"], hot)
+def fact_order_items(lines: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    resolved = with_customer_of_order(describe_lines(lines), star["fact_orders"], source)
     for entity in ("product", "seller"):
-        resolved = _resolve(resolved, star, entity, hot)
+        resolved = _resolve(resolved, star, entity, source)
     return resolved.select(STAR["fact_order_items"].columns)
 
 
-def fact_payments(payments: DataFrame, star: Tables, hot: HotKeys) -> DataFrame:
-    return with_customer_of_order(payments, star["fact_orders"], hot).select(STAR["fact_payments"].columns)
+def fact_payments(payments: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    return with_customer_of_order(payments, star["fact_orders"], source).select(STAR["fact_payments"].columns)
 
 
-def with_customer_of_order(rows: DataFrame, order_fact: DataFrame, hot: HotKeys) -> DataFrame:
+def with_customer_of_order(rows: DataFrame, order_fact: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Take the customer from the order fact, where it is already resolved, which saves the rows a shuffle."""
-    buyers = order_fact.where(F.isnotnull("customer_id")).select("order_id", "customer_key", "customer_id")
-    return lookup(rows, buyers, "order_id", hot=hot.get("order_id", ()))
+    buyers = order_fact.where(F.isnotnull("customer_key")).select("order_id", "customer_key", "customer_id")
+    return lookup(rows, buyers, "order_id", source=source)
 
 
-def _resolve(rows: DataFrame, star: Tables, entity: str, hot: HotKeys) -> DataFrame:
-    return resolve_key(rows, star[f"dim_{entity}"], f"{entity}_id", f"{entity}_key", hot.get(f"{entity}_id", ()))
+def _resolve(rows: DataFrame, star: Tables, entity: str, source: DataFrame | None = None) -> DataFrame:
+    return resolve_key(rows, star[f"dim_{entity}"], f"{entity}_id", f"{entity}_key", source)

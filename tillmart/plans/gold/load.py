@@ -28,22 +28,21 @@ def stage_star(
 ) -> tuple[list[Version], Tables]:
     """Write the tables named in ``only``, each fact from the written dimensions, and return them unpublished."""
     gold.create({name: STAR[name].schema for name in only})
-    versions: list[Version] = []
-    staged: dict[str, DataFrame] = {}
+    versions, star = [], Tables.of({})
 
     def stage(name: str) -> Version:
-        rows = build_table(name, silver, staged)
+        rows = build_table(name, silver, star)
         if clustered and name == "fact_orders":
             return gold.stage(name, layout.cluster_orders(rows), partition_by=layout.MONTH)
         if clustered and name == "fact_order_items":
-            return gold.stage(name, layout.cluster_lines(rows, staged))
+            return gold.stage(name, layout.cluster_lines(rows, star))
         return gold.stage(name, rows)
 
     for wave in WAVES:
-        for version in in_parallel(gold.spark, stage, [name for name in wave if name in only]):
-            versions.append(version)
-            staged[version.table] = gold.open(version)
-    return versions, staged
+        staged = in_parallel(gold.spark, stage, [name for name in wave if name in only])
+        star = star.replacing(**{version.table: gold.open(version) for version in staged})
+        versions += staged
+    return versions, star
 
 
 def store_star(silver: Tables, gold: Layer, only: Collection[str] = tuple(STAR), clustered: bool = False) -> Tables:

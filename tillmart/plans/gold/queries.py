@@ -9,14 +9,11 @@ from tillmart.plans.gold import load
 from tillmart.plans.gold.layout import probe_lookups
 from tillmart.plans.gold.star import star_tables, unresolved_star
 from tillmart.plans.silver.queries import silver_of
-from tillmart.plans.silver.tables import clean_tables, converted_tables
-from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Tables:
-    raw = raw_tables(spark, data_dir)
-    return star_tables(clean_tables(raw), sampled=converted_tables(raw))
+    return star_tables(silver_of(spark, data_dir))
 
 
 def unresolved_star_of(spark: SparkSession, data_dir: str) -> Tables:

@@ -4,56 +4,53 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tillmart.frames import LazyTables, Tables
-from tillmart.operators.joins import hot_keys
+from tillmart.frames import Tables
 from tillmart.plans.gold import dimensions, facts
 from tillmart.schemas import STAR
 
 _DIMENSIONS = {
-    "dim_customer": lambda silver: dimensions.dim_customer(silver["customers"]),
-    "dim_seller": lambda silver: dimensions.dim_seller(silver["sellers"]),
-    "dim_product": lambda silver: dimensions.dim_product(silver["products"], silver["category_translation"]),
+    "dim_customer": dimensions.dim_customer,
+    "dim_seller": dimensions.dim_seller,
+    "dim_product": dimensions.dim_product,
     "dim_date": lambda silver: dimensions.dim_date(dimensions.purchase_span(silver["orders"])),
 }
 
-# Per fact: its builder, its silver source and the columns that it looks up.
+# Per fact: its silver table, its columns that need no lookup, and its whole builder.
 _FACTS = {
-    "fact_orders": (facts.fact_orders, "orders", ["customer_id"]),
-    "fact_order_items": (facts.fact_order_items, "order_items", ["order_id", "product_id", "seller_id"]),
-    "fact_payments": (facts.fact_payments, "order_payments", ["order_id"]),
+    "fact_orders": ("orders", facts.describe_orders, facts.fact_orders),
+    "fact_order_items": ("order_items", facts.describe_lines, facts.fact_order_items),
+    "fact_payments": ("order_payments", lambda payments: payments, facts.fact_payments),
 }
 
 # Tables of one wave depend only on earlier waves.
 WAVES = (tuple(_DIMENSIONS), ("fact_orders",), ("fact_order_items", "fact_payments"))
 
 
-def build_table(name: str, silver: Tables, star: Tables, sampled: Tables | None = None) -> DataFrame:
-    """Plan one table, taking the tables it depends on from ``star``.
-
-    A fact first samples its source for hot keys, or its namesake in ``sampled`` if that is cheaper to read.
-    """
+def build_table(name: str, silver: Tables, star: Tables) -> DataFrame:
+    """Plan one table, taking the tables that it depends on from ``star``."""
     if name in _DIMENSIONS:
         return _DIMENSIONS[name](silver)
-    build, source, looked_up = _FACTS[name]
-    return build(silver[source], star, hot_keys((sampled or silver)[source], looked_up))
+    origin, _, build = _FACTS[name]
+    return build(silver[origin], star, silver.source(origin))
 
 
-def star_tables(silver: Tables, sampled: Tables | None = None) -> Tables:
+def star_tables(silver: Tables) -> Tables:
     """All seven tables; nothing is stored."""
-    star = LazyTables(STAR, lambda name: build_table(name, silver, star, sampled))
+    star = Tables(STAR, lambda name: build_table(name, silver, star))
     return star
 
 
 def unresolved_star(silver: Tables) -> Tables:
     """The dimensions, and the facts with their ids as the source gave them and without surrogate keys.
 
-    Segments and reports aggregate the facts first and consult the dimensions afterwards, so they give the
-    same answers on this as on a stored star, and need none of its row-by-row lookups.
+    Segments and reports consult the dimensions themselves, mostly after aggregating. So they give the same
+    answers on this as on a stored star, and a single report is spared the star's row-by-row lookups.
     """
-    builders = {
-        **_DIMENSIONS,
-        "fact_orders": lambda silver: facts.describe_orders(silver["orders"]),
-        "fact_order_items": lambda silver: facts.describe_lines(silver["order_items"]),
-        "fact_payments": lambda silver: silver["order_payments"],
-    }
-    return LazyTables(builders, lambda name: builders[name](silver))
+
+    def build(name: str) -> DataFrame:
+        if name in _DIMENSIONS:
+            return _DIMENSIONS[name](silver)
+        origin, describe, _ = _FACTS[name]
+        return describe(silver[origin])
+
+    return Tables(STAR, build, source=lambda fact: silver.source(_FACTS[fact][0]))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
+from tillmart.functions.dates import date_literal
 from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.changes import CHANGE_KIND, effective_changes
 from tillmart.operators.dedupe import latest_by_key
@@ -47,7 +48,7 @@ class FactChanges:
 
     @classmethod
     def from_log(cls, updates: DataFrame, star: Tables) -> FactChanges:
-        after = materialize(with_month(fact_orders(latest_orders(updates), star, hot={})))
+        after = materialize(with_month(fact_orders(latest_orders(updates), star)))
         before = with_month(star["fact_orders"]).join(after, "order_id", "left_semi")
         return cls(materialize(before), after)
 
@@ -59,21 +60,15 @@ class FactChanges:
 def stage_order_fact(changes: FactChanges, gold: Layer) -> Version:
     """Rewrite the purchase months that the changes touch; the other months keep their files.
 
-    A fact that is not yet stored by month is laid out that way, once.
+    For a fact that is not stored by month, the changed rows alone are written.
     """
-    stored = gold.read("fact_orders")
-
-    def merged(rows: DataFrame) -> DataFrame:
-        return cluster_orders(rows.join(changes.after, "order_id", "left_anti").unionByName(changes.after))
-
     if gold.version("fact_orders").partition_by != MONTH:
-        return gold.stage("fact_orders", merged(with_month(stored)), partition_by=MONTH)
+        return gold.stage_changes("fact_orders", changes.after.drop(MONTH), ["order_id"])
     # One value per calendar month at most.
     months = [row[MONTH] for row in changes.touched(MONTH).collect()]
-    is_touched = F.col(MONTH).cast("string").isin([month.isoformat() for month in months if month])
-    if None in months:
-        is_touched |= F.isnull(MONTH)
-    return gold.stage_partitions("fact_orders", merged(stored.where(is_touched)), MONTH, months)
+    is_touched = F.col(MONTH).isin([date_literal(month) for month in months]) | (F.isnull(MONTH) & (None in months))
+    unchanged = gold.read("fact_orders").where(is_touched).join(changes.after, "order_id", "left_anti")
+    return gold.stage_partitions("fact_orders", cluster_orders(unchanged.unionByName(changes.after)), MONTH, months)
 
 
 def refresh_order_fact(updates: DataFrame, gold: Layer) -> DataFrame:
@@ -82,7 +77,7 @@ def refresh_order_fact(updates: DataFrame, gold: Layer) -> DataFrame:
     changes = FactChanges.from_log(updates, star)
     gold.publish(stage_order_fact(changes, gold))
 
-    sides = {"before": with_month(star["fact_orders"]), "after": gold.read("fact_orders"), "log": changes.touched(MONTH)}
+    sides = {"before": with_month(star["fact_orders"]), "after": with_month(gold.read("fact_orders")), "log": changes.touched(MONTH)}
     after = F.col("side") == "after"
     return (
         stack_labeled(sides, "side")
@@ -107,9 +102,10 @@ def stage_rescored_snapshot(changes: FactChanges, star: Tables, gold: Layer) ->
     affected = changes.touched("customer_id").dropna()
     orders = star["fact_orders"]
     without_customer = orders.where(F.isnull("customer_id"))
-    their_orders = materialize(lookup(orders, affected, "customer_id", "inner").unionByName(without_customer))
-    their_payments = lookup(star["fact_payments"], their_orders.select("order_id"), "order_id", "inner")
-    recomputed = keyed_totals({**star, "fact_orders": their_orders, "fact_payments": their_payments})
+    their_orders = materialize(lookup(orders, affected, "customer_id", "inner", orders).unionByName(without_customer))
+    payments = star["fact_payments"]
+    their_payments = lookup(payments, their_orders.select("order_id"), "order_id", "inner", payments)
+    recomputed = keyed_totals(star.replacing(fact_orders=their_orders, fact_payments=their_payments))
 
     untouched = star[SNAPSHOT.name].join(affected, "customer_id", "left_anti")
     carried = untouched.withColumn("last_purchase_date", F.date_sub("snapshot_date", F.col("recency_days")))
@@ -122,7 +118,7 @@ def refresh_segments(updates: DataFrame, gold: Layer) -> DataFrame:
     star = gold.tables()
     changes = FactChanges.from_log(updates, star)
     fact = stage_order_fact(changes, gold)
-    snapshot, notes = stage_rescored_snapshot(changes, {**star, "fact_orders": gold.open(fact)}, gold)
+    snapshot, notes = stage_rescored_snapshot(changes, star.replacing(fact_orders=gold.open(fact)), gold)
     gold.publish(fact, snapshot, notes=notes)
     return segment_changes(star, gold.tables())
 

@@ -41,5 +41,5 @@ def rfm_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored segments up to date with the change log, and show each customer's previous segment."""
     gold = Layer.temporary(spark, "gold")
     tables = ("dim_customer", "fact_orders", "fact_payments")
-    refresh_snapshot(store_star(silver_of(spark, data_dir), gold, tables, clustered=True), gold)
+    refresh_snapshot(store_star(silver_of(spark, data_dir), gold, tables), gold)
     return refresh_segments(order_updates(spark, data_dir), gold)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions import orders as terms
-from tillmart.operators.joins import lookup
+from tillmart.plans.relations import by_customer
 
 
 def ratings_per_order(reviews: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def delivery_performance(silver: Tables) -> DataFrame:
     )
     states = silver["customers"].select("customer_id", F.upper("customer_state").alias("customer_state"))
     return (
-        lookup(delivered, states, "customer_id")
+        by_customer(delivered, states, silver)
         .groupBy("purchase_month", "customer_state")
         .agg(
             F.count("*").alias("orders"),

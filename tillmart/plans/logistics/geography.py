@@ -14,7 +14,7 @@ from tillmart.functions.orders import delivery_days
 from tillmart.operators.aggregates import most_frequent
 from tillmart.operators.joins import lookup
 from tillmart.operators.quantiles import exact_median
-from tillmart.plans.customers.people import valid_orders
+from tillmart.plans.relations import by_customer, lines_of, valid_orders
 from tillmart.sources.scratch import materialize
 
 ZIP = "zip_code_prefix"
@@ -53,13 +53,15 @@ def shipments(lines: DataFrame, orders: DataFrame, silver: Tables) -> DataFrame:
     centres = materialize(zip_centres(silver["geolocation"]).select(ZIP, F.struct("lat", "lng").alias("place")))
 
     def places(entity: str) -> DataFrame:
-        addresses = silver[f"{entity}s"].select(f"{entity}_id", F.col(f"{entity}_{ZIP}").alias(ZIP))
-        return lookup(addresses, centres, ZIP, "inner").select(f"{entity}_id", F.col("place").alias(f"{entity}_place"))
+        table, prefix = f"{entity}s", f"{entity}_{ZIP}"
+        addresses = silver[table].select(f"{entity}_id", F.col(prefix).alias(ZIP))
+        source = silver.source(table).withColumn(ZIP, F.col(prefix).try_cast("int"))
+        return lookup(addresses, centres, ZIP, "inner", source).drop(ZIP).withColumnRenamed("place", f"{entity}_place")
 
-    leaving = lookup(lines, places("seller"), "seller_id")
-    arriving = lookup(orders, places("customer"), "customer_id")
+    leaving = lookup(lines, places("seller"), "seller_id", source=silver.source("order_items"))
+    arriving = by_customer(orders, places("customer"), silver)
     distance = great_circle_km(F.col("seller_place"), F.col("customer_place"))
-    return lookup(leaving, arriving, "order_id", "inner").withColumn("distance_km", distance)
+    return lines_of(arriving, leaving, silver).withColumn("distance_km", distance)
 
 
 def freight_by_distance(silver: Tables, band_km: int = 250) -> DataFrame:

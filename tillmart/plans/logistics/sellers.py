@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import or_zero, total
 from tillmart.functions.orders import delivery_days, line_total
-from tillmart.operators.joins import lookup
 from tillmart.operators.quantiles import histogram_percentiles
-from tillmart.plans.customers.people import valid_orders
+from tillmart.plans.relations import by_customer, lines_of, valid_orders
 from tillmart.plans.logistics.delivery import mean_rating, ratings_per_order
 
 
@@ -19,12 +18,12 @@ def scorecard(silver: Tables) -> DataFrame:
     rated = valid_orders(silver).join(ratings_per_order(silver["order_reviews"]), "order_id", "left")
     known = silver["customers"].select("customer_id", F.col("customer_id").alias("buyer"))
     of_order = ["order_id", "buyer", "ratings", "stars"]
-    orders = lookup(rated, known, "customer_id").select(*of_order, "order_delivered_carrier_date")
+    orders = by_customer(rated, known, silver).select(*of_order, "order_delivered_carrier_date")
 
     lines = silver["order_items"].where(F.isnotnull("seller_id")).withColumn("line_total", line_total())
     is_late = F.col("order_delivered_carrier_date") > F.col("shipping_limit_date")
     shares = (
-        lookup(lines, orders, "order_id", "inner")
+        lines_of(orders, lines, silver)
         .groupBy("seller_id", *of_order)
         .agg(F.count("*").alias("units"), F.sum("line_total").alias("sold"), F.count_if(is_late).alias("late"))
     )
@@ -49,7 +48,7 @@ def delivery_percentiles(silver: Tables) -> DataFrame:
     """
     days = valid_orders(silver).select("order_id", delivery_days().alias("days")).where(F.col("days") >= 0)
     lines = silver["order_items"].select("order_id", "seller_id", F.lit(1).alias("units"))
-    timed = lookup(lines, days, "order_id", "inner")
+    timed = lines_of(days, lines, silver)
     percents = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
     percentiles = histogram_percentiles(timed, ["seller_id"], "days", "units", percents)
     return percentiles.join(silver["sellers"], "seller_id", "left_semi")

@@ -28,7 +28,8 @@ def _order_features(silver: Tables) -> DataFrame:
         delivery_days().alias("actual_days"),
         F.when(promised.between(*_PLAUSIBLE_PROMISE), promised).alias("promised_days"),
     )
-    lines = lookup(silver["order_items"], silver["products"].select("product_id", "product_weight_g"), "product_id")
+    weights = silver["products"].select("product_id", "product_weight_g")
+    lines = lookup(silver["order_items"], weights, "product_id", source=silver.source("order_items"))
     parcels = (
         shipments(lines, orders.select("order_id", "customer_id"), silver)
         .groupBy("order_id")

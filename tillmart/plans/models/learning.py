@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.dates import days_between
 from tillmart.operators.joins import attach_scalars
-from tillmart.plans.customers.people import as_of_date, valid_orders
+from tillmart.plans.relations import as_of_date, valid_orders
 from tillmart.sources.layer import Layer
 
 log = logging.getLogger(__name__)

@@ -21,7 +21,7 @@ from tillmart.frames import Tables
 from tillmart.operators.aggregates import stack
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import POSITION, add_surrogate_key, top_k
-from tillmart.plans.customers.people import PERSON, categorized_lines, with_person
+from tillmart.plans.relations import PERSON, categorized_lines, lines_of, with_person
 from tillmart.plans.models.learning import HORIZON_DAYS, aged_orders
 from tillmart.sources.scratch import materialize
 
@@ -91,7 +91,7 @@ def recommend(history: DataFrame, k: int = 5, max_cells: int = MAX_CELLS) -> Dat
     vocabulary = materialize(add_surrogate_key(buyers, "category", "slot", after=-1))
     categories = max(vocabulary.count(), 1)
     bought = F.collect_list(F.struct("slot", "units"))
-    grouped = lookup(history, vocabulary, "category").groupBy(PERSON)
+    grouped = lookup(history, vocabulary, "category", source=history).groupBy(PERSON)
     profiles = materialize(grouped.agg(bought["slot"].alias("slots"), bought["units"].alias("units")))
 
     width = max(max_cells // categories, 1)
@@ -110,7 +110,7 @@ def recommend_categories(silver: Tables, k: int = 5, holdout_days: int = HORIZON
     owners = with_person(aged_orders(silver), silver).select("order_id", PERSON, "age")
     is_history = F.col("age") >= holdout_days
     bought = materialize(
-        lookup(categorized_lines(silver), owners, "order_id", "inner")
+        lines_of(owners, categorized_lines(silver), silver)
         .groupBy(PERSON, "category")
         .agg(F.count_if(is_history).alias("units"), F.bool_or(~is_history).alias("bought_later"))
     )

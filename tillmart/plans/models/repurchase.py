@@ -16,7 +16,7 @@ from tillmart.functions.arithmetic import MONEY, or_zero
 from tillmart.functions.orders import delay_days, delivery_days, is_rated
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.operators.ranking import POSITION, add_position
-from tillmart.plans.customers.people import PERSON, categorized_lines, with_person
+from tillmart.plans.relations import PERSON, categorized_lines, lines_of, with_person
 from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, regress, with_gap_flag
 from tillmart.plans.segmentation.metrics import paid_per_order
 from tillmart.sources.scratch import materialize
@@ -90,11 +90,11 @@ def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     orders = materialize(_person_orders(silver))
     owners = orders.select("order_id", PERSON, "as_of_date", "age")
 
-    reviews = lookup(silver["order_reviews"].where(is_rated()), owners, "order_id", "inner")
+    reviews = lookup(silver["order_reviews"].where(is_rated()), owners, "order_id", "inner", silver.source("order_reviews"))
     answered = (F.col("age") >= F.col("vantage")) & (age_of("review_answer_timestamp") >= F.col("vantage"))
     ratings = _per_vantage(reviews, holdout_days, F.avg(F.when(answered, F.col("review_score"))).alias("rating"))
 
-    lines = lookup(categorized_lines(silver), owners, "order_id", "inner")
+    lines = lines_of(owners, categorized_lines(silver), silver)
     discoveries = lines.groupBy(PERSON, "category").agg(F.max("age").alias("age"))
     breadth = _per_vantage(discoveries, holdout_days, F.count_if(F.col("age") >= F.col("vantage")).alias("categories"))
 

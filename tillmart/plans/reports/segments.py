@@ -18,11 +18,11 @@ from tillmart.plans.segmentation.scoring import SEGMENTS
 TARGET_SEGMENTS = ("At Risk", "Lost")
 
 
-def _with_segment(rows: DataFrame, star: Tables, snapshot: DataFrame) -> DataFrame:
-    """Add the segment of the customer who placed each row's order."""
-    orders = star["fact_orders"].select("order_id", "customer_id")
-    segmented = lookup(orders, snapshot.select("customer_id", "segment_name"), "customer_id", "inner")
-    return lookup(rows, segmented.select("order_id", "segment_name"), "order_id")
+def _with_segment(star: Tables, fact: str, snapshot: DataFrame) -> DataFrame:
+    """The rows of a fact with the segment of the customer who placed their order."""
+    orders, segments = star["fact_orders"], snapshot.select("customer_id", "segment_name")
+    segmented = lookup(orders, segments, "customer_id", "inner", star.source("fact_orders"))
+    return lookup(star[fact], segmented.select("order_id", "segment_name"), "order_id", source=star.source(fact))
 
 
 def _categories(star: Tables) -> DataFrame:
@@ -34,8 +34,7 @@ def _product_sales(lines: DataFrame, *by: str) -> DataFrame:
 
 
 def _product_sales_by_segment(star: Tables, snapshot: DataFrame) -> DataFrame:
-    lines = star["fact_order_items"].select("order_id", "product_id", "line_total")
-    return _product_sales(_with_segment(lines, star, snapshot), "segment_name")
+    return _product_sales(_with_segment(star, "fact_order_items", snapshot), "segment_name")
 
 
 def item_revenue_by_category(star: Tables) -> DataFrame:
@@ -64,7 +63,7 @@ def top_products(star: Tables, snapshot: DataFrame, k: int = 10) -> DataFrame:
 
 def payment_mix(star: Tables, snapshot: DataFrame) -> DataFrame:
     """Payments, orders, revenue and mean installments per segment and payment type."""
-    payments = _with_segment(star["fact_payments"], star, snapshot)
+    payments = _with_segment(star, "fact_payments", snapshot)
     return payments.groupBy("segment_name", F.lower("payment_type").alias("payment_type")).agg(
         F.count("*").alias("payments"),
         F.count_distinct("order_id").alias("orders"),

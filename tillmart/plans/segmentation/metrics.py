@@ -65,10 +65,11 @@ def customer_totals(star: Tables) -> DataFrame:
     return account_totals(purchases(star)).join(star["dim_customer"], "customer_id", "left_semi")
 
 
-def unknown_customer_totals(star: Tables) -> DataFrame:
-    """What the valid orders without a known customer add up to: one row, or none if there are none."""
-    strangers = account_totals(purchases(star)).join(star["dim_customer"], "customer_id", "left_anti")
-    return strangers.groupBy(F.lit(None).cast("string").alias("customer_id")).agg(*_pooled_totals())
+def totals_with_unknown(star: Tables) -> DataFrame:
+    """:func:`customer_totals`, and one row with a null id for all valid orders without a known customer."""
+    known = star["dim_customer"].select("customer_id", F.col("customer_id").alias("known_id"))
+    accounts = account_totals(purchases(star)).join(known, "customer_id", "left")
+    return accounts.groupBy(F.col("known_id").alias("customer_id")).agg(*_pooled_totals())
 
 
 def person_totals(star: Tables) -> DataFrame:

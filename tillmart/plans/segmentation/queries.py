@@ -29,7 +29,7 @@ def rfm_base(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's unranked metrics, and one row without an id for all unknown customers."""
     star = unresolved_star_of(spark, data_dir)
-    totals = metrics.customer_totals(star).unionByName(metrics.unknown_customer_totals(star))
+    totals = metrics.totals_with_unknown(star)
     as_of_date = F.col("snapshot_date").alias("as_of_date")
     return metrics.current_metrics(totals, star).select("customer_id", as_of_date, "last_purchase_date", *METRICS, "aov")
 

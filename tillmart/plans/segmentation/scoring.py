@@ -6,8 +6,10 @@ existing segment reports can be reproduced. Pass ``best_score=5`` to make the na
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +33,8 @@ class Rule:
     f: tuple[int, int] = (1, TOP_SCORE)
     m: tuple[int, int] = (1, TOP_SCORE)
 
-    def matches(self) -> Column:
-        return F.col("r_score").between(*self.r) & F.col("f_score").between(*self.f) & F.col("m_score").between(*self.m)
+    def holds(self, scores: Sequence[int]) -> bool:
+        return all(low <= score <= high for score, (low, high) in zip(scores, (self.r, self.f, self.m)))
 
 
 # The segment names and their score ranges. The first box that holds a customer wins.
@@ -86,13 +88,16 @@ def add_approximate_scores(metrics: DataFrame, accuracy: int = 2000) -> DataFram
 
 
 def add_segments(scored: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add the three-digit ``rfm_code`` and the ``segment_name``."""
-    return scored.withColumns(
-        {
-            "rfm_code": F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score"),
-            "segment_name": F.coalesce(*[F.when(rule.matches(), rule.segment) for rule in rules]),
-        }
-    )
+    """Add the three-digit ``rfm_code`` and the ``segment_name``, which is null if no rule holds.
+
+    The rules are applied to the 125 cells of the cube once, and each row only looks its cell up.
+    """
+    cells = product(range(1, TOP_SCORE + 1), repeat=len(SCORES))
+    names = [next((rule.segment for rule in rules if rule.holds(cell)), None) for cell in cells]
+    r, f, m = map(F.col, SCORES)
+    cell = ((r - 1) * TOP_SCORE + f - 1) * TOP_SCORE + m - 1
+    segment_name = F.get(F.from_json(F.lit(json.dumps(names)), "array<string>"), cell)
+    return scored.withColumns({"rfm_code": r * 100 + f * 10 + m, "segment_name": segment_name})
 
 
 def segment(metrics: DataFrame, entity: str = "customer_id", best_score: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.frames import LazyTables, Tables
+from tillmart.frames import Tables
 from tillmart.operators.dedupe import dedupe_by_key
 from tillmart.schemas import EXTRACTS, Table
 
@@ -44,9 +44,13 @@ def clean_table(raw: DataFrame, table: Table) -> DataFrame:
 
 def converted_tables(raw: Tables) -> Tables:
     """All nine tables, typed but with every raw row."""
-    return LazyTables(EXTRACTS, lambda name: convert(raw[EXTRACTS[name].raw_name], EXTRACTS[name]))
+    return Tables(EXTRACTS, lambda name: convert(raw[EXTRACTS[name].raw_name], EXTRACTS[name]))
 
 
 def clean_tables(raw: Tables) -> Tables:
     """The silver layer as plans over the raw tables; nothing is stored."""
-    return LazyTables(EXTRACTS, lambda name: clean_table(raw[EXTRACTS[name].raw_name], EXTRACTS[name]))
+
+    def clean(name: str) -> DataFrame:
+        return clean_table(raw[EXTRACTS[name].raw_name], EXTRACTS[name])
+
+    return Tables(EXTRACTS, clean, source=lambda name: raw[EXTRACTS[name].raw_name])

@@ -11,16 +11,17 @@ from tillmart.functions.orders import purchase_date
 from tillmart.operators.aggregates import named
 from tillmart.operators.joins import attach_scalars, find_orphans, lookup
 from tillmart.operators.ranking import add_surrogate_key
-from tillmart.plans.customers import people
-from tillmart.plans.gold.dimensions import translate_categories
+from tillmart.plans import relations
+from tillmart.plans.gold.dimensions import with_english_category
 from tillmart.plans.gold.facts import ORDER_DATE_KEYS, with_customer_of_order
-from tillmart.plans.gold.queries import star_of, unresolved_star_of
+from tillmart.plans.gold.queries import unresolved_star_of
+from tillmart.plans.gold.star import star_tables
 from tillmart.plans.silver.queries import silver_of
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that count as purchases: dated and not canceled."""
-    return people.valid_orders(silver_of(spark, data_dir))
+    return relations.valid_orders(silver_of(spark, data_dir))
 
 
 def order_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ def installment_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def translated_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product with the English name of its category, if it has one."""
     silver = silver_of(spark, data_dir)
-    return translate_categories(silver["products"], silver["category_translation"])
+    return with_english_category(silver["products"], silver)
 
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,15 +74,16 @@ def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reviews_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review with the surrogate key of its author, reached through the order."""
-    reviews = silver_of(spark, data_dir)["order_reviews"]
-    resolved = with_customer_of_order(reviews, star_of(spark, data_dir)["fact_orders"], hot={})
+    silver = silver_of(spark, data_dir)
+    order_fact = star_tables(silver)["fact_orders"]
+    resolved = with_customer_of_order(silver["order_reviews"], order_fact, silver.source("order_reviews"))
     return resolved.select("review_id", "order_id", "customer_key", "customer_id", "review_score")
 
 
 def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order and payment; an unpaid order keeps one row with nulls."""
     silver = silver_of(spark, data_dir)
-    joined = lookup(silver["order_payments"], silver["orders"], "order_id", "inner")
+    joined = lookup(silver["order_payments"], silver["orders"], "order_id", "inner", silver.source("order_payments"))
     unpaid = silver["orders"].join(silver["order_payments"].select("order_id").distinct(), "order_id", "left_anti")
     both = joined.unionByName(unpaid, allowMissingColumns=True)
     return both.select("order_id", "order_status", "payment_sequential", "payment_type", "payment_value")
@@ -91,11 +93,11 @@ def order_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's age on the as-of date."""
     silver = silver_of(spark, data_dir)
     age = days_between(purchase_date(), "as_of_date").alias("age_days")
-    return attach_scalars(silver["orders"], people.as_of_date(silver)).select("order_id", "as_of_date", age)
+    return attach_scalars(silver["orders"], relations.as_of_date(silver)).select("order_id", "as_of_date", age)
 
 
 def numbered_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense ``person_key`` for every person, with their number of accounts."""
-    accounts = silver_of(spark, data_dir)["customers"].where(F.isnotnull(people.PERSON))
-    persons = accounts.groupBy(people.PERSON).agg(F.count("*").alias("accounts"))
-    return add_surrogate_key(persons, people.PERSON, "person_key")
+    accounts = silver_of(spark, data_dir)["customers"].where(F.isnotnull(relations.PERSON))
+    persons = accounts.groupBy(relations.PERSON).agg(F.count("*").alias("accounts"))
+    return add_surrogate_key(persons, relations.PERSON, "person_key")

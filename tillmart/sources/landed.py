@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.frames import LazyTables, Tables
+from tillmart.frames import Tables
 from tillmart.schemas import DELIVERIES_SCHEMA, EXTRACTS, ORDER_UPDATES_SCHEMA
 
 
@@ -15,7 +15,7 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The nine text-only tables, under the names they have in the bronze layer."""
     schemas = {table.raw_name: table.raw_schema for table in EXTRACTS.values()}
-    return LazyTables(schemas, lambda name: _read(spark, data_dir, name, schemas[name]))
+    return Tables(schemas, lambda name: _read(spark, data_dir, name, schemas[name]))
 
 
 def order_updates(spark: SparkSession, data_dir: str) -> DataFrame:

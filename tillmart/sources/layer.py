@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillmart.frames import LazyTables, Tables
+from tillmart.frames import Tables
 from tillmart.operators.dedupe import latest_by_key
 from tillmart.sources.files import Folder, Journal
 from tillmart.sources.scratch import scratch_path
@@ -80,7 +80,7 @@ class Layer:
         versions = self.versions()
         if not versions:
             raise TableNotLoaded(f"nothing is loaded in {self.path}")
-        return LazyTables(versions, lambda name: self.open(versions[name]))
+        return Tables(versions, lambda name: self.open(versions[name]))
 
     def read(self, table: str) -> DataFrame:
         version = self.version(table)

@@ -36,6 +36,6 @@ def append_order_lines(raw_lines: DataFrame, gold: LayerSink) -> StreamingQuery:
     """Append lines to their fact, resolved against the orders and dimensions stored at that moment."""
 
     def stage(lines: DataFrame) -> list[Version]:
-        return [gold.layer.stage_append("fact_order_items", fact_order_items(lines, gold.layer.tables(), hot={}))]
+        return [gold.layer.stage_append("fact_order_items", fact_order_items(lines, gold.layer.tables(), source=lines))]
 
     return gold.write(clean_table(raw_lines, EXTRACTS["order_items"]), "fact_order_items", stage)

@@ -61,7 +61,7 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
         if stored.load:
             owners = owners.union(layer.open(stored).join(changed, "order_id", "left_semi").select("customer_id"))
         affected = known.join(owners.distinct(), "customer_id", "left_semi")
-        totals = account_totals(lookup(layer.open(orders), affected, "customer_id", "inner"))
+        totals = account_totals(lookup(layer.open(orders), affected, "customer_id", "inner", source=changed))
         rows = affected.join(totals, "customer_id", "left")
         return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, ["customer_id"], F.isnull("frequency_orders"))]
 
