@@ -36,7 +36,7 @@ def merge_customers(delivered: DataFrame, gold: Layer) -> DataFrame:
     highest_key = before.agg(or_zero(F.max("customer_key"))).scalar()
     newcomers = add_surrogate_key(changes.where(is_new).drop("customer_key"), "customer_id", "customer_key", highest_key)
     rows = changes.where(~is_new).unionByName(newcomers).select(before.columns)
-    gold.publish(gold.stage_changes("dim_customer", rows, ["customer_id"]))
+    gold.publish(gold.stage_changes("dim_customer", rows, "customer_id"))
 
     previous_keys = before.select("customer_id", F.col("customer_key").alias("previous_key"))
     after = gold.read("dim_customer").join(previous_keys, "customer_id", "left")

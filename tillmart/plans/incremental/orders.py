@@ -1,25 +1,15 @@
-"""Applying the order change log. Every job here can be repeated without changing its outcome."""
+"""Merging the order change log into the typed orders. Applying a log a second time changes nothing."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.frames import Tables
-from tillmart.functions.dates import date_literal
-from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.changes import CHANGE_KIND, effective_changes
 from tillmart.operators.dedupe import latest_by_key
-from tillmart.operators.joins import attach_scalars, lookup
-from tillmart.plans.gold.facts import fact_orders
-from tillmart.plans.gold.layout import MONTH, cluster_orders, with_month
-from tillmart.plans.segmentation.metrics import METRICS, as_of
-from tillmart.plans.segmentation.snapshot import keyed_totals, stage_snapshot
 from tillmart.plans.silver.tables import convert
-from tillmart.schemas import EXTRACTS, SNAPSHOT
-from tillmart.sources.layer import Layer, Version
+from tillmart.schemas import EXTRACTS
+from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
 LOG_COLUMNS = ["update_id", "changed_at"]
@@ -35,98 +25,5 @@ def upsert_orders(updates: DataFrame, silver: Layer) -> DataFrame:
     """Merge the log into the stored orders, writing only those that differ. Returns them with their kind."""
     offered = latest_orders(updates).drop(*LOG_COLUMNS)
     changes = materialize(effective_changes(silver.read("orders"), offered, "order_id"))
-    silver.publish(silver.stage_changes("orders", changes.drop(CHANGE_KIND), ["order_id"]))
+    silver.publish(silver.stage_changes("orders", changes.drop(CHANGE_KIND), "order_id"))
     return changes
-
-
-@dataclass(frozen=True)
-class FactChanges:
-    """The order fact's rows for the orders that a log names: as stored, and as the log leaves them."""
-
-    before: DataFrame
-    after: DataFrame
-
-    @classmethod
-    def from_log(cls, updates: DataFrame, star: Tables) -> FactChanges:
-        after = materialize(with_month(fact_orders(latest_orders(updates), star)))
-        before = with_month(star["fact_orders"]).join(after, "order_id", "left_semi")
-        return cls(materialize(before), after)
-
-    def touched(self, column: str) -> DataFrame:
-        """The distinct values that a column has in the changed orders, before or after."""
-        return self.before.select(column).union(self.after.select(column)).distinct()
-
-
-def stage_order_fact(changes: FactChanges, gold: Layer) -> Version:
-    """Rewrite the purchase months that the changes touch; the other months keep their files.
-
-    For a fact that is not stored by month, the changed rows alone are written.
-    """
-    if gold.version("fact_orders").partition_by != MONTH:
-        return gold.stage_changes("fact_orders", changes.after.drop(MONTH), ["order_id"])
-    # One value per calendar month at most.
-    months = [row[MONTH] for row in changes.touched(MONTH).collect()]
-    is_touched = F.col(MONTH).isin([date_literal(month) for month in months]) | (F.isnull(MONTH) & (None in months))
-    unchanged = gold.read("fact_orders").where(is_touched).join(changes.after, "order_id", "left_anti")
-    return gold.stage_partitions("fact_orders", cluster_orders(unchanged.unionByName(changes.after)), MONTH, months)
-
-
-def refresh_order_fact(updates: DataFrame, gold: Layer) -> DataFrame:
-    """Apply the log to the stored order fact, and return each purchase month's counts before and after."""
-    star = gold.tables()
-    changes = FactChanges.from_log(updates, star)
-    gold.publish(stage_order_fact(changes, gold))
-
-    sides = {"before": with_month(star["fact_orders"]), "after": with_month(gold.read("fact_orders")), "log": changes.touched(MONTH)}
-    after = F.col("side") == "after"
-    return (
-        stack_labeled(sides, "side")
-        .groupBy(MONTH)
-        .agg(
-            F.count_if(F.col("side") == "before").alias("orders_before"),
-            F.count_if(after).alias("orders_after"),
-            F.count_if(after & F.col("is_completed")).alias("completed_after"),
-            F.count_if(after & F.col("is_canceled")).alias("canceled_after"),
-            F.count_if(after & F.isnull("customer_key")).alias("unresolved_after"),
-            F.bool_or(F.col("side") == "log").alias("touched"),
-        )
-    )
-
-
-def stage_rescored_snapshot(changes: FactChanges, star: Tables, gold: Layer) -> tuple[Version, dict]:
-    """Stage the snapshot for a ``star`` whose order fact already has the changes.
-
-    Totals are recomputed only for customers who gained, lost or changed an order; the others' come from the
-    stored snapshot. Everybody is scored again, since quintiles are relative and the as-of date can move.
-    """
-    affected = changes.touched("customer_id").dropna()
-    orders = star["fact_orders"]
-    without_customer = orders.where(F.isnull("customer_id"))
-    their_orders = materialize(lookup(orders, affected, "customer_id", "inner", orders).unionByName(without_customer))
-    payments = star["fact_payments"]
-    their_payments = lookup(payments, their_orders.select("order_id"), "order_id", "inner", payments)
-    recomputed = keyed_totals(star.replacing(fact_orders=their_orders, fact_payments=their_payments))
-
-    untouched = star[SNAPSHOT.name].join(affected, "customer_id", "left_anti")
-    carried = untouched.withColumn("last_purchase_date", F.date_sub("snapshot_date", F.col("recency_days")))
-    totals = recomputed.union(carried.select(recomputed.columns))
-    return stage_snapshot(totals, star, gold, gold.notes()["best_score"])
-
-
-def refresh_segments(updates: DataFrame, gold: Layer) -> DataFrame:
-    """Apply the log to the order fact and the snapshot together, and return :func:`segment_changes`."""
-    star = gold.tables()
-    changes = FactChanges.from_log(updates, star)
-    fact = stage_order_fact(changes, gold)
-    snapshot, notes = stage_rescored_snapshot(changes, star.replacing(fact_orders=gold.open(fact)), gold)
-    gold.publish(fact, snapshot, notes=notes)
-    return segment_changes(star, gold.tables())
-
-
-def segment_changes(before: Tables, after: Tables) -> DataFrame:
-    """Every customer of either snapshot with their ``previous_segment``; those who dropped out have no metrics."""
-    previous = before[SNAPSHOT.name].select("customer_id", F.col("segment_name").alias("previous_segment"))
-    both = previous.join(after[SNAPSHOT.name].drop("snapshot_date"), "customer_id", "full")
-    return attach_scalars(both, as_of(after)).select(
-        "customer_id", "snapshot_date", "previous_segment", *METRICS, "rfm_code", "segment_name"
-    )

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.operators.changes import label_changes
 from tillmart.plans.bronze.deliveries import accepted_rows, split_deliveries
-from tillmart.plans.gold.load import store_star
+from tillmart.plans.gold.load import audit_star, store_star
 from tillmart.plans.incremental.customers import merge_customers
-from tillmart.plans.incremental.orders import refresh_order_fact, refresh_segments, upsert_orders
+from tillmart.plans.incremental.orders import upsert_orders
+from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
 from tillmart.sources.landed import deliveries, order_updates
@@ -27,7 +28,7 @@ def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the order fact from the change log, rewriting only the months it touches."""
     gold = Layer.temporary(spark, "gold")
     store_star(silver_of(spark, data_dir), gold, ("dim_customer", "fact_orders"), clustered=True)
-    return refresh_order_fact(order_updates(spark, data_dir), gold)
+    return apply_order_updates(order_updates(spark, data_dir), gold).by_month()
 
 
 def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,4 +43,11 @@ def rfm_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = Layer.temporary(spark, "gold")
     tables = ("dim_customer", "fact_orders", "fact_payments")
     refresh_snapshot(store_star(silver_of(spark, data_dir), gold, tables), gold)
-    return refresh_segments(order_updates(spark, data_dir), gold)
+    return apply_order_updates(order_updates(spark, data_dir), gold).by_customer()
+
+
+def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the change log through the whole star, calendar, lines and payments too, and audit the result."""
+    gold = Layer.temporary(spark, "gold")
+    store_star(silver_of(spark, data_dir), gold)
+    return audit_star(apply_order_updates(order_updates(spark, data_dir), gold).after)

@@ -13,6 +13,8 @@ from tillmart.functions.arithmetic import total
 from tillmart.operators.aggregates import stack
 from tillmart.plans.bronze.load import load_bronze
 from tillmart.plans.gold.load import load_gold
+from tillmart.plans.incremental.orders import upsert_orders
+from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.quality.checks import QUALITY_TABLES, run_quality_checks
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, refresh_dashboard
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
@@ -79,6 +81,17 @@ class Warehouse:
             self._start_run()
             self._run_remaining_stages()
 
+    def apply_order_updates(self, updates: DataFrame) -> None:
+        """Carry an order change log through the typed orders, the star, the segments and the dashboard.
+
+        Every step gives the same tables when repeated, so an interrupted call is simply made again.
+        """
+        if unfinished := self.remaining_stages():
+            raise RuntimeError(f"resume the last load first; it still lacks {', '.join(unfinished)}")
+        upsert_orders(updates, self.layers["silver"])
+        star = apply_order_updates(updates, self.layers["gold"]).after
+        refresh_dashboard(star, star[SNAPSHOT.name], self.layers["reports"])
+
     def remaining_stages(self) -> list[str]:
         state = self._runs.read()
         wanted = state["load"]["stages"] if state else ()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import Tables
 from tillmart.schemas import DELIVERIES_SCHEMA, EXTRACTS, ORDER_UPDATES_SCHEMA
+from tillmart.sources.layer import Layer
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
@@ -13,8 +14,10 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The nine text-only tables, under the names they have in the bronze layer."""
+    """The nine text-only tables. A warehouse's bronze folder holds the same tables, and may be given instead."""
     schemas = {table.raw_name: table.raw_schema for table in EXTRACTS.values()}
+    if (bronze := Layer(spark, str(data_dir))).versions():
+        return Tables(schemas, bronze.tables().__getitem__)
     return Tables(schemas, lambda name: _read(spark, data_dir, name, schemas[name]))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tillmart.frames import Tables
 from tillmart.operators.dedupe import latest_by_key
+from tillmart.operators.joins import lookup
 from tillmart.sources.files import Folder, Journal
 from tillmart.sources.scratch import scratch_path
 
@@ -43,9 +44,14 @@ class Version:
     load: int = 0
     folders: Sequence[str] = ()
     partition_by: str | None = None
-    key: Sequence[str] = ()
+    key: str | None = None
+    key_is_unique: bool = True
     changes: Sequence[str] = ()
 
+    def load_folders(self) -> set[str]:
+        """The folders of the loads that still contribute rows."""
+        return {folder.partition("/")[0] for folder in [*self.folders, *self.changes]}
+
 
 class Layer:
     """The tables under one folder. ``stage*`` methods write rows; :meth:`publish` makes them visible."""
@@ -94,10 +100,13 @@ class Layer:
         if not version.changes:
             return rows
         changes = self._scan(version.table, f"{version.schema}, {_REMOVED} boolean", version.changes)
-        latest = latest_by_key(changes, version.key, [_LOAD]).where(~F.col(_REMOVED)).select(rows.columns)
-        if not version.folders:
-            return latest
-        return rows.join(changes, list(version.key), "left_anti").select(rows.columns).union(latest)
+        if version.key_is_unique:
+            latest = latest_by_key(changes, [version.key], [_LOAD])
+        else:
+            last_loads = changes.groupBy(version.key).agg(F.max(_LOAD).alias("_last"))
+            latest = lookup(changes, last_loads, version.key, source=changes).where(F.col(_LOAD) == F.col("_last"))
+        unchanged = lookup(rows, changes.select(version.key).distinct(), version.key, "left_anti")
+        return unchanged.select(rows.columns).union(latest.where(~F.col(_REMOVED)).select(rows.columns))
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
         """Write a whole replacement of a table, optionally in one folder per value of a date column."""
@@ -126,16 +135,18 @@ class Layer:
         return replace(version, folders=[*kept, *added], partition_by=column)
 
     def stage_changes(
-        self, table: str, rows: DataFrame, key: Sequence[str], removed: Column | None = None
+        self, table: str, rows: DataFrame, key: str, removed: Column | None = None, key_is_unique: bool = True
     ) -> Version:
-        """Write rows that replace or add their key, or take it out where ``removed`` holds.
+        """Write rows that take the place of all stored rows with their key, which must be filled.
 
-        Only the changes are written, however large the table is. Keys must be filled and occur once.
+        Where ``removed`` holds, the key is only taken out. However large the table is, just these are written.
         """
         version = self._successor(table, rows)
+        if version.changes and version.key != key:
+            raise ValueError(f"{table} has changes by {version.key}; compact it before changing it by {key}")
         flagged = rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed.eqNullSafe(True))
         added = self._write(table, version.load, flagged)
-        return replace(version, key=list(key), changes=[*version.changes, *added])
+        return replace(version, key=key, key_is_unique=key_is_unique, changes=[*version.changes, *added])
 
     def publish(self, *versions: Version, notes: Mapping[str, object] | None = None) -> None:
         """Make staged versions current, all or none, and record ``notes`` in the same step."""
@@ -167,7 +178,7 @@ class Layer:
         """Folders of earlier or abandoned loads that no table uses any more, for a retention job."""
         paths = []
         for table, version in self.versions().items():
-            in_use = {folder.split("/")[0] for folder in [*version.folders, *version.changes]}
+            in_use = version.load_folders()
             for name in Folder(self.spark, f"{self.path}/{table}").names(f"{_LOAD}=*"):
                 if name not in in_use and name < _load_prefix(version.load + 1):
                     paths.append(f"{self.path}/{table}/{name}")

@@ -24,12 +24,12 @@ def land_deliveries(files: DataFrame, bronze: LayerSink) -> StreamingQuery:
 def maintain_reviews(raw_reviews: DataFrame, silver: LayerSink) -> StreamingQuery:
     """Keep one typed row per review. It is the batch rule itself, so a later row can replace a stored one."""
     table = EXTRACTS["order_reviews"]
-    return silver.upsert(clean_table(raw_reviews, table), table.name, table.key)
+    return silver.upsert(clean_table(raw_reviews, table), table.name, "review_id")
 
 
 def maintain_orders(updates: DataFrame, silver: LayerSink) -> StreamingQuery:
     """Keep each changed order's latest state; an older update that arrives later changes nothing."""
-    return silver.upsert(latest_orders(updates), CURRENT_ORDERS, ["order_id"])
+    return silver.upsert(latest_orders(updates), CURRENT_ORDERS, "order_id")
 
 
 def append_order_lines(raw_lines: DataFrame, gold: LayerSink) -> StreamingQuery:

@@ -55,7 +55,7 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
     def stage(batch: DataFrame) -> list[Version]:
         changed, stored = materialize(batch), layer.version(_COUNTED_ORDERS)
         valued = changed.join(paid.join(changed, "order_id", "left_semi"), "order_id", "left")
-        orders = layer.stage_changes(_COUNTED_ORDERS, valued, ["order_id"], removed=F.isnull("purchase_date"))
+        orders = layer.stage_changes(_COUNTED_ORDERS, valued, "order_id", removed=F.isnull("purchase_date"))
 
         owners = changed.select("customer_id")
         if stored.load:
@@ -63,7 +63,7 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
         affected = known.join(owners.distinct(), "customer_id", "left_semi")
         totals = account_totals(lookup(layer.open(orders), affected, "customer_id", "inner", source=changed))
         rows = affected.join(totals, "customer_id", "left")
-        return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, ["customer_id"], F.isnull("frequency_orders"))]
+        return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, "customer_id", F.isnull("frequency_orders"))]
 
     counted_on = F.when(terms.is_valid(), terms.purchase_date()).alias("purchase_date")
     versions = clean_table(raw_orders, EXTRACTS["orders"]).select("order_id", "customer_id", counted_on)

@@ -26,7 +26,7 @@ def watch_balances(raw_lines: DataFrame, raw_payments: DataFrame, sink: LayerSin
     lines = clean_table(raw_lines, EXTRACTS["order_items"])
     payments = clean_table(raw_payments, EXTRACTS["order_payments"])
     balances = with_difference(amounts_per_order(lines, payments).select("order_id", "items_total", "payments_total"))
-    return sink.upsert(balances, UNBALANCED_ORDERS, ["order_id"], removed=F.col("difference") == 0)
+    return sink.upsert(balances, UNBALANCED_ORDERS, "order_id", removed=F.col("difference") == 0)
 
 
 def watch_updates(updates: DataFrame, sink: LayerSink, late_after_hours: int = 24) -> StreamingQuery:

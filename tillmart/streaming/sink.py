@@ -67,7 +67,7 @@ class LayerSink:
         with _state_on_disk(rows.sparkSession):
             return writer.start(checkpointLocation=f"{self.layer.path}/_streams/{name}")
 
-    def upsert(self, rows: DataFrame, table: str, key: Sequence[str], removed: Column | None = None) -> StreamingQuery:
+    def upsert(self, rows: DataFrame, table: str, key: str, removed: Column | None = None) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation, writing only the keys that each batch changes."""
         return self.write(rows, table, lambda batch: [self.layer.stage_changes(table, batch, key, removed)])
 
