@@ -9,7 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import whole_quotient
@@ -59,13 +59,24 @@ def _is_filled() -> Column:
     return ~F.col("text").isin("", "\r")
 
 
-def _preflight(lines: DataFrame, columns: Sequence[str]):
+def _trips_builtin_reader(text: Column) -> Column:
+    """Lines that Spark's CSV reader would change without a word.
+
+    It ends a line at a lone CR, gives NUL a meaning of its own, skips lines of mere white space, and takes a
+    zero-width space at the start of any task's first line for a byte-order mark.
+    """
+    lone_cr = text.contains("\r") & text.rlike(r"\r(?!\z)")
+    blank = ~text.contains(",") & text.rlike(r"\A[\x00- ]++\z")
+    return lone_cr | text.contains("\x00") | blank | text.startswith(BYTE_ORDER_MARK)
+
+
+def _preflight(lines: DataFrame, columns: Sequence[str]) -> Row:
     text, at_start = F.col("text"), F.col("block") == 0
     names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, columns))
+    is_header = at_start & text.rlike(rf"\A{BYTE_ORDER_MARK}?{names}\r?\z")
     first_line = F.min(F.when(at_start & _is_filled(), F.col("line")))
-    first_header = F.min(F.when(at_start & text.rlike(rf"\A{BYTE_ORDER_MARK}?{names}\r?\z"), F.col("line")))
-    # Spark's reader ends a line at a lone CR and gives NUL a meaning of its own.
-    awkward = text.contains("\x00") | (text.contains("\r") & text.rlike(r"\r(?!\z)"))
+    first_header = F.min(F.when(is_header, F.col("line")))
+    awkward = _trips_builtin_reader(text) & _is_filled() & ~is_header
     files = lines.groupBy("file").agg(
         (first_line == first_header).eqNullSafe(True).alias("header_ok"),
         F.sum("flips").alias("flips"),
