@@ -55,7 +55,13 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found_heaviest_first(skewed):
-    assert hot_keys(skewed, "key") == [7, -1]
+    assert hot_keys(skewed, "key") == [7, -1, None]
+    assert hot_keys(skewed, "id") == hot_keys(skewed.limit(0), "key") == []
+
+
+def test_without_hot_keys_a_lookup_reuses_the_partitioning_of_its_table(spark, skewed, capsys):
+    lookup(skewed, skewed.groupBy(F.col("key").alias("id")).count(), "id", source=skewed).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])

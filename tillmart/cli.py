@@ -12,8 +12,9 @@ from tillmart.catalog import all_queries
 from tillmart.frames import small_frame
 from tillmart.plans.bronze.load import extract_paths
 from tillmart.plans.warehouse.run import STAGES, Load, Warehouse
-from tillmart.schemas import EXTRACTS, ORDER_UPDATES_SCHEMA
+from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS, ORDER_UPDATES_SCHEMA
 from tillmart.session import build_session
+from tillmart.sources.landed import inbox_files
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -23,7 +24,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     paths = {**extract_paths(args.csv, args.pattern), **dict(args.file)} if args.csv else None
     stages = args.stages or [stage for stage in STAGES if stage != "bronze" or args.csv]
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.run(Load(paths, args.landed, stages, args.best_score, args.clustered))
+    warehouse.run(Load(paths, args.landed, stages, args.best_score, args.clustered, args.strict))
     return warehouse.status()
 
 
@@ -46,6 +47,19 @@ def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.segment_totals()
 
 
+def deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply later CSV files of customers, payments and reviews to a loaded warehouse."""
+    warehouse = Warehouse(spark, args.warehouse)
+    warehouse.apply_deliveries(inbox_files(spark, args.inbox))
+    return warehouse.segment_totals()
+
+
+def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the stored tables in Spark's catalog, named like gold.fact_orders, for dashboard tools."""
+    views = Warehouse(spark, args.warehouse).register_schemas(args.prefix)
+    return small_frame(spark, [[view] for view in views], "view string")
+
+
 def tidy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compact the tables that many loads have built up, and list the folders that are no longer in use."""
     layers = Warehouse(spark, args.warehouse).layers.values()
@@ -79,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
     of = {}
-    for job in (run, resume, status, update, tidy, sql, query):
+    for job in (run, resume, status, update, deliver, register, tidy, sql, query):
         of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
         of[job].set_defaults(job=job)
         if job is not query:
@@ -97,7 +111,10 @@ def _parser() -> argparse.ArgumentParser:
     of[run].add_argument("--stages", nargs="+", choices=list(STAGES), help="run only these stages")
     of[run].add_argument("--best-score", type=int, choices=[1, 5], default=1, help="the best RFM score (default: 1)")
     of[run].add_argument("--clustered", action="store_true", help="lay the large facts out for lookups")
+    of[run].add_argument("--strict", action="store_true", help="fail on repeated keys and over-wide text")
     of[update].add_argument("log", help="the change log, in Parquet")
+    of[deliver].add_argument("inbox", help=f"a folder with subfolders of CSV files: {', '.join(DELIVERED_DATASETS)}")
+    of[register].add_argument("--prefix", default="", help="put this before the name of each schema")
     of[tidy].add_argument("--loads", type=int, default=8, help="compact tables made of this many loads (default: 8)")
     of[sql].add_argument("statement")
     of[query].add_argument("name", choices=list(all_queries()), metavar="name", help="as the list command shows it")

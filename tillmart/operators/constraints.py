@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import or_zero
-from tillmart.operators.aggregates import aggregate_rows, duplicate_keys, stack
+from tillmart.operators.aggregates import aggregate_rows, duplicate_keys, named, stack, stack_labeled
+from tillmart.operators.joins import find_orphans
 from tillmart.schemas import Field, ForeignKey, Table
 
 REPEATED_KEY = "repeated key"
@@ -24,13 +25,17 @@ class ConstraintViolation(ValueError):
 
 @dataclass(frozen=True)
 class Inspection:
-    """What :func:`inspect` found. ``breaches`` maps each broken rule to the rows or keys that break it."""
+    """What :func:`inspect` found. ``breaches`` maps each broken rule to the rows or keys that break it.
+
+    ``key_range`` is the first and last key, if the key is an integer and takes every value between them.
+    """
 
     table: str
     row_count: int
     null_cells: int
     violating_rows: int
     breaches: dict[str, int]
+    key_range: tuple[int, int] | None = None
 
     @property
     def reason(self) -> str | None:
@@ -42,7 +47,8 @@ class Inspection:
 
 
 def _too_wide(field: Field) -> Column:
-    return F.length(field.name) > field.width
+    """Bytes cost nothing to count, and rule out nearly every value before its characters are counted."""
+    return (F.octet_length(field.name) > field.width) & (F.length(field.name) > field.width)
 
 
 def row_rules(table: Table) -> dict[str, Column]:
@@ -52,35 +58,53 @@ def row_rules(table: Table) -> dict[str, Column]:
     return missing | too_wide
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False)).eqNullSafe(True)
+
+
 def breaks_row_rule(table: Table) -> Column:
-    return reduce(or_, row_rules(table).values(), F.lit(False)).eqNullSafe(True)
+    return _any(row_rules(table).values())
+
+
+def _key_figures(table: Table) -> dict[str, Column]:
+    """Aggregates over one row per key, which has the key's ``rows`` and how many of them are ``violating``."""
+    is_shared = F.col("rows") > 1
+    figures = {
+        REPEATED_KEY: F.count_if(is_shared),
+        "violating": or_zero(F.sum(F.when(is_shared, F.col("rows")).otherwise(F.col("violating")))),
+    }
+    if [table.field(name).type for name in table.key] in (["int"], ["bigint"]):
+        first, last, keys = F.min(table.key[0]), F.max(table.key[0]), F.count(table.key[0])
+        figures["key range"] = F.when(last == first + (keys - 1), F.struct(first, last))
+    return figures
 
 
 def inspect(rows: DataFrame, table: Table, known_unique: bool = False) -> Inspection:
     """Measure rows against their table's declaration; a row breaking several rules is one violating row.
 
-    ``known_unique`` spares the shuffle for the primary key where the rows were just deduplicated by it.
+    All rules share one scan, but for further unique columns. ``known_unique`` spares the shuffle for the primary
+    key where the rows were just deduplicated by it.
     """
-
-    def figures(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
-        return aggregate_rows(frame, "figure", {name: {"value": value} for name, value in aggregates.items()})
-
-    broken = F.count_if(breaks_row_rule(table))
-    null_cells = F.count("*") * len(table.columns) - sum(map(F.count, table.columns))
-    per_rule = {rule: F.count_if(condition) for rule, condition in row_rules(table).items()}
-    parts = [figures(rows, {"rows": F.count("*"), "null cells": null_cells, "broken": broken, **per_rule})]
+    rules = row_rules(table)
+    counts = {
+        "rows": F.count("*"),
+        "null cells": F.count("*") * len(table.columns) - sum(map(F.count, table.columns)),
+        "violating": F.count_if(_any(rules.values())),
+        **{rule: F.count_if(condition) for rule, condition in rules.items()},
+    }
     if table.key and not known_unique:
         key = [F.lower(name) if table.key_ignores_case else name for name in table.key]
-        shared = rows.groupBy(*key).agg(F.count("*").alias("rows"), broken.alias("broken")).where("rows > 1")
-        only_shared = or_zero(F.sum(F.col("rows") - F.col("broken")))
-        parts.append(figures(shared, {REPEATED_KEY: F.count("*"), "only shared": only_shared}))
-    parts += [figures(duplicate_keys(rows, [name]), {f"repeated {name}": F.count("*")}) for name in table.unique]
+        sums = {name: or_zero(F.sum(name)) for name in counts}
+        figures = rows.groupBy(*key).agg(*named(counts)).agg(*named(sums | _key_figures(table)))
+    else:
+        figures = rows.agg(*named(counts))
+    repeats = [duplicate_keys(rows, [name]).agg(F.count("*").alias(f"repeated {name}")) for name in table.unique]
 
-    found = dict(stack(parts).collect())
-    row_count, nulls = found.pop("rows"), found.pop("null cells")
-    violating_rows = found.pop("broken") + found.pop("only shared", 0)
-    breaches = {rule: count for rule, count in found.items() if count}
-    return Inspection(table.name, row_count, nulls, violating_rows, breaches)
+    parts = stack([figures, *repeats]).collect()
+    found = {name: value for part in parts for name, value in part.asDict().items() if value}
+    totals = [found.pop(name, 0) for name in ("rows", "null cells", "violating")]
+    key_range = found.pop("key range", None)
+    return Inspection(table.name, *totals, breaches=found, key_range=key_range and tuple(key_range))
 
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
@@ -121,8 +145,27 @@ def check_foreign_keys(tables: Tables, declared: Iterable[Table]) -> DataFrame:
     return stack(checks).withColumn("accepted", F.col("violating_rows") == 0)
 
 
-def enforce_foreign_keys(tables: Tables, declared: Iterable[Table]) -> None:
-    """Raise :class:`ConstraintViolation` if any row points at a parent that does not exist."""
-    if broken := check_foreign_keys(tables, declared).where(~F.col("accepted")).collect():
-        details = [f"{row.fact_table}.{row.key_column} ({row.violating_rows})" for row in broken]
+def enforce_foreign_keys(tables: Tables, declared: Iterable[Table], inspected: Iterable[Inspection] = ()) -> None:
+    """Raise :class:`ConstraintViolation` if any row points at a parent that does not exist.
+
+    Where an ``inspected`` parent's primary keys have no gaps, only a key outside their range can lack a parent.
+    That needs no join, and Parquet's value ranges rule it out without reading the rows.
+    """
+    declared = list(declared)
+    primary_keys = {table.name: table.key for table in declared}
+    ranges = {(found.table, *primary_keys[found.table]): found.key_range for found in inspected}
+
+    def orphans(child: DataFrame, link: ForeignKey) -> DataFrame:
+        if key_range := ranges.get((link.parent, link.parent_column)):
+            return child.where(~F.col(link.column).between(*key_range)).select(F.lit(1).alias("child_rows"))
+        parents = tables[link.parent].select(F.col(link.parent_column).alias(link.column))
+        return find_orphans(child, parents, link.column).select("child_rows")
+
+    per_link = {
+        f"{table.name}.{link.column}": orphans(tables[table.name], link)
+        for table in declared
+        for link in table.foreign_keys
+    }
+    if broken := stack_labeled(per_link, "link").groupBy("link").sum("child_rows").collect():
+        details = [f"{link} ({count})" for link, count in sorted(broken)]
         raise ConstraintViolation(f"rows without a parent: {', '.join(details)}")

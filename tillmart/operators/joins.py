@@ -8,42 +8,60 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 50_000
-_SAMPLE_FRACTION = 0.001
+from tillmart.sources.sizes import estimated_bytes, fits_one_task
+
+_SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
+_MIN_SAMPLE_FRACTION = 0.001
+_MIN_SIGHTINGS = 10
 _MAX_HOT_KEYS = 256
-_ONE_TASK_BYTES = 4 * 2**20
 _SALT = "_salt"
 
 
-def _stored_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> list:
-    """The heaviest keys that a sample puts at ``min_rows`` rows or more.
+def hot_keys(rows: DataFrame, key: str) -> list:
+    """The keys that, going by a sample, would each fill half a shuffle partition: heaviest first, null last.
 
     The answer only steers how :func:`lookup` spreads its work. A key that is missed is still joined.
     """
-    counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=1).dropna().groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= min_rows * _SAMPLE_FRACTION).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HOT_KEYS)]
+    partitions = _shuffle_partitions(rows)
+    fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
+    sample = rows.select(key).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=1)
+    counts = sample.rollup(key).agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
+    heaviest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + _MAX_HOT_KEYS)
+    hot = [row[key] for row in heaviest[1:] if row.seen >= max(heaviest[0].seen / partitions / 2, _MIN_SIGHTINGS)]
+    return sorted(hot, key=lambda value: value is None)
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left", source: DataFrame | None = None) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, how: str = "left", source: DataFrame | None = None
+) -> DataFrame:
     """Join many rows to the one row of ``table`` that has their key, without overloading a task.
 
-    The join runs on the key and a salt. ``source`` is the stored table that the rows' keys come from; unless
-    one task could hold it anyway, it is sampled for hot keys. Rows with a hot or null key take the salt from
-    their input partition, which a retried task reproduces, and so spread over all tasks. Only the table's
-    hot rows are repeated for every salt.
+    ``source`` is the stored table that the rows' keys come from, and is sampled for hot keys. If it has none,
+    or either side is small, this is a plain join, which can reuse the partitioning of its sides. Without a
+    ``source``, finding hot keys is left to adaptive execution.
+    """
+    if source is None:
+        return _salted_join(rows, table, key, how, hot=[])
+    if fits_one_task(source) or fits_one_task(table) or not (hot := hot_keys(source, key)):
+        return rows.join(table, key, how)
+    return _salted_join(rows, table, key, how, hot)
+
+
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list) -> DataFrame:
+    """Join on the key and a salt, repeating only the table's hot rows for every salt.
 
-    Any skew that remains is left to adaptive execution. That can split a partition only if both sides come
-    straight from a shuffle, which the salt ensures even when ``table`` was just grouped by the key.
+    Rows with a hot or null key take the salt from their input partition, which a retried task reproduces.
+    The salt also makes both sides come straight from a shuffle, which adaptive execution needs before it can
+    split whatever skew remains.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _shuffle_partitions(rows)
     own_salt = F.pmod(F.hash(key), F.lit(salts))
     spread, table_salt = F.isnull(key), own_salt
-    if source is not None and _stored_bytes(source) > _ONE_TASK_BYTES and (hot := hot_keys(source, key)):
+    if hot:
         is_hot = F.col(key).isin(hot)
         spread = spread | is_hot
         table_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own_salt)))

@@ -66,19 +66,24 @@ def sort_into_blocks(rows: DataFrame, order_by: Ordering) -> DataFrame:
     return materialize(ordered.withColumns(places))
 
 
-def _positioned(rows: DataFrame, order_by: Ordering, within: Sequence[str] = ()) -> DataFrame:
-    """Add each row's position and the ``_size`` of its group, for a few groups with filled keys."""
-    blocks = sort_into_blocks(rows, [*within, *order_by])
+def _block_shifts(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per block and group: its ``_first`` and ``_last`` serial, the ``_shift`` from those to positions in the
+    group, and the group's ``_size``.
+
+    That is at most one row per shuffle partition plus one per group, so it can be broadcast at any scale.
+    """
     piece = [*within, "_block"]
-    group = Window.partitionBy(*within).orderBy("_block")
-    pieces = blocks.groupBy(*piece).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
-    shifts = pieces.select(
-        *piece,
-        (F.sum("_rows").over(group) - F.col("_last")).alias("_shift"),
-        F.sum("_rows").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
-    )
-    # At most one row per shuffle partition plus one per group, however many rows the table has.
-    placed = blocks.join(F.broadcast(shifts), piece)
+    serials = blocks.groupBy(*piece).agg(F.min("_serial").alias("_first"), F.max("_serial").alias("_last"))
+    row_count = F.sum(F.col("_last") - F.col("_first") + 1)
+    so_far = Window.partitionBy(*within).orderBy("_block")
+    group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return serials.withColumns({"_shift": row_count.over(so_far) - F.col("_last"), "_size": row_count.over(group)})
+
+
+def _positioned(rows: DataFrame, order_by: Ordering) -> DataFrame:
+    """Add each row's position and the ``_size`` of the table."""
+    blocks = sort_into_blocks(rows, order_by)
+    placed = blocks.join(F.broadcast(_block_shifts(blocks)), "_block")
     return placed.select(*rows.columns, (F.col("_serial") + F.col("_shift")).alias(POSITION), "_size")
 
 
@@ -91,6 +96,21 @@ def _tile(position: Column, tiles: int) -> Column:
     return (before.otherwise(whole_quotient(index - large_tiles, F.greatest(small, F.lit(1)))) + 1).cast("int")
 
 
+def _tile_openers(rows: DataFrame, order_by: Ordering, tiles: int, within: Sequence[str]) -> DataFrame:
+    """Of each group, the first row of every tile but the first."""
+    blocks = sort_into_blocks(rows, [*within, *order_by])
+    earlier, size = F.col("_earlier_tiles"), F.col("_size")
+    position = earlier * whole_quotient(size, tiles) + F.least(earlier, size % tiles) + 1
+    wanted = (
+        _block_shifts(blocks, within)
+        .withColumn("_earlier_tiles", F.explode(F.sequence(F.lit(1), F.lit(tiles))))
+        .withColumn("_serial", position - F.col("_shift"))
+        .where(F.col("_serial").between(F.col("_first"), F.col("_last")))
+    )
+    # Fewer than ``tiles`` rows per group.
+    return blocks.join(F.broadcast(wanted), "_serial", "left_semi")
+
+
 def add_position(rows: DataFrame, order_by: Ordering) -> DataFrame:
     """Number all rows from 1 in the given order, as ``sort_position``."""
     return _positioned(rows, order_by).drop("_size")
@@ -112,23 +132,21 @@ def add_ntiles(
     """
     entries = [F.struct(F.lit(name).alias("_column"), value.alias("_value")) for name, value in values.items()]
     stacked = rows.select(*within, tie_break, F.inline(F.array(*entries)))
-    value_type = stacked.schema["_value"].dataType
-
-    def sort_key(value: Column) -> Column:
-        return F.struct(value.isNull().alias("missing"), value.cast(value_type).alias("value"), tie_break)
-
-    ranked = _positioned(stacked, [F.asc_nulls_last("_value"), tie_break], [*within, "_column"])
-    position = F.col(POSITION)
-    openers = ranked.where((position > 1) & (_tile(position, tiles) > _tile(position - 1, tiles)))
-    opener = {name: F.when(F.col("_column") == name, sort_key(F.col("_value"))) for name in values}
-    starts = openers.groupBy(*within).agg(*[F.collect_list(opener[name]).alias(f"_{name}") for name in values])
+    openers = _tile_openers(stacked, [F.asc_nulls_last("_value"), tie_break], tiles, [*within, "_column"])
+    opener = F.struct(F.col("_value").alias("value"), F.col(tie_break).alias("id"))
+    lists = [F.collect_list(F.when(F.col("_column") == name, opener)).alias(f"_{name}") for name in values]
+    starts = openers.groupBy(*within).agg(*lists)
     # One row per group, holding fewer than ``tiles`` entries per column.
     with_starts = rows.join(F.broadcast(starts), list(within), "left") if within else attach_scalars(rows, starts)
 
     def tile(name: str) -> Column:
-        key = sort_key(values[name])
-        reached = [F.when(key >= F.get(f"_{name}", index), 1).otherwise(0) for index in range(tiles - 1)]
-        return sum(reached, F.lit(1)).alias(name)
+        value = values[name]
+
+        def is_reached(start: Column) -> Column:
+            tied = value.eqNullSafe(start["value"])
+            return F.when(tied, F.col(tie_break) >= start["id"]).otherwise(value.isNull() | (value > start["value"]))
+
+        return (or_zero(F.array_size(F.filter(f"_{name}", is_reached))) + 1).alias(name)
 
     return with_starts.select(*rows.columns, *map(tile, values))
 

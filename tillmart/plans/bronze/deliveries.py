@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.csv import field_columns, field_value, first_record, split_fields, split_records
-from tillmart.operators.aggregates import stack_labeled
+from tillmart.operators.aggregates import stack, stack_labeled
+from tillmart.operators.joins import lookup
 from tillmart.plans.bronze.load import text_volume
 from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS
 from tillmart.session import in_parallel
@@ -94,6 +95,26 @@ def stage_deliveries(files: DataFrame, bronze: Layer, datasets: Sequence[str] =
     return in_parallel(bronze.spark, lambda table: bronze.stage_append(table, additions[table]), additions)
 
 
+def land_new_files(files: DataFrame, bronze: Layer) -> Tables:
+    """Land the files whose names the layer has not seen. Per dataset, return all landed rows of the ids they name.
+
+    Rows of earlier calls are among those, so a file that comes out of order can be told from a newer one.
+    """
+    stored = [table for table in (*map(landing_table, DELIVERED_DATASETS), QUARANTINE) if bronze.version(table).load]
+    unseen = files
+    if stored:
+        seen = stack(bronze.read(table).select("file_name") for table in stored).distinct()
+        unseen = files.join(seen, "file_name", "left_anti")
+    bronze.publish(*stage_deliveries(unseen, bronze))
+
+    def concerned(dataset: str) -> DataFrame:
+        landed, first_id = bronze.read(landing_table(dataset)), EXTRACTS[dataset].key[0]
+        of_files = lookup(landed, files.select("file_name"), "file_name", "left_semi", source=landed)
+        return lookup(landed, of_files.select(first_id).distinct(), first_id, "left_semi", source=landed)
+
+    return Tables(DELIVERED_DATASETS, concerned)
+
+
 def land_dataset(files: DataFrame, dataset: str, bronze: Layer) -> DataFrame:
     """Land the files of one dataset and return its stored table."""
     bronze.publish(*stage_deliveries(files.where(F.col("dataset") == dataset), bronze, [dataset]))

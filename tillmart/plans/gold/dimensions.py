@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.functions.dates import calendar_parts, date_key
-from tillmart.functions.orders import purchase_date
+from tillmart.functions.dates import calendar_parts, date_key, date_of_key
 from tillmart.operators.aggregates import named
 from tillmart.operators.calendar import date_bounds, date_spine
 from tillmart.operators.joins import lookup
@@ -42,9 +41,9 @@ def dim_product(silver: Tables) -> DataFrame:
     return with_english_category(keyed, silver).select(STAR["dim_product"].columns)
 
 
-def purchase_span(orders: DataFrame) -> DataFrame:
+def purchase_span(order_fact: DataFrame, fallback: tuple[date, date] | None = DEFAULT_SPAN) -> DataFrame:
     """The first and last purchase date, whatever the status."""
-    return date_bounds(orders, purchase_date(), DEFAULT_SPAN)
+    return date_bounds(order_fact, date_of_key(F.col("purchase_date_key")), fallback)
 
 
 def dim_date(span: DataFrame, week_start: str = "Monday") -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
+from concurrent.futures import Future
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import MONEY_TOTAL, total
 from tillmart.operators.aggregates import stack_labeled
-from tillmart.operators.constraints import enforce_foreign_keys, inspect
+from tillmart.operators.constraints import Inspection, enforce_foreign_keys, inspect
 from tillmart.plans.gold import layout
-from tillmart.plans.gold.star import WAVES, build_table
+from tillmart.plans.gold.star import BUILD_ORDER, build_table
 from tillmart.schemas import STAR, Table
-from tillmart.session import in_parallel
+from tillmart.session import job_pool
 from tillmart.sources.layer import Layer, Version
 
 log = logging.getLogger(__name__)
@@ -23,12 +24,16 @@ log = logging.getLogger(__name__)
 _AMOUNTS = {"fact_order_items": "line_total", "fact_payments": "payment_value"}
 
 
-def stage_star(
-    silver: Tables, gold: Layer, only: Collection[str] = tuple(STAR), clustered: bool = False
-) -> tuple[list[Version], Tables]:
-    """Write the tables named in ``only``, each fact from the written dimensions, and return them unpublished."""
+def _stage_star(
+    silver: Tables, gold: Layer, only: Collection[str], clustered: bool, start: Callable[..., Future]
+) -> tuple[list[Future], Tables]:
+    """Start writing the tables named in ``only``. Reading one of the returned tables waits until it is written.
+
+    So each table begins as soon as those that it is built from are stored, and takes its keys from their files.
+    """
     gold.create({name: STAR[name].schema for name in only})
-    versions, star = [], Tables.of({})
+    staged: dict[str, Future] = {}
+    star = Tables(only, lambda name: gold.open(staged[name].result()))
 
     def stage(name: str) -> Version:
         rows = build_table(name, silver, star)
@@ -38,33 +43,38 @@ def stage_star(
             return gold.stage(name, layout.cluster_lines(rows, star))
         return gold.stage(name, rows)
 
-    for wave in WAVES:
-        staged = in_parallel(gold.spark, stage, [name for name in wave if name in only])
-        star = star.replacing(**{version.table: gold.open(version) for version in staged})
-        versions += staged
-    return versions, star
+    for name in sorted(only, key=BUILD_ORDER.index):
+        staged[name] = start(stage, name)
+    return list(staged.values()), star
 
 
 def store_star(silver: Tables, gold: Layer, only: Collection[str] = tuple(STAR), clustered: bool = False) -> Tables:
     """Store star tables without checking them, and return them."""
-    versions, star = stage_star(silver, gold, only, clustered)
-    gold.publish(*versions)
+    with job_pool(gold.spark) as start:
+        staged, star = _stage_star(silver, gold, only, clustered, start)
+    gold.publish(*[version.result() for version in staged])
     return star
 
 
 def load_gold(silver: Tables, gold: Layer, clustered: bool = False) -> DataFrame:
     """Replace the star schema and return its audit. ``clustered`` spends a sort on making lookups cheap.
 
-    Breaches of keys and widths are logged and kept in the layer's notes. A broken foreign key fails the load
-    and leaves the previous star in place.
+    Breaches of primary and unique keys are logged and kept in the layer's notes. A broken foreign key fails the
+    load and leaves the previous star in place.
     """
-    versions, star = stage_star(silver, gold, clustered=clustered)
-    inspections = in_parallel(gold.spark, lambda table: inspect(star[table.name], table), STAR.values())
+
+    def check_keys(name: str) -> Inspection:
+        return inspect(star[name], STAR[name].keys_only())
+
+    with job_pool(gold.spark) as start:
+        staged, star = _stage_star(silver, gold, STAR, clustered, start)
+        checks = [start(check_keys, name) for name in STAR]
+    inspections = [check.result() for check in checks]
     breaches = {found.table: found.reason for found in inspections if found.breaches}
     for name, reason in breaches.items():
         log.warning("%s breaks its declaration: %s", name, reason)
-    enforce_foreign_keys(star, STAR.values())
-    gold.publish(*versions, notes={"breaches": breaches})
+    enforce_foreign_keys(star, STAR.values(), inspections)
+    gold.publish(*[version.result() for version in staged], notes={"breaches": breaches})
     return audit_star(star)
 
 

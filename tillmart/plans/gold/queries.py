@@ -37,7 +37,7 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gapless calendar from the first to the last purchase date."""
-    return star_of(spark, data_dir)["dim_date"]
+    return unresolved_star_of(spark, data_dir)["dim_date"]
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ _DIMENSIONS = {
     "dim_customer": dimensions.dim_customer,
     "dim_seller": dimensions.dim_seller,
     "dim_product": dimensions.dim_product,
-    "dim_date": lambda silver: dimensions.dim_date(dimensions.purchase_span(silver["orders"])),
 }
 
 # Per fact: its silver table, its columns that need no lookup, and its whole builder.
@@ -22,14 +21,16 @@ _FACTS = {
     "fact_payments": ("order_payments", lambda payments: payments, facts.fact_payments),
 }
 
-# Tables of one wave depend only on earlier waves.
-WAVES = (tuple(_DIMENSIONS), ("fact_orders",), ("fact_order_items", "fact_payments"))
+# Every table comes after those that it is built from.
+BUILD_ORDER = (*_DIMENSIONS, *_FACTS, "dim_date")
 
 
 def build_table(name: str, silver: Tables, star: Tables) -> DataFrame:
     """Plan one table, taking the tables that it depends on from ``star``."""
     if name in _DIMENSIONS:
         return _DIMENSIONS[name](silver)
+    if name == "dim_date":
+        return dimensions.dim_date(dimensions.purchase_span(star["fact_orders"]))
     origin, _, build = _FACTS[name]
     return build(silver[origin], star, silver.source(origin))
 
@@ -40,6 +41,11 @@ def star_tables(silver: Tables) -> Tables:
     return star
 
 
+def is_resolved(star: Tables) -> bool:
+    """Whether lines and payments carry their customer, so that it need not be fetched from their order."""
+    return "customer_id" in star["fact_payments"].columns
+
+
 def unresolved_star(silver: Tables) -> Tables:
     """The dimensions, and the facts with their ids as the source gave them and without surrogate keys.
 
@@ -48,9 +54,10 @@ def unresolved_star(silver: Tables) -> Tables:
     """
 
     def build(name: str) -> DataFrame:
-        if name in _DIMENSIONS:
-            return _DIMENSIONS[name](silver)
+        if name not in _FACTS:
+            return build_table(name, silver, star)
         origin, describe, _ = _FACTS[name]
         return describe(silver[origin])
 
-    return Tables(STAR, build, source=lambda fact: silver.source(_FACTS[fact][0]))
+    star = Tables(STAR, build, source=lambda fact: silver.source(_FACTS[fact][0]))
+    return star

@@ -7,38 +7,32 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import or_zero
 from tillmart.operators.changes import effective_changes, label_changes
-from tillmart.operators.dedupe import dedupe_by_key, latest_by_key
 from tillmart.operators.ranking import add_surrogate_key
-from tillmart.plans.silver.tables import convert
+from tillmart.plans.incremental.typed import latest_delivered
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
-_FILE = ["arrived_at", "file_name"]
 
+def update_dimension(offered: DataFrame, gold: Layer) -> DataFrame:
+    """Update known customers and number new ones after the highest key, from a written table of typed ones.
 
-def latest_customers(delivered: DataFrame) -> DataFrame:
-    """One typed row per delivered customer, from the last file that has them."""
-    once_per_file = dedupe_by_key(delivered.where(F.isnotnull("customer_id")), ["customer_id", *_FILE])
-    return convert(latest_by_key(once_per_file, ["customer_id"], _FILE), EXTRACTS["customers"])
-
-
-def merge_customers(delivered: DataFrame, gold: Layer) -> DataFrame:
-    """Update known customers and number new ones after the highest key, writing only those that differ.
-
-    Returns the stored dimension with each customer's ``previous_key`` and ``change_kind``.
+    Only the customers that differ are written. Returns those with their ``change_kind``.
     """
     before = gold.read("dim_customer")
-    offered = materialize(latest_customers(delivered))
     changes = materialize(effective_changes(before, offered, "customer_id"))
-
     is_new = F.isnull("customer_key")
-    highest_key = before.agg(or_zero(F.max("customer_key"))).scalar()
-    newcomers = add_surrogate_key(changes.where(is_new).drop("customer_key"), "customer_id", "customer_key", highest_key)
+    highest = before.agg(or_zero(F.max("customer_key"))).scalar()
+    newcomers = add_surrogate_key(changes.where(is_new).drop("customer_key"), "customer_id", "customer_key", highest)
     rows = changes.where(~is_new).unionByName(newcomers).select(before.columns)
     gold.publish(gold.stage_changes("dim_customer", rows, "customer_id"))
+    return changes
+
 
-    previous_keys = before.select("customer_id", F.col("customer_key").alias("previous_key"))
+def merge_customers(delivered: DataFrame, gold: Layer) -> DataFrame:
+    """Merge delivered raw rows; return the dimension with each customer's ``previous_key`` and ``change_kind``."""
+    previous_keys = gold.read("dim_customer").select("customer_id", F.col("customer_key").alias("previous_key"))
+    changes = update_dimension(materialize(latest_delivered(delivered, "customers")), gold)
     after = gold.read("dim_customer").join(previous_keys, "customer_id", "left")
-    described = after.select("customer_id", "customer_key", "previous_key", *offered.columns[1:])
+    described = after.select("customer_id", "customer_key", "previous_key", *EXTRACTS["customers"].columns[1:])
     return label_changes(described, changes, "customer_id")

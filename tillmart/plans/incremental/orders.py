@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.operators.changes import CHANGE_KIND, effective_changes
 from tillmart.operators.dedupe import latest_by_key
+from tillmart.plans.incremental.typed import upsert
 from tillmart.plans.silver.tables import convert
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.layer import Layer
-from tillmart.sources.scratch import materialize
 
 LOG_COLUMNS = ["update_id", "changed_at"]
 
@@ -18,12 +17,10 @@ LOG_COLUMNS = ["update_id", "changed_at"]
 def latest_orders(updates: DataFrame) -> DataFrame:
     """Each changed order as its last change left it, typed. Arrival order and redeliveries play no part."""
     identified = updates.where(F.isnotnull("order_id")).drop("received_at")
-    return convert(latest_by_key(identified, ["order_id"], ["changed_at", "update_id"]), EXTRACTS["orders"], LOG_COLUMNS)
+    latest = latest_by_key(identified, ["order_id"], ["changed_at", "update_id"])
+    return convert(latest, EXTRACTS["orders"], keep=LOG_COLUMNS)
 
 
 def upsert_orders(updates: DataFrame, silver: Layer) -> DataFrame:
     """Merge the log into the stored orders, writing only those that differ. Returns them with their kind."""
-    offered = latest_orders(updates).drop(*LOG_COLUMNS)
-    changes = materialize(effective_changes(silver.read("orders"), offered, "order_id"))
-    silver.publish(silver.stage_changes("orders", changes.drop(CHANGE_KIND), "order_id"))
-    return changes
+    return upsert(latest_orders(updates).drop(*LOG_COLUMNS), "orders", silver)

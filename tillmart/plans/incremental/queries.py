@@ -4,26 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.frames import Tables
 from tillmart.operators.changes import label_changes
-from tillmart.plans.bronze.deliveries import accepted_rows, split_deliveries
+from tillmart.plans.bronze.deliveries import land_dataset, land_new_files
 from tillmart.plans.gold.load import audit_star, store_star
 from tillmart.plans.incremental.customers import merge_customers
+from tillmart.plans.incremental.deliveries import apply_deliveries
 from tillmart.plans.incremental.orders import upsert_orders
 from tillmart.plans.incremental.star import apply_order_updates
+from tillmart.plans.incremental.typed import latest_delivered, merge_payments, upsert
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
+from tillmart.schemas import DELIVERED_DATASETS
+from tillmart.session import in_parallel
 from tillmart.sources.landed import deliveries, order_updates
 from tillmart.sources.layer import Layer
+from tillmart.sources.scratch import materialize
+
+
+def _delivered(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return land_dataset(deliveries(spark, data_dir), dataset, Layer.temporary(spark, "bronze"))
+
+
+def _stored_silver(spark: SparkSession, data_dir: str, *tables: str) -> Layer:
+    silver, typed = Layer.temporary(spark, "silver"), silver_of(spark, data_dir)
+    silver.publish(*in_parallel(spark, lambda name: silver.stage(name, typed[name]), tables))
+    return silver
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the change log into the stored typed orders, and show what happened to each order."""
-    silver = Layer.temporary(spark, "silver")
-    silver.refresh("orders", silver_of(spark, data_dir)["orders"])
+    silver = _stored_silver(spark, data_dir, "orders")
     changes = upsert_orders(order_updates(spark, data_dir), silver)
     return label_changes(silver.read("orders"), changes, "order_id")
 
 
+def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered payment files into the stored typed payments, never counting one sent again twice."""
+    silver = _stored_silver(spark, data_dir, "order_payments")
+    offered = latest_delivered(_delivered(spark, data_dir, "order_payments"), "order_payments")
+    merge_payments(materialize(offered), silver)
+    return silver.read("order_payments")
+
+
+def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered review files into the stored typed reviews, and show what happened to each review."""
+    silver = _stored_silver(spark, data_dir, "order_reviews")
+    offered = latest_delivered(_delivered(spark, data_dir, "order_reviews"), "order_reviews")
+    changes = upsert(materialize(offered), "order_reviews", silver)
+    return label_changes(silver.read("order_reviews"), changes, "review_id")
+
+
 def fact_orders_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the order fact from the change log, rewriting only the months it touches."""
     gold = Layer.temporary(spark, "gold")
@@ -35,7 +66,7 @@ def dim_customer_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered customer files into the dimension, keeping existing keys."""
     gold = Layer.temporary(spark, "gold")
     store_star(silver_of(spark, data_dir), gold, ("dim_customer",))
-    return merge_customers(accepted_rows(split_deliveries(deliveries(spark, data_dir)), "customers"), gold)
+    return merge_customers(_delivered(spark, data_dir, "customers"), gold)
 
 
 def rfm_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +82,11 @@ def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = Layer.temporary(spark, "gold")
     store_star(silver_of(spark, data_dir), gold)
     return audit_star(apply_order_updates(order_updates(spark, data_dir), gold).after)
+
+
+def deliveries_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry all delivered files through the typed layer and the star, and audit the result."""
+    silver, gold = _stored_silver(spark, data_dir, "orders", *DELIVERED_DATASETS), Layer.temporary(spark, "gold")
+    store_star(silver_of(spark, data_dir).replacing(**silver.tables()), gold)
+    delivered = land_new_files(deliveries(spark, data_dir), Layer.temporary(spark, "bronze"))
+    return audit_star(apply_deliveries(delivered, silver, gold).after)

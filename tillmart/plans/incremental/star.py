@@ -1,6 +1,6 @@
-"""Carrying the order change log through the stored star schema and snapshot, without reloading them.
+"""Carrying changed orders and payments through the stored star schema and snapshot, without reloading them.
 
-The outcome equals a fresh load of the merged orders, and applying a log a second time changes nothing.
+The outcome equals a fresh load of the merged tables, and applying the same changes again alters nothing.
 """
 
 from __future__ import annotations
@@ -11,31 +11,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.functions.dates import date_literal, date_of_key
+from tillmart.functions.dates import date_literal
 from tillmart.operators.aggregates import stack_labeled
-from tillmart.operators.calendar import date_bounds
 from tillmart.operators.joins import attach_scalars, lookup
-from tillmart.plans.gold.dimensions import DEFAULT_SPAN, dim_date
-from tillmart.plans.gold.facts import fact_orders
+from tillmart.plans.gold.dimensions import dim_date, purchase_span
+from tillmart.plans.gold.facts import fact_orders, fact_payments
 from tillmart.plans.gold.layout import MONTH, cluster_orders, with_month
 from tillmart.plans.incremental.orders import latest_orders
 from tillmart.plans.segmentation.metrics import METRICS, as_of
 from tillmart.plans.segmentation.snapshot import keyed_totals, stage_snapshot
 from tillmart.schemas import SNAPSHOT
+from tillmart.session import job_pool
 from tillmart.sources.layer import Layer, Version
 from tillmart.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class OrderChanges:
-    """The order fact's rows for the orders that a log names: as they were stored, and as the log leaves them."""
+    """The order fact's rows for some changed orders: as they were stored, and as they are now."""
 
     old: DataFrame
     new: DataFrame
 
     @classmethod
-    def from_log(cls, updates: DataFrame, star: Tables) -> OrderChanges:
-        new = materialize(with_month(fact_orders(latest_orders(updates), star, source=updates)))
+    def of(cls, orders: DataFrame, star: Tables, source: DataFrame) -> OrderChanges:
+        new = materialize(with_month(fact_orders(orders, star, source)))
         return cls(materialize(with_month(star["fact_orders"]).join(new, "order_id", "left_semi")), new)
 
     def touched(self, column: str) -> DataFrame:
@@ -89,28 +89,55 @@ class StarUpdate:
 
 
 def apply_order_updates(updates: DataFrame, gold: Layer) -> StarUpdate:
-    """Update the order fact and whichever dependent tables the layer holds, and publish them together."""
+    """:func:`apply_changes` for the orders as a change log leaves them."""
+    return apply_changes(latest_orders(updates), gold, source=updates)
+
+
+def apply_changes(orders: DataFrame, gold: Layer, source: DataFrame, payments: DataFrame | None = None) -> StarUpdate:
+    """Update the order fact and whichever dependent tables the layer holds, and publish them together.
+
+    ``orders`` are typed orders, new or changed, that come from the stored table ``source``. ``payments`` is a
+    written table with all typed payments of any orders whose payments have changed.
+    """
     before = gold.tables()
-    changes = OrderChanges.from_log(updates, before)
+    changes = OrderChanges.of(orders, before, source)
     versions, notes = [_stage_order_fact(changes, gold)], {}
     star = before.replacing(fact_orders=gold.open(versions[0]))
-
-    if "dim_date" in star:
-        span = date_bounds(star["fact_orders"], date_of_key(F.col("purchase_date_key")), DEFAULT_SPAN)
-        versions.append(gold.stage("dim_date", dim_date(span)))
-    for fact in ("fact_order_items", "fact_payments"):
-        if fact in star:
-            rows = star[fact].drop("customer_key", "customer_id")
-            followed = lookup(rows, changes.reassigned(), "order_id", "inner", source=star[fact])
-            versions.append(gold.stage_changes(fact, followed, "order_id", key_is_unique=False))
-    if SNAPSHOT.name in star:
-        snapshot, notes = stage_snapshot(_updated_totals(changes, star), star, gold, gold.notes()["best_score"])
-        versions.append(snapshot)
-
-    gold.publish(*versions, notes=notes)
+    affected = changes.touched("customer_id")
+    followers = [name for name in ("dim_date", "fact_order_items", "fact_payments") if name in star]
+
+    if payments is not None:
+        repaid = materialize(fact_payments(payments, star, source=payments))
+        versions.append(_stage_children("fact_payments", changes, gold, replacements=repaid))
+        star = star.replacing(fact_payments=gold.open(versions[-1]))
+        affected = affected.union(repaid.select("customer_id")).distinct()
+        followers.remove("fact_payments")
+
+    def follow(name: str) -> Version:
+        if name == "dim_date":
+            return gold.stage(name, dim_date(purchase_span(star["fact_orders"])))
+        return _stage_children(name, changes, gold)
+
+    with job_pool(gold.spark) as start:
+        following = [start(follow, name) for name in followers]
+        if SNAPSHOT.name in star:
+            totals = _updated_totals(affected.dropna(), star)
+            snapshot, notes = stage_snapshot(totals, star, gold, gold.notes()["best_score"])
+            versions.append(snapshot)
+    gold.publish(*versions, *[version.result() for version in following], notes=notes)
     return StarUpdate(before, gold.tables(), changes)
 
 
+def _stage_children(fact: str, changes: OrderChanges, gold: Layer, replacements: DataFrame | None = None) -> Version:
+    """Hand the lines or payments of reassigned orders to their new customer, unless ``replacements`` has them."""
+    stored = gold.read(fact)
+    rows = lookup(stored.drop("customer_key", "customer_id"), changes.reassigned(), "order_id", "inner", stored)
+    if replacements is not None:
+        replaced = replacements.select("order_id").distinct()
+        rows = lookup(rows, replaced, "order_id", "left_anti", stored).unionByName(replacements)
+    return gold.stage_changes(fact, rows, "order_id", key_is_unique=False)
+
+
 def _stage_order_fact(changes: OrderChanges, gold: Layer) -> Version:
     """Rewrite the purchase months that the changes touch; the other months keep their files.
 
@@ -125,12 +152,11 @@ def _stage_order_fact(changes: OrderChanges, gold: Layer) -> Version:
     return gold.stage_partitions("fact_orders", cluster_orders(unchanged.unionByName(changes.new)), MONTH, months)
 
 
-def _updated_totals(changes: OrderChanges, star: Tables) -> DataFrame:
-    """Totals recomputed for the customers who gained, lost or changed an order, and stored ones for the rest.
+def _updated_totals(affected: DataFrame, star: Tables) -> DataFrame:
+    """Totals recomputed for the ``affected`` customers, and stored ones for the rest.
 
     Everybody must still be scored again, since quintiles are relative and the as-of date can move.
     """
-    affected = changes.touched("customer_id").dropna()
     orders, payments = star["fact_orders"], star["fact_payments"]
     ownerless = orders.where(F.isnull("customer_id"))
     their_orders = materialize(lookup(orders, affected, "customer_id", "inner", source=orders).unionByName(ownerless))

@@ -41,7 +41,7 @@ def _table_losses(raw: DataFrame, fields: list[Field]) -> DataFrame:
     def outcome(field: Field) -> Column:
         text = F.col(field.raw_name)
         missing = clean_text(text).isNull()
-        failure = F.when(~missing & field.from_raw().isNull(), text)
+        failure = F.when(~missing & field.from_raw.isNull(), text)
         return F.struct(F.lit(field.raw_name).alias("column"), missing.alias("missing"), failure.alias("failure"))
 
     def figures(field: Field) -> dict[str, Column]:

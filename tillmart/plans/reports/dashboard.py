@@ -11,7 +11,7 @@ from tillmart.operators.aggregates import stack_labeled
 from tillmart.plans.reports.measures import measures, overview
 from tillmart.plans.reports.segments import category_matrix, target_list
 from tillmart.plans.segmentation.summaries import distribution
-from tillmart.session import in_parallel
+from tillmart.session import job_pool
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
@@ -42,16 +42,18 @@ def segment_table(by_segment: DataFrame) -> DataFrame:
 
 def refresh_dashboard(star: Tables, snapshot: DataFrame, reports: Layer) -> DataFrame:
     """Replace the six tables at once, all from one state of star and snapshot, and return their audit."""
-    by_segment = materialize(segment_measures(star, snapshot))
-    tables = {
-        "report_overview": overview(star),
-        "report_revenue_by_segment": revenue_by_segment(by_segment),
-        "report_segment_table": segment_table(by_segment),
-        "segment_distribution": distribution(snapshot),
-        "report_category_by_segment": category_matrix(star, snapshot),
-        "report_at_risk_list": target_list(star, snapshot),
-    }
-    reports.publish(*in_parallel(reports.spark, lambda name: reports.stage(name, tables[name]), tables))
+    with job_pool(reports.spark) as start:
+        by_segment = start(lambda: materialize(segment_measures(star, snapshot)))
+        builders = {
+            "report_overview": lambda: overview(star),
+            "report_revenue_by_segment": lambda: revenue_by_segment(by_segment.result()),
+            "report_segment_table": lambda: segment_table(by_segment.result()),
+            "segment_distribution": lambda: distribution(snapshot),
+            "report_category_by_segment": lambda: category_matrix(star, snapshot),
+            "report_at_risk_list": lambda: target_list(star, snapshot),
+        }
+        staged = [start(lambda name: reports.stage(name, builders[name]()), name) for name in builders]
+    reports.publish(*[version.result() for version in staged])
     return audit_dashboard(reports.tables())
 
 

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import money_per, or_zero, total
 from tillmart.functions.dates import date_of_key, month_of_key
-from tillmart.operators.aggregates import side_by_side
+from tillmart.operators.aggregates import side_by_side, stack
 from tillmart.plans.gold.amounts import amounts_per_order
+from tillmart.plans.gold.star import is_resolved
 
 MEASURES = ["revenue", "orders", "customers", "aov", "revenue_per_customer", "item_revenue"]
 ORDER_SLICERS = {"purchase_date": date_of_key, "purchase_month": month_of_key}
@@ -35,13 +36,34 @@ def _with_ratios(sums: DataFrame) -> DataFrame:
     return sums.withColumns({ratio: money_per(F.col("revenue"), F.col(count)) for ratio, count in per.items()})
 
 
+def _order_ledger(star: Tables, valid_only: bool, with_lines: bool) -> DataFrame:
+    """One row per order with its money, which is summed before the join so that no order has many rows."""
+    orders = star["fact_orders"].withColumn("orders", F.lit(1))
+    if valid_only:
+        orders = orders.where(F.isnotnull("purchase_date_key") & ~F.col("is_canceled"))
+    amounts = amounts_per_order(star["fact_order_items"] if with_lines else None, star["fact_payments"])
+    names = {"payments_total": "revenue", "items_total": "item_revenue", "payment_count": "payments"}
+    return orders.join(amounts.withColumnsRenamed(names), "order_id", "left" if valid_only else "full")
+
+
+def _customer_ledger(star: Tables, with_lines: bool) -> DataFrame:
+    """The rows of resolved facts under one another, for slices that need nothing from a row's order."""
+    one = F.lit(1)
+    entries = [
+        star["fact_orders"].select("customer_id", one.alias("orders"), F.lit(0).alias("item_revenue")),
+        star["fact_payments"].select("customer_id", one.alias("payments"), F.col("payment_value").alias("revenue")),
+    ]
+    if with_lines:
+        entries.append(star["fact_order_items"].select("customer_id", F.col("line_total").alias("item_revenue")))
+    return stack(entries)
+
+
 def _per_customer(
     star: Tables, by: Sequence[str], snapshot: DataFrame | None, valid_only: bool, with_lines: bool
 ) -> DataFrame:
     """The additive measures with one row per customer and slice, in which counting customers is a plain sum.
 
-    Money is summed per order before it meets the orders, and per customer before it meets the customers, so
-    every join is on a key that no longer has many rows.
+    Rows are summed per customer before they meet the customers, so the join has no hot key.
     """
     if unknown := set(by) - {*ORDER_SLICERS, *CUSTOMER_SLICERS}:
         raise ValueError(f"cannot slice by {sorted(unknown)}")
@@ -53,14 +75,11 @@ def _per_customer(
             raise ValueError("slicing by segment_name needs a snapshot")
         customers = customers.join(snapshot.select("customer_id", "segment_name"), "customer_id", "left")
 
-    orders = star["fact_orders"].withColumn("orders", F.lit(1))
-    if valid_only:
-        orders = orders.where(F.isnotnull("purchase_date_key") & ~F.col("is_canceled"))
-    amounts = amounts_per_order(star["fact_order_items"] if with_lines else None, star["fact_payments"])
-    names = {"payments_total": "revenue", "items_total": "item_revenue", "payment_count": "payments"}
-    ledger = orders.join(amounts.withColumnsRenamed(names), "order_id", "left" if valid_only else "full")
-
     periods = [ORDER_SLICERS[name](F.col("purchase_date_key")).alias(name) for name in by if name in ORDER_SLICERS]
+    if periods or valid_only or not is_resolved(star):
+        ledger = _order_ledger(star, valid_only, with_lines)
+    else:
+        ledger = _customer_ledger(star, with_lines)
     return ledger.groupBy("customer_id", *periods).agg(*_additive()).join(customers, "customer_id", "left")
 
 

@@ -11,6 +11,7 @@ from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import POSITION, top_k
+from tillmart.plans.gold.star import is_resolved
 from tillmart.plans.segmentation.metrics import METRICS
 from tillmart.plans.segmentation.scoring import SEGMENTS
 
@@ -20,8 +21,10 @@ TARGET_SEGMENTS = ("At Risk", "Lost")
 
 def _with_segment(star: Tables, fact: str, snapshot: DataFrame) -> DataFrame:
     """The rows of a fact with the segment of the customer who placed their order."""
-    orders, segments = star["fact_orders"], snapshot.select("customer_id", "segment_name")
-    segmented = lookup(orders, segments, "customer_id", "inner", star.source("fact_orders"))
+    segments = snapshot.select("customer_id", "segment_name")
+    if is_resolved(star):
+        return lookup(star[fact], segments, "customer_id", source=star.source(fact))
+    segmented = lookup(star["fact_orders"], segments, "customer_id", "inner", star.source("fact_orders"))
     return lookup(star[fact], segmented.select("order_id", "segment_name"), "order_id", source=star.source(fact))
 
 

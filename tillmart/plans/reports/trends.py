@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import MONEY_TOTAL, or_zero
-from tillmart.functions.dates import date_of_key
-from tillmart.operators.calendar import date_bounds, date_spine
+from tillmart.operators.calendar import date_spine
 from tillmart.operators.ranking import add_running_totals
+from tillmart.plans.gold.dimensions import purchase_span
 from tillmart.plans.reports.measures import measures
 from tillmart.sources.scratch import materialize
 
@@ -27,9 +27,8 @@ def daily_measures(star: Tables) -> DataFrame:
     week_ahead = active.select("*", F.explode(F.lit(list(range(7)))).alias("offset"))
     weekly = week_ahead.groupBy(F.date_add("purchase_date", F.col("offset")).alias("purchase_date"))
 
-    span = date_bounds(star["fact_orders"], date_of_key(F.col("purchase_date_key")))
     days = (
-        date_spine(span)
+        date_spine(purchase_span(star["fact_orders"], fallback=None))
         .select(F.col("date").alias("purchase_date"), F.year("date").alias("year"))
         .join(active, "purchase_date", "left")
         .join(weekly.agg(F.sum("revenue").alias("revenue_7d")), "purchase_date", "left")

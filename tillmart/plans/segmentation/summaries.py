@@ -17,11 +17,12 @@ from tillmart.plans.segmentation.scoring import SCORES
 
 def distribution(snapshots: DataFrame, on: date | None = None) -> DataFrame:
     """Customers per segment, largest first, on one snapshot date: by default the latest there is."""
-    day = date_literal(on) if on else snapshots.agg(F.max("snapshot_date")).scalar()
-    chosen = snapshots.where(F.col("snapshot_date") == day)
+    chosen = snapshots.where(F.col("snapshot_date") == date_literal(on)) if on else snapshots
     sizes = chosen.groupBy("segment_name", "snapshot_date").agg(F.count("*").alias("customers"))
-    largest_first = Window.partitionBy("snapshot_date").orderBy(F.desc("customers"), "segment_name")
-    return sizes.withColumn(POSITION, F.row_number().over(largest_first))
+    # What is left to sort is one row per segment and day.
+    ranking = Window.orderBy(F.desc("snapshot_date"), F.desc("customers"), "segment_name")
+    places = {POSITION: F.row_number().over(ranking), "latest": F.first("snapshot_date").over(ranking)}
+    return sizes.withColumns(places).where(F.col("snapshot_date") == F.col("latest")).drop("latest")
 
 
 def score_bounds(snapshot: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables, small_frame
-from tillmart.operators.constraints import REPEATED_KEY, inspect
+from tillmart.operators.aggregates import stack_labeled
+from tillmart.operators.constraints import REPEATED_KEY, Inspection, inspect
 from tillmart.plans.silver.tables import clean_table, has_usable_key
 from tillmart.schemas import EXTRACTS, Table
-from tillmart.session import in_parallel
+from tillmart.session import job_pool
 from tillmart.sources.layer import Layer, Version
 
 log = logging.getLogger(__name__)
@@ -23,25 +24,43 @@ _AUDIT_SCHEMA = (
 )
 
 
-def load_silver(raw: Tables, silver: Layer) -> DataFrame:
+def _count_raw_rows(raw: Tables) -> dict[str, tuple[int, int]]:
+    """Per extract, its rows and how many of them have no usable key."""
+    counts = {
+        name: raw[table.raw_name].agg(F.count("*").alias("rows"), F.count_if(~has_usable_key(table)).alias("invalid"))
+        for name, table in EXTRACTS.items()
+    }
+    return {name: (rows, invalid) for name, rows, invalid in stack_labeled(counts, "extract").collect()}
+
+
+def _audit_row(found: Inspection, raw_rows: int, invalid_rows: int) -> tuple:
+    dropped = (invalid_rows, raw_rows - invalid_rows - found.row_count)
+    stored = (found.row_count, found.null_cells, found.breaches.get(REPEATED_KEY, 0), found.reason)
+    return (found.table, raw_rows, *dropped, *stored)
+
+
+def load_silver(raw: Tables, silver: Layer, strict: bool = False) -> DataFrame:
     """Replace the nine typed tables together, and store and return an audit with one row for each.
 
-    Repeated keys and over-wide text are logged and named in the audit's ``breaches``, but the rows stay.
+    Repeated keys and over-wide text are logged and named in the audit's ``breaches``, but the rows stay. A
+    ``strict`` load fails on them instead, as a database with these constraints would, and replaces nothing.
     """
     silver.create({table.name: table.schema for table in EXTRACTS.values()})
 
-    def stage(table: Table) -> tuple[Version, tuple]:
-        source = raw[table.raw_name]
-        version = silver.stage(table.name, clean_table(source, table))
-        found = inspect(silver.open(version), table, known_unique=table.deduplicated)
-        if found.breaches:
-            log.warning("%s breaks its declaration: %s", table.name, found.reason)
+    def stage(table: Table) -> tuple[Version, Inspection]:
+        version = silver.stage(table.name, clean_table(raw[table.raw_name], table))
+        return version, inspect(silver.open(version), table, known_unique=table.deduplicated)
 
-        raw_rows, invalid = source.agg(F.count("*"), F.count_if(~has_usable_key(table))).first()
-        dropped = (invalid, raw_rows - invalid - found.row_count)
-        stored = (found.row_count, found.null_cells, found.breaches.get(REPEATED_KEY, 0), found.reason)
-        return version, (table.name, raw_rows, *dropped, *stored)
+    with job_pool(silver.spark) as start:
+        staged = [start(stage, table) for table in EXTRACTS.values()]
+        raw_counts = _count_raw_rows(raw)
+    versions, inspections = zip(*[outcome.result() for outcome in staged])
+    for found in inspections:
+        if strict:
+            found.enforce()
+        elif found.breaches:
+            log.warning("%s breaks its declaration: %s", found.table, found.reason)
 
-    versions, audit = zip(*in_parallel(silver.spark, stage, EXTRACTS.values()))
+    audit = [_audit_row(found, *raw_counts[found.table]) for found in inspections]
     silver.publish(*versions, silver.stage(AUDIT, small_frame(silver.spark, audit, _AUDIT_SCHEMA)))
     return silver.read(AUDIT)

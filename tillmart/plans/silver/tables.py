@@ -16,7 +16,7 @@ from tillmart.schemas import EXTRACTS, Table
 
 def convert(raw: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """Type, clean and rename every declared column and drop no row. ``keep`` names columns to pass along."""
-    return raw.select(*[field.from_raw().alias(field.name) for field in table.fields], *keep)
+    return raw.select(*[field.from_raw.alias(field.name) for field in table.fields], *keep)
 
 
 def has_usable_key(table: Table) -> Column:

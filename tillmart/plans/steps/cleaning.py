@@ -17,7 +17,7 @@ def trace_conversion(spark: SparkSession, data_dir: str, extract: str, *columns:
     table = EXTRACTS[extract]
     pairs = []
     for field in map(table.field, columns):
-        pairs += [F.col(field.raw_name).alias(f"raw_{field.name}"), field.from_raw().alias(field.name)]
+        pairs += [F.col(field.raw_name).alias(f"raw_{field.name}"), field.from_raw.alias(field.name)]
     return raw_tables(spark, data_dir)[table.raw_name].select(*table.key, *pairs)
 
 

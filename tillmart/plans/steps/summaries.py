@@ -42,7 +42,7 @@ def line_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day that the calendar covers."""
-    return dimensions.purchase_span(silver_of(spark, data_dir)["orders"])
+    return dimensions.purchase_span(unresolved_star_of(spark, data_dir)["fact_orders"])
 
 
 def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import total
 from tillmart.operators.aggregates import stack
+from tillmart.plans.bronze.deliveries import land_new_files
 from tillmart.plans.bronze.load import load_bronze
 from tillmart.plans.gold.load import load_gold
+from tillmart.plans.incremental.deliveries import apply_deliveries
 from tillmart.plans.incremental.orders import upsert_orders
 from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.quality.checks import QUALITY_TABLES, run_quality_checks
@@ -23,6 +25,8 @@ from tillmart.schemas import EXTRACTS, SNAPSHOT, STAR
 from tillmart.sources.files import Journal
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
+from tillmart.sources.metastore import register_layer
+from tillmart.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +48,8 @@ class Load:
     """What to load, and how.
 
     ``csv_paths`` locates the extracts for the bronze stage. With ``landed_dir``, the silver stage reads
-    landed Parquet tables from there instead of the bronze layer.
+    landed Parquet tables from there instead of the bronze layer. A ``strict`` load stops at repeated keys
+    and over-wide text.
     """
 
     csv_paths: Mapping[str, str] | None = None
@@ -52,6 +57,7 @@ class Load:
     stages: Sequence[str] = tuple(STAGES)
     best_score: int = 1
     clustered: bool = False
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if unknown := set(self.stages) - set(STAGES):
@@ -86,11 +92,21 @@ class Warehouse:
 
         Every step gives the same tables when repeated, so an interrupted call is simply made again.
         """
-        if unfinished := self.remaining_stages():
-            raise RuntimeError(f"resume the last load first; it still lacks {', '.join(unfinished)}")
-        upsert_orders(updates, self.layers["silver"])
-        star = apply_order_updates(updates, self.layers["gold"]).after
-        refresh_dashboard(star, star[SNAPSHOT.name], self.layers["reports"])
+        self._require_finished_load()
+        with scratch_scope(self.spark):
+            upsert_orders(updates, self.layers["silver"])
+            apply_order_updates(updates, self.layers["gold"])
+            self._refresh_dashboard()
+
+    def apply_deliveries(self, files: DataFrame) -> None:
+        """Land delivered files of customers, payments and reviews, and carry them through to the dashboard.
+
+        A file name is landed once however often it is offered, so an interrupted call is simply made again.
+        """
+        self._require_finished_load()
+        with scratch_scope(self.spark):
+            apply_deliveries(land_new_files(files, self.layers["bronze"]), self.layers["silver"], self.layers["gold"])
+            self._refresh_dashboard()
 
     def remaining_stages(self) -> list[str]:
         state = self._runs.read()
@@ -130,6 +146,18 @@ class Warehouse:
             for table, version in layer.versions().items():
                 layer.open(version).createOrReplaceTempView(f"{name}_{table}")
 
+    def register_schemas(self, prefix: str = "") -> list[str]:
+        """Offer every stored table to all users of Spark's catalog as ``<prefix><layer>.<table>``."""
+        return [view for name, layer in self.layers.items() for view in register_layer(layer, prefix + name)]
+
+    def _require_finished_load(self) -> None:
+        if unfinished := self.remaining_stages():
+            raise RuntimeError(f"resume the last load first; it still lacks {', '.join(unfinished)}")
+
+    def _refresh_dashboard(self) -> None:
+        star = self.layers["gold"].tables()
+        refresh_dashboard(star, star[SNAPSHOT.name], self.layers["reports"])
+
     def _start_run(self, **fresh: object) -> None:
         self._runs.update(lambda state: {**state, **fresh, "run": state.get("run", 0) + 1})
 
@@ -140,16 +168,18 @@ class Warehouse:
         load = Load(**self._runs.read()["load"])
         for stage in self.remaining_stages():
             log.info("running the %s stage", stage)
-            self._run_stage(stage, load)
+            with scratch_scope(self.spark):
+                self._run_stage(stage, load)
             self._finish(stage)
 
     def _run_stage(self, stage: str, load: Load) -> None:
-        bronze, silver, quality, gold, reports = (self.layers[name] for name in LAYERS)
+        bronze, silver, quality, gold, _ = (self.layers[name] for name in LAYERS)
         match stage:
             case "bronze":
                 load_bronze(load.csv_paths, bronze)
             case "silver":
-                load_silver(raw_tables(self.spark, load.landed_dir) if load.landed_dir else bronze.tables(), silver)
+                raw = raw_tables(self.spark, load.landed_dir) if load.landed_dir else bronze.tables()
+                load_silver(raw, silver, load.strict)
             case "quality":
                 run_quality_checks(silver.tables(), quality)
             case "gold":
@@ -157,5 +187,4 @@ class Warehouse:
             case "snapshot":
                 refresh_snapshot(gold.tables(), gold, load.best_score)
             case "dashboard":
-                star = gold.tables()
-                refresh_dashboard(star, star[SNAPSHOT.name], reports)
+                self._refresh_dashboard()

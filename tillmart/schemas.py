@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,7 +34,9 @@ class Field:
     def raw_name(self) -> str:
         return self.spelt or self.name
 
+    @cached_property
     def from_raw(self) -> Column:
+        """The typed value of a raw row. An expression belongs to no table or session, so it is built once."""
         return self.parse(F.col(self.raw_name))
 
 
@@ -84,9 +86,13 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def keys_only(self) -> Table:
+        """The declaration of just the primary key and the unique columns."""
+        return replace(self, fields=tuple(map(self.field, self.key + self.unique)))
+
     def key_from_raw(self) -> list[Column]:
         """The key of a raw row, in the form in which keys are compared."""
-        parts = [self.field(name).from_raw() for name in self.key]
+        parts = [self.field(name).from_raw for name in self.key]
         return [F.lower(part) for part in parts] if self.key_ignores_case else parts
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +14,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These make jobs faster. No result depends on them, so any other session will do.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -19,10 +22,16 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Above 2,000 partitions Spark averages shuffle block sizes, which would hide skew from the two above.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Join by hash instead of sorting both sides, wherever every partition of one side measures less than this.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A load generates several hundred classes, and the default cache keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Sessions share one class loader, and so share those classes.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-MAX_CONCURRENT_JOBS = 12
+MAX_CONCURRENT_JOBS = 16
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,11 +40,22 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A function that starts ``job(*arguments)`` beside the caller. The block ends when all jobs have."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+
+        def start(job: Callable, *arguments: object) -> Future:
+            return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)
+
+        yield start
+
+
 def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for every item at once, so that small tables fill the cores that large ones leave idle.
 
     Results keep the order of ``items``. The first failure is raised once all jobs have ended.
     """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    with job_pool(spark) as start:
+        futures = [start(job, item) for item in items]
     return [future.result() for future in futures]

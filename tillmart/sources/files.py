@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,6 +52,17 @@ class Folder:
         self._fs.deleteOnExit(made)
         return name
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder with a new, unique name that is removed when the block ends."""
+        name = f"{prefix}-{uuid4().hex}"
+        made = self._to_path(self._path, name)
+        self._fs.mkdirs(made)
+        try:
+            yield name
+        finally:
+            self._fs.delete(made, True)
+
 
 class Journal:
     """A small JSON state, kept as numbered files of which the highest is current. Files are only added."""

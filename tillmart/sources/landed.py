@@ -29,3 +29,22 @@ def order_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later deliveries, one whole CSV file per row."""
     return _read(spark, data_dir, "csv_drops", DELIVERIES_SCHEMA)
+
+
+def inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The files ``<inbox>/<dataset>/*.csv`` as deliveries, each arriving when it was last modified, in UTC.
+
+    A file is read whole, so this suits many files of moderate size. Full extracts have their own reader.
+    """
+    dataset, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return (
+        spark.read.format("binaryFile")
+        .load(f"{inbox}/*/*.csv")
+        .select(
+            F.concat_ws("/", dataset, name).alias("file_name"),
+            dataset.alias("dataset"),
+            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("arrived_at"),
+            F.col("content").cast("string").alias("file_text"),
+        )
+    )

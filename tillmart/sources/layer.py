@@ -50,7 +50,7 @@ class Version:
 
     def load_folders(self) -> set[str]:
         """The folders of the loads that still contribute rows."""
-        return {folder.partition("/")[0] for folder in [*self.folders, *self.changes]}
+        return set(map(_load_of, [*self.folders, *self.changes]))
 
 
 class Layer:
@@ -167,12 +167,28 @@ class Layer:
         self.publish(version)
         return self.open(version)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many appends or changes have built up as one set of well-sized files."""
+    def compact(self, table: str, last_appends: int | None = None) -> None:
+        """Rewrite a table that many appends or changes have built up as one set of well-sized files.
+
+        With ``last_appends``, a table without keyed changes keeps the files of all loads before those.
+        """
+        version = self.version(table)
+        settled = sorted(version.load_folders())[:-last_appends] if last_appends and not version.changes else []
+        kept = [folder for folder in version.folders if _load_of(folder) in settled]
+        recent = replace(version, folders=[folder for folder in version.folders if _load_of(folder) not in settled])
+        rows = self.open(recent).hint("rebalance", *filter(None, [version.partition_by]))
+        merged = self._write(table, version.load + 1, rows, version.partition_by)
+        self.publish(replace(version, load=version.load + 1, folders=[*kept, *merged], changes=[]))
+
+    def plain_path(self, table: str) -> str | None:
+        """One folder that any Parquet reader can take for the table, compacting it first if there is none.
+
+        A partitioned table without rows has no folder.
+        """
         version = self.version(table)
-        rows = self.open(version).hint("rebalance", *filter(None, [version.partition_by]))
-        folders = self._write(table, version.load + 1, rows, version.partition_by)
-        self.publish(replace(version, load=version.load + 1, folders=folders, changes=[]))
+        if version.changes or any(not folder.startswith(_load_prefix(version.load)) for folder in version.folders):
+            self.compact(table)
+        return next((f"{self.path}/{table}/{folder}" for folder in self.version(table).load_folders()), None)
 
     def superseded_paths(self) -> list[str]:
         """Folders of earlier or abandoned loads that no table uses any more, for a retention job."""
@@ -214,6 +230,10 @@ def _load_prefix(load: int) -> str:
     return f"{_LOAD}={load:09d}"
 
 
+def _load_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.rpartition("/")[2]
 

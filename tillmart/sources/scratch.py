@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.sources.files import Folder
 
 _own_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 @cache
@@ -27,13 +31,32 @@ def _shared_root(spark: SparkSession) -> str:
     return _local_root()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in this application's own subfolder of ``spark.checkpoint.dir``."""
+def _own_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _own_folders:
         _own_folders[owner] = Folder(spark, root).add_temporary_folder("tillmart")
-    return f"{root}/{_own_folders[owner]}/{purpose}-{uuid4().hex}"
+    return f"{root}/{_own_folders[owner]}"
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path in this application's own subfolder of ``spark.checkpoint.dir``."""
+    return f"{_scope_folder.get() or _own_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of the block's intermediate results when it ends, and not only with the application.
+
+    That suits a stage or a streaming batch, which leaves all of its outcome in stored tables.
+    """
+    parent = _own_folder(spark)
+    with Folder(spark, parent).passing_folder("scope") as name:
+        token = _scope_folder.set(f"{parent}/{name}")
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.sources.layer import Layer, Version
+from tillmart.sources.scratch import scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -38,16 +39,15 @@ class LayerSink:
 
     A batch's tables are published in one step with the batch's number. After a crash Spark offers the last
     batch again, and the number tells whether it already took effect. Checkpoints lie inside the layer, so
-    that they cannot be parted from the tables they describe.
+    that they cannot be parted from the tables they describe. The small files of every ``compact_after`` batches
+    are merged.
     """
 
     layer: Layer
     interval: str | None = None
     compact_after: int = 64
 
-    def write(
-        self, rows: DataFrame, name: str, stage: Callable[[DataFrame], Sequence[Version]]
-    ) -> StreamingQuery:
+    def write(self, rows: DataFrame, name: str, stage: Callable[[DataFrame], Sequence[Version]]) -> StreamingQuery:
         """Start a query that publishes whatever ``stage`` writes for the new or changed rows of each batch."""
 
         def handle(batch: DataFrame, number: int) -> None:
@@ -56,11 +56,12 @@ class LayerSink:
                 # Spark commits a batch's state only as its rows are consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            versions = stage(batch)
+            with scratch_scope(batch.sparkSession):
+                versions = stage(batch)
             self.layer.publish(*versions, notes={mark: number})
             for version in versions:
-                if len(version.changes) >= self.compact_after:
-                    self.layer.compact(version.table)
+                if (number + 1) % self.compact_after == 0 and len(version.load_folders()) > 1:
+                    self.layer.compact(version.table, last_appends=self.compact_after)
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
