@@ -70,7 +70,8 @@ def update(number: int, *order, changed_on: int | None = None) -> tuple:
 
 
 ODD_INTS = ["007", " +3 ", "-1", "0", "1.0", "1e2", "\t4", "4\n", "2147483647", "2147483648", "٣", "255", "256"]
-ODD_AMOUNTS = ["0", "-3.555", ".5", "7.", " 1.005 ", "5000", "5000.004", "5000.005", "99999.99", "1e2", "12,50", ".", "9" * 17]
+ODD_AMOUNTS = ["0", "-3.555", ".5", "7.", " 1.005 ", "5000", "5000.004", "5000.005", "99999.99"]
+ODD_AMOUNTS += ["1e2", "12,50", ".", "9" * 17]
 ODD_TIMES = [
     "2018-03-11 02:30:00",
     "2018-11-04 00:30:00",
@@ -112,8 +113,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 
     def order():
         placed = datetime(2017, 6, 1) + timedelta(seconds=rng.randrange(560 * 86_400))
-        later = [mostly(str(placed + timedelta(hours=rng.randrange(-30, 400))), ODD_TIMES + FAR_TIMES) for _ in range(4)]
-        status = mostly(rng.choice(["delivered"] * 4 + ["shipped", "canceled"]), [" DELIVERED", "Unavailable", "cancelled"])
+        moments = (placed + timedelta(hours=rng.randrange(-30, 400)) for _ in range(4))
+        later = [mostly(str(moment), ODD_TIMES + FAR_TIMES) for moment in moments]
+        usual_status = rng.choice(["delivered"] * 4 + ["shipped", "canceled"])
+        status = mostly(usual_status, [" DELIVERED", "Unavailable", "cancelled"])
         return order_id(), customer_id(), status, mostly(str(placed), ODD_TIMES), *later
 
     customer_id, person_id, seller_id, product_id = ids("c", 45), ids("u", 60), ids("s", 11), ids("p", 25)
@@ -149,11 +152,16 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         records = [makers[dataset][1]() for _ in range(rng.randrange(12))]
         records = [rng.choice([record] * 6 + [record[:2], (*record, "x"), ()]) for record in records]
         text = csv_text(header, records, rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
-        text = rng.choice(["", "", BYTE_ORDER_MARK, "\n", BYTE_ORDER_MARK + "\r\n"]) + rng.choice([text, text.rstrip("\r\n")])
+        lead = rng.choice(["", "", BYTE_ORDER_MARK, "\n", BYTE_ORDER_MARK + "\r\n"])
+        text = lead + rng.choice([text, text.rstrip("\r\n")])
         return f"file_{index}.csv", dataset, datetime(2019, 1, rng.randrange(1, 3)), text
 
     tables["order_updates"] = [logged(update_id) for update_id in range(70)]
     tables = {name: rows + rng.sample(rows, len(rows) // 10) for name, rows in tables.items()}
     day = datetime(2019, 1, 1)
-    strays = [("empty", "customers", day, ""), ("mark", "customers", day, BYTE_ORDER_MARK), ("other", "Customers", day, "a\n1\n")]
+    strays = [
+        ("empty", "customers", day, ""),
+        ("mark", "customers", day, BYTE_ORDER_MARK),
+        ("other", "Customers", day, "a\n1\n"),
+    ]
     return {**tables, "csv_drops": [*map(delivery, range(40)), *strays]}

@@ -1,3 +1,5 @@
+from contextlib import nullcontext
+
 import pytest
 
 from tests.comparison import rows_of
@@ -43,6 +45,24 @@ def test_foreign_keys_ignore_nulls_and_count_repeats(rows):
     enforce_foreign_keys(tables.replacing(parent=rows((1, "a"), (2, "x"))), [CHILD])
 
 
+@pytest.mark.parametrize(
+    ("keys", "key_range"),
+    [([3, 1, 2], (1, 3)), ([0, 0, None], (0, 0)), ([1, 1, 3], None), ([-(2**31), 2**31 - 1], None), ([], None)],
+)
+def test_only_keys_without_gaps_have_a_range(rows, keys, key_range):
+    assert inspect(rows(*[(key, "a") for key in keys]), CHILD).key_range == key_range
+
+
+@pytest.mark.parametrize(("parent_keys", "orphans"), [([1, 2, 3, 4], 0), ([2, 3], 3), ([1, 2, 4], 1), ([], 4)])
+def test_foreign_keys_are_enforced_alike_with_and_without_a_key_range(rows, parent_keys, orphans):
+    child = Table("child", FIELDS, foreign_keys=(ForeignKey("id", "parent", "id"),))
+    keys = {"parent": parent_keys, "child": [1, 3, 4, 4, None]}
+    tables = Tables(keys, lambda name: rows(*[(key, None) for key in keys[name]]))
+    for inspected in ([], [inspect(tables["parent"], PARENT)]):
+        with pytest.raises(ConstraintViolation, match=rf"child.id \({orphans}\)") if orphans else nullcontext():
+            enforce_foreign_keys(tables, [PARENT, child], inspected)
+
+
 def test_a_refused_table_keeps_its_rows_while_the_others_are_replaced(layer, rows):
     declared = {"parent": PARENT, "child": CHILD}
     guarded_refresh(Tables.of({"parent": rows((1, "a")), "child": rows((1, "a"))}), layer, declared)

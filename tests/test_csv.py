@@ -87,7 +87,8 @@ def test_two_distant_stray_quotes_are_refused_before_they_form_one_record(read,
 
 
 def delivered(spark, dataset: str, **texts: str):
-    return small_frame(spark, [(name, dataset, datetime(2019, 1, 1), text) for name, text in texts.items()], DELIVERIES_SCHEMA)
+    files = [(name, dataset, datetime(2019, 1, 1), text) for name, text in texts.items()]
+    return small_frame(spark, files, DELIVERIES_SCHEMA)
 
 
 @pytest.mark.parametrize("large_file_bytes", [1, 10**9], ids=["dealt-out", "in-place"])
@@ -100,7 +101,8 @@ def test_every_value_of_a_delivery_survives(spark, large_file_bytes):
 
 def test_rejected_files_and_records_are_quarantined_with_their_reason(spark, layer):
     header = ",".join(EXTRACTS["customers"].raw_columns)
-    files = delivered(spark, "customers", good=f"{header}\nc,u,1,x,AA\nc,u\nc,u,1,x,AA,\n", renamed="a,b\n1,2", empty="")
+    good = f"{header}\nc,u,1,x,AA\nc,u\nc,u,1,x,AA,\n"
+    files = delivered(spark, "customers", good=good, renamed="a,b\n1,2", empty="")
     assert rows_of(land_dataset(files, "customers", layer).drop("arrived_at")) == [("good", "c", "u", "1", "x", "AA")]
     assert rows_of(layer.read(QUARANTINE).drop("dataset")) == [
         ("empty", 0, "no header", None),

@@ -7,14 +7,18 @@ import pytest
 from tests.comparison import rows_of
 from tests.samples import read_landed, update, write_landed
 from tillmart.frames import small_frame
+from tillmart.operators.constraints import enforce_foreign_keys
+from tillmart.plans.bronze.deliveries import land_new_files
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.incremental.customers import merge_customers
+from tillmart.plans.incremental.deliveries import apply_deliveries
 from tillmart.plans.incremental.orders import upsert_orders
 from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
+from tillmart.plans.silver.load import load_silver
 from tillmart.plans.silver.queries import silver_of
-from tillmart.schemas import EXTRACTS
-from tillmart.sources.landed import order_updates
+from tillmart.schemas import EXTRACTS, STAR
+from tillmart.sources.landed import deliveries, order_updates, raw_tables
 from tillmart.sources.layer import Layer
 
 
@@ -45,6 +49,22 @@ def test_an_updated_star_equals_a_fresh_load_also_when_repeated(spark, awkward_d
         assert contents(apply_order_updates(order_updates(spark, awkward_dir), gold).after) == fresh
 
 
+def test_a_star_with_deliveries_equals_a_fresh_load_also_when_repeated(spark, awkward_dir):
+    def without_keys(tables) -> dict:
+        return contents({name: rows.drop("customer_key") for name, rows in tables.items()})
+
+    bronze, silver, fresh = (Layer.temporary(spark, name) for name in ("bronze", "silver", "gold"))
+    load_silver(raw_tables(spark, awkward_dir), silver)
+    gold = loaded(spark, awkward_dir, clustered=True)
+    first, second = (
+        apply_deliveries(land_new_files(deliveries(spark, awkward_dir), bronze), silver, gold) for _ in range(2)
+    )
+    refresh_snapshot(store_star(silver.tables(), fresh, clustered=True), fresh, best_score=5)
+    assert without_keys(first.before) != without_keys(first.after) == without_keys(fresh.tables())
+    assert contents(second.after) == contents(first.after)
+    enforce_foreign_keys(second.after, STAR.values())
+
+
 def test_upserting_orders_again_changes_nothing(spark, layer, awkward_dir, merged_dir):
     layer.refresh("orders", silver_of(spark, awkward_dir)["orders"])
     assert not upsert_orders(order_updates(spark, awkward_dir), layer).isEmpty()
@@ -84,10 +104,12 @@ def test_merged_customers_keep_their_keys_and_newcomers_follow_on(spark, layer,
         ("y.csv", late, "e", None, None, None, None),
         ("y.csv", late, None, "u", None, None, None),
     ]
-    delivered = small_frame(spark, rows, f"file_name string, arrived_at timestamp_ntz, {EXTRACTS['customers'].raw_schema}")
+    schema = f"file_name string, arrived_at timestamp_ntz, {EXTRACTS['customers'].raw_schema}"
+    delivered = small_frame(spark, rows, schema)
 
     merged = {row.customer_id: row for row in merge_customers(delivered, layer).collect()}
-    assert [merged[name].change_kind for name in "abcde"] == ["updated", "unchanged", "unchanged", "inserted", "inserted"]
+    kinds = [merged[name].change_kind for name in "abcde"]
+    assert kinds == ["updated", "unchanged", "unchanged", "inserted", "inserted"]
     assert all(merged[name].customer_key == merged[name].previous_key == key for name, key in keys.items())
     assert {(merged[name].customer_key, merged[name].previous_key) for name in "de"} == {(4, None), (5, None)}
     assert merged["a"].customer_city is None

@@ -10,7 +10,8 @@ from tillmart.frames import small_frame
 from tillmart.session import in_parallel
 from tillmart.sources.files import Journal
 from tillmart.sources.layer import ConcurrentLoad, Layer, TableNotLoaded
-from tillmart.sources.scratch import materialize, scratch_path
+from tillmart.sources.metastore import register_layer
+from tillmart.sources.scratch import materialize, scratch_path, scratch_scope
 
 JAN, FEB, MAR = (date(2018, month, 1) for month in (1, 2, 3))
 
@@ -72,6 +73,29 @@ def test_appends_add_up(layer, rows):
     assert rows_of(layer.read("t")) == [("x", 1), ("x", 1), ("x", 2)]
 
 
+def test_recent_appends_are_merged_without_rewriting_earlier_ones(layer, rows):
+    for number in range(4):
+        layer.publish(layer.stage_append("t", rows(("x", number))))
+    oldest = layer.version("t").folders[0]
+    layer.compact("t", last_appends=3)
+    assert layer.version("t").folders[:-1] == [oldest]
+    assert rows_of(layer.read("t")) == [("x", number) for number in range(4)]
+
+
+def test_registered_views_show_changed_partitioned_and_empty_tables(spark, layer, rows):
+    layer.refresh("changed", rows(("x", 1), ("y", 2)))
+    layer.publish(layer.stage_changes("changed", rows(("x", 3)), rows().columns[0]))
+    days = small_frame(spark, [(1, date(2018, 1, 1)), (2, date(2018, 2, 1)), (3, None)], "n int, day date")
+    layer.publish(layer.stage("by_day", days, "day"), layer.stage("no_days", days.limit(0), "day"))
+    layer.publish(layer.stage_partitions("by_day", days.limit(0), "day", [date(2018, 1, 1)]))
+
+    assert register_layer(layer, "shown") == ["shown.changed", "shown.by_day", "shown.no_days"]
+    for name, stored in layer.tables().items():
+        view = spark.table(f"shown.{name}")
+        assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))
+    assert rows_of(spark.table("shown.by_day")) == [(2, date(2018, 2, 1)), (3, None)]
+
+
 def test_changes_replace_add_remove_and_restore_keys(layer, rows):
     layer.refresh("t", rows(("a", 1), ("b", 1), ("c", 1), ("d", 1)))
     for batch in [("a", 2), ("b", None), ("c", None), ("e", 2)], [("a", 3), ("c", 3)]:
@@ -125,6 +149,18 @@ def test_materialize_fixes_values_that_would_differ_on_every_run(spark):
     assert rows_of(fixed) == rows_of(fixed)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    def folder_of_new_table(_=None) -> Path:
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://")).parent
+
+    before = folder_of_new_table()
+    with scratch_scope(spark):
+        inside = [folder_of_new_table(), *in_parallel(spark, folder_of_new_table, range(2))]
+        assert all(folder.exists() for folder in inside)
+    assert not any(folder.exists() for folder in inside)
+    assert before.exists() and folder_of_new_table().exists()
+
+
 def session_with(spark, master: str, settings: dict):
     context = SimpleNamespace(master=master, applicationId="test", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context, _jvm=spark._jvm, _jsc=spark._jsc)

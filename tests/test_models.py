@@ -111,7 +111,8 @@ def test_recommendation_scores_by_brute_force(spark, max_cells):
         return sum(shares) / sum(bought.values())
 
     rows = [(person, name, count) for person, bought in units.items() for name, count in bought.items()]
-    offers = rows_of(recommend(small_frame(spark, rows, f"{PERSON} string, category string, units bigint"), 3, max_cells))
+    history = small_frame(spark, rows, f"{PERSON} string, category string, units bigint")
+    offers = rows_of(recommend(history, 3, max_cells))
     for person, bought in units.items():
         best = sorted((score(bought, name) for name in buyers if name not in bought), reverse=True)[:3]
         own = [row for row in offers if row[0] == person]
@@ -123,7 +124,8 @@ def test_clusters(spark, data_dir, large_dir):
     clusters = result(queries.rfm_clusters, spark, data_dir).set_index("customer_id").sort_index()
     assert clusters.segment_name.equals(snapshot.segment_name)
 
-    logs = np.log1p(snapshot[["recency_days", "frequency_orders", "monetary_value"]].astype(float).fillna(0).clip(lower=0))
+    metrics = snapshot[["recency_days", "frequency_orders", "monetary_value"]]
+    logs = np.log1p(metrics.astype(float).fillna(0).clip(lower=0))
     points = (logs - logs.mean()) / logs.std(ddof=0)
     means = points.groupby(clusters.cluster_id).mean()
     distances = np.linalg.norm(points.to_numpy()[:, None] - means.to_numpy(), axis=2)
@@ -161,7 +163,9 @@ def other_future_dir(medium_dir, tmp_path_factory) -> str:
 
     first_lines = {row[0]: row for row in tables["order_items"]}
     once = pd.Series([row[0] for row in tables["orders"] + tables["order_reviews"]]).value_counts().eq(1)
-    tables["orders"] = [(*row[:6], None, row[7]) if is_later(row[6]) and once.get(row[0]) else row for row in tables["orders"]]
+    tables["orders"] = [
+        (*row[:6], None, row[7]) if is_later(row[6]) and once.get(row[0]) else row for row in tables["orders"]
+    ]
     tables["orders"] += [(f"new{n}", customer, None, str(as_of)) for n, customer in enumerate(regulars)]
     tables["order_items"] += [(f"new{n}", *line[1:]) for n, line in zip(range(300), first_lines.values())]
     tables["order_payments"] = [row for row in tables["order_payments"] if row[0] not in later_orders]
@@ -179,7 +183,8 @@ def test_predictions_do_not_depend_on_the_held_out_period(spark, medium_dir, oth
 
 
 def test_a_forecast_scores_everybody_and_quality_is_stored_with_it(spark, layer, small_dir):
-    forecast = publish_predictions(predict_churn(silver_of(spark, small_dir), holdout_days=0), judge_churn, "churn", layer)
+    predictions = predict_churn(silver_of(spark, small_dir), holdout_days=0)
+    forecast = publish_predictions(predictions, judge_churn, "churn", layer)
     assert forecast.count() == len(table("rfm_by_person", small_dir)) == layer.notes()["churn quality"]["people"]
 
 

@@ -121,10 +121,11 @@ def test_running_totals_equal_a_single_window(spark):
     assert rows_of(totals.select(expected.columns)) == rows_of(expected)
 
 
-def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark):
+def test_surrogate_keys_are_dense_and_independent_of_partitioning(spark, configure):
     rows = tied_values(spark, 2000)
     keyed = rows_of(ranking.add_surrogate_key(rows, "id", "key", after=10))
     assert [row[0] for row in keyed] == list(range(11, 2011))
+    configure({"spark.sql.shuffle.partitions": 3})
     assert rows_of(ranking.add_surrogate_key(rows.repartition(7, "fine"), "id", "key", after=10)) == keyed
 
 
@@ -147,7 +148,7 @@ def test_histogram_percentiles(spark):
     rng = random.Random(2)
     groups = {size: sorted(rng.randrange(30) for _ in range(size)) for size in (1, 2, 10, 100, 777)}
     rows = small_frame(spark, [(key, value, 1) for key in groups for value in groups[key]], "g int, v int, n int")
-    expected = [(size, size, values[ceil(size / 2) - 1], values[ceil(size * 9 / 10) - 1]) for size, values in groups.items()]
+    expected = [(n, n, values[ceil(n / 2) - 1], values[ceil(n * 9 / 10) - 1]) for n, values in groups.items()]
     assert rows_of(histogram_percentiles(rows, ["g"], "v", "n", {"p50": 50, "p90": 90})) == expected
 
 
@@ -170,12 +171,13 @@ def test_connected_components_of_a_chain_a_star_and_a_random_graph(spark):
 def test_effective_changes_take_null_as_equal_to_null(spark):
     current = small_frame(spark, [("a", None, 1), ("b", "x", 2), ("c", "x", 3)], "id string, value string, key int")
     offered = small_frame(spark, [("a", None), ("b", "X"), ("d", None)], "id string, value string")
-    assert rows_of(effective_changes(current, offered, "id")) == [("b", "X", 2, "updated"), ("d", None, None, "inserted")]
+    changes = effective_changes(current, offered, "id")
+    assert rows_of(changes) == [("b", "X", 2, "updated"), ("d", None, None, "inserted")]
 
 
 def test_z_order_confines_a_value_of_either_key_to_few_files(spark, configure):
     configure({"spark.sql.shuffle.partitions": 64})
-    grid = spark.range(300 * 100).select((F.col("id") % 300 + 1).alias("x"), (F.floor(F.col("id") / 300) + 1).alias("y"))
+    grid = spark.range(300 * 100).select(F.col("id") % 300 + 1, F.floor(F.col("id") / 300) + 1).toDF("x", "y")
     placed = rows_of(cluster_by(grid, z_order(F.col("x"), 300, F.col("y"), 100)).select("*", F.spark_partition_id()))
     for axis in (0, 1):
         files_per_value = Counter(value for value, _ in {(row[axis], row[2]) for row in placed})

@@ -28,6 +28,13 @@ def test_an_existence_check_reads_only_the_key_of_a_deduplicated_table(plan_of):
     assert "IsNotNull(order_id)" in plan
 
 
+def test_deduplication_reads_no_further_than_the_last_column_in_use(plan_of):
+    purchase = {"order_id", "customer_id", "order_status", "order_purchase_timestamp"}
+    assert columns_read(plan_of("rfm_base"), "raw_orders") == purchase
+    rating = {"review_id", "order_id", "review_score"}
+    assert columns_read(plan_of("review_score_by_delay"), "raw_order_reviews") == rating
+
+
 def test_a_report_does_not_pay_for_surrogate_keys(plan_of):
     plan = plan_of("report_overview")
     assert "Window" not in plan

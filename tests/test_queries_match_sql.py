@@ -1,5 +1,7 @@
 """Every query against the same result stated in SQL and computed by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -23,21 +25,29 @@ def check(spark, name: str, data_dir: str) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, small_dir, name):
-    plan = check(spark, name, small_dir)
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    unusual = spark.newSession()
+    unusual.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    unusual.conf.set("spark.sql.ansi.enabled", False)
+    settings = {"sample": (spark, small_dir), "awkward": (unusual, awkward_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
 
+    def compare(name: str, tables: str) -> str:
+        session, data_dir = settings[tables]
+        return check(session, name, data_dir)
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_in_an_unusual_session(spark, configure, awkward_dir, name):
-    configure({"spark.sql.session.timeZone": "America/Sao_Paulo", "spark.sql.ansi.enabled": False})
-    check(spark, name, awkward_dir)
+    pool = ThreadPoolExecutor(6)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+def test_a_query_matches_its_sql_without_all_pairs_or_python_rows(comparisons, name, tables):
+    plan = comparisons[name, tables].result()
+    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
 def test_only_estimates_and_models_lack_sql():

@@ -76,7 +76,8 @@ def test_cells_per_segment(score_cube):
 
 def test_own_rules(score_cube):
     rules = [Rule("Big", m=(5, 5)), Rule("New", r=(5, 5), f=(1, 1))]
-    assert Counter(row.segment_name for row in add_segments(score_cube, rules).collect()) == {"Big": 25, "New": 4, None: 96}
+    sizes = Counter(row.segment_name for row in add_segments(score_cube, rules).collect())
+    assert sizes == {"Big": 25, "New": 4, None: 96}
 
 
 def test_quarter_ends():

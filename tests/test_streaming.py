@@ -93,7 +93,8 @@ def test_an_older_update_never_overwrites_a_newer_one(inbox, sink):
         return rows_of(sink.layer.read(loads.CURRENT_ORDERS).select("order_id", "order_status", "update_id"))
 
     assert status_after(update(5, "o", "c", " shipped"), update(6, None, "c")) == [("o", "shipped", 5)]
-    assert status_after(update(9, "o", "c", "placed", changed_on=1), update(5, "o", "c", " shipped")) == [("o", "shipped", 5)]
+    older = update(9, "o", "c", "placed", changed_on=1)
+    assert status_after(older, update(5, "o", "c", " shipped")) == [("o", "shipped", 5)]
     assert status_after(update(7, "o", "c", None, changed_on=5)) == [("o", None, 7)]
 
 
@@ -119,8 +120,13 @@ def test_streamed_deliveries_equal_one_batch_load(spark, inbox, sink, awkward_di
 
 
 def test_daily_revenue_is_current_after_each_batch(spark, inbox, sink, tmp_path):
-    orders = [("kept", "c", "delivered", "2018-01-01"), ("dropped", "c", "Canceled", "2018-01-01"), ("undated", "c", "canceled")]
-    typed, payments = silver_of(spark, write_landed(tmp_path / "landed", orders=orders))["orders"], inbox("order_payments")
+    orders = [
+        ("kept", "c", "delivered", "2018-01-01"),
+        ("dropped", "c", "Canceled", "2018-01-01"),
+        ("undated", "c", "canceled"),
+    ]
+    typed = silver_of(spark, write_landed(tmp_path / "landed", orders=orders))["orders"]
+    payments = inbox("order_payments")
 
     def totals_after(**paid):
         payments.drop(*[(order, "1", None, None, value) for order, value in paid.items()])

@@ -1,16 +1,19 @@
 """The whole load from CSV files, its restart, and the command line."""
 
+import os
+
 import pytest
 
 from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import read_landed, write_extracts
+from tests.samples import csv_text, read_landed, write_extracts, write_landed
 from tillmart import cli
 from tillmart.crosscheck import expected_sql
+from tillmart.operators.constraints import ConstraintViolation
 from tillmart.plans.bronze.load import extract_paths
 from tillmart.plans.quality.checks import QUALITY_TABLES
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS
 from tillmart.plans.warehouse.run import Load, Warehouse
-from tillmart.schemas import SNAPSHOT
+from tillmart.schemas import EXTRACTS, SNAPSHOT
 from tillmart.sources.csv_files import MalformedCsv
 from tillmart.sources.landed import order_updates, raw_tables
 from tillmart.sources.layer import Layer, TableNotLoaded
@@ -110,6 +113,50 @@ def test_load_update_and_tidy_from_the_command_line(spark, command, small_dir, t
     assert layers["reports"].read("report_overview").first().orders == layers["silver"].read("orders").count()
 
 
+def test_a_strict_load_stops_at_a_repeated_line_and_replaces_nothing(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    sound, repeated = ([("o", "1"), ("o", number)] for number in ("2", "01"))
+    warehouse.run(Load(landed_dir=write_landed(tmp_path / "sound", order_items=sound), stages=["silver"], strict=True))
+    published = warehouse.layers["silver"].versions()
+    with pytest.raises(ConstraintViolation, match="order_items: repeated key"):
+        landed_dir = write_landed(tmp_path / "repeated", order_items=repeated)
+        warehouse.run(Load(landed_dir=landed_dir, stages=["silver"], strict=True))
+    assert warehouse.layers["silver"].versions() == published
+
+
+def test_deliveries_reach_the_dashboard_once_and_in_the_order_of_their_arrival(spark, command, tmp_path):
+    orders = [("o1", "known", "delivered", "2018-01-01"), ("o2", "late", "delivered", "2018-02-01")]
+    payments = [("o1", "1", "wallet", "1", "10"), ("o1", "2", "wallet", "1", "1"), ("o2", "1", "wallet", "1", "200")]
+    tables = {"customers": [("known",)], "orders": orders, "order_items": [("o2", "1")], "order_payments": payments}
+    warehouse, inbox = tmp_path / "warehouse", tmp_path / "inbox"
+    command("run", warehouse, "--landed", write_landed(tmp_path / "landed", **tables))
+
+    def drop(dataset: str, name: str, arrived: int, *rows) -> None:
+        path = inbox / dataset / f"{name}.csv"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(csv_text(EXTRACTS[dataset].raw_columns, rows))
+        os.utime(path, (arrived, arrived))
+
+    drop("customers", "new", 2000, ("late", "u", "1", "porto", "AA"), ("too", "short"))
+    drop("order_payments", "newer", 2000, ("o1", "01", "wallet", "1", "30"), ("o2", "2", "voucher", "1", "4"))
+    command("deliver", warehouse, inbox)
+    drop("order_payments", "older", 1000, ("o1", "1", "wallet", "1", "20"))
+    command("deliver", warehouse, inbox)
+
+    bronze, _, _, gold, reports = Warehouse(spark, str(warehouse)).layers.values()
+    spent = gold.read(SNAPSHOT.name).select("customer_key", "customer_id", "monetary_value")
+    assert rows_of(spent) == [(1, "known", 31), (2, "late", 204)]
+    assert rows_of(gold.read("fact_order_items").select("customer_key")) == [(2,)]
+    assert rows_of(reports.read("report_overview").select("revenue", "customers")) == [(235, 2)]
+    assert bronze.read("delivered_order_payments").count() == 3
+    assert rows_of(bronze.read("quarantine").select("file_name", "record")) == [("customers/new.csv", "too,short")]
+
+
+def test_registered_tables_can_be_read_by_any_session(spark, command, loaded_path, small_dir):
+    assert "shop_gold.fact_orders" in command("register", loaded_path, "--prefix", "shop_")
+    assert_matches_sql(spark.newSession().table("shop_gold.dim_date"), expected_sql("dim_date"), small_dir)
+
+
 def test_sql_over_the_stored_tables(command, loaded_path):
     assert "|Sunday" in command("sql", loaded_path, "SELECT DISTINCT day_name FROM gold_dim_date WHERE is_weekend")
 

@@ -32,7 +32,10 @@ SHORTHANDS = {
         f"{_WHEN_MOMENT} AND replace({_TEXT}, 'T', ' ') < '9999-12-31 23:59:59.5' "
         f"THEN TRY_CAST(left({_TEXT}, 19) AS TIMESTAMP) + to_seconds((substr({_TEXT}, 21, 1) >= '5')::INTEGER) END"
     ),
-    "per": "(sign(#1) * (((abs(#1::DECIMAL(38,2)) * 200)::HUGEINT + #2) // nullif(#2::HUGEINT * 2, 0)) * 0.01)::DECIMAL(18,2)",
+    "per": (
+        "(sign(#1) * (((abs(#1::DECIMAL(38,2)) * 200)::HUGEINT + #2) // nullif(#2::HUGEINT * 2, 0)) * 0.01)"
+        "::DECIMAL(18,2)"
+    ),
     "quintiles": (
         "(ntile(5) OVER (PARTITION BY #1 ORDER BY recency_days, #2))::SMALLINT AS r_score, "
         "(ntile(5) OVER (PARTITION BY #1 ORDER BY frequency_orders DESC, #2))::SMALLINT AS f_score, "

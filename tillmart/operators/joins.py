@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.sources.sizes import estimated_bytes, fits_one_task
+from tillmart.sources.sizes import estimated_bytes, fits_one_task, shuffle_partitions
 
 _SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 _MIN_SAMPLE_FRACTION = 0.001
@@ -17,16 +17,12 @@ _MAX_HOT_KEYS = 256
 _SALT = "_salt"
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The keys that, going by a sample, would each fill half a shuffle partition: heaviest first, null last.
 
     The answer only steers how :func:`lookup` spreads its work. A key that is missed is still joined.
     """
-    partitions = _shuffle_partitions(rows)
+    partitions = shuffle_partitions(rows)
     fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
     sample = rows.select(key).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=1)
     counts = sample.rollup(key).agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
@@ -58,7 +54,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: lis
     The salt also makes both sides come straight from a shuffle, which adaptive execution needs before it can
     split whatever skew remains.
     """
-    salts = _shuffle_partitions(rows)
+    salts = shuffle_partitions(rows)
     own_salt = F.pmod(F.hash(key), F.lit(salts))
     spread, table_salt = F.isnull(key), own_salt
     if hot:

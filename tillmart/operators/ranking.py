@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from tillmart.functions.arithmetic import or_zero, whole_quotient
 from tillmart.operators.joins import attach_scalars
 from tillmart.sources.scratch import materialize
+from tillmart.sources.sizes import shuffle_partitions
 
 Ordering = Sequence[Column | str]
 
 POSITION = "sort_position"
-_KEY_BLOCKS = 16_384
+_BLOCKS_PER_PARTITION = 16
+_HASH_BITS = 32
 
 
 def add_running_totals(
@@ -46,11 +48,12 @@ def add_running_totals(
 def add_surrogate_key(rows: DataFrame, business_id: str, name: str, after: Column | int = 0) -> DataFrame:
     """Number rows with a unique id from ``after + 1`` without gaps. The same ids always get the same numbers.
 
-    Blocks come from a hash of the id, so nothing is sampled or stored, and the optimizer drops the whole
-    step from a query that does not use the key.
+    Rows are numbered in the order of a hash of their id, whose ranges make even blocks. So nothing is sampled or
+    stored, and the optimizer drops the whole step from a query that does not use the key.
     """
-    blocked = rows.withColumn("_block", F.pmod(F.xxhash64(business_id), F.lit(_KEY_BLOCKS)))
-    numbered = add_running_totals(blocked, {name: F.lit(1)}, "_block", [business_id])
+    hashed = F.shiftrightunsigned(F.xxhash64(business_id), 64 - _HASH_BITS)
+    block = F.shiftright(hashed * (shuffle_partitions(rows) * _BLOCKS_PER_PARTITION), _HASH_BITS)
+    numbered = add_running_totals(rows.withColumn("_block", block), {name: F.lit(1)}, "_block", [hashed, business_id])
     return numbered.select((F.col(name) + after).alias(name), *rows.columns)
 
 
@@ -67,8 +70,7 @@ def sort_into_blocks(rows: DataFrame, order_by: Ordering) -> DataFrame:
 
 
 def _block_shifts(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per block and group: its ``_first`` and ``_last`` serial, the ``_shift`` from those to positions in the
-    group, and the group's ``_size``.
+    """Per block and group: its first and last serial, their ``_shift`` to positions, and the group's ``_size``.
 
     That is at most one row per shuffle partition plus one per group, so it can be broadcast at any scale.
     """

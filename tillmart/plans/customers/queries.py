@@ -5,34 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.customers import features, identity, loyalty, reach, tastes
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people of each first-purchase month return in later months, and what they spend."""
-    return loyalty.cohort_retention(silver_of(spark, data_dir))
+    return loyalty.cohort_retention(lean_silver_of(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat buyer's rhythm, and whether they are overdue by their own standard."""
-    return loyalty.repurchase_intervals(silver_of(spark, data_dir))
+    return loyalty.repurchase_intervals(lean_silver_of(spark, data_dir))
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per person, describing their purchases, delivery delays, reviews and categories."""
-    return features.churn_features(silver_of(spark, data_dir))
+    return features.churn_features(lean_silver_of(spark, data_dir, whole=["orders"]))
 
 
 def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each person leans toward each category they bought, compared with all buyers."""
-    return tastes.category_affinity(silver_of(spark, data_dir))
+    return tastes.category_affinity(lean_silver_of(spark, data_dir))
 
 
 def category_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of categories that are often bought in one order, for cross-selling."""
-    return tastes.frequent_bundles(tastes.baskets(silver_of(spark, data_dir)))
+    return tastes.frequent_bundles(tastes.baskets(lean_silver_of(spark, data_dir)))
 
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +42,5 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customers_by_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per category and month, and estimate distinct customers at four levels."""
-    sketches = reach.customer_sketches(silver_of(spark, data_dir))
+    sketches = reach.customer_sketches(lean_silver_of(spark, data_dir))
     return reach.customers_by_slice(Layer.temporary(spark, "reports").refresh(reach.SKETCHES, sketches))

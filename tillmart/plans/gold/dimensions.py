@@ -37,8 +37,8 @@ def with_english_category(products: DataFrame, silver: Tables) -> DataFrame:
 
 
 def dim_product(silver: Tables) -> DataFrame:
-    keyed = add_surrogate_key(silver["products"], "product_id", "product_key")
-    return with_english_category(keyed, silver).select(STAR["dim_product"].columns)
+    products = with_english_category(add_surrogate_key(silver["products"], "product_id", "product_key"), silver)
+    return products.select([name for name in STAR["dim_product"].columns if name in products.columns])
 
 
 def purchase_span(order_fact: DataFrame, fallback: tuple[date, date] | None = DEFAULT_SPAN) -> DataFrame:

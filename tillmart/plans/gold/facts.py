@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions import orders as terms
 from tillmart.functions.dates import date_key
+from tillmart.operators.aggregates import named
 from tillmart.operators.joins import lookup, resolve_key
 from tillmart.schemas import STAR
 
@@ -23,17 +24,12 @@ ORDER_DATE_KEYS = {
 
 
 def describe_orders(orders: DataFrame) -> DataFrame:
-    """The columns of the order fact that need no lookup."""
-    return orders.select(
-        "order_id",
-        "customer_id",
-        *[date_key(moment).alias(key) for key, moment in ORDER_DATE_KEYS.items()],
-        "order_status",
-        terms.is_completed().alias("is_completed"),
-        terms.is_canceled().alias("is_canceled"),
-        terms.delivery_days().alias("delivery_days"),
-        terms.approval_hours().alias("approval_hours"),
-    )
+    """The columns of the order fact that need no lookup, as far as ``orders`` has the times for them."""
+    date_keys = [date_key(moment).alias(key) for key, moment in ORDER_DATE_KEYS.items() if moment in orders.columns]
+    derived = {"is_completed": terms.is_completed(), "is_canceled": terms.is_canceled()}
+    if len(date_keys) == len(ORDER_DATE_KEYS):
+        derived |= {"delivery_days": terms.delivery_days(), "approval_hours": terms.approval_hours()}
+    return orders.select("order_id", "customer_id", *date_keys, "order_status", *named(derived))
 
 
 def describe_lines(lines: DataFrame) -> DataFrame:

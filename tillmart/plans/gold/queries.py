@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import Tables
 from tillmart.plans.gold import load
 from tillmart.plans.gold.layout import probe_lookups
 from tillmart.plans.gold.star import star_tables, unresolved_star
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.layer import Layer
 
 
@@ -16,8 +18,9 @@ def star_of(spark: SparkSession, data_dir: str) -> Tables:
     return star_tables(silver_of(spark, data_dir))
 
 
-def unresolved_star_of(spark: SparkSession, data_dir: str) -> Tables:
-    return unresolved_star(silver_of(spark, data_dir))
+def unresolved_star_of(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> Tables:
+    """The unresolved star over the lean typed tables; those named in ``whole`` keep all their columns."""
+    return unresolved_star(lean_silver_of(spark, data_dir, whole))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.frames import Tables
 from tillmart.operators.changes import label_changes
 from tillmart.plans.bronze.deliveries import land_dataset, land_new_files
 from tillmart.plans.gold.load import audit_star, store_star

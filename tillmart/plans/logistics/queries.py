@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.logistics import delivery, geography, sellers
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 
 
 def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,12 +15,12 @@ def delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries miss the promised date."""
-    return delivery.ratings_by_delay(silver_of(spark, data_dir))
+    return delivery.ratings_by_delay(lean_silver_of(spark, data_dir, whole=["orders"]))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every seller's item revenue, reach, missed shipping limits and mean review score."""
-    return sellers.scorecard(silver_of(spark, data_dir))
+    return sellers.scorecard(lean_silver_of(spark, data_dir, whole=["orders"]))
 
 
 def seller_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

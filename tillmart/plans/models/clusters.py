@@ -13,7 +13,10 @@ from tillmart.sources.scratch import materialize
 
 def _standardized(points: DataFrame) -> DataFrame:
     moments = points.agg(*[F.struct(F.avg(name), F.stddev_pop(name)).alias(name) for name in METRICS]).first()
-    scaled = {name: (F.col(name) - mean) / spread if spread else F.lit(0.0) for name, (mean, spread) in moments.asDict().items()}
+    scaled = {
+        name: (F.col(name) - mean) / spread if spread else F.lit(0.0)
+        for name, (mean, spread) in moments.asDict().items()
+    }
     return points.withColumns(scaled)
 
 

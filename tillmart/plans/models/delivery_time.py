@@ -33,7 +33,11 @@ def _order_features(silver: Tables) -> DataFrame:
     parcels = (
         shipments(lines, orders.select("order_id", "customer_id"), silver)
         .groupBy("order_id")
-        .agg(F.avg("distance_km").alias("distance_km"), F.count("*").alias("units"), F.max("product_weight_g").alias("grams"))
+        .agg(
+            F.avg("distance_km").alias("distance_km"),
+            F.count("*").alias("units"),
+            F.max("product_weight_g").alias("grams"),
+        )
     )
     return orders.drop("customer_id").join(parcels, "order_id", "left")
 
@@ -52,7 +56,8 @@ def predict_delivery_days(silver: Tables, holdout_days: int = HORIZON_DAYS) -> D
     ]
     examples = orders.where((F.col("delivery_age") >= holdout_days) & (F.col("actual_days") >= 0))
     scored = regress(examples, F.log1p("actual_days"), features, "gaussian", orders.where(F.col("age") < holdout_days))
-    return scored.select("order_id", "actual_days", F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_days"))
+    predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
+    return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
 def judge_delivery_days(predictions: DataFrame) -> dict:

@@ -11,7 +11,7 @@ from tillmart.plans.models.learning import publish_predictions
 from tillmart.plans.models.recommendations import judge_recommendations, recommend_categories
 from tillmart.plans.models.repurchase import judge_churn, judge_value, predict_churn, predict_value
 from tillmart.plans.segmentation.scoring import customer_segments
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.layer import Layer
 
 
@@ -22,13 +22,13 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's probability of not buying again within 180 days."""
-    predictions = predict_churn(silver_of(spark, data_dir))
+    predictions = predict_churn(lean_silver_of(spark, data_dir, whole=["orders", "order_reviews"]))
     return publish_predictions(predictions, judge_churn, "churn", Layer.temporary(spark, "models"))
 
 
 def customer_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's expected spending in the next 180 days."""
-    predictions = predict_value(silver_of(spark, data_dir))
+    predictions = predict_value(lean_silver_of(spark, data_dir))
     return publish_predictions(predictions, judge_value, "customer_value", Layer.temporary(spark, "models"))
 
 
@@ -40,5 +40,5 @@ def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five categories for each person that they have not bought but similar buyers have."""
-    offers = recommend_categories(silver_of(spark, data_dir))
+    offers = recommend_categories(lean_silver_of(spark, data_dir))
     return publish_predictions(offers, judge_recommendations, "recommendations", Layer.temporary(spark, "models"))

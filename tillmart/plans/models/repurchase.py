@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import MONEY, or_zero
 from tillmart.functions.orders import delay_days, delivery_days, is_rated
+from tillmart.operators.aggregates import named
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.operators.ranking import POSITION, add_position
-from tillmart.plans.relations import PERSON, categorized_lines, lines_of, with_person
 from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, regress, with_gap_flag
+from tillmart.plans.relations import PERSON, categorized_lines, lines_of, with_person
 from tillmart.plans.segmentation.metrics import paid_per_order
 from tillmart.sources.scratch import materialize
 
@@ -27,18 +28,9 @@ _MOMENTUM_DAYS = 120
 _PRIOR_ORDERS = 5
 
 
-def _person_orders(silver: Tables) -> DataFrame:
+def _person_orders(silver: Tables, *more_columns: Column) -> DataFrame:
     paid = aged_orders(silver).join(paid_per_order(silver["order_payments"]), "order_id", "left")
-    return with_person(paid, silver).select(
-        PERSON,
-        "order_id",
-        "as_of_date",
-        "age",
-        "paid",
-        age_of("order_delivered_customer_date").alias("delivery_age"),
-        delivery_days().alias("delivery_days"),
-        (delay_days() > 0).cast("int").alias("late"),
-    )
+    return with_person(paid, silver).select(PERSON, "order_id", "as_of_date", "age", "paid", *more_columns)
 
 
 def _per_vantage(events: DataFrame, holdout_days: int, *aggregates: Column) -> DataFrame:
@@ -47,10 +39,9 @@ def _per_vantage(events: DataFrame, holdout_days: int, *aggregates: Column) -> D
     return events.withColumn("vantage", vantages).groupBy(PERSON, "vantage").agg(*aggregates)
 
 
-def _purchase_histories(orders: DataFrame, holdout_days: int) -> DataFrame:
+def _purchase_histories(orders: DataFrame, holdout_days: int, *more_aggregates: Column) -> DataFrame:
     days_ago = F.col("age") - F.col("vantage")
     is_past, is_next = days_ago >= 0, days_ago.between(-HORIZON_DAYS, -1)
-    has_arrived = is_past & (F.col("delivery_age") >= F.col("vantage"))
     return _per_vantage(
         orders,
         holdout_days,
@@ -59,10 +50,9 @@ def _purchase_histories(orders: DataFrame, holdout_days: int) -> DataFrame:
         F.max(days_ago).alias("tenure"),
         F.sum(F.when(is_past, F.exp(-days_ago / _MOMENTUM_DAYS))).alias("momentum"),
         F.greatest(F.sum(F.when(is_past, F.col("paid"))), F.lit(0)).cast("double").alias("spent"),
-        F.avg(F.when(has_arrived, F.greatest("delivery_days", F.lit(0)))).alias("wait"),
-        F.avg(F.when(has_arrived, F.col("late"))).alias("late_share"),
         F.count_if(is_next).alias("next_orders"),
         or_zero(F.sum(F.when(is_next, F.col("paid")))).try_cast(MONEY).alias("next_value"),
+        *more_aggregates,
     ).where(F.col("orders") > 0)
 
 
@@ -85,21 +75,37 @@ def _split(histories: DataFrame, holdout_days: int) -> tuple[DataFrame, DataFram
     return stored.where(~at_cutoff), stored.where(at_cutoff)
 
 
-def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
-    """Each person's probability of not buying within the horizon, beside whether they ``churned``."""
-    orders = materialize(_person_orders(silver))
+def _mean_so_far(value: Column, event_age: Column) -> Column:
+    """Aggregate: the mean over the events that, like their order, had happened by the vantage day."""
+    return F.avg(F.when((F.col("age") >= F.col("vantage")) & (event_age >= F.col("vantage")), value))
+
+
+def _experiences(silver: Tables, holdout_days: int) -> DataFrame:
+    """:func:`_purchase_histories`, with each person's deliveries, ratings and number of categories."""
+    delivery = {
+        "delivery_age": age_of("order_delivered_customer_date"),
+        "wait": F.greatest(delivery_days(), F.lit(0)),
+        "late_share": (delay_days() > 0).cast("int"),
+    }
+    orders = materialize(_person_orders(silver, *named(delivery)))
+    means = [_mean_so_far(F.col(name), F.col("delivery_age")).alias(name) for name in ("wait", "late_share")]
     owners = orders.select("order_id", PERSON, "as_of_date", "age")
 
-    reviews = lookup(silver["order_reviews"].where(is_rated()), owners, "order_id", "inner", silver.source("order_reviews"))
-    answered = (F.col("age") >= F.col("vantage")) & (age_of("review_answer_timestamp") >= F.col("vantage"))
-    ratings = _per_vantage(reviews, holdout_days, F.avg(F.when(answered, F.col("review_score"))).alias("rating"))
+    rated = silver["order_reviews"].where(is_rated())
+    reviews = lookup(rated, owners, "order_id", "inner", silver.source("order_reviews"))
+    rating = _mean_so_far(F.col("review_score"), age_of("review_answer_timestamp"))
+    ratings = _per_vantage(reviews, holdout_days, rating.alias("rating"))
 
     lines = lines_of(owners, categorized_lines(silver), silver)
     discoveries = lines.groupBy(PERSON, "category").agg(F.max("age").alias("age"))
     breadth = _per_vantage(discoveries, holdout_days, F.count_if(F.col("age") >= F.col("vantage")).alias("categories"))
 
     key = [PERSON, "vantage"]
-    histories = _purchase_histories(orders, holdout_days).join(ratings, key, "left").join(breadth, key, "left")
+    return _purchase_histories(orders, holdout_days, *means).join(ratings, key, "left").join(breadth, key, "left")
+
+
+def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
+    """Each person's probability of not buying within the horizon, beside whether they ``churned``."""
     features = [
         *_purchase_features(),
         *with_gap_flag(F.log1p("wait")),
@@ -107,7 +113,7 @@ def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
         *with_gap_flag(F.col("rating")),
         F.log1p(or_zero("categories")),
     ]
-    examples, people = _split(histories, holdout_days)
+    examples, people = _split(_experiences(silver, holdout_days), holdout_days)
     churned = F.col("next_orders") == 0
     scored = regress(examples, churned, features, "binomial", people)
     return scored.select(PERSON, churned.alias("churned"), F.col("prediction").alias("churn_probability"))
@@ -132,8 +138,7 @@ def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     It is the expected number of orders, from a Poisson regression, times the person's mean order value drawn
     toward the overall mean. A single huge payment therefore cannot bend the regression.
     """
-    histories = _purchase_histories(_person_orders(silver), holdout_days).drop("wait", "late_share")
-    examples, people = _split(histories, holdout_days)
+    examples, people = _split(_purchase_histories(_person_orders(silver), holdout_days), holdout_days)
     scored = regress(examples, F.col("next_orders"), _purchase_features(), "poisson", people)
 
     overall = people.agg((F.sum("spent") / F.sum("orders")).alias("overall_order_value"))

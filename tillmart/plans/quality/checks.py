@@ -14,7 +14,7 @@ from tillmart.operators.joins import find_orphans
 from tillmart.operators.ranking import POSITION, add_position, top_k
 from tillmart.schemas import EXTRACTS
 from tillmart.session import in_parallel
-from tillmart.sources.layer import Layer
+from tillmart.sources.layer import Layer, Version
 
 # A line is listed for review if its price or freight is above this amount; the listing has this many lines.
 OUTLIER_AMOUNT = 5000
@@ -84,7 +84,8 @@ ROW_CHECKS = {
 
 
 def row_counts(tables: Tables) -> DataFrame:
-    return stack_labeled({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name")
+    counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
+    return stack_labeled(counts, "table_name")
 
 
 def row_checks(silver: Tables, table: str) -> DataFrame:
@@ -150,6 +151,10 @@ QUALITY_TABLES = {
 
 def run_quality_checks(silver: Tables, quality: Layer) -> DataFrame:
     """Store the report and the three listings in a layer of their own, and return the report."""
-    versions = in_parallel(quality.spark, lambda name: quality.stage(name, QUALITY_TABLES[name](silver)), QUALITY_TABLES)
+
+    def stage(name: str) -> Version:
+        return quality.stage(name, QUALITY_TABLES[name](silver))
+
+    versions = in_parallel(quality.spark, stage, QUALITY_TABLES)
     quality.publish(*versions)
     return quality.read("dq_report")

@@ -21,7 +21,8 @@ def orphans(silver: Tables) -> DataFrame:
 def timeline_violations(orders: DataFrame) -> DataFrame:
     """One row per order and timeline check that it fails, with how many seconds too early the event lies."""
     leads = orders.select("order_id", *named(seconds_early()))
-    entries = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("seconds_early")) for name in leads.columns[1:]]
+    checks = leads.columns[1:]
+    entries = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("seconds_early")) for name in checks]
     return leads.select("order_id", F.inline(F.array(*entries))).where(F.col("seconds_early") > 0)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.quality import checks, findings, profiles
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
 
@@ -16,7 +16,8 @@ def _row_checks(spark: SparkSession, data_dir: str, table: str, *names: str) ->
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every check, store the report with its three listings, and return the 34 figures."""
-    return checks.run_quality_checks(silver_of(spark, data_dir), Layer.temporary(spark, "quality"))
+    silver = lean_silver_of(spark, data_dir, whole=["customers", "orders"])
+    return checks.run_quality_checks(silver, Layer.temporary(spark, "quality"))
 
 
 def dq_item_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,17 +27,17 @@ def dq_item_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_status_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order statuses in use, most frequent first."""
-    return checks.status_domain(silver_of(spark, data_dir)["orders"])
+    return checks.status_domain(lean_silver_of(spark, data_dir)["orders"])
 
 
 def dq_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews per score, missing and unexpected scores included."""
-    return checks.review_scores(silver_of(spark, data_dir)["order_reviews"])
+    return checks.review_scores(lean_silver_of(spark, data_dir)["order_reviews"])
 
 
 def dq_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing parents behind the six orphan checks."""
-    return findings.orphans(silver_of(spark, data_dir))
+    return findings.orphans(lean_silver_of(spark, data_dir))
 
 
 def dq_timeline_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def dq_orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that name an unknown customer."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_orders_customers")
+    return checks.orphan_check(lean_silver_of(spark, data_dir), "orphan_orders_customers")
 
 
 def dq_orphan_items_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,12 +117,13 @@ def dq_orphan_payments_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_reviews_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews that name an unknown order."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_reviews_orders")
+    return checks.orphan_check(lean_silver_of(spark, data_dir), "orphan_reviews_orders")
 
 
 def dq_customer_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of customers without an id, a person id or a state."""
-    return _row_checks(spark, data_dir, "customers", "null_customer_id", "null_customer_unique_id", "null_customer_state")
+    names = ("null_customer_id", "null_customer_unique_id", "null_customer_state")
+    return _row_checks(spark, data_dir, "customers", *names)
 
 
 def dq_order_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

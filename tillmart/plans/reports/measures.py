@@ -67,9 +67,8 @@ def _per_customer(
     """
     if unknown := set(by) - {*ORDER_SLICERS, *CUSTOMER_SLICERS}:
         raise ValueError(f"cannot slice by {sorted(unknown)}")
-    customers = star["dim_customer"].select(
-        "customer_id", F.upper("customer_state").alias("customer_state"), F.lit(1).alias("customers")
-    )
+    states = [F.upper("customer_state").alias("customer_state")] if "customer_state" in by else []
+    customers = star["dim_customer"].select("customer_id", *states, F.lit(1).alias("customers"))
     if "segment_name" in by:
         if snapshot is None:
             raise ValueError("slicing by segment_name needs a snapshot")
@@ -126,7 +125,8 @@ def cube(star: Tables, snapshot: DataFrame) -> DataFrame:
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("purchase_month")) == 1
     rows = _per_customer(star, slicers, snapshot, valid_only=False, with_lines=True)
     rows = rows.withColumn("newcomers", F.when(is_first, F.col("customers")))
-    finest = rows.groupBy(*slicers).agg(*_additive(), *[F.count(name).alias(name) for name in ("customers", "newcomers")])
+    head_counts = [F.count(name).alias(name) for name in ("customers", "newcomers")]
+    finest = rows.groupBy(*slicers).agg(*_additive(), *head_counts)
 
     customers = F.when(F.grouping("purchase_month") == 1, F.sum("newcomers")).otherwise(F.sum("customers"))
     level = F.grouping_id().cast("int").alias("rollup_level")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import Tables
@@ -14,14 +16,14 @@ from tillmart.plans.silver.queries import silver_of
 from tillmart.sources.layer import Layer
 
 
-def _star_and_segments(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
-    star = unresolved_star_of(spark, data_dir)
+def _star_and_segments(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> tuple[Tables, DataFrame]:
+    star = unresolved_star_of(spark, data_dir, whole)
     return star, customer_segments(star)
 
 
 def _measure(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    by = ["purchase_month", "customer_state"]
-    return measures.measures(unresolved_star_of(spark, data_dir), by, with_lines=False).select(*by, name)
+    star, by = unresolved_star_of(spark, data_dir, whole=["customers"]), ["purchase_month", "customer_state"]
+    return measures.measures(star, by, with_lines=False).select(*by, name)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def report_category_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_at_risk_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer labelled At Risk or Lost."""
-    return segments.target_list(*_star_and_segments(spark, data_dir))
+    return segments.target_list(*_star_and_segments(spark, data_dir, whole=["customers"]))
 
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def payment_mix_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """All six measures for every combination of the month, state and segment slicers."""
-    return measures.cube(*_star_and_segments(spark, data_dir))
+    return measures.cube(*_star_and_segments(spark, data_dir, whole=["customers"]))
 
 
 def measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases, approvals, deliveries, promises and shipping limits per day."""
-    return trends.daily_activity(unresolved_star_of(spark, data_dir))
+    return trends.daily_activity(unresolved_star_of(spark, data_dir, whole=["orders"]))
 
 
 def measure_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     star = unresolved_star_of(spark, data_dir)
     totals = metrics.totals_with_unknown(star)
     as_of_date = F.col("snapshot_date").alias("as_of_date")
-    return metrics.current_metrics(totals, star).select("customer_id", as_of_date, "last_purchase_date", *METRICS, "aov")
+    measured = metrics.current_metrics(totals, star)
+    return measured.select("customer_id", as_of_date, "last_purchase_date", *METRICS, "aov")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_snapshot_best_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments with 5 as the best score, beside the segment each customer has by default."""
-    default = customer_segments(unresolved_star_of(spark, data_dir)).withColumnRenamed("segment_name", "default_segment")
+    segments = customer_segments(unresolved_star_of(spark, data_dir))
+    default = segments.withColumnRenamed("segment_name", "default_segment")
     reversed_ = scoring.add_segments(scoring.reverse_scores(default))
     return reversed_.select("customer_id", "snapshot_date", *METRICS, "aov", *_VERDICT, "default_segment")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import Tables
@@ -10,11 +12,28 @@ from tillmart.plans.silver.tables import clean_tables
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
 
+# The last column that most analyses read of each wide, deduplicated table.
+_LEAN_ENDS = {
+    "customers": "customer_unique_id",
+    "products": "product_category_name",
+    "orders": "order_purchase_timestamp",
+    "order_reviews": "review_score",
+}
+
 
 def silver_of(spark: SparkSession, data_dir: str) -> Tables:
     return clean_tables(raw_tables(spark, data_dir))
 
 
+def lean_silver_of(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> Tables:
+    """The typed tables without customers' addresses, product sizes, delivery times and review texts.
+
+    The tables named in ``whole`` keep all their columns.
+    """
+    ends = {table: column for table, column in _LEAN_ENDS.items() if table not in whole}
+    return clean_tables(raw_tables(spark, data_dir), ends)
+
+
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per customer account."""
     return silver_of(spark, data_dir)["customers"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
 
@@ -39,7 +39,7 @@ def surviving_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 def clean_table(raw: DataFrame, table: Table) -> DataFrame:
     """The surviving rows, typed. They are chosen on the raw text, so no dropped row is converted."""
-    return convert(surviving_rows(raw, table), table)
+    return convert(surviving_rows(raw.select(table.raw_columns), table), table)
 
 
 def converted_tables(raw: Tables) -> Tables:
@@ -47,10 +47,15 @@ def converted_tables(raw: Tables) -> Tables:
     return Tables(EXTRACTS, lambda name: convert(raw[EXTRACTS[name].raw_name], EXTRACTS[name]))
 
 
-def clean_tables(raw: Tables) -> Tables:
-    """The silver layer as plans over the raw tables; nothing is stored."""
+def clean_tables(raw: Tables, last_columns: Mapping[str, str] | None = None) -> Tables:
+    """The silver layer as plans over the raw tables; nothing is stored.
 
-    def clean(name: str) -> DataFrame:
-        return clean_table(raw[EXTRACTS[name].raw_name], EXTRACTS[name])
+    A table named in ``last_columns`` ends at that column. The survivor is chosen column by column, so later
+    columns never change earlier ones and need not be read or shuffled. The optimizer cannot know that.
+    """
+    declared = EXTRACTS | {name: EXTRACTS[name].up_to(column) for name, column in (last_columns or {}).items()}
+
+    def source(name: str) -> DataFrame:
+        return raw[declared[name].raw_name]
 
-    return Tables(EXTRACTS, clean, source=lambda name: raw[EXTRACTS[name].raw_name])
+    return Tables(declared, lambda name: clean_table(source(name), declared[name]), source)

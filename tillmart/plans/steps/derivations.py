@@ -16,7 +16,7 @@ from tillmart.plans.gold.dimensions import with_english_category
 from tillmart.plans.gold.facts import ORDER_DATE_KEYS, with_customer_of_order
 from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.gold.star import star_tables
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 
 
 def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def valid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's four days as calendar keys."""
-    return unresolved_star_of(spark, data_dir)["fact_orders"].select("order_id", *ORDER_DATE_KEYS)
+    return unresolved_star_of(spark, data_dir, whole=["orders"])["fact_orders"].select("order_id", *ORDER_DATE_KEYS)
 
 
 def delivery_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,8 @@ def delivery_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's days to delivery and hours to approval."""
-    return unresolved_star_of(spark, data_dir)["fact_orders"].select("order_id", "delivery_days", "approval_hours")
+    orders = unresolved_star_of(spark, data_dir, whole=["orders"])["fact_orders"]
+    return orders.select("order_id", "delivery_days", "approval_hours")
 
 
 def order_status_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +67,10 @@ def translated_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def untranslated_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The categories in use that the translation lacks, with their number of products."""
-    silver = silver_of(spark, data_dir)
+    silver = lean_silver_of(spark, data_dir)
     category = F.lower("product_category_name").alias("category")
-    missing = find_orphans(silver["products"].select(category), silver["category_translation"].select(category), "category")
+    in_use, translated = silver["products"].select(category), silver["category_translation"].select(category)
+    missing = find_orphans(in_use, translated, "category")
     return missing.withColumnRenamed("child_rows", "products")
 
 
@@ -82,7 +84,7 @@ def reviews_with_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order and payment; an unpaid order keeps one row with nulls."""
-    silver = silver_of(spark, data_dir)
+    silver = lean_silver_of(spark, data_dir)
     joined = lookup(silver["order_payments"], silver["orders"], "order_id", "inner", silver.source("order_payments"))
     unpaid = silver["orders"].join(silver["order_payments"].select("order_id").distinct(), "order_id", "left_anti")
     both = joined.unionByName(unpaid, allowMissingColumns=True)
@@ -91,7 +93,7 @@ def orders_with_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's age on the as-of date."""
-    silver = silver_of(spark, data_dir)
+    silver = lean_silver_of(spark, data_dir)
     age = days_between(purchase_date(), "as_of_date").alias("age_days")
     return attach_scalars(silver["orders"], relations.as_of_date(silver)).select("order_id", "as_of_date", age)
 

@@ -12,12 +12,12 @@ from tillmart.operators.calendar import date_spine
 from tillmart.operators.ranking import POSITION, add_position, global_ntile, top_k
 from tillmart.plans.gold import dimensions
 from tillmart.plans.gold.queries import unresolved_star_of
-from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.silver.queries import lean_silver_of, silver_of
 
 
 def order_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders, and of valid ones."""
-    orders = silver_of(spark, data_dir)["orders"]
+    orders = lean_silver_of(spark, data_dir)["orders"]
     return orders.agg(F.count("*").alias("orders"), F.count_if(terms.is_valid()).alias("valid_orders"))
 
 
@@ -31,7 +31,8 @@ def order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         "late": terms.delay_days() > 0,
         "canceled": terms.is_canceled(),
     }
-    return silver_of(spark, data_dir)["orders"].agg(*[F.count_if(reached).alias(name) for name, reached in stages.items()])
+    counts = [F.count_if(reached).alias(name) for name, reached in stages.items()]
+    return silver_of(spark, data_dir)["orders"].agg(*counts)
 
 
 def line_amount_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,8 @@ def orders_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated orders per day of the week, counted per day before they meet the calendar."""
     star = unresolved_star_of(spark, data_dir)
     per_day = value_counts(star["fact_orders"], F.col("purchase_date_key").alias("date_key"))
-    return per_day.join(star["dim_date"], "date_key").groupBy("day_of_week", "day_name").agg(F.sum("cnt").alias("orders"))
+    dated = per_day.join(star["dim_date"], "date_key")
+    return dated.groupBy("day_of_week", "day_name").agg(F.sum("cnt").alias("orders"))
 
 
 def payment_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:

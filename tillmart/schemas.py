@@ -86,6 +86,10 @@ class Table:
     def field(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def up_to(self, column: str) -> Table:
+        """The declaration without the columns after ``column``."""
+        return replace(self, fields=self.fields[: self.columns.index(column) + 1])
+
     def keys_only(self) -> Table:
         """The declaration of just the primary key and the unique columns."""
         return replace(self, fields=tuple(map(self.field, self.key + self.unique)))

@@ -100,12 +100,13 @@ class Layer:
         if not version.changes:
             return rows
         changes = self._scan(version.table, f"{version.schema}, {_REMOVED} boolean", version.changes)
+        key, changed_keys = version.key, changes.select(version.key).distinct()
         if version.key_is_unique:
-            latest = latest_by_key(changes, [version.key], [_LOAD])
+            latest, unchanged = latest_by_key(changes, [key], [_LOAD]), rows.join(changed_keys, key, "left_anti")
         else:
-            last_loads = changes.groupBy(version.key).agg(F.max(_LOAD).alias("_last"))
-            latest = lookup(changes, last_loads, version.key, source=changes).where(F.col(_LOAD) == F.col("_last"))
-        unchanged = lookup(rows, changes.select(version.key).distinct(), version.key, "left_anti")
+            last_loads = changes.groupBy(key).agg(F.max(_LOAD).alias("_last"))
+            latest = lookup(changes, last_loads, key, source=changes).where(F.col(_LOAD) == F.col("_last"))
+            unchanged = lookup(rows, changed_keys, key, "left_anti", source=rows)
         return unchanged.select(rows.columns).union(latest.where(~F.col(_REMOVED)).select(rows.columns))
 
     def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:

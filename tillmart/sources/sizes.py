@@ -13,3 +13,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the rows lie within ``spark.sql.autoBroadcastJoinThreshold``, the session's own idea of small."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of pieces into which the session cuts a large table."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

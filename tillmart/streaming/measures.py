@@ -66,5 +66,5 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
         return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, "customer_id", F.isnull("frequency_orders"))]
 
     counted_on = F.when(terms.is_valid(), terms.purchase_date()).alias("purchase_date")
-    versions = clean_table(raw_orders, EXTRACTS["orders"]).select("order_id", "customer_id", counted_on)
-    return sink.write(versions, CUSTOMER_METRICS, stage)
+    versions = clean_table(raw_orders, EXTRACTS["orders"].up_to("order_purchase_timestamp"))
+    return sink.write(versions.select("order_id", "customer_id", counted_on), CUSTOMER_METRICS, stage)
