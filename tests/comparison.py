@@ -8,6 +8,11 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tillmart.crosscheck import expected_sql, stated_results
+
+# Which row gets which surrogate key is open, so these columns have tests of their own.
+SURROGATE_KEYS = ("customer_key", "product_key", "seller_key", "person_key", "previous_key")
+
 _SPARK_TYPES = {"varchar": "string", "varchar[]": "array<string>", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
@@ -43,3 +48,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
         if got != wanted:
             close = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
             assert got == close, f"{got} != {wanted}"
+
+
+def assert_matches_stated(frame: DataFrame, name: str, data_dir: str) -> None:
+    """Compare the result of the query ``name`` with the SQL that lies beside its code."""
+    if name in stated_results():
+        assert_matches_sql(frame, expected_sql(name), data_dir)
+    else:
+        assert_matches_sql(frame.drop(*SURROGATE_KEYS), expected_sql(f"{name}_without_keys"), data_dir)

@@ -17,6 +17,9 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.ui.explainMode": "simple",
+        # The tests of executor loss follow each stage's progress, and strike far more often than Spark expects.
+        "spark.ui.liveUpdate.period": "0",
+        "spark.stage.maxConsecutiveAttempts": "100",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -67,6 +67,13 @@ def test_customer_value(spark, data_dir, large_dir):
         assert judge_value(predictions) == pytest.approx(reported)
 
 
+def test_one_absurd_payment_does_not_inflate_the_predicted_value(spark, medium_dir, tmp_path):
+    tables, (earlier, _) = read_landed(medium_dir), split_orders(medium_dir)
+    tables["order_payments"].append((earlier.dropna(subset="person").order_id.min(), "99", None, None, "999999999"))
+    quality = judge_value(queries.customer_value_model(spark, write_landed(tmp_path, **tables)))
+    assert 0.8 <= quality["predicted_over_actual"] <= 1.25
+
+
 def test_delivery_days(spark, data_dir, large_dir):
     orders, (earlier, later) = result(queries.delivery_days_model, spark, data_dir), split_orders(data_dir)
     assert sorted(zip(orders.order_id, orders.actual_days.fillna(0.5))) == sorted(

@@ -4,30 +4,17 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_stated
 from tillmart.catalog import all_queries
-from tillmart.crosscheck import expected_sql, stated_results
-
-# Which row gets which surrogate key is open, so these columns have tests of their own.
-SURROGATE_KEYS = ("customer_key", "product_key", "seller_key", "person_key", "previous_key")
+from tillmart.crosscheck import stated_results
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in stated_results() or f"{name}_without_keys" in stated_results()]
 
 
-def check(spark, name: str, data_dir: str) -> str:
-    """Compare a query with its SQL, and return its physical plan."""
-    result = QUERIES[name](spark, data_dir)
-    if name in stated_results():
-        assert_matches_sql(result, expected_sql(name), data_dir)
-    else:
-        assert_matches_sql(result.drop(*SURROGATE_KEYS), expected_sql(f"{name}_without_keys"), data_dir)
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
-    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    """The physical plans of the selected comparisons, run several at a time since each leaves most cores idle."""
     unusual = spark.newSession()
     unusual.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     unusual.conf.set("spark.sql.ansi.enabled", False)
@@ -36,7 +23,9 @@ def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
 
     def compare(name: str, tables: str) -> str:
         session, data_dir = settings[tables]
-        return check(session, name, data_dir)
+        result = QUERIES[name](session, data_dir)
+        assert_matches_stated(result, name, data_dir)
+        return result._jdf.queryExecution().executedPlan().toString()
 
     pool = ThreadPoolExecutor(6)
     yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}

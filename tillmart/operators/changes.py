@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.joins import narrowed_to
+
 CHANGE_KIND = "change_kind"
 
 
@@ -12,11 +14,11 @@ def effective_changes(current: DataFrame, offered: DataFrame, key: str) -> DataF
     """The offered rows that are ``inserted`` or ``updated``, with null equal to null.
 
     Both sides have one row per key. Columns that only ``current`` has keep their values, or are null for
-    inserted rows. ``current`` is first cut down to the offered keys, which needs no shuffle if they are few.
+    inserted rows.
     """
     compared = F.struct(*[name for name in offered.columns if name != key])
     kept = [name for name in current.columns if name not in offered.columns]
-    before = current.join(offered, key, "left_semi").select(key, *kept, compared.alias("_before"))
+    before = narrowed_to(current, offered, key).select(key, *kept, compared.alias("_before"))
     differing = offered.join(before, key, "left").where(~F.col("_before").eqNullSafe(compared))
     kind = F.when(F.isnull("_before"), "inserted").otherwise("updated")
     return differing.select(*current.columns, kind.alias(CHANGE_KIND))

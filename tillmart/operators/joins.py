@@ -65,6 +65,15 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: lis
     return salted.join(table.withColumn(_SALT, table_salt), [key, _SALT], how).drop(_SALT)
 
 
+def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """A table with a unique key, ready to be joined to a batch: if large, just the rows that the batch refers to.
+
+    An outer join cannot broadcast the side that it preserves, so a small batch would make it shuffle the whole
+    table. Narrowing the table first needs only a scan.
+    """
+    return table if fits_one_task(table) else table.join(batch.select(key).distinct(), key, "left_semi")
+
+
 def resolve_key(
     facts: DataFrame, dimension: DataFrame, business_id: str, surrogate_key: str, source: DataFrame | None = None
 ) -> DataFrame:
@@ -73,10 +82,20 @@ def resolve_key(
     return resolved.withColumn(business_id, F.when(F.isnotnull(surrogate_key), F.col(business_id)))
 
 
+def lacking_parent(per_key: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The rows of an aggregate by ``key`` whose key ``parents`` lacks.
+
+    An anti join would say the same, but the optimizer may move that ahead of the aggregation, where a hot key
+    still has all of its rows.
+    """
+    known = parents.select(key, F.lit(True).alias("_known"))
+    return per_key.join(known, key, "left").where(F.isnull("_known")).drop("_known")
+
+
 def find_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     """The filled keys of ``children`` that ``parents`` lacks, each with its number of ``child_rows``."""
     in_use = children.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias("child_rows"))
-    return in_use.join(parents, key, "left_anti")
+    return lacking_parent(in_use, parents, key)
 
 
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:

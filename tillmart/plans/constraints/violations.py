@@ -8,14 +8,28 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.constraints import check_columns
-from tillmart.plans.silver.tables import converted_tables
+from tillmart.operators.joins import lookup
+from tillmart.plans.silver.tables import converted_tables, has_usable_key
 from tillmart.schemas import EXTRACTS, Table
+from tillmart.session import in_parallel
+from tillmart.sources.scratch import materialize
+
+
+def _suspect_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """All rows with an unusable or repeated key, and the rare others whose key only has the same hash as one.
+
+    Finding them shuffles eight bytes per key, so that whole rows need be compared only for these few.
+    """
+    hashed = raw.withColumn("_hash", F.xxhash64(*table.key_from_raw()))
+    is_suspect = (F.count("*") > 1) | F.bool_or(~has_usable_key(table))
+    suspects = hashed.groupBy("_hash").agg(is_suspect.alias("is_suspect")).where("is_suspect").select("_hash")
+    return lookup(hashed, materialize(suspects), "_hash", "left_semi", source=hashed).drop("_hash")
 
 
 def _key_violations(raw: DataFrame, table: Table) -> DataFrame:
     text, *number = table.key_from_raw()
     key = [text.alias("key_text"), (number[0] if number else F.lit(None).cast("int")).alias("key_number")]
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("copies"))
+    distinct_rows = _suspect_rows(raw, table).groupBy(*raw.columns).agg(F.count("*").alias("copies"))
     keys = distinct_rows.groupBy(*key).agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
 
     unusable = F.isnull("key_text") | F.isnull("key_number") if number else F.isnull("key_text")
@@ -26,8 +40,10 @@ def _key_violations(raw: DataFrame, table: Table) -> DataFrame:
 
 def key_violations(raw: Tables) -> DataFrame:
     """Every null or repeated primary key. One version means harmless copies; several mean a conflict."""
-    keyed = [table for table in EXTRACTS.values() if table.key]
-    return stack_labeled({table.name: _key_violations(raw[table.raw_name], table) for table in keyed}, "table_name")
+    keyed = {name: raw[table.raw_name] for name, table in EXTRACTS.items() if table.key}
+    spark = keyed["orders"].sparkSession
+    violations = in_parallel(spark, lambda name: _key_violations(keyed[name], EXTRACTS[name]), keyed)
+    return stack_labeled(dict(zip(keyed, violations)), "table_name")
 
 
 def column_violations(raw: Tables) -> DataFrame:

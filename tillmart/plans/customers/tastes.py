@@ -33,7 +33,7 @@ def category_affinity(silver: Tables) -> DataFrame:
 def baskets(silver: Tables) -> DataFrame:
     """The distinct ``categories`` of each valid order that has any."""
     per_order = categorized_lines(silver).groupBy("order_id").agg(F.collect_set("category").alias("categories"))
-    return per_order.join(valid_orders(silver), "order_id", "left_semi").select("categories")
+    return per_order.join(valid_orders(silver), "order_id").select("categories")
 
 
 def frequent_bundles(all_baskets: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 500)) -> DataFrame:

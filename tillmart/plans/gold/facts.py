@@ -12,7 +12,7 @@ from tillmart.frames import Tables
 from tillmart.functions import orders as terms
 from tillmart.functions.dates import date_key
 from tillmart.operators.aggregates import named
-from tillmart.operators.joins import lookup, resolve_key
+from tillmart.operators.joins import lookup, narrowed_to, resolve_key
 from tillmart.schemas import STAR
 
 ORDER_DATE_KEYS = {
@@ -21,6 +21,12 @@ ORDER_DATE_KEYS = {
     "delivered_customer_date_key": "order_delivered_customer_date",
     "estimated_delivery_date_key": "order_estimated_delivery_date",
 }
+_LOOKUP_IDS = {
+    "dim_customer": "customer_id",
+    "dim_seller": "seller_id",
+    "dim_product": "product_id",
+    "fact_orders": "order_id",
+}
 
 
 def describe_orders(orders: DataFrame) -> DataFrame:
@@ -38,6 +44,11 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(derived).drop("shipping_limit_date")
 
 
+def star_for_batch(star: Tables, batch: DataFrame) -> Tables:
+    """The tables that facts look their keys up in, cut down to the rows that a written batch refers to."""
+    return Tables(_LOOKUP_IDS, lambda name: narrowed_to(star[name], batch, _LOOKUP_IDS[name]))
+
+
 def fact_orders(orders: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
     resolved = _resolve(describe_orders(orders), star, "customer", source)
     return resolved.select(STAR["fact_orders"].columns)

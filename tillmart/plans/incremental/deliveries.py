@@ -33,7 +33,7 @@ def apply_deliveries(delivered: Tables, silver: Layer, gold: Layer) -> StarUpdat
     merged = dict(zip(DELIVERED_DATASETS, in_parallel(silver.spark, merge, DELIVERED_DATASETS)))
     update_dimension(merged["customers"], gold)
     claimed = materialize(_orders_awaiting(merged["customers"], silver, gold))
-    return apply_changes(claimed, gold, source=claimed, payments=merged["order_payments"])
+    return apply_changes(claimed, gold, payments=merged["order_payments"])
 
 
 def _orders_awaiting(customers: DataFrame, silver: Layer, gold: Layer) -> DataFrame:

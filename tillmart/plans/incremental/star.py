@@ -6,6 +6,7 @@ The outcome equals a fresh load of the merged tables, and applying the same chan
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tillmart.functions.dates import date_literal
 from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.plans.gold.dimensions import dim_date, purchase_span
-from tillmart.plans.gold.facts import fact_orders, fact_payments
+from tillmart.plans.gold.facts import fact_orders, fact_payments, star_for_batch
 from tillmart.plans.gold.layout import MONTH, cluster_orders, with_month
 from tillmart.plans.incremental.orders import latest_orders
 from tillmart.plans.segmentation.metrics import METRICS, as_of
@@ -34,19 +35,20 @@ class OrderChanges:
     new: DataFrame
 
     @classmethod
-    def of(cls, orders: DataFrame, star: Tables, source: DataFrame) -> OrderChanges:
-        new = materialize(with_month(fact_orders(orders, star, source)))
+    def of(cls, orders: DataFrame, star: Tables) -> OrderChanges:
+        new = materialize(with_month(fact_orders(orders, star_for_batch(star, orders), source=orders)))
         return cls(materialize(with_month(star["fact_orders"]).join(new, "order_id", "left_semi")), new)
 
     def touched(self, column: str) -> DataFrame:
         """The distinct values that a column has or had in the changed orders."""
         return self.old.select(column).union(self.new.select(column)).distinct()
 
+    @cached_property
     def reassigned(self) -> DataFrame:
         """The orders that now resolve to another customer, or to one for the first time, with that customer."""
         previous = self.old.select("order_id", F.col("customer_key").alias("previous_key"))
         moved = self.new.join(previous, "order_id", "left").where(~F.equal_null("customer_key", "previous_key"))
-        return moved.select("order_id", "customer_key", "customer_id")
+        return materialize(moved.select("order_id", "customer_key", "customer_id"))
 
 
 @dataclass(frozen=True)
@@ -90,24 +92,24 @@ class StarUpdate:
 
 def apply_order_updates(updates: DataFrame, gold: Layer) -> StarUpdate:
     """:func:`apply_changes` for the orders as a change log leaves them."""
-    return apply_changes(latest_orders(updates), gold, source=updates)
+    return apply_changes(materialize(latest_orders(updates)), gold)
 
 
-def apply_changes(orders: DataFrame, gold: Layer, source: DataFrame, payments: DataFrame | None = None) -> StarUpdate:
+def apply_changes(orders: DataFrame, gold: Layer, payments: DataFrame | None = None) -> StarUpdate:
     """Update the order fact and whichever dependent tables the layer holds, and publish them together.
 
-    ``orders`` are typed orders, new or changed, that come from the stored table ``source``. ``payments`` is a
-    written table with all typed payments of any orders whose payments have changed.
+    Both arguments are written tables of typed rows: the ``orders`` that are new or changed, and all ``payments``
+    of any orders whose payments have changed.
     """
     before = gold.tables()
-    changes = OrderChanges.of(orders, before, source)
+    changes = OrderChanges.of(orders, before)
     versions, notes = [_stage_order_fact(changes, gold)], {}
     star = before.replacing(fact_orders=gold.open(versions[0]))
     affected = changes.touched("customer_id")
     followers = [name for name in ("dim_date", "fact_order_items", "fact_payments") if name in star]
 
     if payments is not None:
-        repaid = materialize(fact_payments(payments, star, source=payments))
+        repaid = materialize(fact_payments(payments, star_for_batch(star, payments), source=payments))
         versions.append(_stage_children("fact_payments", changes, gold, replacements=repaid))
         star = star.replacing(fact_payments=gold.open(versions[-1]))
         affected = affected.union(repaid.select("customer_id")).distinct()
@@ -131,7 +133,7 @@ def apply_changes(orders: DataFrame, gold: Layer, source: DataFrame, payments: D
 def _stage_children(fact: str, changes: OrderChanges, gold: Layer, replacements: DataFrame | None = None) -> Version:
     """Hand the lines or payments of reassigned orders to their new customer, unless ``replacements`` has them."""
     stored = gold.read(fact)
-    rows = lookup(stored.drop("customer_key", "customer_id"), changes.reassigned(), "order_id", "inner", stored)
+    rows = lookup(stored.drop("customer_key", "customer_id"), changes.reassigned, "order_id", "inner", stored)
     if replacements is not None:
         replaced = replacements.select("order_id").distinct()
         rows = lookup(rows, replaced, "order_id", "left_anti", stored).unionByName(replacements)

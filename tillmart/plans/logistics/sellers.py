@@ -51,4 +51,4 @@ def delivery_percentiles(silver: Tables) -> DataFrame:
     timed = lines_of(days, lines, silver)
     percents = {"p50_days": 50, "p90_days": 90, "p99_days": 99}
     percentiles = histogram_percentiles(timed, ["seller_id"], "days", "units", percents)
-    return percentiles.join(silver["sellers"], "seller_id", "left_semi")
+    return percentiles.join(silver["sellers"].select("seller_id"), "seller_id")

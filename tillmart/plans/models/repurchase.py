@@ -26,6 +26,8 @@ from tillmart.sources.scratch import materialize
 _MOMENTUM_DAYS = 120
 # A person's mean order value is blended with this many orders of the overall mean.
 _PRIOR_ORDERS = 5
+# In those means an order counts for no more than this quantile of all order values.
+_USUAL_ORDER_QUANTILE = 0.999
 
 
 def _person_orders(silver: Tables, *more_columns: Column) -> DataFrame:
@@ -135,14 +137,17 @@ def judge_churn(predictions: DataFrame) -> dict:
 def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
     """Each person's expected payments within the horizon, beside the ``actual_value``.
 
-    It is the expected number of orders, from a Poisson regression, times the person's mean order value drawn
-    toward the overall mean. A single huge payment therefore cannot bend the regression.
+    It is the expected number of orders, from a Poisson regression, times the person's usual order value drawn
+    toward the overall mean. A single huge payment can bend neither.
     """
-    examples, people = _split(_purchase_histories(_person_orders(silver), holdout_days), holdout_days)
+    ceiling = paid_per_order(silver["order_payments"]).agg(F.percentile_approx("paid", _USUAL_ORDER_QUANTILE)).scalar()
+    orders = _person_orders(silver, F.greatest(F.least(or_zero("paid"), ceiling), F.lit(0)).alias("usual"))
+    usual = F.sum(F.when(F.col("age") >= F.col("vantage"), F.col("usual"))).cast("double").alias("usual")
+    examples, people = _split(_purchase_histories(orders, holdout_days, usual), holdout_days)
     scored = regress(examples, F.col("next_orders"), _purchase_features(), "poisson", people)
 
-    overall = people.agg((F.sum("spent") / F.sum("orders")).alias("overall_order_value"))
-    order_value = (F.col("spent") + _PRIOR_ORDERS * F.col("overall_order_value")) / (F.col("orders") + _PRIOR_ORDERS)
+    overall = people.agg((F.sum("usual") / F.sum("orders")).alias("overall_order_value"))
+    order_value = (F.col("usual") + _PRIOR_ORDERS * F.col("overall_order_value")) / (F.col("orders") + _PRIOR_ORDERS)
     return attach_scalars(scored, overall).select(
         PERSON, F.col("next_value").alias("actual_value"), (F.col("prediction") * order_value).alias("predicted_value")
     )

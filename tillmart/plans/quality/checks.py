@@ -10,7 +10,7 @@ from tillmart.functions.arithmetic import MONEY_TOTAL, or_zero, total
 from tillmart.functions.geo import on_globe
 from tillmart.functions.orders import line_total, seconds_early
 from tillmart.operators.aggregates import duplicate_keys, named, stack, stack_labeled, value_counts
-from tillmart.operators.joins import find_orphans
+from tillmart.operators.joins import lacking_parent
 from tillmart.operators.ranking import POSITION, add_position, top_k
 from tillmart.schemas import EXTRACTS
 from tillmart.session import in_parallel
@@ -28,14 +28,16 @@ DUPLICATE_CHECKS = {
     "dup_order_items": "order_items",
 }
 
-# Check name: the child table and the parent table whose key it refers to.
+# Parent table: the checks for rows that refer to a key which it lacks, each with its child table.
 ORPHAN_CHECKS = {
-    "orphan_order_items": ("order_items", "orders"),
-    "orphan_orders_customers": ("orders", "customers"),
-    "orphan_items_products": ("order_items", "products"),
-    "orphan_items_sellers": ("order_items", "sellers"),
-    "orphan_payments_orders": ("order_payments", "orders"),
-    "orphan_reviews_orders": ("order_reviews", "orders"),
+    "orders": {
+        "orphan_order_items": "order_items",
+        "orphan_payments_orders": "order_payments",
+        "orphan_reviews_orders": "order_reviews",
+    },
+    "customers": {"orphan_orders_customers": "orders"},
+    "products": {"orphan_items_products": "order_items"},
+    "sellers": {"orphan_items_sellers": "order_items"},
 }
 
 
@@ -99,23 +101,29 @@ def duplicate_check(silver: Tables, check: str) -> DataFrame:
     return duplicate_keys(silver[table.name], table.key).agg(F.count("*").alias(check))
 
 
-def missing_parents(silver: Tables, check: str) -> DataFrame:
-    """Each ``missing_id`` behind an orphan check, with its number of ``child_rows``."""
-    child, parent = ORPHAN_CHECKS[check]
-    (key,) = EXTRACTS[parent].key
-    return find_orphans(silver[child], silver[parent], key).withColumnRenamed(key, "missing_id")
+def missing_parents(silver: Tables, parent: str, *only: str) -> DataFrame:
+    """Each ``missing_id`` of a parent table, with a count of child rows for all its checks or ``only`` some.
+
+    The references of all children are counted together, so that they meet the parent in one join.
+    """
+    (key,), checks = EXTRACTS[parent].key, only or ORPHAN_CHECKS[parent]
+    references = stack_labeled({check: silver[ORPHAN_CHECKS[parent][check]].select(key) for check in checks}, "check")
+    counts = [F.count_if(F.col("check") == check).alias(check) for check in checks]
+    in_use = references.where(F.isnotnull(key)).groupBy(key).agg(*counts)
+    return lacking_parent(in_use, silver[parent], key).withColumnRenamed(key, "missing_id")
 
 
-def orphan_check(silver: Tables, check: str) -> DataFrame:
-    """One row with the number of rows that name a parent which does not exist."""
-    return missing_parents(silver, check).agg(or_zero(F.sum("child_rows")).alias(check))
+def orphan_checks(silver: Tables, parent: str, *only: str) -> DataFrame:
+    """One row with, per check, the number of rows that name a parent which does not exist."""
+    missing = missing_parents(silver, parent, *only)
+    return missing.agg(*[or_zero(F.sum(check)).alias(check) for check in missing.columns[1:]])
 
 
 def quality_report(silver: Tables) -> DataFrame:
     """Every figure as a row of ``check_name`` and ``check_value``."""
     results = [
         *[duplicate_check(silver, check) for check in DUPLICATE_CHECKS],
-        *[orphan_check(silver, check) for check in ORPHAN_CHECKS],
+        *[orphan_checks(silver, parent) for parent in ORPHAN_CHECKS],
         *[row_checks(silver, table) for table in ROW_CHECKS],
     ]
     report = stack(result.unpivot([], result.columns, "check_name", "check_value") for result in results)

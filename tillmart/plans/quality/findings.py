@@ -8,14 +8,18 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import MONEY_TOTAL, or_zero
 from tillmart.functions.orders import seconds_early
-from tillmart.operators.aggregates import named, stack_labeled
+from tillmart.operators.aggregates import named, stack
 from tillmart.plans.gold.amounts import AMOUNTS, amounts_per_order
 from tillmart.plans.quality.checks import ORPHAN_CHECKS, missing_parents
 
 
 def orphans(silver: Tables) -> DataFrame:
     """The missing parents of all six orphan checks."""
-    return stack_labeled({check: missing_parents(silver, check) for check in ORPHAN_CHECKS}, "check_name")
+    per_parent = [
+        missing_parents(silver, parent).unpivot("missing_id", list(checks), "check_name", "child_rows")
+        for parent, checks in ORPHAN_CHECKS.items()
+    ]
+    return stack(per_parent).where(F.col("child_rows") > 0).select("check_name", "missing_id", "child_rows")
 
 
 def timeline_violations(orders: DataFrame) -> DataFrame:

@@ -92,32 +92,32 @@ def dq_dup_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_orphan_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines whose order is unknown."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_order_items")
+    return checks.orphan_checks(silver_of(spark, data_dir), "orders", "orphan_order_items")
 
 
 def dq_orphan_orders_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of orders that name an unknown customer."""
-    return checks.orphan_check(lean_silver_of(spark, data_dir), "orphan_orders_customers")
+    return checks.orphan_checks(lean_silver_of(spark, data_dir), "customers", "orphan_orders_customers")
 
 
 def dq_orphan_items_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines that name an unknown product."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_items_products")
+    return checks.orphan_checks(silver_of(spark, data_dir), "products", "orphan_items_products")
 
 
 def dq_orphan_items_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines that name an unknown seller."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_items_sellers")
+    return checks.orphan_checks(silver_of(spark, data_dir), "sellers", "orphan_items_sellers")
 
 
 def dq_orphan_payments_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of payments whose order is unknown."""
-    return checks.orphan_check(silver_of(spark, data_dir), "orphan_payments_orders")
+    return checks.orphan_checks(silver_of(spark, data_dir), "orders", "orphan_payments_orders")
 
 
 def dq_orphan_reviews_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of reviews that name an unknown order."""
-    return checks.orphan_check(lean_silver_of(spark, data_dir), "orphan_reviews_orders")
+    return checks.orphan_checks(lean_silver_of(spark, data_dir), "orders", "orphan_reviews_orders")
 
 
 def dq_customer_nulls(spark: SparkSession, data_dir: str) -> DataFrame:

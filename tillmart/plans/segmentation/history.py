@@ -37,7 +37,7 @@ def segments_on(star: Tables, days: Sequence[Column], best_score: int = 1) -> Da
         for day in days or [date_literal(None)]
     ]
     accounts = purchases(star).groupBy("customer_id").agg(F.array(*per_day).alias("days"))
-    known = accounts.join(star["dim_customer"], "customer_id", "left_semi")
+    known = accounts.join(star["dim_customer"].select("customer_id"), "customer_id")
     totals = known.select("customer_id", F.inline("days")).where(F.col("frequency_orders") > 0)
     return segment(add_metrics(totals), best_score=best_score)
 

@@ -62,7 +62,7 @@ def account_totals(bought: DataFrame) -> DataFrame:
 
 def customer_totals(star: Tables) -> DataFrame:
     """:func:`account_totals` of the customers that the dimension knows."""
-    return account_totals(purchases(star)).join(star["dim_customer"], "customer_id", "left_semi")
+    return account_totals(purchases(star)).join(star["dim_customer"].select("customer_id"), "customer_id")
 
 
 def totals_with_unknown(star: Tables) -> DataFrame:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmart.plans.bronze.deliveries import stage_deliveries
-from tillmart.plans.gold.facts import fact_order_items
+from tillmart.plans.gold.facts import fact_order_items, star_for_batch
 from tillmart.plans.incremental.orders import latest_orders
 from tillmart.plans.silver.tables import clean_table
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.layer import Version
+from tillmart.sources.scratch import materialize
 from tillmart.streaming.sink import LayerSink
 
 CURRENT_ORDERS = "current_orders"
@@ -35,7 +36,9 @@ def maintain_orders(updates: DataFrame, silver: LayerSink) -> StreamingQuery:
 def append_order_lines(raw_lines: DataFrame, gold: LayerSink) -> StreamingQuery:
     """Append lines to their fact, resolved against the orders and dimensions stored at that moment."""
 
-    def stage(lines: DataFrame) -> list[Version]:
-        return [gold.layer.stage_append("fact_order_items", fact_order_items(lines, gold.layer.tables(), source=lines))]
+    def stage(batch: DataFrame) -> list[Version]:
+        lines = materialize(batch)
+        resolved = fact_order_items(lines, star_for_batch(gold.layer.tables(), lines), source=lines)
+        return [gold.layer.stage_append("fact_order_items", resolved)]
 
     return gold.write(clean_table(raw_lines, EXTRACTS["order_items"]), "fact_order_items", stage)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.frames import Tables
 from tillmart.functions import orders as terms
 from tillmart.functions.arithmetic import total
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, narrowed_to
 from tillmart.plans.gold.amounts import amounts_per_order
 from tillmart.plans.segmentation.metrics import account_totals, paid_per_order
 from tillmart.plans.silver.tables import clean_table
@@ -30,8 +30,7 @@ def maintain_daily_revenue(raw_payments: DataFrame, orders: DataFrame, sink: Lay
 
     def summarize(payments: DataFrame) -> DataFrame:
         paid = amounts_per_order(None, payments)
-        # Cutting the orders down first lets a small batch be broadcast instead of shuffling all orders.
-        placed = paid.join(days.join(paid, "order_id", "left_semi"), "order_id", "left")
+        placed = paid.join(narrowed_to(days, payments, "order_id"), "order_id", "left")
         return placed.groupBy("purchase_date").agg(
             F.sum("payment_count").alias("payments"),
             total("payments_total").alias("revenue"),
@@ -54,14 +53,15 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
 
     def stage(batch: DataFrame) -> list[Version]:
         changed, stored = materialize(batch), layer.version(_COUNTED_ORDERS)
-        valued = changed.join(paid.join(changed, "order_id", "left_semi"), "order_id", "left")
+        valued = changed.join(narrowed_to(paid, changed, "order_id"), "order_id", "left")
         orders = layer.stage_changes(_COUNTED_ORDERS, valued, "order_id", removed=F.isnull("purchase_date"))
 
         owners = changed.select("customer_id")
         if stored.load:
             owners = owners.union(layer.open(stored).join(changed, "order_id", "left_semi").select("customer_id"))
-        affected = known.join(owners.distinct(), "customer_id", "left_semi")
-        totals = account_totals(lookup(layer.open(orders), affected, "customer_id", "inner", source=changed))
+        affected = materialize(known.join(owners.distinct(), "customer_id", "left_semi"))
+        counted = layer.open(orders)
+        totals = account_totals(lookup(counted, affected, "customer_id", "inner", source=counted))
         rows = affected.join(totals, "customer_id", "left")
         return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, "customer_id", F.isnull("frequency_orders"))]
 
