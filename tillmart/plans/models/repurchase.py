@@ -26,7 +26,7 @@ from tillmart.sources.scratch import materialize
 _MOMENTUM_DAYS = 120
 # A person's mean order value is blended with this many orders of the overall mean.
 _PRIOR_ORDERS = 5
-# In those means an order counts for no more than this quantile of all order values.
+# In those means an order counts for no more than this quantile of the order values up to the cutoff.
 _USUAL_ORDER_QUANTILE = 0.999
 
 
@@ -140,8 +140,10 @@ def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     It is the expected number of orders, from a Poisson regression, times the person's usual order value drawn
     toward the overall mean. A single huge payment can bend neither.
     """
-    ceiling = paid_per_order(silver["order_payments"]).agg(F.percentile_approx("paid", _USUAL_ORDER_QUANTILE)).scalar()
-    orders = _person_orders(silver, F.greatest(F.least(or_zero("paid"), ceiling), F.lit(0)).alias("usual"))
+    orders = materialize(_person_orders(silver))
+    known = orders.where(F.col("age") >= holdout_days)
+    ceiling = known.agg(F.percentile_approx("paid", _USUAL_ORDER_QUANTILE)).scalar()
+    orders = orders.withColumn("usual", F.greatest(F.least(or_zero("paid"), ceiling), F.lit(0)))
     usual = F.sum(F.when(F.col("age") >= F.col("vantage"), F.col("usual"))).cast("double").alias("usual")
     examples, people = _split(_purchase_histories(orders, holdout_days, usual), holdout_days)
     scored = regress(examples, F.col("next_orders"), _purchase_features(), "poisson", people)
