@@ -1,3 +1,11 @@
-"""A retail warehouse on PySpark: from CSV extracts to a star schema, customer segments and reports."""
+"""A retail warehouse on PySpark: from CSV extracts to a star schema, customer segments and reports.
 
+:class:`Warehouse` runs and updates the whole load. The single jobs and analyses are in :mod:`tillmart.plans`.
+"""
+
+from tillmart.plans.bronze.load import extract_paths
+from tillmart.plans.warehouse.run import Load, Warehouse
+from tillmart.session import build_session
+
+__all__ = ["Load", "Warehouse", "build_session", "extract_paths"]
 __version__ = "0.1.0"

@@ -5,6 +5,8 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from importlib import import_module
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -81,6 +83,14 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _query_listing() -> str:
+    sections = []
+    for package, queries in groupby(all_queries().values(), lambda query: query.__module__.rpartition(".")[0]):
+        entries = [f"  {function.__name__:38}{function.__doc__}" for function in queries]
+        sections.append("\n".join([import_module(package).__doc__, *entries]))
+    return "\n\n".join(sections)
+
+
 def _extract_and_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if name not in EXTRACTS or not path:
@@ -123,10 +133,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and preview or write its result."""
     args = _parser().parse_args(argv)
     if args.job is None:
-        for name, function in all_queries().items():
-            print(f"{name:38}{function.__doc__}")
+        print(_query_listing())
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)

@@ -22,6 +22,7 @@ class Tables(Mapping[str, DataFrame]):
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame]) -> Tables:
+        """Tables that are already planned."""
         return cls(frames, frames.__getitem__)
 
     def source(self, name: str) -> DataFrame:

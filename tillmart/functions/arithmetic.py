@@ -17,6 +17,7 @@ def whole_quotient(dividend: Column, divisor: Column | int) -> Column:
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, with 0 in place of null."""
     return F.coalesce(value, F.lit(0))
 
 

@@ -18,10 +18,12 @@ def _status_in(statuses: tuple[str, ...]) -> Column:
 
 
 def is_completed() -> Column:
+    """The order was delivered. Case does not matter, and a missing status gives false."""
     return _status_in(COMPLETED_STATUSES)
 
 
 def is_canceled() -> Column:
+    """The order will not be fulfilled. Case does not matter, and a missing status gives false."""
     return _status_in(CANCELED_STATUSES)
 
 
@@ -31,14 +33,17 @@ def is_valid() -> Column:
 
 
 def purchase_date() -> Column:
+    """The day on which the order was placed."""
     return F.col("order_purchase_timestamp").cast("date")
 
 
 def delivery_days() -> Column:
+    """Calendar days from the purchase to the delivery to the customer."""
     return days_between("order_purchase_timestamp", "order_delivered_customer_date")
 
 
 def approval_hours() -> Column:
+    """Hour boundaries crossed from the purchase to its approval."""
     return hours_between("order_purchase_timestamp", "order_approved_at")
 
 

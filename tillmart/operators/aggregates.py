@@ -26,6 +26,7 @@ def side_by_side(one_row_frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its name, ready for ``select`` or ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
@@ -45,6 +46,16 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.groupBy(*key).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
+def null_cells(columns: Sequence[str]) -> Column:
+    """Aggregate: the null values in all of some columns."""
+    return F.expr(" + ".join(f"count(*) - count(`{name}`)" for name in columns))
+
+
+def characters(columns: Sequence[str]) -> Column:
+    """Aggregate: the code points in all values of some text columns."""
+    return F.expr(" + ".join(f"coalesce(sum(length(`{name}`)), 0)" for name in columns))
+
+
 def most_frequent(value: Column, count: Column) -> Column:
     """Aggregate over counted values: the non-null one with the greatest count, ties to the smallest."""
     candidate = F.struct((-count).alias("rarity"), value.alias("value"))

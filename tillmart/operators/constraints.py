@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import or_zero
-from tillmart.operators.aggregates import aggregate_rows, duplicate_keys, named, stack, stack_labeled
+from tillmart.operators.aggregates import aggregate_rows, duplicate_keys, named, null_cells, stack, stack_labeled
 from tillmart.operators.joins import find_orphans
 from tillmart.schemas import Field, ForeignKey, Table
 
@@ -39,9 +39,11 @@ class Inspection:
 
     @property
     def reason(self) -> str | None:
+        """The breaches in words, or None without any."""
         return "; ".join(f"{rule} ({count})" for rule, count in sorted(self.breaches.items())) or None
 
     def enforce(self) -> None:
+        """Raise :class:`ConstraintViolation` if there is any breach."""
         if self.breaches:
             raise ConstraintViolation(f"{self.table}: {self.reason}")
 
@@ -63,6 +65,7 @@ def _any(conditions: Iterable[Column]) -> Column:
 
 
 def breaks_row_rule(table: Table) -> Column:
+    """Whether a row breaks any of :func:`row_rules`."""
     return _any(row_rules(table).values())
 
 
@@ -88,7 +91,7 @@ def inspect(rows: DataFrame, table: Table, known_unique: bool = False) -> Inspec
     rules = row_rules(table)
     counts = {
         "rows": F.count("*"),
-        "null cells": F.count("*") * len(table.columns) - sum(map(F.count, table.columns)),
+        "null cells": null_cells(table.columns),
         "violating": F.count_if(_any(rules.values())),
         **{rule: F.count_if(condition) for rule, condition in rules.items()},
     }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.csv import field_columns, field_value, first_record, split_fields, split_records
-from tillmart.operators.aggregates import stack, stack_labeled
+from tillmart.operators.aggregates import named, stack, stack_labeled
 from tillmart.operators.joins import lookup
 from tillmart.plans.bronze.load import text_volume
 from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS
@@ -26,6 +26,7 @@ LARGE_FILE_BYTES = 4 * 2**20
 
 
 def landing_table(dataset: str) -> str:
+    """The name of the raw table that a dataset's deliveries are appended to."""
     return f"delivered_{dataset}"
 
 
@@ -47,8 +48,8 @@ def split_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     """One row per record, with its ``fields`` and the ``reason`` for rejecting it, if there is one.
 
     The header has ``record_number`` 0, and a file without any text has that row too. ``extra_fields`` is how
-    many more fields than the header a record has. Records of large files are dealt out across the cluster
-    before they are split into fields; those of small files need no shuffle.
+    many more fields than the header a record has, and ``record`` is the text of a rejected one. Records of large
+    files are dealt out across the cluster before they are split into fields; those of small files need no shuffle.
     """
     kept = ["file_name", "dataset", "arrived_at", "file_problem"]
 
@@ -61,7 +62,8 @@ def split_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
     split = records_of(files.where(~is_large)).union(dealt_out).withColumn("fields", split_fields(F.col("record")))
     extra = F.size("fields") - F.col("header_fields")
     reason = F.coalesce("file_problem", F.when(extra < 0, "too few fields").when(extra > 0, "too many fields"))
-    return split.select(*kept, "record_number", "record", "fields", extra.alias("extra_fields"), reason.alias("reason"))
+    verdict = {"extra_fields": extra, "reason": reason, "record": F.when(reason.isNotNull(), F.col("record"))}
+    return split.select(*kept, "record_number", "fields", *named(verdict))
 
 
 def accepted_rows(records: DataFrame, dataset: str) -> DataFrame:
@@ -86,10 +88,16 @@ def audit_files(records: DataFrame) -> DataFrame:
     )
 
 
+def screen_deliveries(files: DataFrame, screening: Layer) -> DataFrame:
+    """A dry run: return :func:`audit_files`, and quarantine what could not be landed in a layer of its own."""
+    verdicts = materialize(split_deliveries(files).drop("fields"))
+    screening.refresh(QUARANTINE, rejected_records(verdicts))
+    return audit_files(verdicts)
+
+
 def stage_deliveries(files: DataFrame, bronze: Layer, datasets: Sequence[str] = DELIVERED_DATASETS) -> list[Version]:
     """Stage the sound records as additions to one table per dataset, and the others to the quarantine."""
-    rejected_text = F.when(F.isnotnull("reason"), F.col("record"))
-    records = materialize(split_deliveries(files).withColumn("record", rejected_text))
+    records = materialize(split_deliveries(files))
     additions = {landing_table(dataset): accepted_rows(records, dataset) for dataset in datasets}
     additions[QUARANTINE] = rejected_records(records)
     return in_parallel(bronze.spark, lambda table: bronze.stage_append(table, additions[table]), additions)

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.functions.arithmetic import or_zero
-from tillmart.operators.aggregates import stack_labeled
+from tillmart.operators.aggregates import characters, named, null_cells, stack_labeled
 from tillmart.schemas import EXTRACTS, Table
 from tillmart.session import in_parallel
 from tillmart.sources.csv_files import read_csv
@@ -37,13 +36,10 @@ def load_bronze(paths: Mapping[str, str], bronze: Layer) -> DataFrame:
 
 def text_volume(columns: Sequence[str]) -> list[Column]:
     """Aggregates that a sender can compute too, to prove that every row and character arrived."""
-    return [
-        F.count("*").alias("row_count"),
-        (F.count("*") * len(columns) - sum(map(F.count, columns))).alias("null_cells"),
-        sum(or_zero(F.sum(F.length(name))) for name in columns).alias("characters"),
-    ]
+    return named({"row_count": F.count("*"), "null_cells": null_cells(columns), "characters": characters(columns)})
 
 
 def audit_raw_tables(raw: Tables) -> DataFrame:
+    """The :func:`text_volume` of each of the nine raw tables."""
     volumes = {table.raw_name: raw[table.raw_name].agg(*text_volume(table.raw_columns)) for table in EXTRACTS.values()}
     return stack_labeled(volumes, "table_name")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.plans.bronze.deliveries import QUARANTINE, audit_files, land_dataset, rejected_records, split_deliveries
+from tillmart.plans.bronze.deliveries import land_dataset, screen_deliveries
 from tillmart.sources.landed import deliveries
 from tillmart.sources.layer import Layer
 
@@ -23,6 +23,4 @@ def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file before loading it, and quarantine what could not be landed."""
-    records = split_deliveries(deliveries(spark, data_dir))
-    Layer.temporary(spark, "bronze").refresh(QUARANTINE, rejected_records(records))
-    return audit_files(records)
+    return screen_deliveries(deliveries(spark, data_dir), Layer.temporary(spark, "screening"))

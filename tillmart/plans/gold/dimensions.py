@@ -20,10 +20,12 @@ DEFAULT_SPAN = (date(2016, 1, 1), date(2019, 12, 31))
 
 
 def dim_customer(silver: Tables) -> DataFrame:
+    """Every customer account, whether or not it has ordered, with its ``customer_key``."""
     return add_surrogate_key(silver["customers"], "customer_id", "customer_key")
 
 
 def dim_seller(silver: Tables) -> DataFrame:
+    """Every seller, whether or not it has sold, with its ``seller_key``."""
     return add_surrogate_key(silver["sellers"], "seller_id", "seller_key")
 
 
@@ -37,6 +39,7 @@ def with_english_category(products: DataFrame, silver: Tables) -> DataFrame:
 
 
 def dim_product(silver: Tables) -> DataFrame:
+    """Every product with its ``product_key``, its category in both languages, and any weight and size."""
     products = with_english_category(add_surrogate_key(silver["products"], "product_id", "product_key"), silver)
     return products.select([name for name in STAR["dim_product"].columns if name in products.columns])
 

@@ -50,11 +50,13 @@ def star_for_batch(star: Tables, batch: DataFrame) -> Tables:
 
 
 def fact_orders(orders: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    """Typed orders with their customer's key, their date keys, status flags and elapsed times."""
     resolved = _resolve(describe_orders(orders), star, "customer", source)
     return resolved.select(STAR["fact_orders"].columns)
 
 
 def fact_order_items(lines: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    """Typed lines with the keys of their customer, product and seller, and their total."""
     resolved = with_customer_of_order(describe_lines(lines), star["fact_orders"], source)
     for entity in ("product", "seller"):
         resolved = _resolve(resolved, star, entity, source)
@@ -62,6 +64,7 @@ def fact_order_items(lines: DataFrame, star: Tables, source: DataFrame | None =
 
 
 def fact_payments(payments: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
+    """Typed payments with the key of the customer who placed their order."""
     return with_customer_of_order(payments, star["fact_orders"], source).select(STAR["fact_payments"].columns)
 
 

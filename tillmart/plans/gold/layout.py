@@ -21,6 +21,7 @@ MONTH = "purchase_month"
 
 
 def with_month(order_fact: DataFrame) -> DataFrame:
+    """Add ``purchase_month``, the first day of the month; it is null for undated orders."""
     return order_fact.withColumn(MONTH, month_of_key(F.col("purchase_date_key")))
 
 
@@ -30,6 +31,7 @@ def cluster_orders(order_fact: DataFrame) -> DataFrame:
 
 
 def cluster_lines(line_fact: DataFrame, star: Tables) -> DataFrame:
+    """The line fact in files that each cover a narrow range of customers and of products."""
     customers, products = star["dim_customer"].count(), star["dim_product"].count()
     place = z_order(F.col("customer_key"), customers, F.col("product_key"), products)
     return cluster_by(line_fact.withColumn("_place", place), "_place").drop("_place")

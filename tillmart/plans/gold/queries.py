@@ -15,6 +15,7 @@ from tillmart.sources.layer import Layer
 
 
 def star_of(spark: SparkSession, data_dir: str) -> Tables:
+    """The star schema over a folder of landed tables; nothing is stored."""
     return star_tables(silver_of(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ class OrderChanges:
 
     @classmethod
     def of(cls, orders: DataFrame, star: Tables) -> OrderChanges:
+        """The changes that a written table of typed orders makes to the star's order fact."""
         new = materialize(with_month(fact_orders(orders, star_for_batch(star, orders), source=orders)))
         return cls(materialize(with_month(star["fact_orders"]).join(new, "order_id", "left_semi")), new)
 
@@ -132,11 +133,12 @@ def apply_changes(orders: DataFrame, gold: Layer, payments: DataFrame | None = N
 
 def _stage_children(fact: str, changes: OrderChanges, gold: Layer, replacements: DataFrame | None = None) -> Version:
     """Hand the lines or payments of reassigned orders to their new customer, unless ``replacements`` has them."""
-    stored = gold.read(fact)
-    rows = lookup(stored.drop("customer_key", "customer_id"), changes.reassigned, "order_id", "inner", stored)
+    star = gold.tables()
+    unowned = star[fact].drop("customer_key", "customer_id")
+    rows = lookup(unowned, changes.reassigned, "order_id", "inner", star.source(fact))
     if replacements is not None:
         replaced = replacements.select("order_id").distinct()
-        rows = lookup(rows, replaced, "order_id", "left_anti", stored).unionByName(replacements)
+        rows = lookup(rows, replaced, "order_id", "left_anti", star.source(fact)).unionByName(replacements)
     return gold.stage_changes(fact, rows, "order_id", key_is_unique=False)
 
 
@@ -161,8 +163,10 @@ def _updated_totals(affected: DataFrame, star: Tables) -> DataFrame:
     """
     orders, payments = star["fact_orders"], star["fact_payments"]
     ownerless = orders.where(F.isnull("customer_id"))
-    their_orders = materialize(lookup(orders, affected, "customer_id", "inner", source=orders).unionByName(ownerless))
-    their_payments = lookup(payments, their_orders.select("order_id"), "order_id", "inner", source=payments)
+    owned = lookup(orders, affected, "customer_id", "inner", star.source("fact_orders"))
+    their_orders = materialize(owned.unionByName(ownerless))
+    order_ids = their_orders.select("order_id")
+    their_payments = lookup(payments, order_ids, "order_id", "inner", star.source("fact_payments"))
     recomputed = keyed_totals(star.replacing(fact_orders=their_orders, fact_payments=their_payments))
 
     untouched = star[SNAPSHOT.name].join(affected, "customer_id", "left_anti")

@@ -27,6 +27,7 @@ _MIN_EXAMPLES_PER_FEATURE = 5
 
 
 def age_of(moment: str) -> Column:
+    """The days from a date or time column to the as-of date."""
     return days_between(moment, "as_of_date")
 
 

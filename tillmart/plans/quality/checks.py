@@ -86,6 +86,7 @@ ROW_CHECKS = {
 
 
 def row_counts(tables: Tables) -> DataFrame:
+    """The ``row_count`` of each ``table_name``."""
     counts = {name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}
     return stack_labeled(counts, "table_name")
 

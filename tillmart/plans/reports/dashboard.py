@@ -27,6 +27,7 @@ CONTROL_COLUMNS = {
 
 
 def segment_measures(star: Tables, snapshot: DataFrame) -> DataFrame:
+    """The measures per segment, from which two of the tables are cut."""
     return measures(star, ["segment_name"], snapshot, with_lines=False)
 
 
@@ -58,6 +59,7 @@ def refresh_dashboard(star: Tables, snapshot: DataFrame, reports: Layer) -> Data
 
 
 def audit_dashboard(reports: Tables) -> DataFrame:
+    """The rows and the control total of each stored dashboard table."""
     audits = {
         name: reports[name].agg(F.count("*").alias("row_count"), total(column).alias("control_total"))
         for name, column in CONTROL_COLUMNS.items()

@@ -29,6 +29,7 @@ def valid_orders(order_fact: DataFrame) -> DataFrame:
 
 
 def paid_per_order(payments: DataFrame) -> DataFrame:
+    """What was ``paid`` for each order, null if none of its payments has a value."""
     return payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
 
 

@@ -34,6 +34,7 @@ class Rule:
     m: tuple[int, int] = (1, TOP_SCORE)
 
     def holds(self, scores: Sequence[int]) -> bool:
+        """Whether the scores for recency, frequency and monetary value lie in the box."""
         return all(low <= score <= high for score, (low, high) in zip(scores, (self.r, self.f, self.m)))
 
 
@@ -56,6 +57,7 @@ def _best_first() -> dict[str, Column]:
 
 
 def reverse_scores(scored: DataFrame) -> DataFrame:
+    """Turn the three scales around, so that 1 becomes 5."""
     return scored.withColumns({name: (TOP_SCORE + 1 - F.col(name)).cast("smallint") for name in SCORES})
 
 

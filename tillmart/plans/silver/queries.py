@@ -22,6 +22,7 @@ _LEAN_ENDS = {
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> Tables:
+    """The typed tables over a folder of landed ones; nothing is stored."""
     return clean_tables(raw_tables(spark, data_dir))
 
 

@@ -109,6 +109,7 @@ class Warehouse:
             self._refresh_dashboard()
 
     def remaining_stages(self) -> list[str]:
+        """The stages that the last load has not finished, in running order."""
         state = self._runs.read()
         wanted = state["load"]["stages"] if state else ()
         return [stage for stage in STAGES if stage in wanted and stage not in state["finished"]]

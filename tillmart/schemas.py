@@ -42,6 +42,8 @@ class Field:
 
 @dataclass(frozen=True)
 class ForeignKey:
+    """A column whose filled values must occur in a column of the ``parent`` table."""
+
     column: str
     parent: str
     parent_column: str
@@ -69,6 +71,7 @@ class Table:
 
     @property
     def required(self) -> list[str]:
+        """The columns that must be filled: those declared so, and all keys."""
         return [field.name for field in self.fields if field.required or field.name in self.key + self.unique]
 
     @property

@@ -39,13 +39,9 @@ def inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
     """
     dataset, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (
-        spark.read.format("binaryFile")
-        .load(f"{inbox}/*/*.csv")
-        .select(
-            F.concat_ws("/", dataset, name).alias("file_name"),
-            dataset.alias("dataset"),
-            F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("arrived_at"),
-            F.col("content").cast("string").alias("file_text"),
-        )
+    return spark.read.load(inbox, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+        F.concat_ws("/", dataset, name).alias("file_name"),
+        dataset.alias("dataset"),
+        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("arrived_at"),
+        F.col("content").cast("string").alias("file_text"),
     )

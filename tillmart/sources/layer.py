@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,6 +72,7 @@ class Layer:
         self._journal.update(lambda state: {**state, "declared": {**state.get("declared", {}), **schemas}})
 
     def versions(self) -> dict[str, Version]:
+        """The published version of every table."""
         return {name: Version(**entry) for name, entry in self._journal.read().get("tables", {}).items()}
 
     def version(self, table: str) -> Version:
@@ -86,9 +88,14 @@ class Layer:
         versions = self.versions()
         if not versions:
             raise TableNotLoaded(f"nothing is loaded in {self.path}")
-        return Tables(versions, lambda name: self.open(versions[name]))
+
+        def all_stored_rows(name: str) -> DataFrame:
+            return self._scan(name, versions[name].schema, [*versions[name].folders, *versions[name].changes])
+
+        return Tables(versions, lambda name: self.open(versions[name]), source=cache(all_stored_rows))
 
     def read(self, table: str) -> DataFrame:
+        """The published rows of a table."""
         version = self.version(table)
         if not version.load:
             raise TableNotLoaded(f"{table} is not loaded in {self.path}")
@@ -143,6 +150,8 @@ class Layer:
         Where ``removed`` holds, the key is only taken out. However large the table is, just these are written.
         """
         version = self._successor(table, rows)
+        if version.partition_by:
+            raise ValueError(f"{table} is partitioned; replace its partitions instead")
         if version.changes and version.key != key:
             raise ValueError(f"{table} has changes by {version.key}; compact it before changing it by {key}")
         flagged = rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed.eqNullSafe(True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,24 +14,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.sources.layer import Layer, Version
 from tillmart.sources.scratch import scratch_scope
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+# Keys never expire here, so state must not have to fit in the heap. A session's own choice is respected.
 _STATE_ON_DISK = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keys never expire here, so state must not have to fit in the heap. A session's own choice is respected."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session only while a query starts, which is when the query takes its own copy of the settings."""
+    with _starting:
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in previous.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -40,12 +51,13 @@ class LayerSink:
     A batch's tables are published in one step with the batch's number. After a crash Spark offers the last
     batch again, and the number tells whether it already took effect. Checkpoints lie inside the layer, so
     that they cannot be parted from the tables they describe. The small files of every ``compact_after`` batches
-    are merged.
+    are merged. ``state_partitions`` is fixed at a query's first start, by default to the shuffle partitions.
     """
 
     layer: Layer
     interval: str | None = None
     compact_after: int = 64
+    state_partitions: int | None = None
 
     def write(self, rows: DataFrame, name: str, stage: Callable[[DataFrame], Sequence[Version]]) -> StreamingQuery:
         """Start a query that publishes whatever ``stage`` writes for the new or changed rows of each batch."""
@@ -65,7 +77,7 @@ class LayerSink:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with _state_on_disk(rows.sparkSession):
+        with _state_settings(rows.sparkSession, self.state_partitions):
             return writer.start(checkpointLocation=f"{self.layer.path}/_streams/{name}")
 
     def upsert(self, rows: DataFrame, table: str, key: str, removed: Column | None = None) -> StreamingQuery:
