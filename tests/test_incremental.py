@@ -1,5 +1,6 @@
 """Incremental refreshes: equal to a fresh load, repeatable, and sparing of what did not change."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -12,7 +13,7 @@ from tillmart.plans.bronze.deliveries import land_new_files
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.incremental.customers import merge_customers
 from tillmart.plans.incremental.deliveries import apply_deliveries
-from tillmart.plans.incremental.orders import upsert_orders
+from tillmart.plans.incremental.orders import land_updates, upsert_orders
 from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.load import load_silver
@@ -23,7 +24,8 @@ from tillmart.sources.layer import Layer
 
 
 def contents(tables) -> dict:
-    return {name: rows_of(rows) for name, rows in tables.items()}
+    with ThreadPoolExecutor() as pool:
+        return dict(zip(tables, pool.map(rows_of, tables.values())))
 
 
 def loaded(spark, data_dir: str, clustered: bool) -> Layer:
@@ -72,6 +74,13 @@ def test_upserting_orders_again_changes_nothing(spark, layer, awkward_dir, merge
     assert rows_of(layer.read("orders")) == rows_of(silver_of(spark, merged_dir)["orders"])
 
 
+def test_the_order_in_which_logs_are_applied_does_not_matter(spark, layer, awkward_dir, merged_dir):
+    layer.refresh("orders", silver_of(spark, awkward_dir)["orders"])
+    for part in ("update_id >= 40", "update_id < 20", "update_id BETWEEN 15 AND 45"):
+        upsert_orders(land_updates(order_updates(spark, awkward_dir).where(part), layer), layer)
+    assert rows_of(layer.read("orders")) == rows_of(silver_of(spark, merged_dir)["orders"])
+
+
 def test_only_touched_months_are_rewritten_and_a_month_can_become_empty(spark, layer, tmp_path):
     orders = [("stays", "c", None, "2018-01-05"), ("moves", "c", None, "2018-02-05"), ("undated", "c")]
     log = [update(1, "moves", "c", "delivered", "0001-01-01"), update(2, "undated", "c", "canceled", "0001-01-31")]

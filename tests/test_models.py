@@ -14,7 +14,7 @@ from tillmart.frames import small_frame
 from tillmart.plans.models import queries
 from tillmart.plans.models.learning import publish_predictions
 from tillmart.plans.models.recommendations import recommend
-from tillmart.plans.models.repurchase import judge_churn, judge_value, predict_churn
+from tillmart.plans.models.repurchase import evaluate_churn, evaluate_value, predict_churn
 from tillmart.plans.silver.queries import silver_of
 
 PERSON = "customer_unique_id"
@@ -64,13 +64,13 @@ def test_customer_value(spark, data_dir, large_dir):
         ratio = people.predicted_value.sum() / actual.sum()
         assert share >= 0.7 and 0.8 <= ratio <= 1.25
         reported = {"people": len(people), "top_fifth_share": share, "predicted_over_actual": ratio}
-        assert judge_value(predictions) == pytest.approx(reported)
+        assert evaluate_value(predictions) == pytest.approx(reported)
 
 
 def test_one_absurd_payment_does_not_inflate_the_predicted_value(spark, medium_dir, tmp_path):
     tables, (earlier, _) = read_landed(medium_dir), split_orders(medium_dir)
     tables["order_payments"].append((earlier.dropna(subset="person").order_id.min(), "99", None, None, "999999999"))
-    quality = judge_value(queries.customer_value_model(spark, write_landed(tmp_path, **tables)))
+    quality = evaluate_value(queries.customer_value_model(spark, write_landed(tmp_path, **tables)))
     assert 0.8 <= quality["predicted_over_actual"] <= 1.25
 
 
@@ -191,7 +191,7 @@ def test_predictions_do_not_depend_on_the_held_out_period(spark, medium_dir, oth
 
 def test_a_forecast_scores_everybody_and_quality_is_stored_with_it(spark, layer, small_dir):
     predictions = predict_churn(silver_of(spark, small_dir), holdout_days=0)
-    forecast = publish_predictions(predictions, judge_churn, "churn", layer)
+    forecast = publish_predictions(predictions, evaluate_churn, "churn", layer)
     assert forecast.count() == len(table("rfm_by_person", small_dir)) == layer.notes()["churn quality"]["people"]
 
 

@@ -36,8 +36,8 @@ def to_int(text: Column) -> Column:
 
 def to_unsigned_byte(text: Column) -> Column:
     """An integer from 0 to 255, held in a smallint because Spark's byte is signed."""
-    number = to_int(text)
-    return F.when(number.between(0, 255), number.try_cast("smallint"))
+    number = text.try_cast("smallint")
+    return F.when(_written_as(text, _INTEGER) & number.between(0, 255), number)
 
 
 def to_decimal(text: Column, decimal_type: str) -> Column:

@@ -71,4 +71,4 @@ def line_total() -> Column:
 
 def is_rated() -> Column:
     """A review carries a rating if its score is on the five-star scale."""
-    return F.col("review_score").between(1, 5)
+    return F.col("review_score").isin(1, 2, 3, 4, 5)

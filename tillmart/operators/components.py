@@ -32,7 +32,7 @@ def _follow(rows: DataFrame, columns: Iterable[str], leaders: DataFrame) -> Data
     return followed
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _shrink(links: DataFrame, leaders: DataFrame) -> DataFrame:
     between = _follow(links, ["a", "b"], leaders).where(F.col("a") != F.col("b"))
     return between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -43,7 +43,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not passes or not links.isEmpty():
         passes.append(materialize(_choose_leaders(links, seed=len(passes))))
-        links = materialize(_contract(links, passes[-1]))
+        links = materialize(_shrink(links, passes[-1]))
 
     labels = passes.pop()
     for leaders in reversed(passes):

@@ -111,7 +111,7 @@ def inspect(rows: DataFrame, table: Table, known_unique: bool = False) -> Inspec
 
 
 def check_columns(rows: DataFrame, table: Table) -> DataFrame:
-    """One row per required or width-limited column: its nulls, its over-wide values and the verdict."""
+    """One row per required or width-limited column: its nulls, its over-wide values and whether it passed."""
 
     def figures(field: Field) -> dict[str, Column]:
         return {

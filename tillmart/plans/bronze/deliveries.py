@@ -30,7 +30,7 @@ def landing_table(dataset: str) -> str:
     return f"delivered_{dataset}"
 
 
-def _with_header_verdict(files: DataFrame) -> DataFrame:
+def _with_header_check(files: DataFrame) -> DataFrame:
     header = first_record(F.col("file_text"))
     expected = [F.when(F.col("dataset") == name, F.lit(EXTRACTS[name].raw_columns)) for name in DELIVERED_DATASETS]
     named = files.withColumns(
@@ -55,15 +55,15 @@ def split_deliveries(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES)
 
     def records_of(some_files: DataFrame) -> DataFrame:
         records = F.posexplode_outer(split_records(F.col("file_text"))).alias("record_number", "record")
-        return _with_header_verdict(some_files).select(*kept, "header_fields", records).fillna({"record_number": 0})
+        return _with_header_check(some_files).select(*kept, "header_fields", records).fillna({"record_number": 0})
 
     is_large = F.octet_length("file_text") > large_file_bytes
     dealt_out = records_of(files.where(is_large)).repartition("file_name", "record_number")
     split = records_of(files.where(~is_large)).union(dealt_out).withColumn("fields", split_fields(F.col("record")))
     extra = F.size("fields") - F.col("header_fields")
     reason = F.coalesce("file_problem", F.when(extra < 0, "too few fields").when(extra > 0, "too many fields"))
-    verdict = {"extra_fields": extra, "reason": reason, "record": F.when(reason.isNotNull(), F.col("record"))}
-    return split.select(*kept, "record_number", "fields", *named(verdict))
+    findings = {"extra_fields": extra, "reason": reason, "record": F.when(reason.isNotNull(), F.col("record"))}
+    return split.select(*kept, "record_number", "fields", *named(findings))
 
 
 def accepted_rows(records: DataFrame, dataset: str) -> DataFrame:
@@ -90,9 +90,9 @@ def audit_files(records: DataFrame) -> DataFrame:
 
 def screen_deliveries(files: DataFrame, screening: Layer) -> DataFrame:
     """A dry run: return :func:`audit_files`, and quarantine what could not be landed in a layer of its own."""
-    verdicts = materialize(split_deliveries(files).drop("fields"))
-    screening.refresh(QUARANTINE, rejected_records(verdicts))
-    return audit_files(verdicts)
+    records = materialize(split_deliveries(files).drop("fields"))
+    screening.refresh(QUARANTINE, rejected_records(records))
+    return audit_files(records)
 
 
 def stage_deliveries(files: DataFrame, bronze: Layer, datasets: Sequence[str] = DELIVERED_DATASETS) -> list[Version]:

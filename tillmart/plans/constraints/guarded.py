@@ -40,8 +40,8 @@ def guarded_refresh(offered: Tables, layer: Layer, declared: Mapping[str, Table]
     def offer(name: str) -> tuple:
         found = refresh_if_sound(offered[name], declared[name], layer)
         stored = layer.version(name)
-        verdict = (found.row_count, found.violating_rows, not found.breaches)
-        return (name, *verdict, stored.load, layer.open(stored).count(), found.reason)
+        finding = (found.row_count, found.violating_rows, not found.breaches)
+        return (name, *finding, stored.load, layer.open(stored).count(), found.reason)
 
     outcomes = in_parallel(layer.spark, offer, offered)
     return layer.refresh(OUTCOMES, small_frame(layer.spark, outcomes, _OUTCOME_SCHEMA))

@@ -1,4 +1,4 @@
-"""Per-person features of purchases, deliveries, reviews and categories, for judging who may leave."""
+"""Per-person features of purchases, deliveries, reviews and categories, for telling who may leave."""
 
 from __future__ import annotations
 

@@ -10,15 +10,33 @@ from tillmart.plans.incremental.typed import upsert
 from tillmart.plans.silver.tables import convert
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.layer import Layer
+from tillmart.sources.scratch import materialize
 
 LOG_COLUMNS = ["update_id", "changed_at"]
+LAST_UPDATES = "last_order_updates"
+
+
+def _last_updates(updates: DataFrame) -> DataFrame:
+    return latest_by_key(updates.where(F.isnotnull("order_id")), ["order_id"], ["changed_at", "update_id"])
 
 
 def latest_orders(updates: DataFrame) -> DataFrame:
     """Each changed order as its last change left it, typed. Arrival order and redeliveries play no part."""
-    identified = updates.where(F.isnotnull("order_id")).drop("received_at")
-    latest = latest_by_key(identified, ["order_id"], ["changed_at", "update_id"])
-    return convert(latest, EXTRACTS["orders"], keep=LOG_COLUMNS)
+    return convert(_last_updates(updates.drop("received_at")), EXTRACTS["orders"], keep=LOG_COLUMNS)
+
+
+def land_updates(updates: DataFrame, bronze: Layer) -> DataFrame:
+    """Store and return, for each order that a log names, its last update in this log or any earlier one.
+
+    Applying those instead of the log keeps a row that arrives days late from undoing a newer change.
+    """
+    earlier = bronze.version(LAST_UPDATES)
+    if earlier.load:
+        named = updates.select("order_id").distinct()
+        updates = updates.unionByName(bronze.open(earlier).join(named, "order_id", "left_semi"))
+    last = materialize(_last_updates(updates))
+    bronze.publish(bronze.stage_changes(LAST_UPDATES, last, "order_id"))
+    return last
 
 
 def upsert_orders(updates: DataFrame, silver: Layer) -> DataFrame:

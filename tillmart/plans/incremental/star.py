@@ -107,22 +107,21 @@ def apply_changes(orders: DataFrame, gold: Layer, payments: DataFrame | None = N
     versions, notes = [_stage_order_fact(changes, gold)], {}
     star = before.replacing(fact_orders=gold.open(versions[0]))
     affected = changes.touched("customer_id")
-    followers = [name for name in ("dim_date", "fact_order_items", "fact_payments") if name in star]
+    children = [fact for fact in ("fact_order_items", "fact_payments") if fact in star]
 
     if payments is not None:
         repaid = materialize(fact_payments(payments, star_for_batch(star, payments), source=payments))
         versions.append(_stage_children("fact_payments", changes, gold, replacements=repaid))
         star = star.replacing(fact_payments=gold.open(versions[-1]))
         affected = affected.union(repaid.select("customer_id")).distinct()
-        followers.remove("fact_payments")
-
-    def follow(name: str) -> Version:
-        if name == "dim_date":
-            return gold.stage(name, dim_date(purchase_span(star["fact_orders"])))
-        return _stage_children(name, changes, gold)
+        children.remove("fact_payments")
 
     with job_pool(gold.spark) as start:
-        following = [start(follow, name) for name in followers]
+        following = []
+        if "dim_date" in star:
+            following.append(start(gold.stage, "dim_date", dim_date(purchase_span(star["fact_orders"]))))
+        if children and not changes.reassigned.isEmpty():
+            following += [start(_stage_children, fact, changes, gold) for fact in children]
         if SNAPSHOT.name in star:
             totals = _updated_totals(affected.dropna(), star)
             snapshot, notes = stage_snapshot(totals, star, gold, gold.notes()["best_score"])

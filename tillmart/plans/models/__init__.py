@@ -1 +1 @@
-"""Models learned with MLlib. Each predictive one is judged on a later period that it has not seen."""
+"""Models learned with MLlib. Each predictive one is evaluated on a later period that it has not seen."""

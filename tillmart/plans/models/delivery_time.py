@@ -60,7 +60,7 @@ def predict_delivery_days(silver: Tables, holdout_days: int = HORIZON_DAYS) -> D
     return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))
 
 
-def judge_delivery_days(predictions: DataFrame) -> dict:
+def evaluate_delivery_days(predictions: DataFrame) -> dict:
     """The mean absolute error and the mean error, in days, over the orders that have arrived."""
     error = F.col("predicted_days") - F.col("actual_days")
     quality = predictions.where(F.col("actual_days") >= 0).agg(

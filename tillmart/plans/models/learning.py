@@ -1,7 +1,7 @@
 """What the predictive models share: the time axis, the regression, and storing predictions with their quality.
 
 Time is told as ``age``, the days before the as-of date. A model with ``holdout_days`` H knows only events whose
-age is H or more, and is judged on the younger ones.
+age is H or more, and is evaluated on the younger ones.
 """
 
 from __future__ import annotations
@@ -58,11 +58,11 @@ def regress(examples: DataFrame, label: Column, features: Sequence[Column], fami
 
 
 def publish_predictions(
-    predictions: DataFrame, judge: Callable[[DataFrame], dict], table: str, layer: Layer
+    predictions: DataFrame, evaluate: Callable[[DataFrame], dict], table: str, layer: Layer
 ) -> DataFrame:
-    """Store predictions together with the quality that ``judge`` measures on them, and return them."""
+    """Store predictions together with the quality that ``evaluate`` measures on them, and return them."""
     version = layer.stage(table, predictions)
-    quality = judge(layer.open(version))
+    quality = evaluate(layer.open(version))
     log.info("quality of %s on the held-out period: %s", table, quality)
     layer.publish(version, notes={f"{table} quality": quality})
     return layer.open(version)

@@ -1,4 +1,4 @@
-"""The models, run on a folder of landed raw tables. The last 180 days are held out to judge predictions."""
+"""The models, run on a folder of landed raw tables. The last 180 days are held out to evaluate predictions."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.models.clusters import cluster_customers
-from tillmart.plans.models.delivery_time import judge_delivery_days, predict_delivery_days
+from tillmart.plans.models.delivery_time import evaluate_delivery_days, predict_delivery_days
 from tillmart.plans.models.learning import publish_predictions
-from tillmart.plans.models.recommendations import judge_recommendations, recommend_categories
-from tillmart.plans.models.repurchase import judge_churn, judge_value, predict_churn, predict_value
+from tillmart.plans.models.recommendations import evaluate_recommendations, recommend_categories
+from tillmart.plans.models.repurchase import evaluate_churn, evaluate_value, predict_churn, predict_value
 from tillmart.plans.segmentation.scoring import customer_segments
 from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.layer import Layer
@@ -23,22 +23,22 @@ def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's probability of not buying again within 180 days."""
     predictions = predict_churn(lean_silver_of(spark, data_dir, whole=["orders", "order_reviews"]))
-    return publish_predictions(predictions, judge_churn, "churn", Layer.temporary(spark, "models"))
+    return publish_predictions(predictions, evaluate_churn, "churn", Layer.temporary(spark, "models"))
 
 
 def customer_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's expected spending in the next 180 days."""
     predictions = predict_value(lean_silver_of(spark, data_dir))
-    return publish_predictions(predictions, judge_value, "customer_value", Layer.temporary(spark, "models"))
+    return publish_predictions(predictions, evaluate_value, "customer_value", Layer.temporary(spark, "models"))
 
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each recent order was expected to take when it was placed."""
     predictions = predict_delivery_days(silver_of(spark, data_dir))
-    return publish_predictions(predictions, judge_delivery_days, "delivery_days", Layer.temporary(spark, "models"))
+    return publish_predictions(predictions, evaluate_delivery_days, "delivery_days", Layer.temporary(spark, "models"))
 
 
 def category_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five categories for each person that they have not bought but similar buyers have."""
     offers = recommend_categories(lean_silver_of(spark, data_dir))
-    return publish_predictions(offers, judge_recommendations, "recommendations", Layer.temporary(spark, "models"))
+    return publish_predictions(offers, evaluate_recommendations, "recommendations", Layer.temporary(spark, "models"))

@@ -120,7 +120,7 @@ def recommend_categories(silver: Tables, k: int = 5, holdout_days: int = HORIZON
     return checked.select(*offers.columns, "bought_later")
 
 
-def judge_recommendations(recommendations: DataFrame) -> dict:
+def evaluate_recommendations(recommendations: DataFrame) -> dict:
     """How many recommendations were made, and how many of them were bought afterwards."""
     quality = recommendations.agg(F.count("*").alias("recommendations"), F.count_if("bought_later").alias("hits"))
     return quality.first().asDict()

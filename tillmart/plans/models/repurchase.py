@@ -121,7 +121,7 @@ def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     return scored.select(PERSON, churned.alias("churned"), F.col("prediction").alias("churn_probability"))
 
 
-def judge_churn(predictions: DataFrame) -> dict:
+def evaluate_churn(predictions: DataFrame) -> dict:
     """The area under the ROC curve, and the mean squared error beside that of the best constant."""
     scored = predictions.select(F.col("churned").cast("double").alias("label"), "churn_probability")
     quality = scored.agg(
@@ -155,7 +155,7 @@ def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     )
 
 
-def judge_value(predictions: DataFrame) -> dict:
+def evaluate_value(predictions: DataFrame) -> dict:
     """The share of the actual value that the top fifth holds, and the ratio of predicted to actual value."""
     people = predictions.count()
     actual = F.col("actual_value").cast("double")

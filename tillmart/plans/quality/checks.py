@@ -105,12 +105,12 @@ def duplicate_check(silver: Tables, check: str) -> DataFrame:
 def missing_parents(silver: Tables, parent: str, *only: str) -> DataFrame:
     """Each ``missing_id`` of a parent table, with a count of child rows for all its checks or ``only`` some.
 
-    The references of all children are counted together, so that they meet the parent in one join.
+    The keys of all children are counted together, so that they meet the parent in one join.
     """
     (key,), checks = EXTRACTS[parent].key, only or ORPHAN_CHECKS[parent]
-    references = stack_labeled({check: silver[ORPHAN_CHECKS[parent][check]].select(key) for check in checks}, "check")
+    children = stack_labeled({check: silver[ORPHAN_CHECKS[parent][check]].select(key) for check in checks}, "check")
     counts = [F.count_if(F.col("check") == check).alias(check) for check in checks]
-    in_use = references.where(F.isnotnull(key)).groupBy(key).agg(*counts)
+    in_use = children.where(F.isnotnull(key)).groupBy(key).agg(*counts)
     return lacking_parent(in_use, silver[parent], key).withColumnRenamed(key, "missing_id")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import MONEY_TOTAL, or_zero
+from tillmart.operators.aggregates import named
 from tillmart.operators.calendar import date_spine
 from tillmart.operators.ranking import add_running_totals
 from tillmart.plans.gold.dimensions import purchase_span
@@ -50,7 +51,8 @@ def daily_activity(star: Tables) -> DataFrame:
     roles = list(_ORDER_ROLES.values())
     order_events = star["fact_orders"].withColumnsRenamed(_ORDER_ROLES).unpivot([], roles, "role", "date_key")
     line_events = star["fact_order_items"].select(F.lit("lines_due"), "ship_limit_date_key")
-    counts = [F.count_if(F.col("role") == role).alias(role) for role in [*roles, "lines_due"]]
-    days = order_events.union(line_events).where(F.isnotnull("date_key")).groupBy("date_key").agg(*counts)
+    counts = {role: F.count(F.when(F.col("role") == role, F.col("date_key"))) for role in [*roles, "lines_due"]}
+    # Undated events count for nothing. A filter on the key would be pushed down to raw text and parse it again.
+    days = order_events.union(line_events).groupBy("date_key").agg(*named(counts)).where(F.greatest(*counts) > 0)
     calendar = star["dim_date"].select("date_key", F.lit(True).alias("in_calendar"))
     return days.join(calendar, "date_key", "left").fillna({"in_calendar": False})

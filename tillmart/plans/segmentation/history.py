@@ -32,10 +32,8 @@ def segments_on(star: Tables, days: Sequence[Column], best_score: int = 1) -> Da
 
     All days share one pass over the orders and one sort.
     """
-    per_day = [
-        F.struct(day.alias("snapshot_date"), *named(purchase_totals(F.col("purchase_date") <= day)))
-        for day in days or [date_literal(None)]
-    ]
+    days = days or [date_literal(None)]
+    per_day = [F.struct(day.alias("snapshot_date"), *named(purchase_totals(until=day))) for day in days]
     accounts = purchases(star).groupBy("customer_id").agg(F.array(*per_day).alias("days"))
     known = accounts.join(star["dim_customer"].select("customer_id"), "customer_id")
     totals = known.select("customer_id", F.inline("days")).where(F.col("frequency_orders") > 0)

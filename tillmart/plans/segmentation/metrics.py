@@ -22,25 +22,21 @@ def as_of(star: Tables) -> DataFrame:
     return star["fact_orders"].agg(date_of_key(F.max("purchase_date_key")).alias("snapshot_date"))
 
 
-def valid_orders(order_fact: DataFrame) -> DataFrame:
-    """The orders that are dated and not canceled, with their ``purchase_date``."""
-    valid = order_fact.where(F.isnotnull("purchase_date_key") & ~F.col("is_canceled"))
-    return valid.select("order_id", "customer_id", date_of_key(F.col("purchase_date_key")).alias("purchase_date"))
-
-
 def paid_per_order(payments: DataFrame) -> DataFrame:
     """What was ``paid`` for each order, null if none of its payments has a value."""
     return payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
 
 
 def purchases(star: Tables) -> DataFrame:
-    """One row per valid order with what was ``paid`` for it, null if nothing is on record."""
-    return valid_orders(star["fact_orders"]).join(paid_per_order(star["fact_payments"]), "order_id", "left")
+    """The orders that are not canceled, with their ``purchase_date`` and what was ``paid``, where on record."""
+    orders = star["fact_orders"].where(~F.col("is_canceled"))
+    dated = orders.select("order_id", "customer_id", date_of_key(F.col("purchase_date_key")).alias("purchase_date"))
+    return dated.join(paid_per_order(star["fact_payments"]), "order_id", "left")
 
 
-def purchase_totals(counted: Column | None = None) -> dict[str, Column]:
-    """Aggregates over :func:`purchases`, or over those for which ``counted`` holds."""
-    counted = F.lit(True) if counted is None else counted
+def purchase_totals(until: Column | None = None) -> dict[str, Column]:
+    """Aggregates over the :func:`purchases` that have a date, or a date up to ``until``."""
+    counted = F.isnotnull("purchase_date") if until is None else F.col("purchase_date") <= until
     return {
         "last_purchase_date": F.max(F.when(counted, F.col("purchase_date"))),
         "frequency_orders": F.count_if(counted).cast("int"),
@@ -57,8 +53,8 @@ def _pooled_totals() -> list[Column]:
 
 
 def account_totals(bought: DataFrame) -> DataFrame:
-    """Last purchase, order count and payments per ``customer_id``, known or not."""
-    return bought.groupBy("customer_id").agg(*named(purchase_totals()))
+    """Last purchase, order count and payments per ``customer_id`` with valid orders, known or not."""
+    return bought.groupBy("customer_id").agg(*named(purchase_totals())).where(F.col("frequency_orders") > 0)
 
 
 def customer_totals(star: Tables) -> DataFrame:

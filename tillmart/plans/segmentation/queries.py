@@ -13,7 +13,7 @@ from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
-_VERDICT = [*SCORES, "rfm_code", "segment_name"]
+_PLACING = [*SCORES, "rfm_code", "segment_name"]
 
 
 def rfm_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells of the score cube: each three-digit code with its segment and size."""
     segments = customer_segments(unresolved_star_of(spark, data_dir))
-    return segments.groupBy(*_VERDICT).agg(F.count("*").alias("customers"))
+    return segments.groupBy(*_PLACING).agg(F.count("*").alias("customers"))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,14 +61,14 @@ def rfm_snapshot_best_five(spark: SparkSession, data_dir: str) -> DataFrame:
     segments = customer_segments(unresolved_star_of(spark, data_dir))
     default = segments.withColumnRenamed("segment_name", "default_segment")
     reversed_ = scoring.add_segments(scoring.reverse_scores(default))
-    return reversed_.select("customer_id", "snapshot_date", *METRICS, "aov", *_VERDICT, "default_segment")
+    return reversed_.select("customer_id", "snapshot_date", *METRICS, "aov", *_PLACING, "default_segment")
 
 
 def rfm_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of people, pooling all accounts that share a unique customer id."""
     star = unresolved_star_of(spark, data_dir)
     people = scoring.segment(metrics.current_metrics(metrics.person_totals(star), star), "customer_unique_id")
-    return people.select("customer_unique_id", "snapshot_date", "accounts", *METRICS, "aov", *_VERDICT)
+    return people.select("customer_unique_id", "snapshot_date", "accounts", *METRICS, "aov", *_PLACING)
 
 
 def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tillmart.plans.bronze.deliveries import land_new_files
 from tillmart.plans.bronze.load import load_bronze
 from tillmart.plans.gold.load import load_gold
 from tillmart.plans.incremental.deliveries import apply_deliveries
-from tillmart.plans.incremental.orders import upsert_orders
+from tillmart.plans.incremental.orders import land_updates, upsert_orders
 from tillmart.plans.incremental.star import apply_order_updates
 from tillmart.plans.quality.checks import QUALITY_TABLES, run_quality_checks
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, refresh_dashboard
@@ -90,12 +90,13 @@ class Warehouse:
     def apply_order_updates(self, updates: DataFrame) -> None:
         """Carry an order change log through the typed orders, the star, the segments and the dashboard.
 
-        Every step gives the same tables when repeated, so an interrupted call is simply made again.
+        Logs may come in any order and more than once, so an interrupted call is simply made again.
         """
         self._require_finished_load()
         with scratch_scope(self.spark):
-            upsert_orders(updates, self.layers["silver"])
-            apply_order_updates(updates, self.layers["gold"])
+            last_updates = land_updates(updates, self.layers["bronze"])
+            upsert_orders(last_updates, self.layers["silver"])
+            apply_order_updates(last_updates, self.layers["gold"])
             self._refresh_dashboard()
 
     def apply_deliveries(self, files: DataFrame) -> None:
