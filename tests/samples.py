@@ -30,7 +30,8 @@ SCHEMAS = {
 def write_rows(path: Path, table: str, rows) -> None:
     """Write raw rows as Parquet; a row that is too short is filled up with nulls."""
     schema = SCHEMAS[table]
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    records = [dict(zip(schema.names, row)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=500)
 
 
 def write_landed(folder: Path, **tables) -> str:

@@ -18,6 +18,8 @@ def comparisons(request, spark, small_dir, awkward_dir, empty_dir):
     unusual = spark.newSession()
     unusual.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
     unusual.conf.set("spark.sql.ansi.enabled", False)
+    # With no table counting as small, every query takes the path that it would take on a cluster.
+    unusual.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     settings = {"sample": (spark, small_dir), "awkward": (unusual, awkward_dir), "empty": (spark, empty_dir)}
     selected = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
 
