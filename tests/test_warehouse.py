@@ -12,6 +12,7 @@ from tillmart.operators.constraints import ConstraintViolation
 from tillmart.plans.bronze.load import extract_paths
 from tillmart.plans.quality.checks import QUALITY_TABLES
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS
+from tillmart.plans.reports.queries import report_overview
 from tillmart.plans.warehouse.run import Load, Warehouse
 from tillmart.schemas import EXTRACTS, SNAPSHOT
 from tillmart.sources.csv_files import MalformedCsv
@@ -111,6 +112,7 @@ def test_load_update_and_tidy_from_the_command_line(spark, command, small_dir, t
     merged = f"SELECT * EXCLUDE (change_kind) FROM ({expected_sql('orders_upsert')})"
     assert_matches_sql(layers["silver"].read("orders"), merged, small_dir)
     assert layers["reports"].read("report_overview").first().orders == layers["silver"].read("orders").count()
+    assert rows_of(report_overview(spark, str(tmp_path))) == rows_of(layers["reports"].read("report_overview"))
 
 
 def test_a_strict_load_stops_at_a_repeated_line_and_replaces_nothing(spark, tmp_path):
@@ -161,7 +163,13 @@ def test_sql_over_the_stored_tables(command, loaded_path):
     assert "|Sunday" in command("sql", loaded_path, "SELECT DISTINCT day_name FROM gold_dim_date WHERE is_weekend")
 
 
-def test_a_named_query_runs_on_the_bronze_layer_and_writes_its_result(spark, command, loaded_path, small_dir, tmp_path):
-    assert "seller_scorecard" in command("list")
-    command("query", "seller_scorecard", f"{loaded_path}/bronze", "--output", tmp_path / "result")
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), expected_sql("seller_scorecard"), small_dir)
+@pytest.mark.parametrize("name", ["seller_scorecard", "freight_by_distance", "report_segment_table", "enforce_keys"])
+def test_a_named_query_runs_on_a_warehouse(spark, command, loaded_path, small_dir, tmp_path, name):
+    assert name in command("list")
+    command("query", name, loaded_path, "--output", tmp_path / "result")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), expected_sql(name), small_dir)
+
+
+def test_a_refusal_ends_the_command_with_its_reason(command, tmp_path):
+    with pytest.raises(SystemExit, match="no load has been started"):
+        command("resume", tmp_path)

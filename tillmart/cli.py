@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from importlib import import_module
 from itertools import groupby
 
@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.catalog import all_queries
 from tillmart.frames import small_frame
+from tillmart.operators.constraints import ConstraintViolation
 from tillmart.plans.bronze.load import extract_paths
 from tillmart.plans.warehouse.run import STAGES, Load, Warehouse
 from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS, ORDER_UPDATES_SCHEMA
 from tillmart.session import build_session
+from tillmart.sources.csv_files import MalformedCsv
 from tillmart.sources.landed import inbox_files
+from tillmart.sources.layer import TableNotLoaded
 
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -79,7 +82,7 @@ def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run one named query on a folder of landed tables."""
+    """Run one named query on a warehouse or a folder of landed tables."""
     return all_queries()[args.name](spark, args.data_dir)
 
 
@@ -98,37 +101,45 @@ def _extract_and_path(text: str) -> tuple[str, str]:
     return name, path
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillmart", description="A retail warehouse on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
-    of = {}
-    for job in (run, resume, status, update, deliver, register, tidy, sql, query):
-        of[job] = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
-        of[job].set_defaults(job=job)
-        if job is not query:
-            of[job].add_argument("warehouse", help="the folder of the warehouse")
-        of[job].add_argument("--output", help="write the whole result to this new folder instead of previewing it")
-        of[job].add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the format of --output")
-
-    source = of[run].add_mutually_exclusive_group()
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group()
     source.add_argument("--csv", metavar="DIR", help="the folder of the nine CSV extracts")
     source.add_argument("--landed", metavar="DIR", help="a folder of raw_<extract>.parquet tables")
-    of[run].add_argument("--pattern", default="{name}.csv", help="an extract's file name (default: %(default)s)")
-    of[run].add_argument(
+    parser.add_argument("--pattern", default="{name}.csv", help="an extract's file name (default: %(default)s)")
+    parser.add_argument(
         "--file", type=_extract_and_path, action="append", default=[], help="EXTRACT=PATH for one named otherwise"
     )
-    of[run].add_argument("--stages", nargs="+", choices=list(STAGES), help="run only these stages")
-    of[run].add_argument("--best-score", type=int, choices=[1, 5], default=1, help="the best RFM score (default: 1)")
-    of[run].add_argument("--clustered", action="store_true", help="lay the large facts out for lookups")
-    of[run].add_argument("--strict", action="store_true", help="fail on repeated keys and over-wide text")
-    of[update].add_argument("log", help="the change log, in Parquet")
-    of[deliver].add_argument("inbox", help=f"a folder with subfolders of CSV files: {', '.join(DELIVERED_DATASETS)}")
-    of[register].add_argument("--prefix", default="", help="put this before the name of each schema")
-    of[tidy].add_argument("--loads", type=int, default=8, help="compact tables made of this many loads (default: 8)")
-    of[sql].add_argument("statement")
-    of[query].add_argument("name", choices=list(all_queries()), metavar="name", help="as the list command shows it")
-    of[query].add_argument("data_dir", help="a folder of raw_<extract>.parquet tables, or a warehouse's bronze folder")
+    parser.add_argument("--stages", nargs="+", choices=list(STAGES), help="run only these stages")
+    parser.add_argument("--best-score", type=int, choices=[1, 5], default=1, help="the best RFM score (default: 1)")
+    parser.add_argument("--clustered", action="store_true", help="lay the large facts out for lookups")
+    parser.add_argument("--strict", action="store_true", help="fail on repeated keys and over-wide text")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillmart", description="A retail warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the named queries.").set_defaults(job=None)
+
+    def command(job: Callable, on_warehouse: bool = True) -> argparse.ArgumentParser:
+        added = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        added.set_defaults(job=job)
+        if on_warehouse:
+            added.add_argument("warehouse", help="the folder of the warehouse")
+        added.add_argument("--output", help="write the whole result to this new folder instead of previewing it")
+        added.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the format of --output")
+        return added
+
+    _add_load_options(command(run))
+    command(resume)
+    command(status)
+    command(update).add_argument("log", help="the change log, in Parquet")
+    command(deliver).add_argument("inbox", help=f"a folder of subfolders of CSV files: {', '.join(DELIVERED_DATASETS)}")
+    command(register).add_argument("--prefix", default="", help="put this before the name of each schema")
+    command(tidy).add_argument("--loads", type=int, default=8, help="compact tables of this many loads (default: 8)")
+    command(sql).add_argument("statement")
+    named_query = command(query, on_warehouse=False)
+    named_query.add_argument("name", choices=list(all_queries()), metavar="name", help="as the list command shows it")
+    named_query.add_argument("data_dir", help="a warehouse, or a folder of raw_<extract>.parquet tables")
     return parser
 
 
@@ -140,7 +151,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillmart").setLevel(logging.INFO)
-    result = args.job(build_session(), args)
+    try:
+        result = args.job(build_session(), args)
+    except (MalformedCsv, ConstraintViolation, TableNotLoaded) as refusal:
+        raise SystemExit(f"tillmart: {refusal}") from refusal
     if args.output:
         result.write.save(args.output, args.format, **(_CSV_OPTIONS if args.format == "csv" else {}))
     else:

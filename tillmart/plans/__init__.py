@@ -1,6 +1,6 @@
 """The warehouse's jobs, one package per subject.
 
 In each package, the modules hold functions from DataFrames or layers to DataFrames. ``queries`` runs each of
-them on a folder of landed raw tables as ``query(spark, data_dir)``, and the ``.sql`` files state the same
-results a second time, for DuckDB, so that the tests can compare the two.
+them as ``query(spark, data_dir)``, on a folder of landed raw tables or on a loaded warehouse. The ``.sql`` files
+state the same results a second time, for DuckDB, so that the tests can compare the two.
 """

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmart.frames import Tables
 from tillmart.plans.silver import load
 from tillmart.plans.silver.tables import clean_tables
+from tillmart.schemas import EXTRACTS
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer
 
@@ -21,18 +22,20 @@ _LEAN_ENDS = {
 }
 
 
-def silver_of(spark: SparkSession, data_dir: str) -> Tables:
-    """The typed tables over a folder of landed ones; nothing is stored."""
-    return clean_tables(raw_tables(spark, data_dir))
+def silver_of(spark: SparkSession, data_dir: str, last_columns: Mapping[str, str] | None = None) -> Tables:
+    """The typed tables: those that a warehouse in the folder has stored, or else plans over its landed tables."""
+    if (layer := Layer(spark, f"{data_dir}/silver")).versions():
+        stored = layer.tables()
+        return Tables(EXTRACTS, stored.__getitem__, stored.source)
+    return clean_tables(raw_tables(spark, data_dir), last_columns)
 
 
 def lean_silver_of(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> Tables:
-    """The typed tables without customers' addresses, product sizes, delivery times and review texts.
+    """:func:`silver_of` for a query that needs no addresses, product sizes, delivery times or review texts.
 
     The tables named in ``whole`` keep all their columns.
     """
-    ends = {table: column for table, column in _LEAN_ENDS.items() if table not in whole}
-    return clean_tables(raw_tables(spark, data_dir), ends)
+    return silver_of(spark, data_dir, {table: column for table, column in _LEAN_ENDS.items() if table not in whole})
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tillmart.plans.silver.load import load_silver
 from tillmart.schemas import EXTRACTS, SNAPSHOT, STAR
 from tillmart.sources.files import Journal
 from tillmart.sources.landed import raw_tables
-from tillmart.sources.layer import Layer
+from tillmart.sources.layer import Layer, TableNotLoaded
 from tillmart.sources.metastore import register_layer
 from tillmart.sources.scratch import scratch_scope
 
@@ -82,7 +82,7 @@ class Warehouse:
     def resume(self) -> None:
         """Finish the last load from the run log alone, leaving its finished stages as they are."""
         if not self._runs.read():
-            raise LookupError("no load has been started in this warehouse")
+            raise TableNotLoaded("no load has been started in this warehouse")
         if self.remaining_stages():
             self._start_run()
             self._run_remaining_stages()
@@ -119,7 +119,7 @@ class Warehouse:
         """The tables of the last load's finished stages, with their rows and the run that finished them."""
         finished = self._runs.read().get("finished")
         if not finished:
-            raise LookupError("no stage of the last load has finished")
+            raise TableNotLoaded("no stage of the last load has finished")
         counts = []
         for stage, run in finished.items():
             layer, tables = STAGES[stage]

@@ -19,6 +19,10 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def full_path(self) -> str:
+        """The path in a form that means the same to every application, whatever its working directory."""
+        return self._fs.makeQualified(self._path).toString()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries matching a glob pattern; none if the folder is absent."""
         matches = self._fs.globStatus(self._to_path(self._path, pattern)) or ()

@@ -15,9 +15,9 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFra
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The nine text-only tables. A warehouse's bronze folder holds the same tables, and may be given instead."""
+    """The nine text-only tables. If the folder is a warehouse, they are those of its bronze layer."""
     schemas = {table.raw_name: table.raw_schema for table in EXTRACTS.values()}
-    if (bronze := Layer(spark, str(data_dir))).versions():
+    if (bronze := Layer(spark, f"{data_dir}/bronze")).versions():
         return Tables(schemas, bronze.tables().__getitem__)
     return Tables(schemas, lambda name: _read(spark, data_dir, name, schemas[name]))
 

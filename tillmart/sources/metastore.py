@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
+from tillmart.sources.files import Folder
 from tillmart.sources.layer import Layer
 
 
@@ -13,7 +14,8 @@ def _quoted(name: str) -> str:
 
 def _select_all(layer: Layer, table: str) -> str:
     fields = StructType.fromDDL(layer.version(table).schema)
-    path = layer.plain_path(table)
+    folder = layer.plain_path(table)
+    path = folder and Folder(layer.spark, folder).full_path()
     columns = ", ".join(
         f"CAST({_quoted(field.name) if path else 'NULL'} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
         for field in fields
@@ -27,7 +29,8 @@ def register_layer(layer: Layer, schema: str) -> list[str]:
     No rows are copied, and a view goes on showing the load it was made for until it is registered again.
     """
     spark = layer.spark
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :path", {"path": f"{layer.path}/_schema"})
+    location = Folder(spark, f"{layer.path}/_schema").full_path()
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION :location", {"location": location})
     tables = list(layer.versions())
     for table in tables:
         spark.sql(f"CREATE OR REPLACE VIEW {_quoted(schema)}.{_quoted(table)} AS {_select_all(layer, table)}")
