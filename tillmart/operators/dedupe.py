@@ -9,23 +9,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], choice: Column) -> DataFrame:
-    chosen = rows.groupBy(*key).agg(choice.alias("_chosen"))
-    return chosen.select(*[name if name in key else f"_chosen.{name}" for name in rows.columns])
+def _one_per_key(rows: DataFrame, key: Sequence[str], choice: str) -> DataFrame:
+    chosen = rows.groupBy(*key).agg(F.expr(f"{choice} AS _chosen"))
+    return chosen.selectExpr(*[f"`{name}`" if name in key else f"_chosen.`{name}`" for name in rows.columns])
 
 
 def dedupe_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep the row whose other columns sort first, nulls last, so that input order never matters."""
-    others = [name for name in rows.columns if name not in key]
-    ordering = [part for name in others for part in (F.isnull(name), name)]
-    return _one_per_key(rows, key, F.min(F.struct(*ordering)))
+    ordering = ", ".join(f"`{name}` IS NULL, `{name}`" for name in rows.columns if name not in key)
+    return _one_per_key(rows, key, f"min(struct({ordering}))")
 
 
 def latest_by_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep the row with the greatest values of the ``order_by`` columns."""
     others = [name for name in rows.columns if name not in [*key, *order_by]]
-    return _one_per_key(rows, key, F.max(F.struct(*order_by, *others)))
+    ordering = ", ".join(f"`{name}`" for name in [*order_by, *others])
+    return _one_per_key(rows, key, f"max(struct({ordering}))")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.frames import Tables
+from tillmart.frames import Tables, small_frame
 from tillmart.functions.arithmetic import or_zero
 from tillmart.functions.conversion import clean_text
-from tillmart.operators.aggregates import aggregate_rows, most_frequent, stack_labeled
+from tillmart.operators.aggregates import aggregate_rows, most_frequent, named, stack, stack_labeled
 from tillmart.schemas import EXTRACTS, Field
 
 # 2**14 registers give a standard error of about 0.8%.
@@ -37,27 +37,31 @@ def column_profile(raw: Tables) -> DataFrame:
     return stack_labeled(profiles, "table_name")
 
 
-def _table_losses(raw: DataFrame, fields: list[Field]) -> DataFrame:
-    def outcome(field: Field) -> Column:
-        text = F.col(field.raw_name)
-        missing = clean_text(text).isNull()
-        failure = F.when(~missing & field.from_raw.isNull(), text)
-        return F.struct(F.lit(field.raw_name).alias("column"), missing.alias("missing"), failure.alias("failure"))
+def _conversion_outcomes(raw: DataFrame, fields: list[Field]) -> DataFrame:
+    """One row per cell: its column, whether it is ``missing``, and as ``failure`` any text that does not convert."""
 
-    def figures(field: Field) -> dict[str, Column]:
-        own, missing, failed = F.col("column") == field.raw_name, F.col("missing"), F.isnotnull("failure")
-        kinds = {"missing_rows": missing, "converted_rows": ~missing & ~failed, "failed_rows": failed}
-        counts = {name: or_zero(F.sum(F.when(own & kind, F.col("count")))) for name, kind in kinds.items()}
-        return {**counts, "top_failure": most_frequent(F.when(own, F.col("failure")), F.col("count"))}
+    def outcome(field: Field) -> Column:
+        cell = {"column_name": F.lit(field.raw_name), "text": F.col(field.raw_name), "lost": field.from_raw.isNull()}
+        return F.struct(*named(cell))
 
-    outcomes = raw.select(F.inline(F.array(*map(outcome, fields)))).groupBy("column", "missing", "failure").count()
-    return aggregate_rows(outcomes, "column_name", {field.raw_name: figures(field) for field in fields})
+    missing = clean_text(F.col("text")).isNull()
+    failure = F.when(~missing & F.col("lost"), F.col("text"))
+    cells = raw.select(F.inline(F.array(*map(outcome, fields))))
+    return cells.select("column_name", missing.alias("missing"), failure.alias("failure"))
 
 
 def conversion_losses(raw: Tables) -> DataFrame:
     """Per number or time column, the values that typing silently turns into null, and the commonest one."""
-    losses = {}
-    for table in EXTRACTS.values():
-        if typed := [field for field in table.fields if field.type != "string"]:
-            losses[table.name] = _table_losses(raw[table.raw_name], typed)
-    return stack_labeled(losses, "table_name")
+    typed = {table: [field for field in table.fields if field.type != "string"] for table in EXTRACTS.values()}
+    cells = {table.name: _conversion_outcomes(raw[table.raw_name], fields) for table, fields in typed.items() if fields}
+    column = ["table_name", "column_name"]
+    outcomes = stack_labeled(cells, "table_name").groupBy(*column, "missing", "failure").count()
+
+    # The declared columns are added so that those of an empty table have their row too.
+    names = [(table.name, field.raw_name) for table, fields in typed.items() for field in fields]
+    declared = small_frame(outcomes.sparkSession, names, "table_name string, column_name string")
+    missing, failed = F.col("missing"), F.isnotnull("failure")
+    kinds = {"missing_rows": missing, "converted_rows": ~missing & ~failed, "failed_rows": failed}
+    counts = {name: or_zero(F.sum(F.when(kind, F.col("count")))) for name, kind in kinds.items()}
+    top_failure = most_frequent(F.col("failure"), F.col("count")).alias("top_failure")
+    return stack([outcomes, declared]).groupBy(*column).agg(*named(counts), top_failure)

@@ -16,7 +16,7 @@ from tillmart.schemas import EXTRACTS, Table
 
 def convert(raw: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
     """Type, clean and rename every declared column and drop no row. ``keep`` names columns to pass along."""
-    return raw.select(*[field.from_raw.alias(field.name) for field in table.fields], *keep)
+    return raw.select(*[field.from_raw for field in table.fields], *keep).toDF(*table.columns, *keep)
 
 
 def has_usable_key(table: Table) -> Column:
@@ -39,7 +39,7 @@ def surviving_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 def clean_table(raw: DataFrame, table: Table) -> DataFrame:
     """The surviving rows, typed. They are chosen on the raw text, so no dropped row is converted."""
-    return convert(surviving_rows(raw.select(table.raw_columns), table), table)
+    return convert(surviving_rows(raw.selectExpr(*table.raw_columns), table), table)
 
 
 def converted_tables(raw: Tables) -> Tables:
