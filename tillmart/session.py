@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,8 @@ SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 16
 
+_override_lock = RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, ``spark-submit`` decides."""
@@ -40,6 +43,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block. Such blocks take turns, so each restores the original."""
+    with _override_lock:
+        previous = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in previous.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 @contextmanager
 def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """A function that starts ``job(*arguments)`` beside the caller. The block ends when all jobs have."""

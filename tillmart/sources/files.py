@@ -38,12 +38,12 @@ class Folder:
         finally:
             stream.close()
 
-    def add(self, name: str, text: str) -> bool:
+    def add(self, name: str, content: str | bytes) -> bool:
         """Make a file appear complete or not at all; false if the name is taken."""
         draft = self._to_path(self._path, f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         return not self.has(name) and self._fs.rename(draft, self._to_path(self._path, name))

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmart.session import overriding
 from tillmart.sources.files import Folder
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -44,6 +47,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_scope_folder.get() or _own_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """Like :func:`scratch_path`, but kept until the application ends even if asked for inside a scope."""
+    return f"{_own_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the space of the block's intermediate results when it ends, and not only with the application.
@@ -59,12 +67,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 
     This cuts the lineage and fixes values that depend on partitioning. Unlike a checkpoint, Parquet also
-    lets later steps skip columns and tells the planner the true size.
+    lets later steps skip columns and tells the planner the true size. With ``release_shuffles``, Spark frees
+    the shuffle space of this computation as soon as it ends, instead of at some later garbage collection.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    with overriding(rows.sparkSession, _RELEASE_SHUFFLES) if release_shuffles else nullcontext():
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
