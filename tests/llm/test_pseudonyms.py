@@ -37,6 +37,7 @@ VALID = [
     (is_iban, ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"]),
     (SOCIAL_SECURITY.fullmatch, ["078-05-1120", "667-01-0001", "665-99-9999"]),
     (NORTH_AMERICAN.fullmatch, ["+1 (202) 555-0143", "202.555.0143", "+12025550143"]),
+    (re.compile(r"\+1 \([01]").match, ["+1 (102) 555-0143"]),
     (re.compile(r"\+44").match, ["+44 20 7946 0958", "+442079460958"]),
     (ipaddress.IPv4Address, ["192.0.2.17", "203.0.113.255"]),
     (date.fromisoformat, ["1984-02-29", "1900-01-01", "2099-12-31"]),

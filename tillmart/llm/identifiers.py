@@ -79,15 +79,18 @@ SOCIAL_SECURITY = Kind(
     write="format_string('%03d-%02d-%04d', digits[0] + if(digits[0] >= 665, 2, 1), digits[1] + 1, digits[2] + 1)",
 )
 
-# In North America neither the area code nor the exchange begins with 0 or 1. A leading 1 or +1 stays.
+# In North America neither the area code nor the exchange begins with 0 or 1. A number that is marked by +1 is
+# replaced even if it breaks that rule, and its pseudonym then breaks it too. A leading 1 or +1 stays.
 _LAST_TEN = r"\d(?=(?:\D*\d){0,9}$)"
+_NATIONAL = _numbers(_LAST_TEN)
+_LEAST_DIGIT = "if(place IN (0, 3) AND d >= 2, 2, 0)"
 NORTH_AMERICAN_PHONE = Kind(
     "phone",
     r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+1 ?\d{3} ?\d{3}[ -]?\d{4}",
-    valid=let("n", _numbers(_LAST_TEN), "least(n[0], n[3]) >= 2"),
-    read=f"transform({_numbers(_LAST_TEN)}, (d, place) -> d - if(place IN (0, 3), 2, 0))",
-    radices="array(8, 10, 10, 8, 10, 10, 10, 10, 10, 10)",
-    write=_refilled(_LAST_TEN, "transform(digits, (d, place) -> d + if(place IN (0, 3), 2, 0))"),
+    valid=f"startswith(value, '+') OR {let('n', _NATIONAL, 'least(n[0], n[3]) >= 2')}",
+    read=f"transform({_NATIONAL}, (d, place) -> d - {_LEAST_DIGIT})",
+    radices=f"transform({_NATIONAL}, (d, place) -> if(place IN (0, 3), if(d >= 2, 8, 2), 10))",
+    write=_refilled(_LAST_TEN, f"transform({_NATIONAL}, (d, place) -> digits[place] + {_LEAST_DIGIT})"),
 )
 
 # Any other international number has 8 to 15 digits, and keeps the first two of them.
