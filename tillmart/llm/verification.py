@@ -52,7 +52,7 @@ def verified_links(sets: DataFrame, threshold: Fraction, tile_shingles: int = TI
         return _links_within_tasks(members.withColumns(untiled), contents, threshold)
     members = materialize(lookup(members, large, "leader", source=members))
     crowded = members.where(F.isnotnull("total"))
-    stars = materialize(_links_to_leaders(crowded, large, distinct, threshold), release_shuffles=True)
+    stars = materialize(_links_to_leaders(crowded, large, distinct, threshold, tile_shingles), release_shuffles=True)
     tasks = _tiled(crowded, stars, tile_shingles)
     tasks = tasks.union(members.where(F.isnull("total")).withColumns(untiled).select(tasks.columns))
     return stars.union(_links_within_tasks(tasks, contents, threshold))
@@ -67,7 +67,9 @@ def _members(sets: DataFrame) -> DataFrame:
     return joined.join(sets.select("rank", "set_id", "weight"), "rank").drop("rank")
 
 
-def _links_to_leaders(crowded: DataFrame, large: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _links_to_leaders(
+    crowded: DataFrame, large: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int
+) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own, other = (Lists.from_bytes(batch[name], np.uint64) for name in ("shingles", "leader_shingles"))
@@ -75,10 +77,13 @@ def _links_to_leaders(crowded: DataFrame, large: DataFrame, sets: DataFrame, thr
             shared = np.array([len(np.intersect1d(*pair, assume_unique=True)) for pair in pairs], np.int64)
             yield batch.select(["a", "b"]).filter(_similar(shared, own.sizes, other.sizes, threshold))
 
-    leaders = sets.select("rank", "set_id", "shingles").toDF("leader", "b", "leader_shingles")
-    leaders = leaders.join(large, "leader", "semi")
-    followers = crowded.select("leader", "set_id").join(sets.select("set_id", "shingles"), "set_id")
-    pairs = lookup(followers.withColumnRenamed("set_id", "a"), leaders, "leader", "inner", source=crowded)
+    # The leader's shingles are repeated once for each tile's worth of its group.
+    pieces = F.ceil(F.col("total") / tile_shingles)
+    leaders = sets.select("rank", "set_id", "shingles").toDF("leader", "b", "leader_shingles").join(large, "leader")
+    leaders = leaders.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).drop("total")
+    followers = crowded.select("leader", F.pmod(F.xxhash64("set_id"), pieces).alias("piece"), "set_id")
+    followers = followers.join(sets.select("set_id", "shingles"), "set_id").withColumnRenamed("set_id", "a")
+    pairs = followers.join(leaders, ["leader", "piece"])
     return pairs.mapInArrow(verify, _LINKS)
 
 
