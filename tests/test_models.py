@@ -12,9 +12,10 @@ from tests.samples import read_landed, write_landed
 from tillmart.crosscheck import expected_sql
 from tillmart.frames import small_frame
 from tillmart.plans.models import queries
+from tillmart.plans.models.delivery_time import predict_delivery_days
 from tillmart.plans.models.learning import publish_predictions
 from tillmart.plans.models.recommendations import recommend
-from tillmart.plans.models.repurchase import evaluate_churn, evaluate_value, predict_churn
+from tillmart.plans.models.repurchase import evaluate_churn, evaluate_value, predict_churn, predict_value
 from tillmart.plans.silver.queries import silver_of
 
 PERSON = "customer_unique_id"
@@ -195,6 +196,43 @@ def test_a_forecast_scores_everybody_and_quality_is_stored_with_it(spark, layer,
     assert forecast.count() == len(table("rfm_by_person", small_dir)) == layer.notes()["churn quality"]["people"]
 
 
+def stored_note(predictions, layer) -> dict:
+    publish_predictions(predictions, lambda _: {}, "model", layer)
+    return layer.notes()["model quality"]
+
+
+def test_eleven_months_of_history_are_enough_to_learn_from(spark, layer, medium_dir, tmp_path):
+    tables = read_landed(medium_dir)
+    tables["orders"] = [row for row in tables["orders"] if "2018-02-01" <= (row[3] or "") < "2019"]
+    silver = silver_of(spark, write_landed(tmp_path / "landed", **tables))
+    churn, value = predict_churn(silver), evaluate_value(predict_value(silver))
+    assert stored_note(churn, layer)["training_days"] < 90
+    assert evaluate_churn(churn)["roc_area"] > 0.7
+    assert value["top_fifth_share"] > 0.5 and 0.5 < value["predicted_over_actual"] < 2
+
+
+@pytest.mark.parametrize("predict", [predict_churn, predict_value, predict_delivery_days])
+def test_thirty_examples_give_varying_predictions(spark, layer, tmp_path, predict):
+    def order(number: int, person: int, day: int) -> tuple:
+        placed, arrived = (str(date(2017, 1, 1) + timedelta(days)) for days in (day, day + 3 + person % 7))
+        return f"o{number}-{person}", f"c{person}", None, placed, None, None, arrived if number == 0 else None, arrived
+
+    orders = [order(0, person, 5 * person) for person in range(30)]
+    orders += [order(number, person, 330 * number + 100 + person) for number in (1, 2) for person in range(18, 30)]
+    customers = [(f"c{person}", f"u{person}") for person in range(30)]
+    payments = [(row[0], "1", None, None, "10") for row in orders]
+    landed = write_landed(tmp_path / "landed", customers=customers, orders=orders, order_payments=payments)
+    note = stored_note(predict(silver_of(spark, landed)), layer)
+    assert note["examples"] == 30 and "not_learned" not in note
+    assert len({round(row[-1], 9) for row in rows_of(layer.read("model"))}) > 5
+
+
+def test_a_model_with_nothing_to_learn_from_says_so(spark, layer, tmp_path):
+    orders = [("o1", "c", None, "2017-01-01"), ("o2", "c", None, "2018-12-31")]
+    silver = silver_of(spark, write_landed(tmp_path / "landed", customers=[("c", "u")], orders=orders))
+    assert stored_note(predict_churn(silver), layer)["not_learned"] == "all examples have the same outcome"
+
+
 @pytest.mark.parametrize("query", [*PREDICTIONS, queries.rfm_clusters])
 def test_no_input_gives_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []

@@ -11,14 +11,11 @@ from tillmart.functions.dates import days_between
 from tillmart.functions.orders import delivery_days
 from tillmart.operators.joins import lookup
 from tillmart.plans.logistics.geography import shipments
-from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, regress, with_gap_flag
+from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, noted, regress, with_gap_flag
 from tillmart.sources.scratch import materialize
 
-# A promise outside this range of days is a data error and is treated as missing.
-_PLAUSIBLE_PROMISE = (0, 365)
 
-
-def _order_features(silver: Tables) -> DataFrame:
+def _order_features(silver: Tables, plausible_promise: tuple[float, float]) -> DataFrame:
     promised = days_between("purchase_date", "order_estimated_delivery_date")
     orders = aged_orders(silver).select(
         "order_id",
@@ -26,7 +23,7 @@ def _order_features(silver: Tables) -> DataFrame:
         "age",
         age_of("order_delivered_customer_date").alias("delivery_age"),
         delivery_days().alias("actual_days"),
-        F.when(promised.between(*_PLAUSIBLE_PROMISE), promised).alias("promised_days"),
+        F.when(promised.between(*plausible_promise), promised).alias("promised_days"),
     )
     weights = silver["products"].select("product_id", "product_weight_g")
     lines = lookup(silver["order_items"], weights, "product_id", source=silver.source("order_items"))
@@ -42,12 +39,15 @@ def _order_features(silver: Tables) -> DataFrame:
     return orders.drop("customer_id").join(parcels, "order_id", "left")
 
 
-def predict_delivery_days(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
+def predict_delivery_days(
+    silver: Tables, holdout_days: int = HORIZON_DAYS, plausible_promise: tuple[float, float] = (0, 365)
+) -> DataFrame:
     """The predicted days of each valid order placed after the cutoff, learned from deliveries made by then.
 
-    Delivery times have a long tail, so the regression is on their logarithm, which aims at the median.
+    Delivery times have a long tail, so the regression is on their logarithm, which aims at the median. A promise
+    outside the ``plausible_promise`` days is taken for a typing error: the order stays, as one without a promise.
     """
-    orders = materialize(_order_features(silver))
+    orders = materialize(_order_features(silver, plausible_promise))
     features = [
         *with_gap_flag(F.log1p("promised_days")),
         *with_gap_flag(F.sqrt(F.col("distance_km") / 1000)),
@@ -55,9 +55,10 @@ def predict_delivery_days(silver: Tables, holdout_days: int = HORIZON_DAYS) -> D
         F.log1p(F.greatest("grams", F.lit(0))),
     ]
     examples = orders.where((F.col("delivery_age") >= holdout_days) & (F.col("actual_days") >= 0))
-    scored = regress(examples, F.log1p("actual_days"), features, "gaussian", orders.where(F.col("age") < holdout_days))
+    recent = orders.where(F.col("age") < holdout_days)
+    scored, training = regress(examples, F.log1p("actual_days"), features, "gaussian", recent)
     predicted = F.greatest(F.expm1("prediction"), F.lit(0.0))
-    return scored.select("order_id", "actual_days", predicted.alias("predicted_days"))
+    return scored.select("order_id", "actual_days", noted(predicted, "predicted_days", training))
 
 
 def evaluate_delivery_days(predictions: DataFrame) -> dict:

@@ -23,7 +23,8 @@ from tillmart.sources.layer import Layer
 log = logging.getLogger(__name__)
 
 HORIZON_DAYS = 180
-_MIN_EXAMPLES_PER_FEATURE = 5
+_PRIOR_EXAMPLES = 2
+_TRAINING = "training"
 
 
 def age_of(moment: str) -> Column:
@@ -41,28 +42,40 @@ def with_gap_flag(feature: Column) -> list[Column]:
     return [F.coalesce(feature, F.lit(0.0)), feature.isNull()]
 
 
-def regress(examples: DataFrame, label: Column, features: Sequence[Column], family: str, rows: DataFrame) -> DataFrame:
-    """Fit a generalized linear model to ``examples`` and add its ``prediction`` to ``rows``.
+def regress(
+    examples: DataFrame, label: Column, features: Sequence[Column], family: str, rows: DataFrame
+) -> tuple[DataFrame, dict]:
+    """Fit a generalized linear model to ``examples``. Returns ``rows`` with its ``prediction``, and a training note.
 
-    Reweighted least squares converges in a handful of passes over the examples. With too few of them, or a
-    label that never varies, the prediction is the mean label; with none at all, it is 0.
+    The penalty on the weights is worth a fixed number of examples, so it steadies a model that has few and fades
+    as they grow. Without examples, or with a label that never varies, nothing can be learned: the prediction is
+    then that label or 0, and the note says so.
     """
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
     training = examples.select(label.cast("double").alias("label"), vector.alias("features"))
     count, mean, varies = training.agg(F.count("*"), F.avg("label"), F.max("label") > F.min("label")).first()
-    if count < _MIN_EXAMPLES_PER_FEATURE * len(features) or not varies:
-        log.warning("%d examples are too few or too alike to learn from; predicting their mean", count)
-        return rows.withColumn("prediction", F.lit(mean or 0.0))
-    model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-3, aggregationDepth=3).fit(training)
-    return model.transform(rows.withColumn("features", vector)).drop("features")
+    if not varies:
+        reason = "all examples have the same outcome" if count else "there are no examples"
+        log.warning("the prediction is a constant, because %s", reason)
+        return rows.withColumn("prediction", F.lit(mean or 0.0)), {"examples": count, "not_learned": reason}
+    penalty = 1e-4 + _PRIOR_EXAMPLES / count
+    model = GeneralizedLinearRegression(family=family, regParam=penalty, tol=1e-3, aggregationDepth=3).fit(training)
+    return model.transform(rows.withColumn("features", vector)).drop("features"), {"examples": count}
+
+
+def noted(prediction: Column, name: str, training: dict) -> Column:
+    """Name a prediction, and let it carry its training note to :func:`publish_predictions`."""
+    return prediction.alias(name, metadata={_TRAINING: training})
 
 
 def publish_predictions(
     predictions: DataFrame, evaluate: Callable[[DataFrame], dict], table: str, layer: Layer
 ) -> DataFrame:
-    """Store predictions together with the quality that ``evaluate`` measures on them, and return them."""
+    """Store predictions with their training note and the quality that ``evaluate`` measures, and return them."""
     version = layer.stage(table, predictions)
     quality = evaluate(layer.open(version))
+    for column in predictions.schema:
+        quality |= column.metadata.get(_TRAINING, {})
     log.info("quality of %s on the held-out period: %s", table, quality)
     layer.publish(version, notes={f"{table} quality": quality})
     return layer.open(version)

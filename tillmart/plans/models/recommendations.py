@@ -82,7 +82,10 @@ def _best_of_block(profiles: DataFrame, shares: np.ndarray, unpack: Unpacker, bl
             found = {PERSON: people.repeat(best.shape[1]), "slot": best.ravel() + block.start, "score": best_scores}
             yield pd.DataFrame(found)[best_scores >= 0]
 
-    return profiles.mapInPandas(score, f"{PERSON} string, slot bigint, score double")
+    # Writing the block's result lets go of its model, so that only one block is ever held.
+    best_of_block = materialize(profiles.mapInPandas(score, f"{PERSON} string, slot bigint, score double"))
+    model.destroy()
+    return best_of_block
 
 
 def recommend(history: DataFrame, k: int = 5, max_cells: int = MAX_CELLS) -> DataFrame:

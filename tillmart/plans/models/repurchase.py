@@ -3,10 +3,14 @@
 Both models look at people twice. As they stood one horizon before the cutoff, with outcomes that were known
 by the cutoff, they are the training examples. As they stood at the cutoff, they are scored. With
 ``holdout_days=0`` the cutoff is the as-of date, and the scores are a true forecast.
+
+A history of under two horizons is trained on a shorter period, and the predictions are carried on to a whole one.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +21,7 @@ from tillmart.functions.orders import delay_days, delivery_days, is_rated
 from tillmart.operators.aggregates import named
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.operators.ranking import POSITION, add_position
-from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, regress, with_gap_flag
+from tillmart.plans.models.learning import HORIZON_DAYS, age_of, aged_orders, noted, regress, with_gap_flag
 from tillmart.plans.relations import PERSON, categorized_lines, lines_of, with_person
 from tillmart.plans.segmentation.metrics import paid_per_order
 from tillmart.sources.scratch import materialize
@@ -26,8 +30,24 @@ from tillmart.sources.scratch import materialize
 _MOMENTUM_DAYS = 120
 # A person's mean order value is blended with this many orders of the overall mean.
 _PRIOR_ORDERS = 5
-# In those means an order counts for no more than this quantile of the order values up to the cutoff.
-_USUAL_ORDER_QUANTILE = 0.999
+
+
+class _Vantages(NamedTuple):
+    """The age of the cutoff, and the days from the earlier look at people to the cutoff."""
+
+    cutoff: int
+    training_days: int
+
+    @classmethod
+    def of(cls, orders: DataFrame, holdout_days: int) -> _Vantages:
+        """A whole horizon, if that leaves as many days of history before it. Else history is cut in half."""
+        oldest = orders.agg(F.max("age")).first()[0] or 0
+        return cls(holdout_days, min(max((oldest - holdout_days + 1) // 2, 1), HORIZON_DAYS))
+
+    @property
+    def periods(self) -> float:
+        """How many training periods make up a horizon."""
+        return HORIZON_DAYS / self.training_days
 
 
 def _person_orders(silver: Tables, *more_columns: Column) -> DataFrame:
@@ -35,18 +55,19 @@ def _person_orders(silver: Tables, *more_columns: Column) -> DataFrame:
     return with_person(paid, silver).select(PERSON, "order_id", "as_of_date", "age", "paid", *more_columns)
 
 
-def _per_vantage(events: DataFrame, holdout_days: int, *aggregates: Column) -> DataFrame:
+def _per_vantage(events: DataFrame, vantages: _Vantages, *aggregates: Column) -> DataFrame:
     """Aggregate each person's events twice; ``vantage`` is the age of the day from which they are seen."""
-    vantages = F.explode(F.lit([holdout_days + HORIZON_DAYS, holdout_days]))
-    return events.withColumn("vantage", vantages).groupBy(PERSON, "vantage").agg(*aggregates)
+    ages = F.explode(F.lit([vantages.cutoff + vantages.training_days, vantages.cutoff]))
+    return events.withColumn("vantage", ages).groupBy(PERSON, "vantage").agg(*aggregates)
 
 
-def _purchase_histories(orders: DataFrame, holdout_days: int, *more_aggregates: Column) -> DataFrame:
+def _purchase_histories(orders: DataFrame, vantages: _Vantages, *more_aggregates: Column) -> DataFrame:
     days_ago = F.col("age") - F.col("vantage")
-    is_past, is_next = days_ago >= 0, days_ago.between(-HORIZON_DAYS, -1)
+    ahead = F.when(F.col("vantage") == vantages.cutoff, HORIZON_DAYS).otherwise(vantages.training_days)
+    is_past, is_next = days_ago >= 0, days_ago.between(-ahead, -1)
     return _per_vantage(
         orders,
-        holdout_days,
+        vantages,
         F.count_if(is_past).alias("orders"),
         F.min(F.when(is_past, days_ago)).alias("recency"),
         F.max(days_ago).alias("tenure"),
@@ -63,7 +84,7 @@ def _purchase_features() -> list[Column]:
     orders_missed = recency * orders / (tenure - recency + 60)
     return [
         F.log1p(recency),
-        F.least(recency / 365, F.lit(2.0)),
+        F.sqrt(recency / 365),
         F.log(tenure + 30),
         F.log(orders),
         F.log1p("momentum"),
@@ -82,7 +103,7 @@ def _mean_so_far(value: Column, event_age: Column) -> Column:
     return F.avg(F.when((F.col("age") >= F.col("vantage")) & (event_age >= F.col("vantage")), value))
 
 
-def _experiences(silver: Tables, holdout_days: int) -> DataFrame:
+def _experiences(silver: Tables, holdout_days: int) -> tuple[DataFrame, _Vantages]:
     """:func:`_purchase_histories`, with each person's deliveries, ratings and number of categories."""
     delivery = {
         "delivery_age": age_of("order_delivered_customer_date"),
@@ -90,20 +111,21 @@ def _experiences(silver: Tables, holdout_days: int) -> DataFrame:
         "late_share": (delay_days() > 0).cast("int"),
     }
     orders = materialize(_person_orders(silver, *named(delivery)))
+    vantages = _Vantages.of(orders, holdout_days)
     means = [_mean_so_far(F.col(name), F.col("delivery_age")).alias(name) for name in ("wait", "late_share")]
     owners = orders.select("order_id", PERSON, "as_of_date", "age")
 
     rated = silver["order_reviews"].where(is_rated())
     reviews = lookup(rated, owners, "order_id", "inner", silver.source("order_reviews"))
     rating = _mean_so_far(F.col("review_score"), age_of("review_answer_timestamp"))
-    ratings = _per_vantage(reviews, holdout_days, rating.alias("rating"))
+    ratings = _per_vantage(reviews, vantages, rating.alias("rating"))
 
     lines = lines_of(owners, categorized_lines(silver), silver)
     discoveries = lines.groupBy(PERSON, "category").agg(F.max("age").alias("age"))
-    breadth = _per_vantage(discoveries, holdout_days, F.count_if(F.col("age") >= F.col("vantage")).alias("categories"))
+    breadth = _per_vantage(discoveries, vantages, F.count_if(F.col("age") >= F.col("vantage")).alias("categories"))
 
     key = [PERSON, "vantage"]
-    return _purchase_histories(orders, holdout_days, *means).join(ratings, key, "left").join(breadth, key, "left")
+    return _purchase_histories(orders, vantages, *means).join(ratings, key, "left").join(breadth, key, "left"), vantages
 
 
 def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
@@ -115,10 +137,13 @@ def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
         *with_gap_flag(F.col("rating")),
         F.log1p(or_zero("categories")),
     ]
-    examples, people = _split(_experiences(silver, holdout_days), holdout_days)
+    histories, vantages = _experiences(silver, holdout_days)
+    examples, people = _split(histories, holdout_days)
     churned = F.col("next_orders") == 0
-    scored = regress(examples, churned, features, "binomial", people)
-    return scored.select(PERSON, churned.alias("churned"), F.col("prediction").alias("churn_probability"))
+    scored, training = regress(examples, churned, features, "binomial", people)
+    training["training_days"] = vantages.training_days
+    probability = noted(F.pow("prediction", vantages.periods), "churn_probability", training)
+    return scored.select(PERSON, churned.alias("churned"), probability)
 
 
 def evaluate_churn(predictions: DataFrame) -> dict:
@@ -134,25 +159,26 @@ def evaluate_churn(predictions: DataFrame) -> dict:
     return {**quality.asDict(), "roc_area": evaluator.evaluate(scored) if has_both_outcomes else None}
 
 
-def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame:
+def predict_value(silver: Tables, holdout_days: int = HORIZON_DAYS, usual_quantile: float = 0.999) -> DataFrame:
     """Each person's expected payments within the horizon, beside the ``actual_value``.
 
     It is the expected number of orders, from a Poisson regression, times the person's usual order value drawn
-    toward the overall mean. A single huge payment can bend neither.
+    toward the overall mean. In those means an order counts for no more than the ``usual_quantile`` of the order
+    values up to the cutoff, so that one absurd payment cannot bend them; with 1, every order counts in full.
     """
     orders = materialize(_person_orders(silver))
-    known = orders.where(F.col("age") >= holdout_days)
-    ceiling = known.agg(F.percentile_approx("paid", _USUAL_ORDER_QUANTILE)).scalar()
+    vantages = _Vantages.of(orders, holdout_days)
+    ceiling = orders.where(F.col("age") >= holdout_days).agg(F.percentile_approx("paid", usual_quantile)).scalar()
     orders = orders.withColumn("usual", F.greatest(F.least(or_zero("paid"), ceiling), F.lit(0)))
     usual = F.sum(F.when(F.col("age") >= F.col("vantage"), F.col("usual"))).cast("double").alias("usual")
-    examples, people = _split(_purchase_histories(orders, holdout_days, usual), holdout_days)
-    scored = regress(examples, F.col("next_orders"), _purchase_features(), "poisson", people)
+    examples, people = _split(_purchase_histories(orders, vantages, usual), holdout_days)
+    scored, training = regress(examples, F.col("next_orders"), _purchase_features(), "poisson", people)
+    training["training_days"] = vantages.training_days
 
     overall = people.agg((F.sum("usual") / F.sum("orders")).alias("overall_order_value"))
     order_value = (F.col("usual") + _PRIOR_ORDERS * F.col("overall_order_value")) / (F.col("orders") + _PRIOR_ORDERS)
-    return attach_scalars(scored, overall).select(
-        PERSON, F.col("next_value").alias("actual_value"), (F.col("prediction") * order_value).alias("predicted_value")
-    )
+    predicted = noted(F.col("prediction") * vantages.periods * order_value, "predicted_value", training)
+    return attach_scalars(scored, overall).select(PERSON, F.col("next_value").alias("actual_value"), predicted)
 
 
 def evaluate_value(predictions: DataFrame) -> dict:
