@@ -13,7 +13,6 @@ from tillmart.frames import small_frame
 from tillmart.functions.csv import BYTE_ORDER_MARK
 from tillmart.plans.bronze.deliveries import QUARANTINE, accepted_rows, land_dataset, split_deliveries
 from tillmart.schemas import DELIVERIES_SCHEMA, EXTRACTS
-from tillmart.sources import csv_files
 from tillmart.sources.csv_files import MalformedCsv, read_csv
 
 COLUMNS = ["a", "b", "c"]
@@ -68,9 +67,11 @@ def test_an_extract_without_any_text_is_refused(read):
 
 
 @pytest.mark.parametrize("sound", ["1,2,3", '1,"2\n2",3'])
-@pytest.mark.parametrize("broken", ["1,2", "1,2,3,4", "  "])
-def test_a_misshapen_record_fails_the_job(read, sound, broken):
-    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+@pytest.mark.parametrize(
+    "broken", ["1,2", "1,2,3,4", "  ", '1,"b"c,d', '1,"b" ,d', '1, "b",d', '1,b""c,d', '1,"b\nb"c,d', '1,"b\n,b"']
+)
+def test_a_malformed_record_is_refused_whatever_its_neighbours(read, sound, broken):
+    with pytest.raises(MalformedCsv, match="0.csv has a malformed record"):
         read(f"a,b,c\n{sound}\n{broken}\n")
 
 
@@ -79,11 +80,24 @@ def test_an_unclosed_quote_is_refused(read):
         read('a,b,c\n1,"2,3\n4,5,6\n')
 
 
-def test_two_distant_stray_quotes_are_refused_before_they_form_one_record(read, configure, monkeypatch):
-    configure({"spark.sql.files.maxPartitionBytes": 700})
-    monkeypatch.setattr(csv_files, "RUNAWAY_QUOTE_BYTES", 2000)
-    with pytest.raises(MalformedCsv, match="stays open"):
-        read('a,b,c\n1,"2,3\n' + "4,5,6\n" * 1000 + '7,8",9\n')
+@pytest.mark.parametrize("split_bytes", [700, 10**6])
+def test_distant_quotes_are_judged_by_the_grammar_and_not_by_the_splits(read, configure, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": split_bytes})
+    between = "2,3\n" + "4,5,6\n" * 1000 + "7,8"
+    assert read(f'a,b,c\n1,"{between}",9\n') == [("1", between, "9")]
+    for stray in (f'1,"{between}"x,9', f'1,x"{between}",9', f'1,"{between},9"'):
+        with pytest.raises(MalformedCsv, match="malformed record"):
+            read(f"a,b,c\n{stray}\n")
+
+
+def test_one_multi_line_record_has_only_its_own_file_copied_and_its_own_lines_shuffled(spark, tmp_path):
+    (tmp_path / "plain one.csv").write_text("a,b,c\n" + "1,2,3\n" * 50)
+    (tmp_path / "tangled 100%.csv").write_text('a,b,c\n4,5,6\n7,"8\n8",9\n')
+    rows = read_csv(spark, str(tmp_path), COLUMNS)
+    assert rows_of(rows) == [("1", "2", "3")] * 50 + [("4", "5", "6"), ("7", "8\n8", "9")]
+    assert spark.read.parquet(*[path for path in rows.inputFiles() if path.endswith(".parquet")]).count() == 4
+    final_plan = rows._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Exchange hashpartitioning" not in final_plan[: final_plan.index("FileScan parquet")]
 
 
 def delivered(spark, dataset: str, **texts: str):

@@ -7,29 +7,32 @@ CRLF, and a byte-order mark is ignored. Values are not trimmed; only empty ones
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmart.functions.arithmetic import whole_quotient
 from tillmart.functions.csv import BYTE_ORDER_MARK, field_columns, split_fields
-from tillmart.operators.ranking import add_running_totals
 from tillmart.sources.scratch import materialize
 
-# A quote that stays open over this much of a file was not meant to open a field.
-RUNAWAY_QUOTE_BYTES = 256 * 2**20
+# A field is either quoted from end to end, with inner quotes doubled, or holds no quote at all.
+_FIELD = r'(?:(?:"[^"]*+")++|[^,"]*+)'
+_OPEN_FIELD = r'(?:"[^"]*+")*+"[^"]*+'
+_PART_OF_RECORD = rf"\A(?:{_FIELD},)*+(?:{_FIELD}\r?|{_OPEN_FIELD})\z"
 
 
 class MalformedCsv(ValueError):
-    """A file does not have the declared header, or its quotes do not pair up."""
+    """A file does not have the declared header, or has a record with stray quotes or the wrong number of fields."""
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]) -> DataFrame:
-    """Read files whose header must be exactly ``columns``.
+    """Read files whose header must be exactly ``columns``. Every record is checked before any is returned.
 
-    A first scan checks every header and looks for line breaks inside quotes. A record with too few or too
-    many fields fails the job that consumes the result.
+    Files with one record on each line go to Spark's own reader. Only the others take the longer way of
+    :func:`_records`, and both ways accept the same records and give the same values.
     """
     lines = _lines(spark, paths)
     found = _preflight(lines, columns)
@@ -37,19 +40,23 @@ def read_csv(spark: SparkSession, paths: str | list[str], columns: Sequence[str]
         raise MalformedCsv(f"{found.wrong_header or paths} does not begin with the header {','.join(columns)}")
     if found.unpaired_quote:
         raise MalformedCsv(f"{found.unpaired_quote} has a stray or unclosed quote")
-    if found.line_per_record:
-        schema = ", ".join(f"`{name}` string" for name in columns)
-        return spark.read.csv(paths, schema, header=True, escape='"', mode="FAILFAST")
-    return _split(_records(materialize(lines)), columns)
+
+    schema = ", ".join(f"`{name}` string" for name in columns)
+    plain = spark.read.csv(paths, schema, header=True, escape='"', mode="FAILFAST")
+    if not found.tangled:
+        return plain
+    records = _records(lines.where(F.col("file").isin(found.tangled)), columns)
+    without_row_end = F.regexp_replace("text", r"\r\z", "")
+    untangled = records.select(split_fields(without_row_end).alias("fields")).select(*field_columns("fields", columns))
+    return plain.where(~F.col("_metadata.file_path").isin(found.tangled)).union(untangled)
 
 
 def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Physical lines, ordered within a file by ``block`` and ``line``; ``flips`` is 1 for an odd quote count."""
+    """Physical lines with their ``file`` and input split, the ``block``; ``flips`` is 1 for an odd quote count."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
         F.col("value").alias("text"),
         (quotes % 2).alias("flips"),
     )
@@ -70,59 +77,89 @@ def _trips_builtin_reader(text: Column) -> Column:
     return lone_cr | text.contains("\x00") | blank | text.startswith(BYTE_ORDER_MARK)
 
 
+def _is_whole_record(text: Column, width: int) -> Column:
+    commas = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+    with_quotes = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\r?\z")
+    return F.when(text.contains('"'), with_quotes).otherwise(commas == width - 1)
+
+
+def _excerpt() -> Column:
+    return F.struct("file", F.left("text", F.lit(200)).alias("text"))
+
+
+def _refuse(excerpt: Row | None, columns: Sequence[str]) -> None:
+    if excerpt:
+        problem = f"has a malformed record, not {len(columns)} plain or wholly quoted fields"
+        raise MalformedCsv(f"{excerpt.file} {problem}: {excerpt.text!r}")
+
+
 def _preflight(lines: DataFrame, columns: Sequence[str]) -> Row:
+    """What one scan finds. A file is ``tangled`` if any of its lines is not plainly a sound record."""
     text, at_start = F.col("text"), F.col("block") == 0
     names = ",".join(f'(?:{name}|"{name}")' for name in map(re.escape, columns))
     is_header = at_start & text.rlike(rf"\A{BYTE_ORDER_MARK}?{names}\r?\z")
     first_line = F.min(F.when(at_start & _is_filled(), F.col("line")))
     first_header = F.min(F.when(is_header, F.col("line")))
-    awkward = _trips_builtin_reader(text) & _is_filled() & ~is_header
-    files = lines.groupBy("file").agg(
+    is_awkward = ~_is_whole_record(text, len(columns)) | _trips_builtin_reader(text)
+    files = lines.withColumn("line", F.monotonically_increasing_id()).groupBy("file").agg(
         (first_line == first_header).eqNullSafe(True).alias("header_ok"),
-        F.sum("flips").alias("flips"),
-        F.bool_or(awkward).alias("awkward"),
+        F.sum("flips").alias("quotes"),
+        F.bool_or(is_awkward & _is_filled() & ~is_header).alias("is_tangled"),
     )
     return files.agg(
         F.count("*").alias("files"),
         F.min(F.when(~F.col("header_ok"), F.col("file"))).alias("wrong_header"),
-        F.min(F.when(F.col("flips") % 2 == 1, F.col("file"))).alias("unpaired_quote"),
-        F.bool_and((F.col("flips") == 0) & ~F.col("awkward")).alias("line_per_record"),
+        F.min(F.when(F.col("quotes") % 2 == 1, F.col("file"))).alias("unpaired_quote"),
+        F.collect_list(F.when(F.col("is_tangled"), F.col("file"))).alias("tangled"),
     ).first()
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records that span several, and drop headers and empty lines.
+def _with_earlier_flips(lines: DataFrame) -> DataFrame:
+    """The lines after the header, each with the number of flips ``before`` it in its file. None is shuffled.
 
-    Spark's multi-line mode would read each file in a single task. But such a record has an odd number of
-    quotes on exactly its first and its last line, so counting those lines through the file tells every line
-    which record it belongs to.
+    A task counts as it reads. A table with one row per input split then carries the count on through the file.
     """
-    _refuse_runaway_quotes(lines)
-    counters = {"flipped": F.col("flips"), "filled": _is_filled().cast("int")}
-    counted = add_running_totals(lines, counters, "block", ["line"], within=["file"]).where("filled > 1")
-    is_part = (F.col("flips") == 1) | (F.col("flipped") % 2 == 1)
-    parts = counted.where(is_part).groupBy("file", whole_quotient(F.col("flipped") - 1, 2))
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    joined = parts.agg(F.array_join(in_order, "\n").alias("text"))
-    return counted.where(~is_part & _is_filled()).select("file", "text").union(joined.select("file", "text"))
 
-
-def _refuse_runaway_quotes(lines: DataFrame) -> None:
-    """Fail before two stray quotes, far apart, can pull everything between them into one record."""
-    blocks = lines.groupBy("file", "block").agg(
-        F.sum("flips").alias("flips"), F.sum(F.octet_length("text")).alias("bytes")
+    @F.arrow_udf("bigint")
+    def count_earlier(flips: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        so_far = 0
+        for batch in flips:
+            counts = np.cumsum(np.append(so_far, batch), dtype=np.int64)
+            so_far = counts[-1]
+            yield pa.array(counts[:-1])
+
+    in_task = count_earlier.asNondeterministic()("flips")
+    counted = materialize(lines.withColumns({"line": F.monotonically_increasing_id(), "in_task": in_task}))
+    splits = counted.groupBy("file", "block").agg(
+        F.sum("flips").alias("own"),
+        F.min("in_task").alias("at_start"),
+        F.min(F.when((F.col("block") == 0) & _is_filled(), F.col("line"))).alias("header"),
     )
-    counted = blocks.withColumn("flipped", F.expr("sum(flips) OVER (PARTITION BY file ORDER BY block)"))
-    enclosed = counted.where("flips = 0 AND flipped % 2 = 1").groupBy("file", "flipped")
-    runaway = enclosed.agg(F.sum("bytes").alias("bytes")).where(F.col("bytes") > RUNAWAY_QUOTE_BYTES).first()
-    if runaway:
-        raise MalformedCsv(f"{runaway.file} has a quote that stays open for {runaway.bytes} bytes")
-
-
-def _split(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    text = F.col("text")
-    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    problem = F.format_string(f"Malformed record in %s, {len(columns)} fields expected: %s", "file", "text")
-    checked = F.when(F.size("fields") == len(columns), F.col("fields")).otherwise(F.raise_error(problem))
-    split = records.withColumn("fields", split_fields(record)).select(checked.alias("fields"))
-    return split.select(*field_columns("fields", columns))
+    offset = F.sum("own").over(Window.partitionBy("file").orderBy("block")) - F.col("own") - F.col("at_start")
+    placed = counted.join(F.broadcast(splits.withColumn("offset", offset)), ["file", "block"])
+    after_header = placed.where(F.isnull("header") | (F.col("line") > F.col("header")))
+    return after_header.withColumn("before", F.col("in_task") + F.col("offset"))
+
+
+def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``text`` of each record, checked. Only the lines of records that span several are shuffled.
+
+    Spark's multi-line mode would read each file in a single task. But such a record has an odd number of quotes
+    on exactly its first and its last line, so counting those lines tells every line which record it belongs to,
+    and whether it begins inside quotes. That is enough to check it alone, before any lines are brought together.
+    """
+    placed, text = _with_earlier_flips(lines), F.col("text")
+    is_inside = F.col("before") % 2 == 1
+    is_part = is_inside | (F.col("flips") == 1)
+    whole = placed.where(~is_part & _is_filled())
+    parts = placed.where(is_part).groupBy("file", whole_quotient(F.col("before"), 2))
+
+    reopened = F.when(is_inside, F.concat(F.lit('"'), text)).otherwise(text)
+    commas = F.length(F.regexp_replace(reopened, '"[^"]*+"?|[^,"]++', ""))
+    is_sound = F.bool_and(reopened.rlike(_PART_OF_RECORD)) & (F.sum(commas) == len(columns) - 1)
+    bad_parts = parts.agg(is_sound.alias("is_sound"), F.max(_excerpt()).alias("excerpt")).where("NOT is_sound")
+    bad = whole.where(~_is_whole_record(text, len(columns))).select(_excerpt().alias("excerpt"))
+    _refuse(bad.union(bad_parts.select("excerpt")).agg(F.min("excerpt")).first()[0], columns)
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    return whole.select("text").union(parts.agg(F.array_join(in_order, "\n").alias("text")).select("text"))
