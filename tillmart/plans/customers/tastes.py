@@ -5,12 +5,12 @@ from __future__ import annotations
 from fractions import Fraction
 from math import ceil
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
+from tillmart.operators.aggregates import stack
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.plans.relations import PERSON, categorized_lines, person_lines, valid_orders
 from tillmart.sources.scratch import materialize
@@ -39,26 +39,31 @@ def baskets(silver: Tables) -> DataFrame:
 def frequent_bundles(all_baskets: DataFrame, min_orders: int = 5, min_share: Fraction = Fraction(1, 500)) -> DataFrame:
     """Every set of two or more categories that enough baskets contain, with its support and lift.
 
-    Parallel FP-growth finds sets of any size without listing the subsets of a basket.
+    Sets grow by one category a step, and only frequent ones grow on. A row stands for all baskets that contain a
+    set and have the same ``rest`` of categories after it. Every step is an aggregation, so it spreads over the
+    whole cluster however few categories there are.
     """
-    all_baskets = materialize(all_baskets)
-    is_mixed = F.size("categories") > 1
-    basket_count, mixed_count = all_baskets.agg(F.count("*"), F.count_if(is_mixed)).first()
+    distinct = materialize(all_baskets.groupBy(F.sort_array("categories").alias("rest")).agg(F.count("*").alias("n")))
+    basket_count = distinct.agg(F.sum("n")).first()[0] or 0
     needed = max(min_orders, ceil(basket_count * min_share))
-    if mixed_count < needed:
-        frequent = all_baskets.limit(0).withColumn("orders", F.lit(0).cast("bigint"))
-    else:
-        # FP-growth turns the share back into a count by rounding up; half a basket keeps that exact.
-        miner = FPGrowth(itemsCol="categories", minSupport=(needed - 0.5) / mixed_count)
-        frequent = miner.fit(all_baskets.where(is_mixed)).freqItemsets.toDF("categories", "orders")
 
-    singles = all_baskets.select(F.explode("categories").alias("category")).groupBy("category").count()
-    members = frequent.where(is_mixed).withColumn("category", F.explode("categories"))
+    growing, levels = distinct.withColumn("categories", F.array().cast("array<string>")), []
+    while not levels or not levels[-1].isEmpty():
+        steps = growing.select("*", F.posexplode("rest").alias("place", "next"))
+        after = F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest")
+        extended = steps.groupBy(F.array_append("categories", F.col("next")).alias("categories"), after)
+        grown = materialize(extended.agg(F.sum("n").alias("n")))
+        counts = grown.groupBy("categories").agg(F.sum("n").alias("orders"))
+        levels.append(materialize(counts.where(F.col("orders") >= needed)))
+        growing = lookup(grown.where(F.size("rest") > 0), levels[-1], "categories", "left_semi")
+
+    singles = levels[0].select(F.col("categories")[0].alias("category"), F.col("orders").alias("alone"))
+    members = stack(levels).where(F.size("categories") > 1).withColumn("category", F.explode("categories"))
     support = F.try_divide("orders", F.lit(basket_count))
-    by_chance = F.product(F.try_divide("count", F.lit(basket_count)))
+    by_chance = F.product(F.try_divide("alone", F.lit(basket_count)))
     return (
         lookup(members, singles, "category")
-        .groupBy(F.sort_array("categories").alias("categories"), "orders")
+        .groupBy("categories", "orders")
         .agg(support.alias("support"), (support / by_chance).alias("lift"))
         .select("categories", F.size("categories").alias("bundle_size"), "orders", "support", "lift")
     )
