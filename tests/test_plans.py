@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tillmart.catalog import all_queries
+from tillmart.operators import joins
 
 
 @pytest.fixture
@@ -63,3 +64,20 @@ def test_no_growing_table_is_broadcast_by_force(plan_of, name):
 
 def test_top_products_are_cut_down_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_products_by_segment")
+
+
+def test_the_quality_stage_scans_the_lines_twice(plan_of, written_plans):
+    plan_of("dq_report")
+    assert len(re.findall(r"Location: .*raw_order_items", "".join(written_plans))) == 2
+
+
+def test_the_star_load_samples_each_table_once(plan_of, monkeypatch):
+    sampled, sample = [], joins._sample_hot_keys
+
+    def recording(rows, columns):
+        sampled.extend(rows.inputFiles())
+        return sample(rows, columns)
+
+    monkeypatch.setattr(joins, "_sample_hot_keys", recording)
+    plan_of("load_gold")
+    assert any("raw_order_items" in path for path in sampled) and len(sampled) == len(set(sampled))

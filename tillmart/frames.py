@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,11 @@ Builder = Callable[[str], DataFrame]
 
 
 class Tables(Mapping[str, DataFrame]):
-    """Tables by name. Each is planned on first use, so that a job lists only the files it reads."""
+    """Tables by name. Each is planned once, on first use, so that a job lists only the files it reads."""
 
     def __init__(self, names: Iterable[str], build: Builder, source: Builder | None = None):
         self._frames: dict[str, DataFrame | None] = dict.fromkeys(names)
+        self._planning = {name: Lock() for name in self._frames}
         self._build = build
         self._source = source or self.__getitem__
 
@@ -38,9 +40,10 @@ class Tables(Mapping[str, DataFrame]):
         return Tables([*self, *frames], or_replacement(self.__getitem__), or_replacement(self.source))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self._frames[name] is None:
-            self._frames[name] = self._build(name)
-        return self._frames[name]
+        with self._planning[name]:
+            if self._frames[name] is None:
+                self._frames[name] = self._build(name)
+            return self._frames[name]
 
     def __contains__(self, name: object) -> bool:
         return name in self._frames

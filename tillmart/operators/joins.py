@@ -5,6 +5,13 @@ No side is broadcast by hint: Spark broadcasts a table when it finds it small, a
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from math import ceil, log2
+from threading import Lock
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,22 +20,49 @@ from tillmart.sources.sizes import estimated_bytes, fits_one_task, shuffle_parti
 _SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 _MIN_SAMPLE_FRACTION = 0.001
 _MIN_SIGHTINGS = 10
-_MAX_HOT_KEYS = 256
+_PIECES_PER_FULL_PARTITION = 4
 _SALT = "_salt"
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The keys that, going by a sample, would each fill half a shuffle partition: heaviest first, null last.
+@dataclass
+class _Findings:
+    """The hot keys of each column of a table that has been sampled. Jobs that run side by side wait for one sample."""
+
+    columns: dict[str, dict] = field(default_factory=dict)
+    lock: Lock = field(default_factory=Lock)
+
+
+_findings: WeakKeyDictionary[DataFrame, _Findings] = WeakKeyDictionary()
 
-    The answer only steers how :func:`lookup` spreads its work. A key that is missed is still joined.
+
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The keys that, going by a sample, would each fill half a shuffle partition, with their share of the rows.
+
+    The answer only steers how :func:`lookup` spreads its work. A key that is missed is still joined. One sample
+    serves all id columns of a table, for as long as its DataFrame is in use.
     """
+    findings = _findings.setdefault(rows, _Findings())
+    with findings.lock:
+        if key not in findings.columns:
+            ids = [name for name in rows.columns if name.endswith("_id") and name not in findings.columns]
+            findings.columns |= _sample_hot_keys(rows, ids if key in ids else [key])
+        return findings.columns[key]
+
+
+def _sample_hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """At most twice as many keys as partitions can each fill half of one, which bounds what the driver takes."""
     partitions = shuffle_partitions(rows)
     fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
-    sample = rows.select(key).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=1)
-    counts = sample.rollup(key).agg(F.count("*").alias("seen"), F.grouping(key).alias("is_total"))
-    heaviest = counts.orderBy(F.desc("is_total"), F.desc("seen")).take(1 + _MAX_HOT_KEYS)
-    hot = [row[key] for row in heaviest[1:] if row.seen >= max(heaviest[0].seen / partitions / 2, _MIN_SIGHTINGS)]
-    return sorted(hot, key=lambda value: value is None)
+    sample = rows.select(*columns).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=1)
+    column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("_column")
+    counts = sample.groupingSets([[], *([name] for name in columns)], *columns).agg(column, F.count("*").alias("_seen"))
+    frequent = counts.where(F.col("_seen") >= _MIN_SIGHTINGS).orderBy(F.desc("_seen"))
+    heaviest, found = frequent.take(1 + 2 * partitions * len(columns)), {name: {} for name in columns}
+    for row in heaviest:
+        share = row["_seen"] / heaviest[0]["_seen"]
+        if row["_column"] and share >= 1 / (2 * partitions):
+            found[row["_column"]][row[row["_column"]]] = share
+    return found
 
 
 def lookup(
@@ -41,27 +75,28 @@ def lookup(
     ``source``, finding hot keys is left to adaptive execution.
     """
     if source is None:
-        return _salted_join(rows, table, key, how, hot=[])
+        return _salted_join(rows, table, key, how, hot={})
     if fits_one_task(source) or fits_one_task(table) or not (hot := hot_keys(source, key)):
         return rows.join(table, key, how)
     return _salted_join(rows, table, key, how, hot)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    """Join on the key and a salt, repeating only the table's hot rows for every salt.
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dict) -> DataFrame:
+    """Join on the key and a salt, repeating each hot row of the table in proportion to its key's share.
 
     Rows with a hot or null key take the salt from their input partition, which a retried task reproduces.
     The salt also makes both sides come straight from a shuffle, which adaptive execution needs before it can
     split whatever skew remains.
     """
-    salts = shuffle_partitions(rows)
-    own_salt = F.pmod(F.hash(key), F.lit(salts))
-    spread, table_salt = F.isnull(key), own_salt
-    if hot:
-        is_hot = F.col(key).isin(hot)
-        spread = spread | is_hot
-        table_salt = F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own_salt)))
-    salted = rows.withColumn(_SALT, F.when(spread, F.spark_partition_id() % salts).otherwise(own_salt))
+    salts, keys_by_pieces = shuffle_partitions(rows), defaultdict(list)
+    for value, share in hot.items():
+        keys_by_pieces[min(2 ** ceil(log2(share * salts * _PIECES_PER_FULL_PARTITION)), salts)].append(value)
+    pieces = F.when(F.isnull(key), salts)
+    for count, values in keys_by_pieces.items():
+        pieces = pieces.when(F.col(key).isin(values), count)
+    pieces, own_salt = pieces.otherwise(1), F.pmod(F.hash(key), F.lit(salts))
+    table_salt = F.explode(F.sequence(own_salt, own_salt + pieces - 1)) if hot else own_salt
+    salted = rows.withColumn(_SALT, own_salt + F.spark_partition_id() % pieces)
     return salted.join(table.withColumn(_SALT, table_salt), [key, _SALT], how).drop(_SALT)
 
 

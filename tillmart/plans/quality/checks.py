@@ -13,12 +13,14 @@ from tillmart.operators.aggregates import duplicate_keys, named, stack, stack_la
 from tillmart.operators.joins import lacking_parent
 from tillmart.operators.ranking import POSITION, add_position, top_k
 from tillmart.schemas import EXTRACTS
-from tillmart.session import in_parallel
-from tillmart.sources.layer import Layer, Version
+from tillmart.session import job_pool
+from tillmart.sources.layer import Layer
+from tillmart.sources.scratch import materialize
 
 # A line is listed for review if its price or freight is above this amount; the listing has this many lines.
 OUTLIER_AMOUNT = 5000
 OUTLIER_LINES = 20
+_LISTED = ("order_id", "order_item_id", "price", "freight_value")
 
 # Check name: the table whose key it examines.
 DUPLICATE_CHECKS = {
@@ -120,12 +122,54 @@ def orphan_checks(silver: Tables, parent: str, *only: str) -> DataFrame:
     return missing.agg(*[or_zero(F.sum(check)).alias(check) for check in missing.columns[1:]])
 
 
-def quality_report(silver: Tables) -> DataFrame:
-    """Every figure as a row of ``check_name`` and ``check_value``."""
+def _key_sightings(silver: Tables, table: str) -> DataFrame:
+    """From one scan, how often a table names each ``id`` of each ``parent``, in the ``role`` of a check or its own."""
+    roles = {check: parent for parent, own in ORPHAN_CHECKS.items() for check, child in own.items() if child == table}
+    roles |= {"own": table} if table in ORPHAN_CHECKS else {}
+
+    def sighting(role: str, parent: str) -> Column:
+        line = F.col("order_item_id") if role == "orphan_order_items" else F.lit(None).cast("int")
+        (key,) = EXTRACTS[parent].key
+        return F.struct(*named({"parent": F.lit(parent), "id": F.col(key), "role": F.lit(role), "line": line}))
+
+    sightings = silver[table].select(F.inline(F.array(*[sighting(*each) for each in roles.items()])))
+    if table == "order_items":
+        return sightings.groupBy(*sightings.columns).agg(F.count("*").alias("times"))
+    return sightings.withColumn("times", F.lit(1))
+
+
+def key_checks(silver: Tables) -> DataFrame:
+    """One row with all duplicate and orphan checks. Ids meet in one aggregation, so no table is joined or reread."""
+    tables = dict.fromkeys([*ORPHAN_CHECKS, *(child for own in ORPHAN_CHECKS.values() for child in own.values())])
+    orphans = [check for own in ORPHAN_CHECKS.values() for check in own]
+
+    def times(role: str) -> Column:
+        return F.when(F.col("role") == role, F.col("times"))
+
+    counts = {role: F.sum(times(role)) for role in ["own", *orphans]}
+    counts["repeated_lines"] = F.count_if(times("orphan_order_items") > 1)
+    per_id = stack(_key_sightings(silver, table) for table in tables).groupBy("parent", "id").agg(*named(counts))
+
+    is_repeated, is_missing = F.col("own") > 1, F.isnull("own") & F.isnotnull("id")
+    figures = {check: F.count_if(is_repeated & (F.col("parent") == table)) for check, table in DUPLICATE_CHECKS.items()}
+    figures["dup_order_items"] = or_zero(F.sum("repeated_lines"))
+    figures |= {check: or_zero(F.sum(F.when(is_missing, F.col(check)))) for check in orphans}
+    return per_id.agg(*named(figures))
+
+
+def line_findings(lines: DataFrame, above: int = OUTLIER_AMOUNT) -> DataFrame:
+    """The row checks of the lines, in one row for each ``outlier`` with its ``copies`` and one for all others."""
+    outlier = F.when(F.greatest("price", "freight_value") > above, F.struct(*_LISTED)).alias("outlier")
+    return lines.groupBy(outlier).agg(F.count("*").alias("copies"), *named(ROW_CHECKS["order_items"]()))
+
+
+def quality_report(silver: Tables, of_lines: DataFrame | None = None) -> DataFrame:
+    """Every figure as a row of ``check_name`` and ``check_value``, given the :func:`line_findings` or not."""
+    of_lines = line_findings(silver["order_items"]) if of_lines is None else of_lines
     results = [
-        *[duplicate_check(silver, check) for check in DUPLICATE_CHECKS],
-        *[orphan_checks(silver, parent) for parent in ORPHAN_CHECKS],
-        *[row_checks(silver, table) for table in ROW_CHECKS],
+        key_checks(silver),
+        of_lines.agg(*[or_zero(F.sum(check)).alias(check) for check in of_lines.columns[2:]]),
+        *[row_checks(silver, table) for table in ROW_CHECKS if table != "order_items"],
     ]
     report = stack(result.unpivot([], result.columns, "check_name", "check_value") for result in results)
     return report.withColumn("check_value", F.col("check_value").cast(MONEY_TOTAL))
@@ -135,7 +179,12 @@ def item_outliers(lines: DataFrame, above: int = OUTLIER_AMOUNT, k: int = OUTLIE
     """The ``k`` dearest of the lines whose price or freight is above a threshold."""
     extreme = lines.where(F.greatest("price", "freight_value") > above)
     order = [F.desc("price"), F.desc("freight_value"), "order_id", "order_item_id"]
-    return top_k(extreme, order, k).select(POSITION, "order_id", "order_item_id", "price", "freight_value")
+    return top_k(extreme, order, k).select(POSITION, *_LISTED)
+
+
+def _outlier_lines(of_lines: DataFrame) -> DataFrame:
+    copies = F.explode(F.array_repeat("outlier", F.least("copies", F.lit(OUTLIER_LINES)).cast("int")))
+    return of_lines.select(copies.alias("line")).select("line.*")
 
 
 def status_domain(orders: DataFrame) -> DataFrame:
@@ -150,20 +199,21 @@ def review_scores(reviews: DataFrame) -> DataFrame:
     return counts.withColumn(POSITION, F.row_number().over(Window.orderBy("review_score")))
 
 
-QUALITY_TABLES = {
-    "dq_report": quality_report,
-    "dq_item_outliers": lambda silver: item_outliers(silver["order_items"]),
-    "dq_status_domain": lambda silver: status_domain(silver["orders"]),
-    "dq_review_scores": lambda silver: review_scores(silver["order_reviews"]),
-}
+QUALITY_TABLES = ("dq_report", "dq_item_outliers", "dq_status_domain", "dq_review_scores")
 
 
 def run_quality_checks(silver: Tables, quality: Layer) -> DataFrame:
-    """Store the report and the three listings in a layer of their own, and return the report."""
+    """Store the report and the three listings in a layer of their own, and return the report.
 
-    def stage(name: str) -> Version:
-        return quality.stage(name, QUALITY_TABLES[name](silver))
-
-    versions = in_parallel(quality.spark, stage, QUALITY_TABLES)
-    quality.publish(*versions)
+    The lines, which are the largest table, are read twice: once for their keys and once for their amounts.
+    """
+    with job_pool(quality.spark) as start:
+        staged = [
+            start(lambda: quality.stage("dq_status_domain", status_domain(silver["orders"]))),
+            start(lambda: quality.stage("dq_review_scores", review_scores(silver["order_reviews"]))),
+        ]
+        of_lines = materialize(line_findings(silver["order_items"]))
+        staged.append(start(quality.stage, "dq_item_outliers", item_outliers(_outlier_lines(of_lines))))
+        report = quality.stage("dq_report", quality_report(silver, of_lines))
+    quality.publish(report, *[version.result() for version in staged])
     return quality.read("dq_report")
