@@ -28,7 +28,7 @@ def run_while_losing_shuffles(spark, job) -> int:
     return sum(stage.currentAttemptId for stage in map(status.getStageInfo, struck) if stage)
 
 
-@pytest.mark.parametrize("name", ["fact_payments", "line_value_quintiles", "rfm_snapshot"])
+@pytest.mark.parametrize("name", ["fact_payments", "global_ntile", "rfm_snapshot"])
 def test_a_query_survives_the_loss_of_its_shuffle_output(spark, configure, like_a_cluster, medium_dir, name):
     configure({"spark.sql.shuffle.partitions": 6 * spark.sparkContext.defaultParallelism})
     query = all_queries()[name]

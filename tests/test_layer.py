@@ -1,3 +1,4 @@
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -73,13 +74,53 @@ def test_appends_add_up(layer, rows):
     assert rows_of(layer.read("t")) == [("x", 1), ("x", 1), ("x", 2)]
 
 
-def test_recent_appends_are_merged_without_rewriting_earlier_ones(layer, rows):
-    for number in range(4):
-        layer.publish(layer.stage_append("t", rows(("x", number))))
-    oldest = layer.version("t").folders[0]
-    layer.compact("t", last_appends=3)
-    assert layer.version("t").folders[:-1] == [oldest]
-    assert rows_of(layer.read("t")) == [("x", number) for number in range(4)]
+def test_recent_loads_are_merged_without_rewriting_a_larger_earlier_one(layer, rows):
+    expected = {f"k{number}": number for number in range(5000)}
+    layer.refresh("t", rows(*expected.items()))
+    (oldest,) = layer.version("t").folders
+    layer.publish(layer.stage_changes("t", rows(("k1", -1), ("k2", None)), "id", removed=F.isnull("value")))
+    layer.publish(layer.stage_append("t", rows(("new", 1), ("newer", 1))))
+    layer.publish(layer.stage_changes("t", rows(("new", 2)), "id"))
+    layer.merge_recent("t", 3)
+    del expected["k2"]
+    assert layer.version("t").folders[:-1] == [oldest] and len(layer.version("t").changes) == 1
+    assert rows_of(layer.read("t")) == sorted({**expected, "k1": -1, "new": 2, "newer": 1}.items())
+
+
+def test_an_append_may_follow_changes_and_is_not_overridden_by_them(layer, rows):
+    layer.refresh("t", rows(("a", 1), ("b", 1)))
+    layer.publish(layer.stage_changes("t", rows(("a", 2)), "id", key_is_unique=False))
+    layer.publish(layer.stage_append("t", rows(("a", 3), ("b", 3))))
+    layer.publish(layer.stage_changes("t", rows(("b", 4)), "id", key_is_unique=False))
+    assert rows_of(layer.read("t")) == [("a", 2), ("a", 3), ("b", 4)]
+    assert register_layer(layer, "appended") and rows_of(layer.spark.table("appended.t")) == rows_of(layer.read("t"))
+
+
+def test_a_transaction_shows_all_its_layers_at_once_or_none(spark, tmp_path, rows):
+    layers = [Layer.of_warehouse(spark, str(tmp_path), name) for name in ("first", "second")]
+
+    def seen_by_others() -> list[bool]:
+        with ThreadPoolExecutor() as pool:
+            return list(pool.map(lambda each: bool(each.versions()), layers))
+
+    with pytest.raises(OSError, match="lost the machine"), layers[0].transaction():
+        layers[1].refresh("t", rows(("x", 1)))
+        raise OSError("lost the machine")
+    with layers[0].transaction():
+        in_parallel(spark, lambda each: each.refresh("t", rows(("x", 2))), layers)
+        assert rows_of(layers[1].read("t")) == [("x", 2)]
+        assert seen_by_others() == [False, False]
+    assert seen_by_others() == [True, True]
+
+
+def test_only_the_writer_of_a_superseded_load_removes_it(spark, layer, rows):
+    Layer(spark, layer.path).refresh("t", rows(("x", 1)))
+    for value in (2, 3):
+        layer.refresh("t", rows(("x", value)))
+    of_another_run, own = layer.superseded_paths()
+    layer.remove_own_superseded()
+    assert layer.superseded_paths() == [of_another_run] and not Path(own).exists()
+    assert rows_of(layer.read("t")) == [("x", 3)]
 
 
 def test_registered_views_show_changed_partitioned_and_empty_tables(spark, layer, rows):
@@ -89,7 +130,9 @@ def test_registered_views_show_changed_partitioned_and_empty_tables(spark, layer
     layer.publish(layer.stage("by_day", days, "day"), layer.stage("no_days", days.limit(0), "day"))
     layer.publish(layer.stage_partitions("by_day", days.limit(0), "day", [date(2018, 1, 1)]))
 
+    published = layer.versions()
     assert register_layer(layer, "shown") == ["shown.changed", "shown.by_day", "shown.no_days"]
+    assert layer.versions() == published
     for name, stored in layer.tables().items():
         view = spark.table(f"shown.{name}")
         assert (view.dtypes, rows_of(view)) == (stored.dtypes, rows_of(stored))

@@ -55,8 +55,10 @@ def skewed(spark):
 
 
 def test_hot_keys_are_found_heaviest_first(skewed):
-    assert hot_keys(skewed, "key") == [7, -1, None]
-    assert hot_keys(skewed, "id") == hot_keys(skewed.limit(0), "key") == []
+    found = hot_keys(skewed, "key")
+    assert set(found) == {7, -1, None} and next(iter(found)) == 7
+    assert list(found.values()) == sorted(found.values(), reverse=True)
+    assert hot_keys(skewed, "id") == hot_keys(skewed.limit(0), "key") == {}
 
 
 def test_without_hot_keys_a_lookup_reuses_the_partitioning_of_its_table(spark, skewed, capsys):
@@ -178,7 +180,7 @@ def test_effective_changes_take_null_as_equal_to_null(spark):
 def test_z_order_confines_a_value_of_either_key_to_few_files(spark, configure):
     configure({"spark.sql.shuffle.partitions": 64})
     grid = spark.range(300 * 100).select(F.col("id") % 300 + 1, F.floor(F.col("id") / 300) + 1).toDF("x", "y")
-    placed = rows_of(cluster_by(grid, z_order(F.col("x"), 300, F.col("y"), 100)).select("*", F.spark_partition_id()))
+    placed = rows_of(cluster_by(grid, z_order("x", 300, "y", 100)).select("*", F.spark_partition_id()))
     for axis in (0, 1):
         files_per_value = Counter(value for value, _ in {(row[axis], row[2]) for row in placed})
         assert max(files_per_value.values()) <= 20

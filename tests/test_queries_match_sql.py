@@ -41,8 +41,9 @@ def test_a_query_matches_its_sql_without_all_pairs_or_python_rows(comparisons, n
     assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_estimates_models_and_the_refresh_lack_sql():
     assert set(QUERIES) - set(STATED) == {
+        "warehouse_incremental_run",
         "approx_column_profile",
         "approx_customers_by_slice",
         "rfm_scores_approx",

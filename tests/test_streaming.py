@@ -1,5 +1,7 @@
 """Streaming jobs, fed by hand: the stored table must be right after every batch, restart and crash."""
 
+import re
+from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
@@ -13,7 +15,8 @@ from tillmart.plans.bronze.deliveries import QUARANTINE, audit_landed_files, sta
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.gold.queries import fact_order_items
 from tillmart.plans.silver.queries import silver_of
-from tillmart.sources.landed import deliveries
+from tillmart.plans.warehouse.run import Load, Warehouse
+from tillmart.sources.landed import deliveries, order_updates
 from tillmart.sources.layer import Layer
 from tillmart.streaming import loads, measures, monitors
 from tillmart.streaming.sink import LayerSink
@@ -30,7 +33,9 @@ class Inbox:
 
     def drop(self, *rows) -> None:
         self._files += 1
-        write_rows(self._folder / f"{self._files}.parquet", self._table, rows)
+        unseen = self._folder / "_being_written"
+        write_rows(unseen, self._table, rows)
+        unseen.rename(self._folder / f"{self._files}.parquet")
 
 
 @pytest.fixture
@@ -50,9 +55,12 @@ class CrashingLayer(Layer):
         super().__init__(layer.spark, layer.path)
         self._after_publishing = after_publishing
 
-    def publish(self, *versions, notes=None):
-        if self._after_publishing:
-            super().publish(*versions, notes=notes)
+    @contextmanager
+    def transaction(self):
+        with super().transaction():
+            yield
+            if not self._after_publishing:
+                raise OSError("lost the machine")
         raise OSError("lost the machine")
 
 
@@ -84,6 +92,47 @@ def test_a_crashed_append_is_not_doubled(spark, inbox, sink, awkward_dir):
     assert rows_of(sink.layer.read("fact_order_items")) == rows_of(fact_order_items(spark, awkward_dir))
 
 
+def test_lines_follow_a_reassigned_order_and_outlive_a_reload_of_the_star(spark, inbox, tmp_path, like_a_cluster):
+    tables = {"customers": [("a",), ("b",)], "orders": [("o", "a", None, "2018-01-01")], "order_items": [("o", "1")]}
+    landed = write_landed(tmp_path / "landed", **tables, order_updates=[update(1, "o", "b", None, "2018-01-01")])
+    warehouse, lines = Warehouse(spark, str(tmp_path / "warehouse")), inbox("order_items")
+    warehouse.run(Load(landed_dir=landed, stages=["silver", "gold", "snapshot"]))
+    gold = warehouse.layers["gold"]
+    query = loads.append_order_lines(lines.stream, LayerSink(gold, interval="50 milliseconds"))
+    try:
+        for number in "234":
+            if number == "4":
+                warehouse.refresh(order_updates(spark, landed))
+            lines.drop(("o", number))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = [(number, "b") for number in (1, 2, 3, 4)]
+    assert rows_of(gold.read("fact_order_items").select("order_item_id", "customer_id")) == expected
+    warehouse.run(Load(stages=["gold"]))
+    assert rows_of(gold.read("fact_order_items").select("order_item_id", "customer_id")) == expected
+
+
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, inbox, layer, tmp_path, configure, written_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 500})
+    many = [(f"o{number}", f"c{number}", None, "2018-01-01") for number in range(300)]
+    payments = [(row[0], "1", None, None, "5") for row in many]
+    tables = {"customers": [row[1:2] for row in many], "order_payments": payments}
+    silver, orders = silver_of(spark, write_landed(tmp_path / "landed", **tables)), inbox("orders")
+    query = measures.maintain_customer_metrics(orders.stream, silver, LayerSink(layer, interval="50 milliseconds"))
+    try:
+        for batch in (many[1:], many[:1]):
+            written_plans.clear()
+            orders.drop(*batch)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    scans = re.findall(r"Location: .*/(index|owners_by_order|orders_by_customer)\b.*\n(.*)", "".join(written_plans))
+    assert {table for table, _ in scans} == {"index", "owners_by_order", "orders_by_customer"}
+    assert all(re.match(r"PartitionFilters: .*\(key_bucket#\w+ = \d\)", pruning) for _, pruning in scans)
+    assert rows_of(layer.read(measures.CUSTOMER_METRICS).groupBy("monetary_value").count()) == [(5, 300)]
+
+
 def test_an_older_update_never_overwrites_a_newer_one(inbox, sink):
     log = inbox("order_updates")
 

@@ -83,7 +83,7 @@ def test_a_load_stopped_inside_gold_is_finished_from_stored_state(spark, small_d
     with pytest.raises(TableNotLoaded):
         warehouse.layers["gold"].read("dim_customer")
     with pytest.raises(RuntimeError, match="resume"):
-        warehouse.apply_order_updates(order_updates(spark, small_dir))
+        warehouse.refresh(order_updates(spark, small_dir))
 
     warehouse.resume()
     assert warehouse.layers["silver"].versions() == silver

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.catalog import all_queries
 from tillmart.frames import small_frame
 from tillmart.operators.constraints import ConstraintViolation
+from tillmart.plans.bronze.deliveries import seen_files
 from tillmart.plans.bronze.load import extract_paths
+from tillmart.plans.reports.dashboard import CONTROL_COLUMNS
 from tillmart.plans.warehouse.run import STAGES, Load, Warehouse
 from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS, ORDER_UPDATES_SCHEMA
 from tillmart.session import build_session
@@ -48,17 +50,22 @@ def status(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply an order change log to a loaded warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.apply_order_updates(spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(args.log))
+    warehouse.refresh(updates=spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(args.log))
     return warehouse.segment_totals()
 
 
 def deliver(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply later CSV files of customers, payments and reviews to a loaded warehouse."""
     warehouse = Warehouse(spark, args.warehouse)
-    warehouse.apply_deliveries(inbox_files(spark, args.inbox))
+    warehouse.refresh(files=inbox_files(spark, args.inbox, seen_files(warehouse.layers["bronze"])))
     return warehouse.segment_totals()
 
 
+def report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer one of the dashboard's reports from the stored star and snapshot."""
+    return Warehouse(spark, args.warehouse).report(args.name, args.exclude_canceled)
+
+
 def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the stored tables in Spark's catalog, named like gold.fact_orders, for dashboard tools."""
     views = Warehouse(spark, args.warehouse).register_schemas(args.prefix)
@@ -67,12 +74,8 @@ def register(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def tidy(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compact the tables that many loads have built up, and list the folders that are no longer in use."""
-    layers = Warehouse(spark, args.warehouse).layers.values()
-    for layer in layers:
-        for table, version in layer.versions().items():
-            if len(version.load_folders()) >= args.loads:
-                layer.compact(table)
-    return small_frame(spark, [[path] for layer in layers for path in layer.superseded_paths()], "unused_path string")
+    unused = Warehouse(spark, args.warehouse).tidy(args.loads)
+    return small_frame(spark, [[path] for path in unused], "unused_path string")
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -134,6 +137,9 @@ def _parser() -> argparse.ArgumentParser:
     command(status)
     command(update).add_argument("log", help="the change log, in Parquet")
     command(deliver).add_argument("inbox", help=f"a folder of subfolders of CSV files: {', '.join(DELIVERED_DATASETS)}")
+    named_report = command(report)
+    named_report.add_argument("name", choices=list(CONTROL_COLUMNS))
+    named_report.add_argument("--exclude-canceled", action="store_true", help="leave out canceled orders")
     command(register).add_argument("--prefix", default="", help="put this before the name of each schema")
     command(tidy).add_argument("--loads", type=int, default=8, help="compact tables of this many loads (default: 8)")
     command(sql).add_argument("statement")

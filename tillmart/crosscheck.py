@@ -56,8 +56,8 @@ def _spell_out(call: re.Match) -> str:
 
 
 def stated_results(*more_folders: Path) -> Mapping[str, str]:
-    """The text of every ``.sql`` file by its name."""
-    return ChainMap(*map(_statements, (Path(__file__).parent, *more_folders)))
+    """The text of every ``.sql`` file by its name. One in ``more_folders`` takes the place of the library's."""
+    return ChainMap(*map(_statements, (*more_folders, Path(__file__).parent)))
 
 
 def expected_sql(name: str, *more_folders: Path) -> str:

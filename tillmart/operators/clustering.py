@@ -2,29 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.functions.arithmetic import or_zero, whole_quotient
+_GRID_BITS, _CURVE_BITS = 20, 30
 
-_GRID_BITS = 20
 
+def cluster_by(rows: DataFrame, *order_by: str) -> DataFrame:
+    """Give each output file its own sorted range of SQL expressions; a very frequent value spans several files."""
+    places = {f"_place{number}": F.expr(each) for number, each in enumerate(order_by) if each not in rows.columns}
+    order = [each if each in rows.columns else f"_place{number}" for number, each in enumerate(order_by)]
+    ranged = rows.withColumns({**places, "_origin": F.spark_partition_id()}).repartitionByRange(*order, "_origin")
+    return ranged.sortWithinPartitions(*order).select(rows.columns)
 
-def cluster_by(rows: DataFrame, *order_by: Column | str) -> DataFrame:
-    """Give each output file its own sorted range; a very frequent value spans several files."""
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*order_by, "_origin")
-    return ranged.drop("_origin").sortWithinPartitions(*order_by)
 
+def z_order(first: str, first_max: int, second: str, second_max: int) -> str:
+    """SQL for the place of two dense keys on a Z-shaped curve through their grid, with null as 0.
 
-def z_order(first: Column, first_max: int, second: Column, second_max: int) -> Column:
-    """The place of two dense keys on a Z-shaped curve through their grid, with null as 0.
-
-    If F files are cut along it, a value of either key lies in about the square root of F of them.
+    If F files are cut along it, a value of either key lies in about the square root of F of them. The curve goes
+    on beyond the grid, so it still serves when the keys have grown a thousandfold.
     """
 
-    def spaced_bits(key: Column, greatest: int) -> Column:
-        cell = whole_quotient(or_zero(key).cast("bigint") * 2**_GRID_BITS, greatest + 1)
+    def spaced_bits(key: str, greatest: int) -> str:
+        cell = f"least(bigint(coalesce({key}, 0)) * {2**_GRID_BITS} DIV {greatest + 1}, {2**_CURVE_BITS - 1})"
         # Binary digits read in base 4 leave a free bit above each of them.
-        return F.conv(F.bin(cell), 4, 10).cast("bigint")
+        return f"bigint(conv(bin({cell}), 4, 10))"
 
-    return spaced_bits(first, first_max) * 2 + spaced_bits(second, second_max)
+    return f"{spaced_bits(first, first_max)} * 2 + {spaced_bits(second, second_max)}"

@@ -6,14 +6,16 @@ with a reason, and the rest is landed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.csv import field_columns, field_value, first_record, split_fields, split_records
-from tillmart.operators.aggregates import named, stack, stack_labeled
+from tillmart.operators.aggregates import named, stack_labeled
 from tillmart.operators.joins import lookup
 from tillmart.plans.bronze.load import text_volume
 from tillmart.schemas import DELIVERED_DATASETS, EXTRACTS
@@ -21,8 +23,13 @@ from tillmart.session import in_parallel
 from tillmart.sources.layer import Layer, Version
 from tillmart.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "quarantine"
+SEEN_FILES = "delivered_files"
 LARGE_FILE_BYTES = 4 * 2**20
+_SEEN_SCHEMA = "file_name string, arrived_at timestamp_ntz, file_bytes bigint, digest string, file_problem string"
+_NAME_IS_TAKEN = "name_is_taken"
 
 
 def landing_table(dataset: str) -> str:
@@ -41,6 +48,8 @@ def _with_header_check(files: DataFrame) -> DataFrame:
         .when(F.size(F.array_compact("names")) == 0, "no header")
         .when(F.col("names") != F.col("expected"), "wrong header")
     )
+    if _NAME_IS_TAKEN in files.columns:
+        problem = problem.when(F.col(_NAME_IS_TAKEN), "another file landed under this name")
     return named.select(*files.columns, problem.alias("file_problem"), F.size("names").alias("header_fields"))
 
 
@@ -103,17 +112,28 @@ def stage_deliveries(files: DataFrame, bronze: Layer, datasets: Sequence[str] =
     return in_parallel(bronze.spark, lambda table: bronze.stage_append(table, additions[table]), additions)
 
 
+def seen_files(bronze: Layer) -> DataFrame:
+    """The record of every file that was offered: what tells it from other files, and why it was refused, if so."""
+    return bronze.open(replace(bronze.version(SEEN_FILES), schema=_SEEN_SCHEMA))
+
+
 def land_new_files(files: DataFrame, bronze: Layer) -> Tables:
-    """Land the files whose names the layer has not seen. Per dataset, return all landed rows of the ids they name.
+    """Land the files that are new to the layer. Per dataset, return all landed rows of the ids that ``files`` name.
 
     Rows of earlier calls are among those, so a file that comes out of order can be told from a newer one.
+
+    A name lands once. Other content under a landed name is quarantined, while a refused file may come again,
+    corrected, under its name. A file that was seen before, or whose text is null because it was, adds nothing.
     """
-    stored = [table for table in (*map(landing_table, DELIVERED_DATASETS), QUARANTINE) if bronze.version(table).load]
-    unseen = files
-    if stored:
-        seen = stack(bronze.read(table).select("file_name") for table in stored).distinct()
-        unseen = files.join(seen, "file_name", "left_anti")
-    bronze.publish(*stage_deliveries(unseen, bronze))
+    seen = seen_files(bronze)
+    landed = seen.where(F.isnull("file_problem")).select("file_name", F.lit(True).alias(_NAME_IS_TAKEN))
+    described = files.where(F.isnotnull("file_text")).withColumn("digest", F.sha2("file_text", 256))
+    unseen = materialize(described.join(seen, ["file_name", "digest"], "left_anti").join(landed, "file_name", "left"))
+    checked = _with_header_check(unseen).withColumn("file_bytes", F.octet_length("file_text").cast("bigint"))
+    record = materialize(checked.select(seen.columns))
+    for problem, count in record.dropna(subset="file_problem").groupBy("file_problem").count().collect():
+        log.warning("%d delivered files were quarantined: %s", count, problem)
+    bronze.publish(*stage_deliveries(unseen, bronze), bronze.stage_append(SEEN_FILES, record))
 
     def concerned(dataset: str) -> DataFrame:
         landed, first_id = bronze.read(landing_table(dataset)), EXTRACTS[dataset].key[0]

@@ -21,7 +21,7 @@ ORDER_DATE_KEYS = {
     "delivered_customer_date_key": "order_delivered_customer_date",
     "estimated_delivery_date_key": "order_estimated_delivery_date",
 }
-_LOOKUP_IDS = {
+LOOKUP_IDS = {
     "dim_customer": "customer_id",
     "dim_seller": "seller_id",
     "dim_product": "product_id",
@@ -44,9 +44,15 @@ def describe_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(derived).drop("shipping_limit_date")
 
 
+def key_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Of a table in ``LOOKUP_IDS``, the ids and the surrogate key that facts take from it."""
+    entity = "customer" if table == "fact_orders" else table.removeprefix("dim_")
+    return rows.select(*dict.fromkeys([LOOKUP_IDS[table], f"{entity}_id", f"{entity}_key"]))
+
+
 def star_for_batch(star: Tables, batch: DataFrame) -> Tables:
     """The tables that facts look their keys up in, cut down to the rows that a written batch refers to."""
-    return Tables(_LOOKUP_IDS, lambda name: narrowed_to(star[name], batch, _LOOKUP_IDS[name]))
+    return Tables(LOOKUP_IDS, lambda name: narrowed_to(star[name], batch, LOOKUP_IDS[name]))
 
 
 def fact_orders(orders: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
+from tillmart.functions.arithmetic import MONEY_TOTAL, total
 from tillmart.functions.dates import date_literal, month_of_key
 from tillmart.operators.aggregates import stack_labeled
-from tillmart.operators.clustering import cluster_by, z_order
+from tillmart.operators.clustering import z_order
 from tillmart.session import in_parallel
 
 MONTH = "purchase_month"
+ORDER_LAYOUT = (MONTH, "customer_key")
 
 
 def with_month(order_fact: DataFrame) -> DataFrame:
@@ -25,16 +27,9 @@ def with_month(order_fact: DataFrame) -> DataFrame:
     return order_fact.withColumn(MONTH, month_of_key(F.col("purchase_date_key")))
 
 
-def cluster_orders(order_fact: DataFrame) -> DataFrame:
-    """The order fact, ready to be written partitioned by ``purchase_month``."""
-    return cluster_by(with_month(order_fact), MONTH, "customer_key")
-
-
-def cluster_lines(line_fact: DataFrame, star: Tables) -> DataFrame:
-    """The line fact in files that each cover a narrow range of customers and of products."""
-    customers, products = star["dim_customer"].count(), star["dim_product"].count()
-    place = z_order(F.col("customer_key"), customers, F.col("product_key"), products)
-    return cluster_by(line_fact.withColumn("_place", place), "_place").drop("_place")
+def line_layout(star: Tables) -> list[str]:
+    """The order in which each file of the line fact covers a narrow range of customers and of products."""
+    return [z_order("customer_key", star["dim_customer"].count(), "product_key", star["dim_product"].count())]
 
 
 def orders_in_month(star: Tables, month: date | None) -> DataFrame:
@@ -55,7 +50,7 @@ def _busiest(fact: DataFrame, business_id: str) -> str | None:
 
 
 def probe_lookups(star: Tables) -> DataFrame:
-    """Count what each kind of lookup finds for its most demanding value, beside the size of both facts."""
+    """The rows and the amount that each kind of lookup finds for its most demanding value, and in all."""
     orders, lines = star["fact_orders"], star["fact_order_items"]
     finders = [
         lambda: orders.agg(F.max(MONTH)).first()[0],
@@ -71,8 +66,9 @@ def probe_lookups(star: Tables) -> DataFrame:
         "lines_by_customer": (customer, rows_of(star, "fact_order_items", "customer", customer)),
         "lines_by_product": (product, rows_of(star, "fact_order_items", "product", product)),
     }
-    counts = {
-        name: rows.agg(F.lit(value).cast("string").alias("lookup_value"), F.count("*").alias("row_count"))
-        for name, (value, rows) in lookups.items()
-    }
-    return stack_labeled(counts, "lookup_name")
+
+    def findings(value: str | None, rows: DataFrame) -> DataFrame:
+        amount = total("line_total") if "line_total" in rows.columns else F.lit(None).cast(MONEY_TOTAL)
+        return rows.agg(F.lit(value).cast("string"), F.count("*"), amount).toDF("lookup_value", "row_count", "amount")
+
+    return stack_labeled({name: findings(*each) for name, each in lookups.items()}, "lookup_name")

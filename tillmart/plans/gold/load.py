@@ -1,4 +1,8 @@
-"""Storing the star schema. Its tables are published together, because every load deals new keys."""
+"""Storing the star schema.
+
+Every load deals new keys. So its tables are published together, and the snapshot, which holds the old keys, is
+withdrawn in the same step.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.constraints import Inspection, enforce_foreign_keys, inspect
 from tillmart.plans.gold import layout
 from tillmart.plans.gold.star import BUILD_ORDER, build_table
-from tillmart.schemas import STAR, Table
+from tillmart.schemas import SNAPSHOT, STAR, Table
 from tillmart.session import job_pool
 from tillmart.sources.layer import Layer, Version
 
@@ -38,9 +42,9 @@ def _stage_star(
     def stage(name: str) -> Version:
         rows = build_table(name, silver, star)
         if clustered and name == "fact_orders":
-            return gold.stage(name, layout.cluster_orders(rows), partition_by=layout.MONTH)
+            return gold.stage(name, layout.with_month(rows), layout.MONTH, layout.ORDER_LAYOUT)
         if clustered and name == "fact_order_items":
-            return gold.stage(name, layout.cluster_lines(rows, star))
+            return gold.stage(name, rows, order_by=layout.line_layout(star))
         return gold.stage(name, rows)
 
     for name in sorted(only, key=BUILD_ORDER.index):
@@ -52,7 +56,7 @@ def store_star(silver: Tables, gold: Layer, only: Collection[str] = tuple(STAR),
     """Store star tables without checking them, and return them."""
     with job_pool(gold.spark) as start:
         staged, star = _stage_star(silver, gold, only, clustered, start)
-    gold.publish(*[version.result() for version in staged])
+    gold.publish(*[version.result() for version in staged], withdraw=[SNAPSHOT.name])
     return star
 
 
@@ -74,7 +78,7 @@ def load_gold(silver: Tables, gold: Layer, clustered: bool = False) -> DataFrame
     for name, reason in breaches.items():
         log.warning("%s breaks its declaration: %s", name, reason)
     enforce_foreign_keys(star, STAR.values(), inspections)
-    gold.publish(*[version.result() for version in staged], notes={"breaches": breaches})
+    gold.publish(*[version.result() for version in staged], notes={"breaches": breaches}, withdraw=[SNAPSHOT.name])
     return audit_star(star)
 
 

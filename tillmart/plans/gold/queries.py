@@ -1,4 +1,4 @@
-"""The star schema, built from a folder of landed raw tables."""
+"""The star schema: as a warehouse has stored it, or built from a folder of landed raw tables."""
 
 from __future__ import annotations
 
@@ -14,14 +14,20 @@ from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.layer import Layer
 
 
+def stored_star(spark: SparkSession, data_dir: str) -> Tables | None:
+    """The gold tables of the warehouse in the folder, if it is one and has loaded them."""
+    gold = Layer.of_warehouse(spark, data_dir, "gold")
+    return gold.tables() if gold.versions() else None
+
+
 def star_of(spark: SparkSession, data_dir: str) -> Tables:
-    """The star schema over a folder of landed tables; nothing is stored."""
-    return star_tables(silver_of(spark, data_dir))
+    """The stored star, or else plans for it over the typed tables."""
+    return stored_star(spark, data_dir) or star_tables(silver_of(spark, data_dir))
 
 
 def unresolved_star_of(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> Tables:
-    """The unresolved star over the lean typed tables; those named in ``whole`` keep all their columns."""
-    return unresolved_star(lean_silver_of(spark, data_dir, whole))
+    """The stored star, or else the unresolved one over the lean typed tables, of which ``whole`` keep all columns."""
+    return stored_star(spark, data_dir) or unresolved_star(lean_silver_of(spark, data_dir, whole))
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +74,4 @@ def write_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order and line facts laid out for lookups, and try each kind of lookup on them."""
     tables = ("dim_customer", "dim_seller", "dim_product", "fact_orders", "fact_order_items")
     gold = Layer.temporary(spark, "gold")
-    return probe_lookups(load.store_star(silver_of(spark, data_dir), gold, tables, clustered=True))
+    return probe_lookups(load.store_star(silver_of(spark, data_dir), gold, tables, clustered=True)).drop("amount")

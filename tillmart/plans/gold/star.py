@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
+from tillmart.operators.joins import lookup
 from tillmart.plans.gold import dimensions, facts
 from tillmart.schemas import STAR
 
@@ -46,6 +48,20 @@ def is_resolved(star: Tables) -> bool:
     return "customer_id" in star["fact_payments"].columns
 
 
+def without_canceled(star: Tables) -> Tables:
+    """The star for reports that leave out canceled orders. Lines and payments of unknown orders stay."""
+
+    def table(name: str) -> DataFrame:
+        if name == "fact_orders":
+            return star[name].where(~F.col("is_canceled"))
+        if name not in _FACTS:
+            return star[name]
+        canceled = star["fact_orders"].where("is_canceled").select("order_id")
+        return lookup(star[name], canceled, "order_id", "left_anti", star.source(name))
+
+    return Tables(star, table, star.source)
+
+
 def unresolved_star(silver: Tables) -> Tables:
     """The dimensions, and the facts with their ids as the source gave them and without surrogate keys.
 

@@ -12,28 +12,34 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.operators.joins import lookup
 from tillmart.plans.incremental.customers import update_dimension
+from tillmart.plans.incremental.payments import merge_payments
 from tillmart.plans.incremental.star import StarUpdate, apply_changes
-from tillmart.plans.incremental.typed import latest_delivered, merge_payments, upsert
+from tillmart.plans.incremental.typed import latest_delivered, upsert
 from tillmart.schemas import DELIVERED_DATASETS
 from tillmart.session import in_parallel
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
 
-def apply_deliveries(delivered: Tables, silver: Layer, gold: Layer) -> StarUpdate:
-    """Merge the raw rows of each delivered dataset into the stored layers."""
+def apply_deliveries(delivered: Tables, silver: Layer, gold: Layer, orders: DataFrame | None = None) -> StarUpdate:
+    """Merge the raw rows of each delivered dataset into the stored layers.
+
+    Changed ``orders`` that the typed layer already holds reach the star in the same pass, so it is scored once.
+    """
 
     def merge(dataset: str) -> DataFrame:
-        offered = materialize(latest_delivered(delivered[dataset], dataset))
         if dataset == "order_payments":
-            return merge_payments(offered, silver)
+            return merge_payments(delivered[dataset], silver)
+        offered = materialize(latest_delivered(delivered[dataset], dataset))
         upsert(offered, dataset, silver)
         return offered
 
     merged = dict(zip(DELIVERED_DATASETS, in_parallel(silver.spark, merge, DELIVERED_DATASETS)))
     update_dimension(merged["customers"], gold)
-    claimed = materialize(_orders_awaiting(merged["customers"], silver, gold))
-    return apply_changes(claimed, gold, payments=merged["order_payments"])
+    changed = _orders_awaiting(merged["customers"], silver, gold)
+    if orders is not None:
+        changed = changed.unionByName(orders).distinct()
+    return apply_changes(materialize(changed), gold, payments=merged["order_payments"])
 
 
 def _orders_awaiting(customers: DataFrame, silver: Layer, gold: Layer) -> DataFrame:

@@ -1,12 +1,2 @@
-WITH sent(file_name, order_id, number, kind, installments, amount) AS (
-    SELECT file_name, f[1], f[2], f[3], f[4], f[5]
-    FROM (SELECT file_name, unnest(accepted) AS f FROM delivered_records WHERE dataset = 'order_payments')
-), offered AS (
-    SELECT order_id, $int(number) AS payment_sequential, $text(kind), $int(installments), $money(amount)
-    FROM sent JOIN csv_drops USING (file_name)
-    WHERE order_id IS NOT NULL AND payment_sequential IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential
-                               ORDER BY arrived_at DESC, file_name DESC, number, kind, installments, amount) = 1
-)
-SELECT * FROM silver_order_payments ANTI JOIN offered USING (order_id, payment_sequential)
-UNION ALL SELECT * FROM offered
+SELECT * FROM silver_order_payments ANTI JOIN offered_payments USING (order_id, payment_sequential)
+UNION ALL SELECT DISTINCT * EXCLUDE (arrived_at, file_name, is_last) FROM offered_payments WHERE is_last

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillmart.operators.changes import label_changes
 from tillmart.plans.bronze.deliveries import land_dataset, land_new_files
 from tillmart.plans.gold.load import audit_star, store_star
 from tillmart.plans.incremental.customers import merge_customers
 from tillmart.plans.incremental.deliveries import apply_deliveries
+from tillmart.plans.incremental.history import HISTORY, extend_history, start_history
 from tillmart.plans.incremental.orders import upsert_orders
+from tillmart.plans.incremental.payments import merge_payments
 from tillmart.plans.incremental.star import apply_order_updates
-from tillmart.plans.incremental.typed import latest_delivered, merge_payments, upsert
+from tillmart.plans.incremental.typed import latest_delivered, upsert
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
-from tillmart.schemas import DELIVERED_DATASETS
+from tillmart.schemas import DELIVERED_DATASETS, PAYMENT_LEDGER
 from tillmart.session import in_parallel
 from tillmart.sources.landed import deliveries, order_updates
 from tillmart.sources.layer import Layer
@@ -38,14 +41,31 @@ def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_changes(silver.read("orders"), changes, "order_id")
 
 
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each order with its period, kept from the change log in three batches by day of arrival."""
+    layer, updates = Layer.temporary(spark, "silver"), order_updates(spark, data_dir)
+    start_history(silver_of(spark, data_dir)["orders"], layer)
+    day = F.unix_date(F.col("received_at").cast("date"))
+    first, second = updates.agg(F.percentile_approx(day, [1 / 3, 2 / 3])).first()[0] or (0, 0)
+    for batch in (day <= first, (day > first) & (day <= second), day > second):
+        extend_history(updates.where(batch), layer)
+    return layer.read(HISTORY)
+
+
 def payments_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered payment files into the stored typed payments, never counting one sent again twice."""
     silver = _stored_silver(spark, data_dir, "order_payments")
-    offered = latest_delivered(_delivered(spark, data_dir, "order_payments"), "order_payments")
-    merge_payments(materialize(offered), silver)
+    merge_payments(_delivered(spark, data_dir, "order_payments"), silver)
     return silver.read("order_payments")
 
 
+def payment_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each delivered payment, and whether it was kept, a copy, or displaced by a later file."""
+    silver = _stored_silver(spark, data_dir, "order_payments")
+    merge_payments(_delivered(spark, data_dir, "order_payments"), silver)
+    return silver.read(PAYMENT_LEDGER)
+
+
 def reviews_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered review files into the stored typed reviews, and show what happened to each review."""
     silver = _stored_silver(spark, data_dir, "order_reviews")

@@ -17,7 +17,7 @@ from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.joins import attach_scalars, lookup
 from tillmart.plans.gold.dimensions import dim_date, purchase_span
 from tillmart.plans.gold.facts import fact_orders, fact_payments, star_for_batch
-from tillmart.plans.gold.layout import MONTH, cluster_orders, with_month
+from tillmart.plans.gold.layout import MONTH, with_month
 from tillmart.plans.incremental.orders import latest_orders
 from tillmart.plans.segmentation.metrics import METRICS, as_of
 from tillmart.plans.segmentation.snapshot import keyed_totals, stage_snapshot
@@ -152,7 +152,7 @@ def _stage_order_fact(changes: OrderChanges, gold: Layer) -> Version:
     months = [row[MONTH] for row in changes.touched(MONTH).collect()]
     is_touched = F.col(MONTH).isin([date_literal(month) for month in months]) | (F.isnull(MONTH) & (None in months))
     unchanged = gold.read("fact_orders").where(is_touched).join(changes.new, "order_id", "left_anti")
-    return gold.stage_partitions("fact_orders", cluster_orders(unchanged.unionByName(changes.new)), MONTH, months)
+    return gold.stage_partitions("fact_orders", unchanged.unionByName(changes.new), MONTH, months)
 
 
 def _updated_totals(affected: DataFrame, star: Tables) -> DataFrame:

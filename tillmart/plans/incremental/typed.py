@@ -7,20 +7,20 @@ from pyspark.sql import functions as F
 
 from tillmart.operators.changes import CHANGE_KIND, effective_changes
 from tillmart.operators.dedupe import dedupe_by_key, latest_by_key
-from tillmart.operators.joins import lookup
 from tillmart.plans.silver.tables import convert, has_usable_key
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
-_FILE = ["arrived_at", "file_name"]
+# What tells delivered files apart, in the order that decides which is the later one.
+FILE = ["arrived_at", "file_name"]
 
 
 def latest_delivered(delivered: DataFrame, dataset: str) -> DataFrame:
     """One typed row per delivered key, from the last file that has it."""
     table = EXTRACTS[dataset]
     keyed = delivered.where(has_usable_key(table)).withColumn("_key", F.struct(*table.key_from_raw()))
-    return convert(latest_by_key(dedupe_by_key(keyed, ["_key", *_FILE]), ["_key"], _FILE), table)
+    return convert(latest_by_key(dedupe_by_key(keyed, ["_key", *FILE]), ["_key"], FILE), table)
 
 
 def upsert(offered: DataFrame, table: str, silver: Layer) -> DataFrame:
@@ -29,17 +29,3 @@ def upsert(offered: DataFrame, table: str, silver: Layer) -> DataFrame:
     changes = materialize(effective_changes(silver.read(table), offered, key))
     silver.publish(silver.stage_changes(table, changes.drop(CHANGE_KIND), key))
     return changes
-
-
-def merge_payments(offered: DataFrame, silver: Layer) -> DataFrame:
-    """Merge a written table of payments, and return all payments of the orders that it names.
-
-    A payment that is sent again takes the place of the stored ones with its order and sequence number, so that
-    its money is never counted twice.
-    """
-    stored, key = silver.read("order_payments"), F.struct(*EXTRACTS["order_payments"].key).alias("_key")
-    of_same_orders = lookup(stored, offered.select("order_id").distinct(), "order_id", "inner", source=stored)
-    not_sent_again = lookup(of_same_orders.select("*", key), offered.select(key), "_key", "left_anti")
-    merged = materialize(offered.unionByName(not_sent_again.drop("_key")))
-    silver.publish(silver.stage_changes("order_payments", merged, "order_id", key_is_unique=False))
-    return merged

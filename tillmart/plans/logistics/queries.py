@@ -23,7 +23,7 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return sellers.scorecard(lean_silver_of(spark, data_dir, whole=["orders"]))
 
 
-def seller_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each seller's median and tail delivery times."""
     return sellers.delivery_percentiles(silver_of(spark, data_dir))
 

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.models.clusters import cluster_customers
 from tillmart.plans.models.delivery_time import evaluate_delivery_days, predict_delivery_days
 from tillmart.plans.models.learning import publish_predictions
 from tillmart.plans.models.recommendations import evaluate_recommendations, recommend_categories
 from tillmart.plans.models.repurchase import evaluate_churn, evaluate_value, predict_churn, predict_value
-from tillmart.plans.segmentation.scoring import customer_segments
+from tillmart.plans.segmentation.queries import segments_of
 from tillmart.plans.silver.queries import lean_silver_of, silver_of
 from tillmart.sources.layer import Layer
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six customer groups learned from recency, frequency and monetary value, beside the segments."""
-    return cluster_customers(customer_segments(unresolved_star_of(spark, data_dir)))
+    return cluster_customers(segments_of(spark, data_dir))
 
 
 def churn_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillmart.frames import Tables
-from tillmart.functions.arithmetic import total
+from tillmart.functions.arithmetic import MONEY_TOTAL, total
 from tillmart.operators.aggregates import stack_labeled
 from tillmart.plans.reports.measures import measures, overview
 from tillmart.plans.reports.segments import category_matrix, target_list
@@ -41,19 +45,34 @@ def segment_table(by_segment: DataFrame) -> DataFrame:
     return by_segment.select("segment_name", "customers", "orders", "revenue", "aov", "revenue_per_customer")
 
 
+def dashboard_reports(star: Tables, snapshot: DataFrame, by_segment: Callable[[], DataFrame] | None = None) -> Tables:
+    """The six reports by name. ``by_segment`` may supply :func:`segment_measures` that are already computed."""
+    by_segment = by_segment or partial(segment_measures, star, snapshot)
+    builders = {
+        "report_overview": lambda: overview(star),
+        "report_revenue_by_segment": lambda: revenue_by_segment(by_segment()),
+        "report_segment_table": lambda: segment_table(by_segment()),
+        "segment_distribution": lambda: distribution(snapshot),
+        "report_category_by_segment": lambda: category_matrix(star, snapshot),
+        "report_at_risk_list": lambda: target_list(star, snapshot),
+    }
+    return Tables(builders, lambda name: builders[name]())
+
+
+def as_cells(report: DataFrame) -> DataFrame:
+    """A report with one row per number. The ``row_label`` is its first column, unless that is a number too."""
+    numbers = [column.name for column in report.schema if isinstance(column.dataType, NumericType)]
+    label = F.lit(None).cast("string") if report.columns[0] in numbers else F.col(report.columns[0])
+    uniform = report.select(label.alias("row_label"), *[F.col(name).cast(MONEY_TOTAL) for name in numbers])
+    return uniform.unpivot("row_label", numbers, "measure_name", "measure_value")
+
+
 def refresh_dashboard(star: Tables, snapshot: DataFrame, reports: Layer) -> DataFrame:
     """Replace the six tables at once, all from one state of star and snapshot, and return their audit."""
     with job_pool(reports.spark) as start:
         by_segment = start(lambda: materialize(segment_measures(star, snapshot)))
-        builders = {
-            "report_overview": lambda: overview(star),
-            "report_revenue_by_segment": lambda: revenue_by_segment(by_segment.result()),
-            "report_segment_table": lambda: segment_table(by_segment.result()),
-            "segment_distribution": lambda: distribution(snapshot),
-            "report_category_by_segment": lambda: category_matrix(star, snapshot),
-            "report_at_risk_list": lambda: target_list(star, snapshot),
-        }
-        staged = [start(lambda name: reports.stage(name, builders[name]()), name) for name in builders]
+        planned = dashboard_reports(star, snapshot, by_segment.result)
+        staged = [start(lambda name: reports.stage(name, planned[name]), name) for name in planned]
     reports.publish(*[version.result() for version in staged])
     return audit_dashboard(reports.tables())
 

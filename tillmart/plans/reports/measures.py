@@ -3,6 +3,8 @@
 ``revenue`` is the sum of payments and ``item_revenue`` that of lines with freight. ``orders`` counts orders and
 ``customers`` the known customers who placed them. ``aov`` and ``revenue_per_customer`` divide the revenue by
 those two. Rows that a slicer cannot place fall under null, so slices always add up to the total.
+
+For measures that leave out canceled orders, pass :func:`tillmart.plans.gold.star.without_canceled` of the star.
 """
 
 from __future__ import annotations
@@ -14,14 +16,30 @@ from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import money_per, or_zero, total
-from tillmart.functions.dates import date_of_key, month_of_key
+from tillmart.functions.dates import calendar_parts, date_of_key
 from tillmart.operators.aggregates import side_by_side, stack
+from tillmart.operators.joins import lookup
 from tillmart.plans.gold.amounts import amounts_per_order
 from tillmart.plans.gold.star import is_resolved
+from tillmart.schemas import STAR
 
 MEASURES = ["revenue", "orders", "customers", "aov", "revenue_per_customer", "item_revenue"]
-ORDER_SLICERS = {"purchase_date": date_of_key, "purchase_month": month_of_key}
-CUSTOMER_SLICERS = ("customer_state", "segment_name")
+CALENDAR_SLICERS = ("purchase_date", "purchase_month", *STAR["dim_date"].columns[2:])
+CUSTOMER_SLICERS = ("customer_state", "customer_city", "segment_name")
+SELLER_SLICERS = ("seller_id", "seller_city", "seller_state")
+
+
+def _periods(names: Sequence[str]) -> list[Column]:
+    """The calendar's attributes follow from the date key, so no fact has to be joined to it."""
+    day = date_of_key(F.col("purchase_date_key"))
+    periods = {"purchase_date": day, "purchase_month": F.trunc(day, "month")}
+    return [(periods[name] if name in periods else calendar_parts(day)[name]).alias(name) for name in names]
+
+
+def _places(names: Sequence[str]) -> list[Column]:
+    """Cities and states are spelt in any case, so they are compared in one."""
+    cases = {"city": F.lower, "state": F.upper}
+    return [fold(name).alias(name) for name in names for kind, fold in cases.items() if name.endswith(kind)]
 
 
 def _additive() -> list[Column]:
@@ -65,16 +83,15 @@ def _per_customer(
 
     Rows are summed per customer before they meet the customers, so the join has no hot key.
     """
-    if unknown := set(by) - {*ORDER_SLICERS, *CUSTOMER_SLICERS}:
+    if unknown := set(by) - {*CALENDAR_SLICERS, *CUSTOMER_SLICERS}:
         raise ValueError(f"cannot slice by {sorted(unknown)}")
-    states = [F.upper("customer_state").alias("customer_state")] if "customer_state" in by else []
-    customers = star["dim_customer"].select("customer_id", *states, F.lit(1).alias("customers"))
+    customers = star["dim_customer"].select("customer_id", *_places(by), F.lit(1).alias("customers"))
     if "segment_name" in by:
         if snapshot is None:
             raise ValueError("slicing by segment_name needs a snapshot")
         customers = customers.join(snapshot.select("customer_id", "segment_name"), "customer_id", "left")
 
-    periods = [ORDER_SLICERS[name](F.col("purchase_date_key")).alias(name) for name in by if name in ORDER_SLICERS]
+    periods = _periods([name for name in by if name in CALENDAR_SLICERS])
     if periods or valid_only or not is_resolved(star):
         ledger = _order_ledger(star, valid_only, with_lines)
     else:
@@ -99,6 +116,51 @@ def measures(
     return sliced.select(*by, *[name for name in MEASURES if with_lines or name != "item_revenue"], "payments")
 
 
+def _seller_sales(star: Tables) -> DataFrame:
+    """Item revenue per seller and order, with the ids of seller, order and customer where they are known."""
+    lines = star["fact_order_items"].groupBy("order_id", "seller_id").agg(total("line_total").alias("item_revenue"))
+    orders = star["fact_orders"].select("order_id", "customer_id", F.col("order_id").alias("known_order"))
+    if not is_resolved(star):
+        customers = star["dim_customer"].select("customer_id", F.col("customer_id").alias("known"))
+        orders = lookup(orders, customers, "customer_id", source=star.source("fact_orders"))
+        orders = orders.withColumn("customer_id", F.col("known"))
+    sellers = star["dim_seller"].select("seller_id", *_places(SELLER_SLICERS), F.col("seller_id").alias("known_seller"))
+    for table, key in ((orders, "order_id"), (sellers, "seller_id")):
+        lines = lookup(lines, table, key, source=star.source("fact_order_items"))
+    return lines.withColumn("seller_id", F.col("known_seller"))
+
+
+def _seller_sums(sales: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = F.count_distinct("known_order").alias("orders"), F.count_distinct("customer_id").alias("customers")
+    return sales.groupBy(*by).agg(*counts, total("item_revenue").alias("item_revenue"))
+
+
+def seller_measures(star: Tables, by: Sequence[str]) -> DataFrame:
+    """Item revenue by seller slicers, with the orders and customers behind it. Payments belong to no one seller."""
+    if unknown := set(by) - set(SELLER_SLICERS):
+        raise ValueError(f"cannot slice by {sorted(unknown)}")
+    return _seller_sums(_seller_sales(star), by)
+
+
+def measures_by_each(star: Tables, slicers: Sequence[str], snapshot: DataFrame | None = None) -> DataFrame:
+    """The measures by each slicer on its own, as rows of ``slicer`` and ``slice_value``."""
+
+    def sliced(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+        as_text = rows.withColumns({name: F.col(name).cast("string") for name in names})
+        return as_text.unpivot([name for name in rows.columns if name not in names], names, *key)
+
+    key, parts = ["slicer", "slice_value"], []
+    if of_orders := [name for name in slicers if name not in SELLER_SLICERS]:
+        rows = sliced(_per_customer(star, of_orders, snapshot, valid_only=False, with_lines=True), of_orders)
+        per_customer = rows.groupBy("customer_id", "customers", *key).agg(*_additive())
+        sums = per_customer.groupBy(*key).agg(*_additive(), F.count("customers").alias("customers"))
+        parts.append(_with_ratios(sums))
+    if of_sellers := [name for name in slicers if name in SELLER_SLICERS]:
+        parts.append(_seller_sums(sliced(_seller_sales(star), of_sellers), key))
+    result = stack(parts)
+    return result.select(*key, *[name for name in MEASURES if name in result.columns])
+
+
 def overview(star: Tables) -> DataFrame:
     """The measures over everything, for which the facts need not be joined to each other at all."""
     per_customer = star["fact_orders"].groupBy("customer_id").agg(F.count("*").alias("orders"))
@@ -121,7 +183,7 @@ def cube(star: Tables, snapshot: DataFrame) -> DataFrame:
     are counted in their first month only. That makes every measure a sum, and the cube can be taken over
     the finest slices instead of copying each order eight times.
     """
-    slicers = ["purchase_month", *CUSTOMER_SLICERS]
+    slicers = ["purchase_month", "customer_state", "segment_name"]
     is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("purchase_month")) == 1
     rows = _per_customer(star, slicers, snapshot, valid_only=False, with_lines=True)
     rows = rows.withColumn("newcomers", F.when(is_first, F.col("customers")))

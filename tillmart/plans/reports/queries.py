@@ -1,4 +1,4 @@
-"""Measures and reports, run on a folder of landed raw tables."""
+"""Measures and reports, run on a warehouse or on a folder of landed raw tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tillmart.frames import Tables
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.reports import dashboard, measures, segments, trends
-from tillmart.plans.segmentation.scoring import customer_segments
+from tillmart.plans.segmentation.queries import segments_of
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
 from tillmart.sources.layer import Layer
@@ -18,7 +18,7 @@ from tillmart.sources.layer import Layer
 
 def _star_and_segments(spark: SparkSession, data_dir: str, whole: Collection[str] = ()) -> tuple[Tables, DataFrame]:
     star = unresolved_star_of(spark, data_dir, whole)
-    return star, customer_segments(star)
+    return star, segments_of(spark, data_dir, star)
 
 
 def _measure(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -73,6 +73,12 @@ def measures_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return measures.cube(*_star_and_segments(spark, data_dir, whole=["customers"]))
 
 
+def measures_by_slicer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures by year, quarter, weekday, customer city, and seller, seller city and seller state."""
+    slicers = ["year", "quarter", "day_name", "customer_city", *measures.SELLER_SLICERS]
+    return measures.measures_by_each(unresolved_star_of(spark, data_dir, whole=["customers"]), slicers)
+
+
 def measures_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily trend of the measures without canceled orders, with weekly and running revenue."""
     return trends.daily_measures(unresolved_star_of(spark, data_dir))

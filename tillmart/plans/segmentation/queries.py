@@ -1,21 +1,34 @@
-"""Customer segmentation, run on a folder of landed raw tables."""
+"""Customer segmentation, run on a warehouse or on a folder of landed raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.frames import Tables
 from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.segmentation import history, metrics, scoring, summaries
 from tillmart.plans.segmentation.metrics import METRICS
 from tillmart.plans.segmentation.scoring import SCORES, customer_segments
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
+from tillmart.schemas import SNAPSHOT
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
 _PLACING = [*SCORES, "rfm_code", "segment_name"]
 
 
+def best_score_of(spark: SparkSession, data_dir: str) -> int:
+    """The score direction that the warehouse in the folder was loaded with; for landed tables, the default."""
+    return Layer.of_warehouse(spark, data_dir, "gold").notes().get("best_score", 1)
+
+
+def segments_of(spark: SparkSession, data_dir: str, star: Tables | None = None) -> DataFrame:
+    """The snapshot that is stored with the star, or else the same rows scored anew."""
+    star = star or unresolved_star_of(spark, data_dir)
+    return star[SNAPSHOT.name] if SNAPSHOT.name in star else customer_segments(star, best_score_of(spark, data_dir))
+
+
 def rfm_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that recency is measured to: the latest purchase date of any order."""
     return metrics.as_of(unresolved_star_of(spark, data_dir)).toDF("as_of_date")
@@ -37,29 +50,32 @@ def rfm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three metrics beside their exact quintiles."""
-    return customer_segments(unresolved_star_of(spark, data_dir)).select("customer_id", *METRICS, *SCORES)
+    return segments_of(spark, data_dir).select("customer_id", *METRICS, *SCORES)
 
 
 def rfm_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The occupied cells of the score cube: each three-digit code with its segment and size."""
-    segments = customer_segments(unresolved_star_of(spark, data_dir))
+    segments = segments_of(spark, data_dir)
     return segments.groupBy(*_PLACING).agg(F.count("*").alias("customers"))
 
 
 def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's code and segment, the list that a campaign tool imports."""
-    return customer_segments(unresolved_star_of(spark, data_dir)).select("customer_id", "rfm_code", "segment_name")
+    return segments_of(spark, data_dir).select("customer_id", "rfm_code", "segment_name")
 
 
 def rfm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score and label every customer, and store the checked snapshot."""
-    return refresh_snapshot(unresolved_star_of(spark, data_dir), Layer.temporary(spark, "gold"))
+    star = unresolved_star_of(spark, data_dir)
+    if SNAPSHOT.name in star:
+        return star[SNAPSHOT.name]
+    return refresh_snapshot(star, Layer.temporary(spark, "gold"), best_score_of(spark, data_dir))
 
 
 def rfm_snapshot_best_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments with 5 as the best score, beside the segment each customer has by default."""
-    segments = customer_segments(unresolved_star_of(spark, data_dir))
-    default = segments.withColumnRenamed("segment_name", "default_segment")
+    star = unresolved_star_of(spark, data_dir)
+    default = customer_segments(star).withColumnRenamed("segment_name", "default_segment")
     reversed_ = scoring.add_segments(scoring.reverse_scores(default))
     return reversed_.select("customer_id", "snapshot_date", *METRICS, "aov", *_PLACING, "default_segment")
 
@@ -67,7 +83,8 @@ def rfm_snapshot_best_five(spark: SparkSession, data_dir: str) -> DataFrame:
 def rfm_by_person(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments of people, pooling all accounts that share a unique customer id."""
     star = unresolved_star_of(spark, data_dir)
-    people = scoring.segment(metrics.current_metrics(metrics.person_totals(star), star), "customer_unique_id")
+    measured = metrics.current_metrics(metrics.person_totals(star), star)
+    people = scoring.segment(measured, "customer_unique_id", best_score_of(spark, data_dir))
     return people.select("customer_unique_id", "snapshot_date", "accounts", *METRICS, "aov", *_PLACING)
 
 
@@ -75,27 +92,29 @@ def rfm_scores_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segments from approximate quintile cut points, under which equal values always score alike."""
     star = unresolved_star_of(spark, data_dir)
     measured = materialize(metrics.current_metrics(metrics.customer_totals(star), star).select("customer_id", *METRICS))
-    return scoring.add_segments(scoring.add_approximate_scores(measured))
+    scored = scoring.add_approximate_scores(measured)
+    return scoring.add_segments(scored if best_score_of(spark, data_dir) == 1 else scoring.reverse_scores(scored))
 
 
 def rfm_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the snapshots of the last eight quarter ends into one stored table."""
-    return history.backfill_quarters(unresolved_star_of(spark, data_dir), Layer.temporary(spark, "gold"))
+    star, gold = unresolved_star_of(spark, data_dir), Layer.temporary(spark, "gold")
+    return history.backfill_quarters(star, gold, best_score=best_score_of(spark, data_dir))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between segments over the last 90 days."""
-    return history.migration(unresolved_star_of(spark, data_dir))
+    return history.migration(unresolved_star_of(spark, data_dir), best_score=best_score_of(spark, data_dir))
 
 
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of customers in each segment, largest first."""
-    return summaries.distribution(customer_segments(unresolved_star_of(spark, data_dir)))
+    return summaries.distribution(segments_of(spark, data_dir))
 
 
 def rfm_score_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value range of each quintile, and how many customers only the tie-break placed."""
-    return summaries.score_bounds(customer_segments(unresolved_star_of(spark, data_dir)))
+    return summaries.score_bounds(segments_of(spark, data_dir))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

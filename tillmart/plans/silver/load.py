@@ -11,7 +11,7 @@ from tillmart.frames import Tables, small_frame
 from tillmart.operators.aggregates import stack_labeled
 from tillmart.operators.constraints import REPEATED_KEY, Inspection, inspect
 from tillmart.plans.silver.tables import clean_table, has_usable_key
-from tillmart.schemas import EXTRACTS, Table
+from tillmart.schemas import EXTRACTS, PAYMENT_LEDGER, Table
 from tillmart.session import job_pool
 from tillmart.sources.layer import Layer, Version
 
@@ -44,6 +44,7 @@ def load_silver(raw: Tables, silver: Layer, strict: bool = False) -> DataFrame:
 
     Repeated keys and over-wide text are logged and named in the audit's ``breaches``, but the rows stay. A
     ``strict`` load fails on them instead, as a database with these constraints would, and replaces nothing.
+    The ledger of delivered payments describes the payments that are replaced, and so starts anew.
     """
     silver.create({table.name: table.schema for table in EXTRACTS.values()})
 
@@ -62,5 +63,6 @@ def load_silver(raw: Tables, silver: Layer, strict: bool = False) -> DataFrame:
             log.warning("%s breaks its declaration: %s", found.table, found.reason)
 
     audit = [_audit_row(found, *raw_counts[found.table]) for found in inspections]
-    silver.publish(*versions, silver.stage(AUDIT, small_frame(silver.spark, audit, _AUDIT_SCHEMA)))
+    audited = silver.stage(AUDIT, small_frame(silver.spark, audit, _AUDIT_SCHEMA))
+    silver.publish(*versions, audited, withdraw=[PAYMENT_LEDGER])
     return silver.read(AUDIT)

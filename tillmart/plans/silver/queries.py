@@ -24,7 +24,7 @@ _LEAN_ENDS = {
 
 def silver_of(spark: SparkSession, data_dir: str, last_columns: Mapping[str, str] | None = None) -> Tables:
     """The typed tables: those that a warehouse in the folder has stored, or else plans over its landed tables."""
-    if (layer := Layer(spark, f"{data_dir}/silver")).versions():
+    if (layer := Layer.of_warehouse(spark, data_dir, "silver")).versions():
         stored = layer.tables()
         return Tables(EXTRACTS, stored.__getitem__, stored.source)
     return clean_tables(raw_tables(spark, data_dir), last_columns)

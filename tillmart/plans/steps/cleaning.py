@@ -74,5 +74,8 @@ def stored_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refreshed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the stored payments alone, and read them back."""
-    return Layer.temporary(spark, "silver").refresh("order_payments", silver_of(spark, data_dir)["order_payments"])
+    """In a layer that already holds payments and sellers, replace the payments alone, and read them back."""
+    silver, typed = Layer.temporary(spark, "silver"), silver_of(spark, data_dir)
+    silver.publish(*[silver.stage(name, typed[name]) for name in ("order_payments", "sellers")])
+    silver.refresh("order_payments", typed["order_payments"])
+    return silver.read("order_payments")

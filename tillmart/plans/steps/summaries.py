@@ -82,7 +82,7 @@ def product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def line_value_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line ranked by value and cut into exact quintiles, however heavy the ties."""
     lines = unresolved_star_of(spark, data_dir)["fact_order_items"].select("order_id", "order_item_id", "line_total")
     ranked = global_ntile(lines, [F.desc("line_total"), "order_id", "order_item_id"])

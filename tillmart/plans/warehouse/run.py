@@ -5,28 +5,34 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
 from tillmart.operators.aggregates import stack
 from tillmart.plans.bronze.deliveries import land_new_files
 from tillmart.plans.bronze.load import load_bronze
 from tillmart.plans.gold.load import load_gold
+from tillmart.plans.gold.star import without_canceled
 from tillmart.plans.incremental.deliveries import apply_deliveries
-from tillmart.plans.incremental.orders import land_updates, upsert_orders
-from tillmart.plans.incremental.star import apply_order_updates
+from tillmart.plans.incremental.history import HISTORY, extend_history, start_history
+from tillmart.plans.incremental.orders import LOG_COLUMNS, land_updates, latest_orders, upsert_orders
+from tillmart.plans.incremental.star import apply_changes
 from tillmart.plans.quality.checks import QUALITY_TABLES, run_quality_checks
-from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, refresh_dashboard
+from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, dashboard_reports, refresh_dashboard
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.load import load_silver
+from tillmart.plans.warehouse.audit import control_figures
 from tillmart.schemas import EXTRACTS, SNAPSHOT, STAR
+from tillmart.session import in_parallel, job_pool
 from tillmart.sources.files import Journal
 from tillmart.sources.landed import raw_tables
 from tillmart.sources.layer import Layer, TableNotLoaded
 from tillmart.sources.metastore import register_layer
-from tillmart.sources.scratch import scratch_scope
+from tillmart.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -71,7 +77,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.layers = {name: Layer(spark, f"{path}/{name}") for name in LAYERS}
+        self.layers = {name: Layer.of_warehouse(spark, path, name) for name in LAYERS}
         self._runs = Journal(spark, f"{path}/_runs")
 
     def run(self, load: Load) -> None:
@@ -87,27 +93,61 @@ class Warehouse:
             self._start_run()
             self._run_remaining_stages()
 
-    def apply_order_updates(self, updates: DataFrame) -> None:
-        """Carry an order change log through the typed orders, the star, the segments and the dashboard.
+    def refresh(self, updates: DataFrame | None = None, files: DataFrame | None = None) -> None:
+        """Carry an order change log, delivered files, or both, through every layer to the dashboard.
 
-        Logs may come in any order and more than once, so an interrupted call is simply made again.
+        Readers see the whole refresh at once, and none of an interrupted one, which is simply made again. Logs and
+        files may come in any order and more than once. Existing surrogate keys stay.
         """
         self._require_finished_load()
-        with scratch_scope(self.spark):
-            last_updates = land_updates(updates, self.layers["bronze"])
-            upsert_orders(last_updates, self.layers["silver"])
-            apply_order_updates(last_updates, self.layers["gold"])
-            self._refresh_dashboard()
-
-    def apply_deliveries(self, files: DataFrame) -> None:
-        """Land delivered files of customers, payments and reviews, and carry them through to the dashboard.
-
-        A file name is landed once however often it is offered, so an interrupted call is simply made again.
+        bronze, silver, quality, gold, _ = self.layers.values()
+        with scratch_scope(self.spark), gold.transaction(), job_pool(self.spark) as start:
+            jobs, orders = [], None
+            landed = None if files is None else start(land_new_files, files, bronze)
+            if updates is not None:
+                last_updates = land_updates(updates, bronze)
+                upsert_orders(last_updates, silver)
+                orders = materialize(latest_orders(last_updates).drop(*LOG_COLUMNS))
+                if silver.version(HISTORY).load:
+                    jobs.append(start(extend_history, updates, silver))
+            if landed:
+                apply_deliveries(landed.result(), silver, gold, orders)
+            elif orders is not None:
+                apply_changes(orders, gold)
+            jobs += [start(run_quality_checks, silver.tables(), quality), start(self._refresh_dashboard)]
+            for job in jobs:
+                job.result()
+
+    def keep_order_history(self) -> None:
+        """Begin the table ``order_history`` with the typed orders as they stand; every refresh then extends it."""
+        start_history(self.layers["silver"].read("orders"), self.layers["silver"])
+
+    def report(self, name: str, exclude_canceled: bool = False) -> DataFrame:
+        """One of the dashboard's reports, from the stored star and snapshot alone. Nobody is scored again."""
+        star = self._star_with_snapshot()
+        return dashboard_reports(without_canceled(star) if exclude_canceled else star, star[SNAPSHOT.name])[name]
+
+    def tidy(self, min_loads: int = 2) -> list[str]:
+        """Compact every table that ``min_loads`` or more loads have built up, keeping its rows and its layout.
+
+        Superseded folders that this object wrote itself are then deleted. The paths of all others are returned,
+        since only their owner knows when the last reader is done with them.
         """
-        self._require_finished_load()
-        with scratch_scope(self.spark):
-            apply_deliveries(land_new_files(files, self.layers["bronze"]), self.layers["silver"], self.layers["gold"])
-            self._refresh_dashboard()
+        layers = self.layers.values()
+        built_up = [
+            partial(layer.compact, table)
+            for layer in layers
+            for table, version in layer.versions().items()
+            if len(version.load_folders()) >= min_loads
+        ]
+        in_parallel(self.spark, lambda compact: compact(), built_up)
+        for layer in layers:
+            layer.remove_own_superseded()
+        return [path for layer in layers for path in layer.superseded_paths()]
+
+    def control_figures(self) -> DataFrame:
+        """Rows and amounts of the star, the quality report, the segments and the reports, as they stand now."""
+        return control_figures(self.layers)
 
     def remaining_stages(self) -> list[str]:
         """The stages that the last load has not finished, in running order."""
@@ -156,8 +196,14 @@ class Warehouse:
         if unfinished := self.remaining_stages():
             raise RuntimeError(f"resume the last load first; it still lacks {', '.join(unfinished)}")
 
-    def _refresh_dashboard(self) -> None:
+    def _star_with_snapshot(self) -> Tables:
         star = self.layers["gold"].tables()
+        if SNAPSHOT.name not in star:
+            raise TableNotLoaded("the star has no snapshot; run the snapshot stage first")
+        return star
+
+    def _refresh_dashboard(self) -> None:
+        star = self._star_with_snapshot()
         refresh_dashboard(star, star[SNAPSHOT.name], self.layers["reports"])
 
     def _start_run(self, **fresh: object) -> None:

@@ -353,6 +353,8 @@ STAR = _by_name(
     ),
 )
 
+PAYMENT_LEDGER = "payment_ledger"
+
 SNAPSHOT = Table(
     "customer_segmentation_snapshot",
     (

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass, field
+from functools import reduce
+from types import MappingProxyType
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +22,7 @@ class Folder:
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._issued: set[str] = set()
 
     def full_path(self) -> str:
         """The path in a form that means the same to every application, whatever its working directory."""
@@ -31,6 +36,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._to_path(self._path, name))
 
+    def bytes_in(self, name: str) -> int:
+        return self._fs.getContentSummary(self._to_path(self._path, name)).getLength()
+
     def read(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self._path, name))
         try:
@@ -48,9 +56,21 @@ class Folder:
             stream.close()
         return not self.has(name) and self._fs.rename(draft, self._to_path(self._path, name))
 
+    def new_name(self, prefix: str) -> str:
+        """A name for a subfolder that nobody else has or will have."""
+        name = f"{prefix}-{uuid4().hex}"
+        self._issued.add(name)
+        return name
+
+    def remove_own(self, is_spent: Callable[[str], bool]) -> None:
+        """Remove the spent ones of the subfolders that this very object has named. Nothing else can be removed."""
+        for name in [name for name in self._issued.copy() if is_spent(name)]:
+            self._fs.delete(self._to_path(self._path, name), True)
+            self._issued.remove(name)
+
     def add_temporary_folder(self, prefix: str) -> str:
         """Make a subfolder with a new, unique name that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
+        name = self.new_name(prefix)
         made = self._to_path(self._path, name)
         self._fs.mkdirs(made)
         self._fs.deleteOnExit(made)
@@ -59,13 +79,21 @@ class Folder:
     @contextmanager
     def passing_folder(self, prefix: str) -> Iterator[str]:
         """Make a subfolder with a new, unique name that is removed when the block ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        made = self._to_path(self._path, name)
-        self._fs.mkdirs(made)
+        name = self.new_name(prefix)
+        self._fs.mkdirs(self._to_path(self._path, name))
         try:
             yield name
         finally:
-            self._fs.delete(made, True)
+            self.remove_own(lambda issued: issued == name)
+
+
+@dataclass
+class _Draft:
+    state: dict
+    changes: list[Callable[[dict], dict]] = field(default_factory=list)
+
+
+_drafts: ContextVar[Mapping[str, _Draft]] = ContextVar("drafts", default=MappingProxyType({}))
 
 
 class Journal:
@@ -80,11 +108,27 @@ class Journal:
         self._seen: tuple[int, dict] = (0, {})
 
     def read(self) -> dict:
-        return self._latest()[1]
+        draft = _drafts.get().get(self._path)
+        return draft.state if draft else self._latest()[1]
+
+    @contextmanager
+    def transaction(self) -> Iterator[None]:
+        """Record the block's updates as one, if it ends well. Until then only the block and its jobs see them."""
+        draft = _Draft(self.read())
+        token = _drafts.set({**_drafts.get(), self._path: draft})
+        try:
+            yield
+        finally:
+            _drafts.reset(token)
+        self.update(lambda state: reduce(lambda so_far, change: change(so_far), draft.changes, state))
 
     def update(self, change: Callable[[dict], dict]) -> dict:
         """Record ``change(state)`` as the next state, starting over if another writer got there first."""
         with self._lock:
+            if draft := _drafts.get().get(self._path):
+                draft.state = change(draft.state)
+                draft.changes.append(change)
+                return draft.state
             for _ in range(self._ATTEMPTS):
                 number, state = self._latest()
                 changed = change(state)

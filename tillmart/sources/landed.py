@@ -2,23 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
 from tillmart.schemas import DELIVERIES_SCHEMA, EXTRACTS, ORDER_UPDATES_SCHEMA
-from tillmart.sources.layer import Layer
+from tillmart.sources.layer import Layer, TableNotLoaded
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    try:
+        return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise TableNotLoaded(f"this job needs the table {name}, which {data_dir} does not have") from error
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> Tables:
     """The nine text-only tables. If the folder is a warehouse, they are those of its bronze layer."""
     schemas = {table.raw_name: table.raw_schema for table in EXTRACTS.values()}
-    if (bronze := Layer(spark, f"{data_dir}/bronze")).versions():
-        return Tables(schemas, bronze.tables().__getitem__)
+    if (bronze := Layer.of_warehouse(spark, data_dir, "bronze")).versions():
+        return Tables(schemas, bronze.read)
     return Tables(schemas, lambda name: _read(spark, data_dir, name, schemas[name]))
 
 
@@ -32,16 +38,25 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "csv_drops", DELIVERIES_SCHEMA)
 
 
-def inbox_files(spark: SparkSession, inbox: str) -> DataFrame:
+def inbox_files(spark: SparkSession, inbox: str, seen: DataFrame) -> DataFrame:
     """The files ``<inbox>/<dataset>/*.csv`` as deliveries, each arriving when it was last modified, in UTC.
 
-    A file is read whole, so this suits many files of moderate size. Full extracts have their own reader.
+    A file that, by the record of ``seen`` ones, landed with this name, time and size is not opened and has a null
+    text. The others are read whole, so this suits many files of moderate size. Full extracts have their own reader.
     """
     dataset, name = (F.element_at(F.split("path", "/"), place) for place in (-2, -1))
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return spark.read.load(inbox, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
+    listing = spark.read.load(inbox, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True).select(
         F.concat_ws("/", dataset, name).alias("file_name"),
         dataset.alias("dataset"),
         F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias("arrived_at"),
         F.col("content").cast("string").alias("file_text"),
+        F.col("length").alias("file_bytes"),
+        F.col("_metadata.file_path").alias("location"),
     )
+    landed = seen.where(F.isnull("file_problem"))
+    unseen = listing.join(landed, ["file_name", "arrived_at", "file_bytes"], "left_anti").select("location")
+    # These paths are a part of the listing, which Spark holds in one place anyway.
+    is_new = F.col("location").isin([row.location for row in unseen.collect()])
+    unopened = listing.where(~is_new).withColumn("file_text", F.lit(None).cast("string"))
+    return listing.where(is_new).union(unopened).drop("file_bytes", "location")

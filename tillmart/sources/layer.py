@@ -2,30 +2,30 @@
 
 Every write goes to a new folder that no reader knows yet. Publishing records, in one small file, which
 folders make up which table. So readers never meet a half-written table, tables that belong together change
-together, and a job can read the table it is replacing. Nothing is overwritten or deleted.
+together, and a job can read the table it is replacing. Nothing is overwritten.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
-from functools import cache
-from uuid import uuid4
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillmart.frames import Tables
-from tillmart.operators.dedupe import latest_by_key
+from tillmart.operators.clustering import cluster_by
 from tillmart.operators.joins import lookup
 from tillmart.sources.files import Folder, Journal
 from tillmart.sources.scratch import scratch_path
 
-_LOAD = "load_id"
-_REMOVED = "is_removed"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LOAD = "load_id"
+REMOVED = "is_removed"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableNotLoaded(LookupError):
@@ -38,7 +38,11 @@ class ConcurrentLoad(RuntimeError):
 
 @dataclass(frozen=True)
 class Version:
-    """A table after its ``load``-th write: the rows in ``folders``, overridden per ``key`` by ``changes``."""
+    """A table after its ``load``-th write: the rows in ``folders`` and ``changes``.
+
+    A change overrides the rows with its ``key`` in all earlier loads. ``order_by`` holds the SQL expressions by
+    which rows are laid out whenever the table, or a partition of it, is written whole.
+    """
 
     table: str
     schema: str = ""
@@ -48,32 +52,53 @@ class Version:
     key: str | None = None
     key_is_unique: bool = True
     changes: Sequence[str] = ()
+    order_by: Sequence[str] = ()
 
     def load_folders(self) -> set[str]:
         """The folders of the loads that still contribute rows."""
         return set(map(_load_of, [*self.folders, *self.changes]))
 
+    def of_loads(self, loads: Collection[str]) -> Version:
+        """The part of the table that these loads wrote."""
+        folders, changes = ([each for each in part if _load_of(each) in loads] for part in (self.folders, self.changes))
+        return replace(self, folders=folders, changes=changes)
+
 
 class Layer:
-    """The tables under one folder. ``stage*`` methods write rows; :meth:`publish` makes them visible."""
+    """The tables under one folder. ``stage*`` methods write rows; :meth:`publish` makes them visible.
+
+    Layers with the same ``root`` folder share one record of what is published, and so can change together.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, root: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._journal = Journal(spark, f"{self.path}/_published")
+        self.root = (root or path).rstrip("/")
+        self._section = self.path.removeprefix(self.root).strip("/")
+        self._journal = Journal(spark, f"{self.root}/_published")
+        self._folder_of = cache(lambda table: Folder(spark, f"{self.path}/{table}"))
+
+    @classmethod
+    def of_warehouse(cls, spark: SparkSession, root: str, name: str) -> Layer:
+        """One layer of the warehouse in the folder ``root``. It has no tables if there is no such warehouse."""
+        return cls(spark, f"{root.rstrip('/')}/{name}", root)
 
     @classmethod
     def temporary(cls, spark: SparkSession, name: str) -> Layer:
         """A new, empty layer in the shared checkpoint folder that lasts as long as the application."""
-        return cls(spark, scratch_path(spark, name))
+        return cls.of_warehouse(spark, scratch_path(spark, "warehouse"), name)
+
+    def transaction(self) -> AbstractContextManager[None]:
+        """Whatever the block publishes, in any layer with this root, others see all at once or never."""
+        return self._journal.transaction()
 
     def create(self, schemas: Mapping[str, str]) -> None:
         """Create the layer if it is absent, and declare schemas that later loads must have."""
-        self._journal.update(lambda state: {**state, "declared": {**state.get("declared", {}), **schemas}})
+        self._update(lambda state: {**state, "declared": {**state.get("declared", {}), **schemas}})
 
     def versions(self) -> dict[str, Version]:
         """The published version of every table."""
-        return {name: Version(**entry) for name, entry in self._journal.read().get("tables", {}).items()}
+        return {name: Version(**entry) for name, entry in self._state().get("tables", {}).items()}
 
     def version(self, table: str) -> Version:
         """The published version; before the first load, an empty one with the declared schema."""
@@ -81,7 +106,7 @@ class Layer:
 
     def notes(self) -> dict:
         """What jobs have recorded along with their tables."""
-        return self._journal.read().get("notes", {})
+        return self._state().get("notes", {})
 
     def tables(self) -> Tables:
         """All tables as they stand now; later loads do not show through."""
@@ -103,42 +128,42 @@ class Layer:
 
     def open(self, version: Version) -> DataFrame:
         """The rows of a version, whether it is published or only staged."""
-        rows = self._scan(version.table, version.schema, version.folders).drop(_LOAD)
+        rows = self._scan(version.table, version.schema, version.folders)
         if not version.changes:
-            return rows
-        changes = self._scan(version.table, f"{version.schema}, {_REMOVED} boolean", version.changes)
-        key, changed_keys = version.key, changes.select(version.key).distinct()
+            return rows.drop(LOAD)
+        changes = self._scan(version.table, f"{version.schema}, {REMOVED} boolean", version.changes)
+        last_changes = changes.groupBy(version.key).agg(F.max(LOAD).alias("_last"))
+        written = rows.union(changes.where(~F.col(REMOVED)).select(rows.columns))
         if version.key_is_unique:
-            latest, unchanged = latest_by_key(changes, [key], [_LOAD]), rows.join(changed_keys, key, "left_anti")
+            dated = written.join(last_changes, version.key, "left")
         else:
-            last_loads = changes.groupBy(key).agg(F.max(_LOAD).alias("_last"))
-            latest = lookup(changes, last_loads, key, source=changes).where(F.col(_LOAD) == F.col("_last"))
-            unchanged = lookup(rows, changed_keys, key, "left_anti", source=rows)
-        return unchanged.select(rows.columns).union(latest.where(~F.col(_REMOVED)).select(rows.columns))
+            dated = lookup(written, last_changes, version.key, source=written)
+        return dated.where(F.isnull("_last") | (F.col(LOAD) >= F.col("_last"))).select(rows.columns).drop(LOAD)
 
-    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
-        """Write a whole replacement of a table, optionally in one folder per value of a date column."""
+    def stage(
+        self, table: str, rows: DataFrame, partition_by: str | None = None, order_by: Sequence[str] = ()
+    ) -> Version:
+        """Write a whole replacement of a table, optionally in one folder per value of a column, and in order."""
         load = self.version(table).load + 1
         if declared := self._declared(table):
             _require_schema(table, rows, declared, optional=partition_by)
-        folders = self._write(table, load, rows, partition_by)
-        return Version(table, _schema_text(rows), load, folders, partition_by)
+        folders = self._write(table, load, _laid_out(rows, order_by), partition_by)
+        return Version(table, _schema_text(rows), load, folders, partition_by, order_by=list(order_by))
 
-    def stage_append(self, table: str, rows: DataFrame) -> Version:
-        """Write further rows of a table."""
+    def stage_append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Version:
+        """Write further rows of a table. ``partition_by`` takes effect with its first rows."""
         version = self._successor(table, rows)
-        if version.changes:
-            raise ValueError(f"{table} has keyed changes; compact it before appending")
-        added = self._write(table, version.load, rows, version.partition_by)
-        return replace(version, folders=[*version.folders, *added])
+        partition_by = partition_by if version.load == 1 else version.partition_by
+        added = self._write(table, version.load, rows, partition_by)
+        return replace(version, folders=[*version.folders, *added], partition_by=partition_by)
 
     def stage_partitions(self, table: str, rows: DataFrame, column: str, days: Iterable[date | None]) -> Version:
         """Write a replacement of some partitions; one of ``days`` without rows ends up empty."""
         version = self._successor(table, rows)
         if version.load > 1 and version.partition_by != column:
             raise ValueError(f"{table} is not partitioned by {column}")
-        added = self._write(table, version.load, rows, column)
-        replaced = {f"{column}={day or _NULL_PARTITION}" for day in days} | set(map(_partition_of, added))
+        added = self._write(table, version.load, _laid_out(rows, version.order_by), column)
+        replaced = {f"{column}={day or NULL_PARTITION}" for day in days} | set(map(_partition_of, added))
         kept = [folder for folder in version.folders if _partition_of(folder) not in replaced]
         return replace(version, folders=[*kept, *added], partition_by=column)
 
@@ -154,22 +179,24 @@ class Layer:
             raise ValueError(f"{table} is partitioned; replace its partitions instead")
         if version.changes and version.key != key:
             raise ValueError(f"{table} has changes by {version.key}; compact it before changing it by {key}")
-        flagged = rows.withColumn(_REMOVED, F.lit(False) if removed is None else removed.eqNullSafe(True))
+        flagged = rows.withColumn(REMOVED, F.lit(False) if removed is None else removed.eqNullSafe(True))
         added = self._write(table, version.load, flagged)
         return replace(version, key=key, key_is_unique=key_is_unique, changes=[*version.changes, *added])
 
-    def publish(self, *versions: Version, notes: Mapping[str, object] | None = None) -> None:
-        """Make staged versions current, all or none, and record ``notes`` in the same step."""
+    def publish(
+        self, *versions: Version, notes: Mapping[str, object] | None = None, withdraw: Collection[str] = ()
+    ) -> None:
+        """Make staged versions current, all or none. In the same step, record ``notes`` and ``withdraw`` tables."""
 
         def with_versions(state: dict) -> dict:
-            tables = dict(state.get("tables", {}))
+            tables = {name: entry for name, entry in state.get("tables", {}).items() if name not in withdraw}
             for version in versions:
                 if tables.get(version.table, {}).get("load", 0) != version.load - 1:
                     raise ConcurrentLoad(f"{version.table} in {self.path} changed while it was being written")
                 tables[version.table] = asdict(version)
             return {**state, "tables": tables, "notes": {**state.get("notes", {}), **(notes or {})}}
 
-        self._journal.update(with_versions)
+        self._update(with_versions)
 
     def refresh(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return its stored rows."""
@@ -177,41 +204,67 @@ class Layer:
         self.publish(version)
         return self.open(version)
 
-    def compact(self, table: str, last_appends: int | None = None) -> None:
-        """Rewrite a table that many appends or changes have built up as one set of well-sized files.
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many appends or changes have built up as well-sized files in its own layout.
 
-        With ``last_appends``, a table without keyed changes keeps the files of all loads before those.
+        The new files are published only if they hold the same rows.
         """
         version = self.version(table)
-        settled = sorted(version.load_folders())[:-last_appends] if last_appends and not version.changes else []
-        kept = [folder for folder in version.folders if _load_of(folder) in settled]
-        recent = replace(version, folders=[folder for folder in version.folders if _load_of(folder) not in settled])
-        rows = self.open(recent).hint("rebalance", *filter(None, [version.partition_by]))
-        merged = self._write(table, version.load + 1, rows, version.partition_by)
-        self.publish(replace(version, load=version.load + 1, folders=[*kept, *merged], changes=[]))
+        rows = self.open(version)
+        arranged = rows if version.order_by else _well_sized(rows, version)
+        compacted = self.stage(table, arranged, version.partition_by, version.order_by)
+        if _checksum(self.open(compacted)) != _checksum(rows):
+            raise OSError(f"the compacted files of {table} in {self.path} do not hold the same rows")
+        self.publish(compacted)
 
-    def plain_path(self, table: str) -> str | None:
-        """One folder that any Parquet reader can take for the table, compacting it first if there is none.
+    def merge_recent(self, table: str, loads: int) -> None:
+        """Merge the last ``loads`` loads, and those before them for as long as each is smaller than what follows.
 
-        A partitioned table without rows has no folder.
+        So a row is rewritten only when the data around it has doubled, however large the table grows.
         """
-        version = self.version(table)
-        if version.changes or any(not folder.startswith(_load_prefix(version.load)) for folder in version.folders):
+        version, folder = self.version(table), self._folder_of(table)
+        names = sorted(version.load_folders())
+        settled, merged_bytes = names[:-loads], sum(map(folder.bytes_in, names[-loads:]))
+        while settled and (size := folder.bytes_in(settled[-1])) <= merged_bytes:
+            merged_bytes += size
+            settled.pop()
+        if not settled:
             self.compact(table)
-        return next((f"{self.path}/{table}/{folder}" for folder in self.version(table).load_folders()), None)
+            return
+
+        recent, kept = version.of_loads(names[len(settled) :]), version.of_loads(settled)
+        rows = self.open(recent)
+        with self.transaction():
+            self.publish(replace(kept, load=version.load + 1))
+            if recent.changes:
+                changed = self._scan(table, version.schema, recent.changes).select(version.key).distinct()
+                removals = changed.to(StructType.fromDDL(version.schema))
+                self.publish(self.stage_changes(table, removals, version.key, F.lit(True), version.key_is_unique))
+            arranged = _laid_out(rows, version.order_by) if version.order_by else _well_sized(rows, version)
+            self.publish(self.stage_append(table, arranged))
+
+    def remove_own_superseded(self) -> None:
+        """Delete the superseded loads that this very object wrote. Those of other runs are only ever listed."""
+        for table, version in self.versions().items():
+            self._folder_of(table).remove_own(partial(_is_superseded, version))
 
     def superseded_paths(self) -> list[str]:
         """Folders of earlier or abandoned loads that no table uses any more, for a retention job."""
-        paths = []
-        for table, version in self.versions().items():
-            in_use = version.load_folders()
-            for name in Folder(self.spark, f"{self.path}/{table}").names(f"{_LOAD}=*"):
-                if name not in in_use and name < _load_prefix(version.load + 1):
-                    paths.append(f"{self.path}/{table}/{name}")
-        return paths
+        return [
+            f"{self.path}/{table}/{name}"
+            for table, version in self.versions().items()
+            for name in self._folder_of(table).names(f"{LOAD}=*")
+            if _is_superseded(version, name)
+        ]
+
+    def _state(self) -> dict:
+        return self._journal.read().get(self._section, {})
+
+    def _update(self, change: Callable[[dict], dict]) -> None:
+        self._journal.update(lambda layers: {**layers, self._section: change(layers.get(self._section, {}))})
 
     def _declared(self, table: str) -> str:
-        return self._journal.read().get("declared", {}).get(table, "")
+        return self._state().get("declared", {}).get(table, "")
 
     def _successor(self, table: str, rows: DataFrame) -> Version:
         current = self.version(table)
@@ -220,7 +273,7 @@ class Layer:
         return replace(current, schema=current.schema or _schema_text(rows), load=current.load + 1)
 
     def _write(self, table: str, load: int, rows: DataFrame, partition_by: str | None = None) -> list[str]:
-        folder = f"{_load_prefix(load)}-{uuid4().hex[:12]}"
+        folder = self._folder_of(table).new_name(_load_prefix(load))
         path = f"{self.path}/{table}/{folder}"
         rows.write.parquet(path, partitionBy=partition_by)
         if not partition_by:
@@ -228,7 +281,7 @@ class Layer:
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{partition_by}=*")]
 
     def _scan(self, table: str, schema: str, folders: Sequence[str]) -> DataFrame:
-        struct = StructType.fromDDL(f"{schema}, {_LOAD} string")
+        struct = StructType.fromDDL(f"{schema}, {LOAD} string")
         if not folders:
             return self.spark.range(0).to(struct).limit(0)
         base = f"{self.path}/{table}"
@@ -236,8 +289,24 @@ class Layer:
         return reader.parquet(*[f"{base}/{folder}" for folder in folders]).select(struct.names)
 
 
+def _laid_out(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return cluster_by(rows, *order_by) if order_by else rows
+
+
+def _well_sized(rows: DataFrame, version: Version) -> DataFrame:
+    return rows.hint("rebalance", *filter(None, [version.partition_by]))
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20,0)"))).first())
+
+
+def _is_superseded(current: Version, load_folder: str) -> bool:
+    return load_folder not in current.load_folders() and load_folder < _load_prefix(current.load + 1)
+
+
 def _load_prefix(load: int) -> str:
-    return f"{_LOAD}={load:09d}"
+    return f"{LOAD}={load:09d}"
 
 
 def _load_of(folder: str) -> str:

@@ -5,22 +5,41 @@ from __future__ import annotations
 from pyspark.sql.types import StructType
 
 from tillmart.sources.files import Folder
-from tillmart.sources.layer import Layer
+from tillmart.sources.layer import LOAD, NULL_PARTITION, REMOVED, Layer, Version
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _select_load(layer: Layer, version: Version, load: str, columns: str) -> str:
+    """The rows that one load still contributes: all of them, or those of the partitions not replaced since."""
+    path = Folder(layer.spark, f"{layer.path}/{version.table}/{load}").full_path()
+    select = f"SELECT {columns}, '{load}' AS {LOAD} FROM parquet.{_quoted(path)}"
+    if not version.partition_by:
+        return select
+    values = ", ".join(f"'{folder.rpartition('=')[2]}'" for folder in version.of_loads([load]).folders)
+    return f"{select} WHERE coalesce(string({_quoted(version.partition_by)}), '{NULL_PARTITION}') IN ({values})"
+
+
 def _select_all(layer: Layer, table: str) -> str:
-    fields = StructType.fromDDL(layer.version(table).schema)
-    folder = layer.plain_path(table)
-    path = folder and Folder(layer.spark, folder).full_path()
-    columns = ", ".join(
-        f"CAST({_quoted(field.name) if path else 'NULL'} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
-        for field in fields
+    """What :meth:`Layer.open` does, as the text of a view."""
+    version = layer.version(table)
+    types = {_quoted(field.name): field.dataType.simpleString() for field in StructType.fromDDL(version.schema)}
+    if not version.load_folders():
+        return f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS {name}' for name, kind in types.items())} LIMIT 0"
+    columns = ", ".join(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items())
+    written = " UNION ALL ".join(
+        _select_load(layer, version, load, columns) + (f" WHERE NOT {REMOVED}" if load in version.changes else "")
+        for load in sorted(version.load_folders())
     )
-    return f"SELECT {columns} " + (f"FROM parquet.{_quoted(path)}" if path else "LIMIT 0")
+    select = f"SELECT {', '.join(types)} FROM ({written})"
+    if not version.changes:
+        return select
+    key = _quoted(version.key)
+    changes = " UNION ALL ".join(_select_load(layer, version, load, key) for load in version.changes)
+    last_changes = f"SELECT {key}, max({LOAD}) AS _last FROM ({changes}) GROUP BY {key}"
+    return f"{select} LEFT JOIN ({last_changes}) USING ({key}) WHERE _last IS NULL OR {LOAD} >= _last"
 
 
 def register_layer(layer: Layer, schema: str) -> list[str]:

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.frames import Tables
 from tillmart.plans.bronze.deliveries import stage_deliveries
-from tillmart.plans.gold.facts import fact_order_items, star_for_batch
+from tillmart.plans.gold.facts import LOOKUP_IDS, fact_order_items, key_columns
 from tillmart.plans.incremental.orders import latest_orders
 from tillmart.plans.silver.tables import clean_table
 from tillmart.schemas import EXTRACTS
-from tillmart.sources.layer import Version
+from tillmart.sources.buckets import KeyIndex
+from tillmart.sources.layer import Layer, Version
 from tillmart.sources.scratch import materialize
 from tillmart.streaming.sink import LayerSink
 
@@ -34,11 +38,24 @@ def maintain_orders(updates: DataFrame, silver: LayerSink) -> StreamingQuery:
 
 
 def append_order_lines(raw_lines: DataFrame, gold: LayerSink) -> StreamingQuery:
-    """Append lines to their fact, resolved against the orders and dimensions stored at that moment."""
+    """Append lines to their fact, resolved against the orders and dimensions stored at that moment.
+
+    If the warehouse stores typed lines, they are appended there in the same step, so a reload of the star keeps them.
+    """
+    silver = replace(gold, layer=Layer.of_warehouse(gold.layer.spark, gold.layer.root, "silver"))
+    indexes: dict[str, tuple[Version, KeyIndex]] = {}
+
+    def index_of(table: str) -> KeyIndex:
+        current = gold.layer.version(table)
+        if table not in indexes or indexes[table][0] != current:
+            indexes[table] = current, KeyIndex(key_columns(gold.layer.read(table), table), LOOKUP_IDS[table])
+        return indexes[table][1]
 
     def stage(batch: DataFrame) -> list[Version]:
         lines = materialize(batch)
-        resolved = fact_order_items(lines, star_for_batch(gold.layer.tables(), lines), source=lines)
-        return [gold.layer.stage_append("fact_order_items", resolved)]
+        if silver.layer.version("order_items").load:
+            silver.publish(silver.layer.stage_append("order_items", lines))
+        star = Tables(LOOKUP_IDS, lambda table: index_of(table).rows_for(lines))
+        return [gold.layer.stage_append("fact_order_items", fact_order_items(lines, star, source=lines))]
 
     return gold.write(clean_table(raw_lines, EXTRACTS["order_items"]), "fact_order_items", stage)

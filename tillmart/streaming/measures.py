@@ -9,28 +9,34 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmart.frames import Tables
 from tillmart.functions import orders as terms
 from tillmart.functions.arithmetic import total
-from tillmart.operators.joins import lookup, narrowed_to
+from tillmart.operators.dedupe import latest_by_key
+from tillmart.operators.joins import lookup
 from tillmart.plans.gold.amounts import amounts_per_order
 from tillmart.plans.segmentation.metrics import account_totals, paid_per_order
 from tillmart.plans.silver.tables import clean_table
 from tillmart.schemas import EXTRACTS
+from tillmart.sources.buckets import BUCKET, KeyIndex, buckets_of, in_buckets
 from tillmart.sources.layer import Version
 from tillmart.sources.scratch import materialize
+from tillmart.sources.sizes import shuffle_partitions
 from tillmart.streaming.sink import LayerSink
 
 DAILY_REVENUE = "daily_revenue"
 CUSTOMER_METRICS = "customer_metrics"
-_COUNTED_ORDERS = "counted_orders"
+_OWNERS = "owners_by_order"
+_ORDERS = "orders_by_customer"
+_BUCKETS = "buckets of customer_metrics"
 
 
 def maintain_daily_revenue(raw_payments: DataFrame, orders: DataFrame, sink: LayerSink) -> StreamingQuery:
     """Keep payments and revenue per purchase date of the typed ``orders``; null gathers the unplaceable."""
     facts = [terms.purchase_date().alias("purchase_date"), terms.is_canceled().alias("is_canceled")]
-    days = materialize(orders.select("order_id", *facts))
+    days = KeyIndex(materialize(orders.select("order_id", *facts)), "order_id")
 
-    def summarize(payments: DataFrame) -> DataFrame:
+    def summarize(batch: DataFrame) -> DataFrame:
+        payments = materialize(batch)
         paid = amounts_per_order(None, payments)
-        placed = paid.join(narrowed_to(days, payments, "order_id"), "order_id", "left")
+        placed = paid.join(days.rows_for(payments), "order_id", "left")
         return placed.groupBy("purchase_date").agg(
             F.sum("payment_count").alias("payments"),
             total("payments_total").alias("revenue"),
@@ -45,25 +51,37 @@ def maintain_customer_metrics(raw_orders: DataFrame, silver: Tables, sink: Layer
     """Keep each known customer's last purchase, order count and payments.
 
     A later row can cancel an order or move it to another customer, and a latest date cannot be subtracted.
-    So the orders that count are stored too, and a batch recomputes just the customers whom it touches.
+    So two logs are kept in buckets: who has owned each order, and each customer's orders. A batch reads only the
+    buckets of its own orders and of the customers whom they touch, and recomputes those customers.
     """
     layer = sink.layer
-    known = materialize(silver["customers"].select("customer_id"))
-    paid = materialize(paid_per_order(silver["order_payments"]))
+    known = KeyIndex(materialize(silver["customers"].select("customer_id")), "customer_id")
+    paid = KeyIndex(materialize(paid_per_order(silver["order_payments"])), "order_id")
+    buckets = layer.notes().get(_BUCKETS) or sink.state_partitions or shuffle_partitions(raw_orders)
+    layer.publish(notes={_BUCKETS: buckets})
+
+    def logged(table: str, rows: DataFrame, key: str) -> tuple[Version, DataFrame]:
+        """Stage written rows as an addition to a log. Also returns all entries under their keys."""
+        version = layer.stage_append(table, in_buckets(rows, key, buckets), BUCKET)
+        nearby = buckets_of(layer.open(version), rows, key, buckets)
+        return version, lookup(nearby, rows.select(key).distinct(), key, "left_semi", source=nearby)
 
     def stage(batch: DataFrame) -> list[Version]:
-        changed, stored = materialize(batch), layer.version(_COUNTED_ORDERS)
-        valued = changed.join(narrowed_to(paid, changed, "order_id"), "order_id", "left")
-        orders = layer.stage_changes(_COUNTED_ORDERS, valued, "order_id", removed=F.isnull("purchase_date"))
-
-        owners = changed.select("customer_id")
-        if stored.load:
-            owners = owners.union(layer.open(stored).join(changed, "order_id", "left_semi").select("customer_id"))
-        affected = materialize(known.join(owners.distinct(), "customer_id", "left_semi"))
-        counted = layer.open(orders)
-        totals = account_totals(lookup(counted, affected, "customer_id", "inner", source=counted))
+        changed = materialize(batch)
+        owners_log, owners = logged(_OWNERS, changed.select("order_id", "customer_id"), "order_id")
+
+        # Every past and present owner gets an entry, in which the order has a date only if it counts for them.
+        current = changed.withColumnRenamed("customer_id", "owner").join(paid.rows_for(changed), "order_id", "left")
+        counts_on = F.when(F.col("customer_id") == F.col("owner"), F.col("purchase_date"))
+        entries = owners.dropna().distinct().join(current, "order_id")
+        entries = materialize(entries.withColumns({"purchase_date": counts_on, "batch": F.lit(owners_log.load)}))
+        orders_log, orders = logged(_ORDERS, entries.drop("owner"), "customer_id")
+
+        totals = account_totals(latest_by_key(orders, ["customer_id", "order_id"], ["batch"]))
+        affected = known.rows_for(entries).join(entries.select("customer_id").distinct(), "customer_id")
         rows = affected.join(totals, "customer_id", "left")
-        return [orders, layer.stage_changes(CUSTOMER_METRICS, rows, "customer_id", F.isnull("frequency_orders"))]
+        metrics = layer.stage_changes(CUSTOMER_METRICS, rows, "customer_id", removed=F.isnull("frequency_orders"))
+        return [owners_log, orders_log, metrics]
 
     counted_on = F.when(terms.is_valid(), terms.purchase_date()).alias("purchase_date")
     versions = clean_table(raw_orders, EXTRACTS["orders"].up_to("order_purchase_timestamp"))

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmart.session import overriding
 from tillmart.sources.layer import Layer, Version
 from tillmart.sources.scratch import scratch_scope
 
@@ -21,27 +20,6 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = threading.Lock()
-
-
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Change the session only while a query starts, which is when the query takes its own copy of the settings."""
-    with _starting:
-        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
-        if partitions:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -68,18 +46,28 @@ class LayerSink:
                 # Spark commits a batch's state only as its rows are consumed.
                 batch.write.format("noop").mode("append").save()
                 return
-            with scratch_scope(batch.sparkSession):
-                versions = stage(batch)
-            self.layer.publish(*versions, notes={mark: number})
-            for version in versions:
-                if (number + 1) % self.compact_after == 0 and len(version.load_folders()) > 1:
-                    self.layer.compact(version.table, last_appends=self.compact_after)
+            with scratch_scope(batch.sparkSession), self.layer.transaction():
+                self.publish(*stage(batch), notes={mark: number})
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-        with _state_settings(rows.sparkSession, self.state_partitions):
+        settings = {key: rows.sparkSession.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        # A query takes its own copy of the session's settings as it starts.
+        with overriding(rows.sparkSession, settings):
             return writer.start(checkpointLocation=f"{self.layer.path}/_streams/{name}")
 
+    def publish(self, *versions: Version, notes: dict | None = None) -> None:
+        """Publish a batch's tables, and merge the recent files of those that are due."""
+        self.layer.publish(*versions, notes=notes)
+        for version in versions:
+            counter = f"batches of {version.table}"
+            batches = self.layer.notes().get(counter, 0) + 1
+            self.layer.publish(notes={counter: batches})
+            if batches % self.compact_after == 0 and len(version.load_folders()) > 1:
+                self.layer.merge_recent(version.table, self.compact_after)
+
     def upsert(self, rows: DataFrame, table: str, key: str, removed: Column | None = None) -> StreamingQuery:
         """Keep a table equal to a streaming aggregation, writing only the keys that each batch changes."""
         return self.write(rows, table, lambda batch: [self.layer.stage_changes(table, batch, key, removed)])
