@@ -29,6 +29,10 @@ def tokenizer_file():
     return str(Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
 
 
+def no_words(spark):
+    return small_frame(spark, [], "word binary")
+
+
 def transducer(lexicon):
     return Transducer(np.frombuffer(compile_lexicon(lexicon), "<i8"))
 
@@ -71,26 +75,26 @@ def test_every_assigned_plane_encodes_as_in_the_library(spark, tokenizer_file):
     probes = [f"a{chr(point)}!{chr(point)}" for point in points]
     texts = ["".join(probes[at : at + 500]) for at in range(0, len(points), 500)]
     docs = documents(spark, list(enumerate(texts))).repartition(16)
-    encoded = docs.select("doc_id", Codec(spark, tokenizer_file, []).encode("text").alias("ids")).toArrow()
+    encoded = docs.select("doc_id", Codec(no_words(spark), tokenizer_file).encode("text").alias("ids")).toArrow()
     expected = Tokenizer.from_file(tokenizer_file).encode_batch(texts, add_special_tokens=False)
     assert encoded.sort_by("doc_id")["ids"].to_pylist() == [encoding.ids for encoding in expected]
 
 
 def test_decoding_skips_what_is_no_token(spark, tokenizer_file):
     lists = small_frame(spark, [(None,), ([],), ([320, None, -4, 10**6, 320],)], "ids array<int>")
-    decoded = lists.select(Codec(spark, tokenizer_file, []).decode("ids"))
+    decoded = lists.select(Codec(no_words(spark), tokenizer_file).decode("ids"))
     assert [row[0] for row in decoded.collect()] == ["", "", "a</w> a</w>"]
 
 
 def test_the_lexicon_takes_the_most_frequent_words(spark, tokenizer_file):
     docs = documents(spark, [(1, "The cat, the dog"), (2, "the dog's"), (3, None)]).coalesce(1)
-    assert frequent_words(docs, tokenizer_file, 2) == [b"the", b"dog"]
-    assert frequent_words(documents(spark, []), tokenizer_file, 2) == []
+    assert tuples(frequent_words(docs, tokenizer_file, 2), "word") == [(b"dog",), (b"the",)]
+    assert frequent_words(documents(spark, []), tokenizer_file, 2).isEmpty()
 
 
 def test_another_kind_of_tokenizer_is_refused(spark, tokenizer_file):
     with pytest.raises(ValueError, match="word ends"):
-        Codec(spark, str(Path(tokenizer_file).with_name("byte_bpe_50k.json")), [])
+        Codec(no_words(spark), str(Path(tokenizer_file).with_name("byte_bpe_50k.json")))
 
 
 def test_the_sample_corpus(spark, medium_dir, tokenizer_file):

@@ -16,14 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import Lists, bounds_of
 from tillmart.llm.bpe.splitting import PATTERN, Splitter
 from tillmart.llm.bpe.transducer import Transducer, compile_lexicon
 from tillmart.llm.bpe.vocabulary import FIRST_SPECIAL_BYTE, Vocabulary
-from tillmart.llm.tasks import column_function, distribute_file, summarize_partitions
+from tillmart.llm.tasks import column_function, distribute_file, fitted_in_task, summarize_partitions
 
 _MAX_LEXICON_WORD_BYTES = 64
 _WORDS_HELD_BY_A_TASK = 2**19
@@ -37,18 +37,23 @@ class Codec:
     has no tokens. Special tokens in a text get their own ids; none is added.
     """
 
-    def __init__(self, spark: SparkSession, tokenizer_file: str, lexicon_words: list[bytes]):
-        description = _read_description(tokenizer_file)
+    def __init__(self, lexicon_words: DataFrame, tokenizer_file: str):
+        """``lexicon_words`` is a table of bounded size with a binary ``word``, as :func:`frequent_words` gives."""
+        spark, description = lexicon_words.sparkSession, _read_description(tokenizer_file)
         vocabulary = Vocabulary(description)
-        ids = vocabulary.merge(Lists.from_bytes(pa.array(lexicon_words, pa.binary()))).to_arrow().to_pylist()
-        image = compile_lexicon(dict(zip(lexicon_words, map(tuple, ids), strict=True)))
+
+        def compiled(words: pa.Table) -> bytes:
+            ids = vocabulary.merge(Lists.from_bytes(words["word"])).to_arrow().to_pylist()
+            return compile_lexicon(dict(zip(words["word"].to_pylist(), map(tuple, ids), strict=True)))
+
+        image = fitted_in_task(lexicon_words, compiled)
         encoder = _Encoder(vocabulary, _special_tokens(description), distribute_file(spark, image, ".lexicon"))
         self._spark, self._encoder = spark, spark.sparkContext.broadcast(encoder)
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, tokenizer_file: str, lexicon_size: int = 100_000) -> Codec:
         """A codec whose lexicon holds up to ``lexicon_size`` frequent words of these documents."""
-        return cls(docs.sparkSession, tokenizer_file, frequent_words(docs, tokenizer_file, lexicon_size))
+        return cls(frequent_words(docs, tokenizer_file, lexicon_size), tokenizer_file)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text."""
@@ -71,7 +76,7 @@ class Codec:
         return column_function(self._spark, lambda texts: encoder.value.round_trip(texts, fields), result_type)(text)
 
 
-def frequent_words(docs: DataFrame, tokenizer_file: str, count: int) -> list[bytes]:
+def frequent_words(docs: DataFrame, tokenizer_file: str, count: int) -> DataFrame:
     """The ``count`` heaviest words, from a summary of bounded size that each partition keeps of all its texts."""
     special_tokens = _special_tokens(_read_description(tokenizer_file))
 
@@ -91,7 +96,7 @@ def frequent_words(docs: DataFrame, tokenizer_file: str, count: int) -> list[byt
             yield heaviest(tallies, count)
 
     totals = summarize_partitions(docs, summarize, "word binary, seen long").groupBy("word").sum("seen")
-    return totals.orderBy(F.desc("sum(seen)"), "word").limit(count).select("word").toArrow()["word"].to_pylist()
+    return totals.orderBy(F.desc("sum(seen)"), "word").limit(count).select("word")
 
 
 class _Encoder:

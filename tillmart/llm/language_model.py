@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import GOLDEN, Lists, mix
 from tillmart.llm.shards import Blocks, Layout, count_keys
-from tillmart.llm.tasks import CorpusSize, corpus_size
+from tillmart.llm.tasks import CorpusSize, corpus_size, fitted_in_task
 from tillmart.llm.word_classes import class_bigrams, exchange_classes
 from tillmart.llm.words import Words
 from tillmart.sources.scratch import materialize
@@ -96,7 +96,7 @@ def fit_class_model(
 
     Both distributions are smoothed by adding one to every count. For emissions, each group of endings has one more
     word, which stands for its unseen ones. Of equally frequent words, those with the least hash count as frequent.
-    The driver holds ``(frequent_words + 1025)²`` counts, whatever the corpus.
+    The exchange works on ``(frequent_words + 1025)²`` counts, whatever the corpus.
     """
     if classes < 2:
         raise ValueError("the end of a text needs a class, and the words at least one more")
@@ -110,15 +110,19 @@ def fit_class_model(
     words_in_unit = np.ones(len(units))
     words_in_unit[1 + endings["ending"].to_numpy()] += endings["count"].to_numpy()
     np.subtract.at(words_in_unit, 1 + (frequent & (_ENDINGS - 1)), 1)
-    bigrams = _unit_bigrams(docs, units, size, layout)
-    class_of_unit = exchange_classes(bigrams, classes, max_sweeps)
-    weights = np.bincount(class_of_unit, bigrams.sum(axis=1) + words_in_unit, classes)
-    transitions = class_bigrams(bigrams, class_of_unit, classes) + 1
-    transitions /= transitions[:, weights > 0].sum(axis=1, keepdims=True)
     distinct = int(endings["count"].to_numpy().sum()) + (size.documents > 0)
-    logarithms = np.log10(transitions), np.log10(np.maximum(weights, 1))
-    tables = ClassTables(units, class_of_unit, *logarithms, size.documents, int(bigrams.sum()), distinct)
-    return ClassModel(vocabulary, tables)
+
+    def fit(counted: pa.Table) -> ClassTables:
+        bigrams = np.zeros((len(units), len(units)))
+        bigrams.flat[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+        class_of_unit = exchange_classes(bigrams, classes, max_sweeps)
+        weights = np.bincount(class_of_unit, bigrams.sum(axis=1) + words_in_unit, classes)
+        transitions = class_bigrams(bigrams, class_of_unit, classes) + 1
+        transitions /= transitions[:, weights > 0].sum(axis=1, keepdims=True)
+        logarithms = np.log10(transitions), np.log10(np.maximum(weights, 1))
+        return ClassTables(units, class_of_unit, *logarithms, size.documents, int(bigrams.sum()), distinct)
+
+    return ClassModel(vocabulary, fitted_in_task(_unit_bigrams(docs, units, size, layout), fit))
 
 
 def score_texts(docs: DataFrame, model: ClassModel, layout: Layout = Layout()) -> DataFrame:
@@ -152,7 +156,7 @@ def _steps(symbols: Lists) -> tuple[np.ndarray, Lists]:
     return np.roll(following, 1), Lists(following, symbols.bounds + np.arange(len(symbols.bounds)))
 
 
-def _unit_bigrams(docs: DataFrame, units: Units, corpus: CorpusSize, layout: Layout) -> np.ndarray:
+def _unit_bigrams(docs: DataFrame, units: Units, corpus: CorpusSize, layout: Layout) -> DataFrame:
     """How often each unit follows each other one. A key has its cell in the low bits and spreads by the high ones."""
     size = len(units)
 
@@ -163,8 +167,4 @@ def _unit_bigrams(docs: DataFrame, units: Units, corpus: CorpusSize, layout: Lay
         return cell * np.uint64(GOLDEN) >> 32 << 32 | cell
 
     cell = F.col("key").bitwiseAND(2**32 - 1).cast("int").alias("cell")
-    counted = count_keys(docs, cells, corpus, layout).select(cell, "count").toArrow()
-    bigrams = np.zeros((size, size))
-    for batch in counted.to_batches():
-        bigrams.flat[batch["cell"].to_numpy()] = batch["count"].to_numpy()
-    return bigrams
+    return count_keys(docs, cells, corpus, layout).select(cell, "count")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 
 from tillmart.llm.arrays import Lists, bucket_of
 from tillmart.llm.examples import labelled_sample
-from tillmart.llm.tasks import column_function
+from tillmart.llm.tasks import column_function, fitted_in_task
 from tillmart.llm.words import Words, run_hashes
 
 UNDECIDED = 0.5
@@ -65,20 +65,23 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most ``max_examples`` documents, which ``labels`` marks with a ``label`` of 1 if good, else 0.
 
-    The driver receives 4 KB an example, and the model holds ``dimensions`` numbers for each.
+    The fit needs 4 KB an example, and the model holds ``dimensions`` numbers for each.
     """
 
     def packed_vectors(texts: pa.Array) -> pa.Array:
         return Lists(term_vectors(texts).ravel(), np.arange(len(texts) + 1) * _TERMS).to_bytes()
 
+    def fit(sample: pa.Table) -> QualityModel:
+        sample = sample.sort_by("lot")
+        terms = Lists.from_bytes(sample["vector"], np.float32).values.reshape(-1, _TERMS)
+        rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
+        weighted = _unit(terms * rarity)
+        _, singular_vectors = np.linalg.eigh(weighted.T @ weighted)
+        projection = rarity[:, None] * singular_vectors[:, -dimensions:]
+        return QualityModel(projection, _unit(terms @ projection), sample["label"].to_numpy(), neighbours)
+
     vector = column_function(docs.sparkSession, packed_vectors, "binary")("text").alias("vector")
-    sample = labelled_sample(docs, labels, max_examples).select("lot", "label", vector).toArrow().sort_by("lot")
-    terms = Lists.from_bytes(sample["vector"], np.float32).values.reshape(-1, _TERMS)
-    rarity = (1 + np.log((1 + len(terms)) / (1 + np.count_nonzero(terms, axis=0)))).astype(np.float32)
-    weighted = _unit(terms * rarity)
-    _, singular_vectors = np.linalg.eigh(weighted.T @ weighted)
-    projection = rarity[:, None] * singular_vectors[:, -dimensions:]
-    return QualityModel(projection, _unit(terms @ projection), sample["label"].to_numpy(), neighbours)
+    return fitted_in_task(labelled_sample(docs, labels, max_examples).select("lot", "label", vector), fit)
 
 
 def quality_score(docs: DataFrame, model: QualityModel) -> Column:

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import io
+import pickle
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillmart.llm.arrays import run_bounds
 from tillmart.sources.files import Folder
@@ -22,6 +24,8 @@ from tillmart.sources.scratch import lasting_path
 # Working arrays are several times the size of their text, and should stay within the processor's cache.
 SLICE_BYTES = 2**20
 
+Model = TypeVar("Model")
+
 _applications_with_library: set[str] = set()
 
 
@@ -94,6 +98,18 @@ def summarize_partitions(
     return docs.select("text").mapInArrow(run, schema)
 
 
+def fitted_in_task(rows: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Fit a small model to a table of bounded size on an executor, whose loss only means that the task is retried."""
+    distribute_library(rows.sparkSession)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(batches)))]})
+
+    fitted = rows.repartition(1).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(to_arrow_schema(rows.schema).empty_table())
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Cut a stream that is sorted by integer keys into tables of whole groups, each with the groups' bounds."""
     waiting: list[pa.RecordBatch] = []

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillmart.llm.arrays import Lists, bounds_of, spans, tally
 from tillmart.llm.examples import labelled_sample
 from tillmart.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
-from tillmart.llm.tasks import column_function, slices
+from tillmart.llm.tasks import column_function, fitted_in_task, slices
 from tillmart.llm.words import Words, shingles
 
 WINDOW, STRIDE = 32, 24
@@ -96,10 +96,15 @@ def fit_toxicity_model(
     The sample has at most ``max_examples`` whole texts, half for either label, and at most ``max_bytes`` of text.
     Without any example that has words, the model scores every window 0.5.
     """
+
+    def fit(examples: pa.Table) -> ToxicityModel:
+        examples = examples.sort_by("lot")
+        return train(examples["text"].combine_chunks(), examples["label"].to_numpy(), seed)
+
     sample = labelled_sample(docs, labels, max_examples, balanced=True).where(F.octet_length("text") <= max_bytes // 2)
     spent = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("lot"))
-    examples = sample.withColumn("spent", spent).where(F.col("spent") <= max_bytes // 2).toArrow().sort_by("lot")
-    return train(examples["text"].combine_chunks(), examples["label"].to_numpy(), seed)
+    examples = sample.withColumn("spent", spent).where(F.col("spent") <= max_bytes // 2)
+    return fitted_in_task(examples, fit)
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Column:
