@@ -15,12 +15,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import Lists, bucket_of, run_bounds, tally
 from tillmart.llm.parcels import PARCELS, Route
 from tillmart.llm.tasks import CorpusSize, corpus_size, distribute_library, summarize_partitions
+from tillmart.sources.sizes import shuffle_partitions
 
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
 _KEYS_HELD_BY_A_TASK = 2**21
@@ -61,8 +62,14 @@ def _to_shards(route: Route, sender: int, keys: np.ndarray, records: np.ndarray)
     return route.send(sender, shards[bounds[:-1]], Lists(np.asarray(records), bounds))
 
 
-def _grouped(parcels: DataFrame, route: Route):
-    return route.relayed(parcels).groupBy("address")
+def _dealt(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a number below ``groups``. Groups are dealt to partitions in turn, which a hash would do unevenly."""
+    numbered = rows.withColumn(number, F.col(number).cast("int"))
+    return numbered.repartitionById(min(groups, shuffle_partitions(rows)), number).groupBy(number)
+
+
+def _grouped(parcels: DataFrame, route: Route) -> GroupedData:
+    return _dealt(route.relayed(parcels), "address", route.receivers)
 
 
 class Blocks:
@@ -93,7 +100,7 @@ class Blocks:
         if table is None:
             return Replies(_grouped(sent, there).applyInArrow(lambda parcels: answer(parcels), PARCELS), back)
         shard_of_row = F.shiftright(F.shiftrightunsigned("key", 32) * self._shards, 32)
-        both = _grouped(sent, there).cogroup(table.withColumn("shard", shard_of_row).groupBy("shard"))
+        both = _grouped(sent, there).cogroup(_dealt(table.withColumn("shard", shard_of_row), "shard", self._shards))
         return Replies(both.applyInArrow(lambda parcels, rows: answer(parcels, rows), PARCELS), back)
 
     def look_up(self, keys_of: Callable[[pa.Array], np.ndarray], counts: DataFrame) -> Replies:
@@ -112,7 +119,8 @@ class Blocks:
     def _visit(self, work: Callable[..., pa.Table], schema: str, replies: Replies | None) -> DataFrame:
         lot = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
         columns = [F.col(name).alias(name) for name in self._docs.columns]
-        blocks = self._docs.select(F.pmod(lot, F.lit(self._blocks)).alias("block"), *columns).groupBy("block")
+        placed = self._docs.select(F.pmod(lot, F.lit(self._blocks)).alias("block"), *columns)
+        blocks = _dealt(placed, "block", self._blocks)
         if replies is None:
             return blocks.applyInArrow(lambda key, block: work(key[0].as_py(), block), schema)
         route = replies.route
