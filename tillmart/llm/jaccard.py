@@ -105,15 +105,17 @@ class _Join:
         commonness = replies[np.unique(signatures.values[signatures.filled], return_inverse=True)[1]]
         needed = signatures.needed(commonness)
         open_sets = sets.where(np.repeat(needed.sizes > 0, sets.sizes))
-        halves = [Lists(mix(open_sets.values, seed), open_sets.bounds).sums() for seed in (0, 1)]
-        set_ids = Lists(np.stack(halves, axis=1).ravel(), np.arange(len(block) + 1) * 2).to_bytes()
+        hashes = [Lists(mix(open_sets.values, seed), open_sets.bounds).sums().view(np.int64) for seed in (0, 1)]
+        ranks = _ranks(signatures.mean_commonness(commonness), hashes[0])
+        # Ids sort as ranks do, so links point to a component's least id, which contracts it in one step.
+        set_ids = Lists(np.stack([ranks, hashes[1]], axis=1).astype(">i8").ravel(), np.arange(len(block) + 1) * 2)
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "text_hash": block["text_hash"],
                 "n_shingles": sets.sizes,
-                "set_id": pc.if_else(needed.sizes > 0, set_ids, None),
-                "rank": _ranks(signatures.mean_commonness(commonness), halves[0]),
+                "set_id": pc.if_else(needed.sizes > 0, set_ids.to_bytes(), None),
+                "rank": ranks,
                 "shingles": open_sets.to_bytes(),
                 "signatures": Lists(needed.values.view(np.int64), needed.bounds).to_arrow(),
             }
@@ -132,4 +134,4 @@ def _commonness(sightings: np.ndarray) -> np.ndarray:
 
 def _ranks(mean_commonness: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Lower for sets with commoner signatures, so that an original ranks before its many altered copies."""
-    return (hashes >> 14).view(np.int64) - ((mean_commonness * 64).astype(np.int64) << 50)
+    return ((64 - mean_commonness) * 64).astype(np.int64) << 50 | hashes & (2**50 - 1)

@@ -119,11 +119,11 @@ def _links_within_tasks(tasks: DataFrame, contents: DataFrame, threshold: Fracti
             yield pa.record_batch([ids.take(ends) for ends in np.concatenate(found).T], ["a", "b"])
 
     rows = tasks.select(*_TASK, "set_id", "loose").join(contents, "set_id")
-    return rows.repartition(*_TASK).sortWithinPartitions(*_TASK).mapInArrow(link, _LINKS)
+    return rows.repartition(*_TASK).sortWithinPartitions(*_TASK, "set_id").mapInArrow(link, _LINKS)
 
 
 def spanning_links(sets: Lists, loose: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """Fewer pairs than sets, which connect all similar ones. Sets that are not ``loose`` count as connected.
+    """Pairs that tie each set to the first that similar sets lead to. Sets that are not ``loose`` are connected.
 
     This is a graph search that never looks at a set again once it is reached. Intersections are counted on bit
     rows over the elements that occur twice, and a set with too few of those is not compared at all.
@@ -138,13 +138,16 @@ def spanning_links(sets: Lists, loose: np.ndarray, threshold: Fraction) -> np.nd
     sizes, links = sets.sizes, []
     hopeful = _similar(shared.sizes, sizes, shared.sizes, threshold)
     reached, unreached = np.flatnonzero(hopeful & ~loose).tolist(), np.flatnonzero(hopeful & loose)
+    first = reached[0] if reached else None
     while len(unreached):
-        current, unreached = (reached.pop(), unreached) if reached else (unreached[0], unreached[1:])
+        if not reached:
+            first, reached, unreached = unreached[0], [unreached[0]], unreached[1:]
+        current = reached.pop()
         overlaps = np.bitwise_count(bits[unreached] & bits[current]).sum(axis=1, dtype=np.int64)
         similar = _similar(overlaps, sizes[unreached], sizes[current], threshold)
         partners, unreached = unreached[similar].tolist(), unreached[~similar]
         reached += partners
-        links += [(current, partner) for partner in partners]
+        links += [(first, partner) for partner in partners]
     return np.array(links, np.int64).reshape(-1, 2)
 
 
