@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from tillmart.operators.joins import lookup
 from tillmart.sources.scratch import materialize
 
+# The first passes follow the order of the nodes instead, which finishes stars around their least node at once.
+_PASSES_BY_ORDER = 2
+
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    lots = {end: F.xxhash64(F.lit(seed), end) if seed >= _PASSES_BY_ORDER else F.lit(0) for end in "ab"}
+    ends = [F.struct(lot.alias("lot"), F.col(end).alias("node")) for end, lot in lots.items()]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
