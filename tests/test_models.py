@@ -201,8 +201,8 @@ def stored_note(predictions, layer) -> dict:
     return layer.notes()["model quality"]
 
 
-def test_eleven_months_of_history_are_enough_to_learn_from(spark, layer, medium_dir, tmp_path):
-    tables = read_landed(medium_dir)
+def test_eleven_months_of_history_are_enough_to_learn_from(spark, layer, large_dir, tmp_path):
+    tables = read_landed(large_dir)
     tables["orders"] = [row for row in tables["orders"] if "2018-02-01" <= (row[3] or "") < "2019"]
     silver = silver_of(spark, write_landed(tmp_path / "landed", **tables))
     churn, value = predict_churn(silver), evaluate_value(predict_value(silver))

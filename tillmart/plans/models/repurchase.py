@@ -142,8 +142,9 @@ def predict_churn(silver: Tables, holdout_days: int = HORIZON_DAYS) -> DataFrame
     churned = F.col("next_orders") == 0
     scored, training = regress(examples, churned, features, "binomial", people)
     training["training_days"] = vantages.training_days
-    probability = noted(F.pow("prediction", vantages.periods), "churn_probability", training)
-    return scored.select(PERSON, churned.alias("churned"), probability)
+    # Where people's buying rates are uncertain, the odds of a purchase grow in proportion to the time allowed.
+    probability = F.col("prediction") / (F.col("prediction") + vantages.periods * (1 - F.col("prediction")))
+    return scored.select(PERSON, churned.alias("churned"), noted(probability, "churn_probability", training))
 
 
 def evaluate_churn(predictions: DataFrame) -> dict:
