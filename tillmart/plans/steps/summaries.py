@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillmart.functions import orders as terms
 from tillmart.functions.arithmetic import total
+from tillmart.operators import ranking
 from tillmart.operators.aggregates import duplicate_keys, stack_labeled, value_counts
 from tillmart.operators.calendar import date_spine
-from tillmart.operators.ranking import POSITION, add_position, global_ntile, top_k
 from tillmart.plans.gold import dimensions
 from tillmart.plans.gold.queries import unresolved_star_of
 from tillmart.plans.silver.queries import lean_silver_of, silver_of
@@ -85,20 +85,20 @@ def product_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_ntile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order line ranked by value and cut into exact quintiles, however heavy the ties."""
     lines = unresolved_star_of(spark, data_dir)["fact_order_items"].select("order_id", "order_item_id", "line_total")
-    ranked = global_ntile(lines, [F.desc("line_total"), "order_id", "order_item_id"])
-    return ranked.select(POSITION, *lines.columns, "tile")
+    ranked = ranking.global_ntile(lines, [F.desc("line_total"), "order_id", "order_item_id"])
+    return ranked.select(ranking.POSITION, *lines.columns, "tile")
 
 
 def orders_in_purchase_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order numbered in the sequence of purchase, undated ones first."""
     orders = silver_of(spark, data_dir)["orders"].select("order_id", "order_purchase_timestamp")
-    return add_position(orders, ["order_purchase_timestamp", "order_id"])
+    return ranking.add_position(orders, ["order_purchase_timestamp", "order_id"])
 
 
 def largest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest payments."""
     payments = silver_of(spark, data_dir)["order_payments"].select("order_id", "payment_sequential", "payment_value")
-    return top_k(payments, [F.desc("payment_value"), "order_id", "payment_sequential"], 20)
+    return ranking.top_k(payments, [F.desc("payment_value"), "order_id", "payment_sequential"], 20)
 
 
 def all_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
