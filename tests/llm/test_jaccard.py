@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import CRAMPED, altered, documents, prose, tuples, words_of
-from tillmart.llm import queries
+from tillmart.llm import queries, verification
 from tillmart.llm.arrays import Lists, bounds_of, mix
 from tillmart.llm.jaccard import drop_near_duplicates, near_duplicate_groups
 from tillmart.llm.partenum import Signatures
@@ -96,6 +96,23 @@ def test_groups_equal_those_of_all_pairs(spark, options):
     assert tuples(near_duplicate_groups(documents(spark, rows), **options), *COLUMNS) == brute_force(rows)
 
 
+def test_crowds_of_near_copies_and_of_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
+    rng, tiled, placements = random.Random(18), verification._tiled, []
+    original, boilerplate = prose(rng, 150), prose(rng, 100)
+    texts = [original, *(altered(rng, original, 1) for _ in range(1500))]
+    texts += [boilerplate + [f"own{n}-{place}" for place in range(rng.randint(14, 60))] for n in range(1500)]
+
+    def counting(*arguments):
+        tasks = tiled(*arguments)
+        placements.append(tasks.count())
+        return tasks
+
+    monkeypatch.setattr(verification, "_tiled", counting)
+    groups = near_duplicate_groups(documents(spark, list(enumerate(map(" ".join, texts)))), tile_shingles=5000)
+    assert dict(tuples(groups, "doc_id", "component_id")) == {n: n * (n > 1500) for n in range(len(texts))}
+    assert placements[0] < len(texts)
+
+
 def test_the_sample_corpus(spark, small_dir):
     rows = tuples(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")
     assert tuples(queries.near_duplicates(spark, small_dir).collect()) == brute_force(rows)

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import CRAMPED, altered, documents, prose, tuples, words_of
+from tests.test_executor_loss import run_while_losing_shuffles
 from tillmart.llm import queries
 from tillmart.llm.shards import Layout
 from tillmart.llm.substrings import estimated_repeated, remove_repeated_passages
@@ -56,6 +57,14 @@ def test_a_full_shard_of_the_sketch_misses_no_repeat_and_clears_most_other_windo
     assert estimates.mean() < 0.02
 
 
+def test_replies_still_fit_their_blocks_when_shuffle_output_is_lost(spark, configure, small_dir):
+    configure({"spark.sql.shuffle.partitions": 4 * spark.sparkContext.defaultParallelism})
+    docs, found = queries.read_table(spark, small_dir, "documents"), []
+    result = remove_repeated_passages(docs, layout=Layout(block_bytes=10_000, shard_bytes=15_000))
+    assert run_while_losing_shuffles(spark, lambda: found.extend(result.collect()))
+    assert tuples(found) == brute_force(tuples(docs, "doc_id", "text"), 20)
+
+
 def test_the_texts_are_shuffled_once_and_the_sample_corpus_is_right(spark, small_dir):
     result = queries.repeated_passages(spark, small_dir)
     rows = tuples(queries.read_table(spark, small_dir, "documents"), "doc_id", "text")

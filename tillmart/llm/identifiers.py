@@ -146,7 +146,8 @@ DATES = (
     _date(r"\d\d/\d\d/\d{4}", ("month", "day", "year")),
 )
 
-# In an e-mail address letters become letters of the same case and digits become digits. The top-level domain stays.
+# In an e-mail address A to Z become letters of the same case and digits become digits. All other characters and
+# the top-level domain stay.
 _MAILBOX_SLOT = r"[A-Za-z0-9](?=.*\.)"
 _MAILBOX = f"regexp_extract_all(value, r'{_MAILBOX_SLOT}', 0)"
 _FIRST_OF_ALPHABET = "ascii(CASE WHEN c <= '9' THEN '0' WHEN c <= 'Z' THEN 'A' ELSE 'a' END)"

@@ -4,25 +4,26 @@ The best ranked set with a signature is its *leader*, and every set joins the gr
 sets that share a signature therefore share a group, while a set is in only a few. A group that fits one task is
 verified there, and yields just enough links to connect it.
 
-In a larger group every member is first verified against the leader, which connects a crowd of near copies in
-linear time. The members that this leaves outside the group's main component are *loose*. The group is cut into
-tiles, and only pairs of tiles with a loose side are compared.
+A larger group is a crowd of near copies, or of texts that are mostly the same boilerplate. Two linear steps settle
+most of it. Every member is verified against the leader, and those that this leaves outside the main component are
+*loose*. And a member is *distinctive* if so many of its shingles are its own that it cannot resemble another such
+member. The group is then cut into tiles, and only pairs of tiles that could still add a link are compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import Lists
-from tillmart.llm.tasks import whole_groups
+from tillmart.llm.tasks import column_function, whole_groups
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import lookup
 from tillmart.sources.scratch import materialize
@@ -32,6 +33,10 @@ _SETS_PER_TILE = 1024
 _LINKS = "a binary, b binary"
 _TASK = ("leader", "first_tile", "second_tile")
 
+# The kinds of tile as (loose, distinctive), and for each the kinds that it must be compared with.
+_KINDS = list(product((False, True), repeat=2))
+_RIVALS = [[n for n, b in enumerate(_KINDS) if (a[0] or b[0]) and not (a[1] and b[1])] for a in _KINDS]
+
 
 def verified_links(sets: DataFrame, threshold: Fraction, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
     """Links ``a``, ``b`` that connect all similar sets among those that share a signature.
@@ -40,7 +45,7 @@ def verified_links(sets: DataFrame, threshold: Fraction, tile_shingles: int = TI
     one ``set_id`` are copies.
     """
     weight = F.greatest("n_shingles", F.lit(tile_shingles // _SETS_PER_TILE)).alias("weight")
-    distinct = sets.select("set_id", "rank", weight, "shingles", "signatures").dropDuplicates(["set_id"])
+    distinct = sets.select("set_id", "rank", "n_shingles", weight, "shingles", "signatures").dropDuplicates(["set_id"])
     distinct = materialize(distinct, release_shuffles=True)
     members = materialize(_members(distinct), release_shuffles=True)
     contents = distinct.select("set_id", "shingles")
@@ -51,7 +56,7 @@ def verified_links(sets: DataFrame, threshold: Fraction, tile_shingles: int = TI
     if large.isEmpty():
         return _links_within_tasks(members.withColumns(untiled), contents, threshold)
     members = materialize(lookup(members, large, "leader", source=members))
-    crowded = members.where(F.isnotnull("total"))
+    crowded = materialize(_not_ruled_out(members.where(F.isnotnull("total")), distinct, threshold))
     stars = materialize(_links_to_leaders(crowded, large, distinct, threshold, tile_shingles), release_shuffles=True)
     tasks = _tiled(crowded, stars, tile_shingles)
     tasks = tasks.union(members.where(F.isnull("total")).withColumns(untiled).select(tasks.columns))
@@ -67,6 +72,22 @@ def _members(sets: DataFrame) -> DataFrame:
     return joined.join(sets.select("rank", "set_id", "weight"), "rank").drop("rank")
 
 
+def _not_ruled_out(crowded: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The members that share enough shingles with any others to have a partner, marked if ``distinctive``."""
+    part, whole = threshold.as_integer_ratio()
+    listed = column_function(sets.sparkSession, lambda own: Lists.from_bytes(own, np.int64).to_arrow(), "array<long>")
+    owner = ["rank", "lot"]
+    concerned = sets.join(crowded, "set_id", "semi").withColumn("lot", F.xxhash64("set_id"))
+    holders = concerned.select(*owner, F.explode(listed("shingles")).alias("shingle"))
+    counted = holders.groupBy("shingle").agg(F.count("*").alias("n"), *[F.min(each).alias(each) for each in owner])
+    unshared = counted.where(F.col("n") == 1).groupBy(*owner).agg(F.count("*").alias("own"))
+
+    own, size = F.coalesce("own", F.lit(0)), F.col("n_shingles")
+    possible = concerned.join(unshared, owner, "left").where((size - own) * whole >= size * part)
+    distinctive = (own * (whole + part) > size * (whole - part)).alias("distinctive")
+    return crowded.join(possible.select("set_id", distinctive), "set_id")
+
+
 def _links_to_leaders(
     crowded: DataFrame, large: DataFrame, sets: DataFrame, threshold: Fraction, tile_shingles: int
 ) -> DataFrame:
@@ -88,23 +109,30 @@ def _links_to_leaders(
 
 
 def _tiled(crowded: DataFrame, stars: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each member of a large group, once for every pair of tiles that it must appear in. Loose tiles come first."""
+    """Each member of a large group, once for every pair of tiles that it must appear in."""
     labels = connected_components(stars).withColumnRenamed("node", "set_id")
     labelled = crowded.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     labelled = materialize(labelled)
     components = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
-    mains = components.groupBy("leader").agg(F.max(F.struct("weight", "component")).alias("main"))
-    placed = lookup(labelled, mains, "leader", source=labelled)
-
-    loose = F.col("component") != F.col("main.component")
-    loose_tiles = F.ceil((F.col("total") - F.col("main.weight")) / tile_shingles)
-    main_tiles = F.ceil(F.col("main.weight") / tile_shingles)
-    lot = F.xxhash64("set_id")
-    tile = F.when(loose, F.pmod(lot, loose_tiles)).otherwise(loose_tiles + F.pmod(lot, main_tiles))
-    partners = F.sequence(F.lit(0), loose_tiles + F.when(loose, main_tiles).otherwise(0) - 1)
-    paired = placed.where(loose_tiles > 0).withColumn("partner", F.explode(partners))
-    tiles = F.least(tile, "partner").alias("first_tile"), F.greatest(tile, "partner").alias("second_tile")
-    return paired.select("leader", *tiles, "set_id", loose.alias("loose"))
+    mains = components.groupBy("leader").agg(F.max(F.struct("weight", "component"))["component"].alias("main"))
+    loose = F.col("component") != F.col("main")
+    kinds = {"loose": loose, "kind": loose.cast("int") * 2 + F.col("distinctive").cast("int")}
+    placed = materialize(lookup(labelled, mains, "leader", source=labelled).withColumns(kinds))
+
+    weights = [F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in range(len(_KINDS))]
+    counts = F.array(*[F.ceil(weight / tile_shingles).cast("int") for weight in weights])
+    counted = lookup(placed, placed.groupBy("leader").agg(counts.alias("tiles")), "leader", source=placed)
+
+    def tile(kind: Column, number: Column) -> Column:
+        return number * len(_KINDS) + kind
+
+    def all_tiles(kind: Column) -> Column:
+        return F.transform(F.array_repeat(kind, F.col("tiles")[kind]), tile)
+
+    own = tile(F.col("kind"), F.pmod(F.xxhash64("set_id"), F.col("tiles")[F.col("kind")]))
+    paired = counted.withColumn("rival", F.explode(F.flatten(F.transform(F.lit(_RIVALS)[F.col("kind")], all_tiles))))
+    tiles = F.least(own, "rival").alias("first_tile"), F.greatest(own, "rival").alias("second_tile")
+    return paired.select("leader", *tiles, "set_id", "loose")
 
 
 def _links_within_tasks(tasks: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
