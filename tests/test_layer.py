@@ -44,6 +44,13 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_version(la
     assert (rows_of(before), rows_of(after)) == ([("x", 1)], [("x", 2)])
 
 
+def test_a_refresh_replaces_the_rows_of_one_table_and_leaves_the_other_alone(layer, rows):
+    layer.publish(layer.stage("t", rows(("old", 1))), layer.stage("other", rows(("x", 1))))
+    other = layer.version("other")
+    layer.refresh("t", rows(("new", 2)))
+    assert rows_of(layer.read("t")) == [("new", 2)] and layer.version("other") == other
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, layer, rows):
     layer.refresh("t", rows(("x", 1)))
     failing = spark.range(8).select(F.lit("y"), F.when(F.col("id") == 7, F.raise_error("disk full")).otherwise(0))

@@ -50,7 +50,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
 
 def _sample_hot_keys(rows: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
-    """At most twice as many keys as partitions can each fill half of one, which bounds what the driver takes."""
+    """At most twice as many keys as partitions can each fill half of one, which bounds what is collected."""
     partitions = shuffle_partitions(rows)
     fraction = partitions * _SAMPLE_BYTES_PER_PARTITION / max(estimated_bytes(rows), 1)
     sample = rows.select(*columns).sample(min(max(fraction, _MIN_SAMPLE_FRACTION), 1.0), seed=1)

@@ -119,7 +119,10 @@ class Warehouse:
                 job.result()
 
     def keep_order_history(self) -> None:
-        """Begin the table ``order_history`` with the typed orders as they stand; every refresh then extends it."""
+        """Begin the table ``order_history`` with the typed orders as they stand.
+
+        Every refresh then extends it. A full load does not, since an extract does not say when an order changed.
+        """
         start_history(self.layers["silver"].read("orders"), self.layers["silver"])
 
     def report(self, name: str, exclude_canceled: bool = False) -> DataFrame:
