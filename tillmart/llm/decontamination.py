@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from tillmart.llm.arrays import Lists, mix, run_bounds, spans, tally
 from tillmart.llm.tasks import column_function, corpus_size, unused_name
 from tillmart.llm.words import Words, shingles
+from tillmart.operators.aggregates import stack
+from tillmart.operators.joins import lookup
 from tillmart.sources.scratch import materialize
 
 MATCHES = "array<struct<item_id: long, containment: double>>"
@@ -49,17 +51,23 @@ def add_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()
     Containment is the share of the item's distinct shingles that occur in the text, whatever the case and the
     punctuation. An item with fewer words than a shingle matches only a text of exactly those words. Null and
     empty items and texts match nothing, and repeated items count once. Documents are searched one by one and
-    whole, and are never shuffled. A benchmark too large for one index takes several passes over them.
+    whole, without a shuffle. A benchmark too large for one index takes a scan for each of its parts, and a join.
     """
-    docs = docs.withColumn(column, F.array().cast(MATCHES))
-    previous = None
-    for index in _indexes(benchmark, search):
-        if previous is not None:
-            docs = materialize(docs)
-            previous.destroy()
-        previous = docs.sparkSession.sparkContext.broadcast(index)
-        docs = docs.withColumn(column, F.sort_array(F.array_union(column, _matches(docs, previous))))
-    return docs
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0).distinct()
+    size = corpus_size(items)
+    parts = (size.text_bytes + 256 * size.documents) // search.benchmark_bytes_per_pass + 1
+    if parts == 1:
+        return docs.withColumn(column, _matches(docs, _shared_index(items, search)))
+
+    digest, found = unused_name(docs), []
+    digested = docs.withColumn(digest, F.sha2("text", 256))
+    for part in range(parts):
+        index = _shared_index(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part), search)
+        found.append(materialize(digested.select(digest, F.explode(_matches(docs, index)).alias("match"))))
+        index.destroy()
+    per_text = stack(found).groupBy(digest).agg(F.sort_array(F.collect_set("match")).alias(column))
+    joined = lookup(digested.drop(column), per_text, digest).drop(digest)
+    return joined.withColumn(column, F.coalesce(column, F.array().cast(MATCHES)))
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -68,17 +76,14 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, search: Search = Search
     return add_matches(docs, benchmark, search, column).where(F.size(column) == 0).drop(column)
 
 
-def _matches(docs: DataFrame, index: Broadcast) -> Column:
-    return column_function(docs.sparkSession, lambda texts: index.value.matches(texts), MATCHES)("text")
+def _shared_index(items: DataFrame, search: Search) -> Broadcast:
+    item_ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
+    return items.sparkSession.sparkContext.broadcast(ItemIndex(item_ids, texts, search))
 
 
-def _indexes(benchmark: DataFrame, search: Search) -> Iterator[ItemIndex]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0).distinct()
-    size = corpus_size(items)
-    passes = (size.text_bytes + 256 * size.documents) // search.benchmark_bytes_per_pass + 1
-    for number in range(passes):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).toArrow()
-        yield ItemIndex(block["item_id"].combine_chunks(), block["text"].combine_chunks(), search)
+def _matches(docs: DataFrame, index: Broadcast) -> Column:
+    search = column_function(docs.sparkSession, lambda texts: index.value.matches(texts), MATCHES)
+    return F.sort_array(F.array_distinct(search("text")))
 
 
 def _factors(functions: int) -> np.ndarray:
