@@ -7,7 +7,7 @@ import pytest
 
 from tests.comparison import rows_of
 from tillmart.frames import Tables, small_frame
-from tillmart.plans.quality.checks import DUPLICATE_CHECKS, duplicate_check, run_quality_checks
+from tillmart.plans.quality.checks import DUPLICATE_CHECKS, duplicate_check, quality_report, run_quality_checks
 from tillmart.schemas import EXTRACTS
 
 FIRST, SECOND, THIRD = (datetime(2018, 1, day) for day in (1, 2, 3))
@@ -53,7 +53,7 @@ def defective(spark) -> Tables:
 
 def test_all_figures_count_their_defects(defective, layer):
     figures = dict(rows_of(run_quality_checks(defective, layer)))
-    assert len(figures) == 34
+    assert len(figures) == 34 and figures == dict(rows_of(quality_report(defective)))
     assert figures == dict.fromkeys(figures, 1) | NOT_ONE
     assert rows_of(layer.read("dq_item_outliers")) == [(1, "o", 1, 6000, -1), (2, "o", 1, 6000, -1)]
 

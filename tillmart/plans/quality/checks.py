@@ -163,16 +163,22 @@ def line_findings(lines: DataFrame, above: int = OUTLIER_AMOUNT) -> DataFrame:
     return lines.groupBy(outlier).agg(F.count("*").alias("copies"), *named(ROW_CHECKS["order_items"]()))
 
 
-def quality_report(silver: Tables, of_lines: DataFrame | None = None) -> DataFrame:
-    """Every figure as a row of ``check_name`` and ``check_value``, given the :func:`line_findings` or not."""
-    of_lines = line_findings(silver["order_items"]) if of_lines is None else of_lines
-    results = [
-        key_checks(silver),
-        of_lines.agg(*[or_zero(F.sum(check)).alias(check) for check in of_lines.columns[2:]]),
-        *[row_checks(silver, table) for table in ROW_CHECKS if table != "order_items"],
-    ]
-    report = stack(result.unpivot([], result.columns, "check_name", "check_value") for result in results)
-    return report.withColumn("check_value", F.col("check_value").cast(MONEY_TOTAL))
+def _as_figures(*results: DataFrame) -> DataFrame:
+    figures = stack(result.unpivot([], result.columns, "check_name", "check_value") for result in results)
+    return figures.withColumn("check_value", F.col("check_value").cast(MONEY_TOTAL))
+
+
+def _line_figures(findings: DataFrame) -> DataFrame:
+    return _as_figures(findings.agg(*[or_zero(F.sum(check)).alias(check) for check in findings.columns[2:]]))
+
+
+def _other_figures(silver: Tables) -> DataFrame:
+    return _as_figures(key_checks(silver), *[row_checks(silver, name) for name in ROW_CHECKS if name != "order_items"])
+
+
+def quality_report(silver: Tables) -> DataFrame:
+    """Every figure as a row of ``check_name`` and ``check_value``."""
+    return _other_figures(silver).union(_line_figures(line_findings(silver["order_items"])))
 
 
 def item_outliers(lines: DataFrame, above: int = OUTLIER_AMOUNT, k: int = OUTLIER_LINES) -> DataFrame:
@@ -208,12 +214,13 @@ def run_quality_checks(silver: Tables, quality: Layer) -> DataFrame:
     The lines, which are the largest table, are read twice: once for their keys and once for their amounts.
     """
     with job_pool(quality.spark) as start:
-        staged = [
-            start(lambda: quality.stage("dq_status_domain", status_domain(silver["orders"]))),
-            start(lambda: quality.stage("dq_review_scores", review_scores(silver["order_reviews"]))),
-        ]
-        of_lines = materialize(line_findings(silver["order_items"]))
-        staged.append(start(quality.stage, "dq_item_outliers", item_outliers(_outlier_lines(of_lines))))
-        report = quality.stage("dq_report", quality_report(silver, of_lines))
-    quality.publish(report, *[version.result() for version in staged])
+        findings = start(lambda: materialize(line_findings(silver["order_items"])))
+        builders = {
+            "dq_report": lambda: materialize(_other_figures(silver)).union(_line_figures(findings.result())),
+            "dq_item_outliers": lambda: item_outliers(_outlier_lines(findings.result())),
+            "dq_status_domain": lambda: status_domain(silver["orders"]),
+            "dq_review_scores": lambda: review_scores(silver["order_reviews"]),
+        }
+        staged = [start(lambda name: quality.stage(name, builders[name]()), name) for name in QUALITY_TABLES]
+    quality.publish(*[version.result() for version in staged])
     return quality.read("dq_report")
