@@ -3,7 +3,7 @@
 import ipaddress
 import random
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +30,10 @@ def layout(value):
     return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub(r"\d", "9", value)))
 
 
+def is_date(notation):
+    return lambda value: datetime.strptime(value, notation)
+
+
 SOCIAL_SECURITY = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
 NORTH_AMERICAN = re.compile(r"(\+1 ?)?\(?[2-9]\d\d\D*[2-9]\d\d\D?\d{4}")
 VALID = [
@@ -41,14 +45,18 @@ VALID = [
     (re.compile(r"\+44").match, ["+44 20 7946 0958", "+442079460958"]),
     (ipaddress.IPv4Address, ["192.0.2.17", "203.0.113.255"]),
     (date.fromisoformat, ["1984-02-29", "1900-01-01", "2099-12-31"]),
-    (lambda value: datetime.strptime(value, "%d.%m.%Y"), ["29.02.1984"]),
-    (lambda value: datetime.strptime(value, "%m/%d/%Y"), ["02/29/1984"]),
+    (is_date("%d.%m.%Y"), ["29.02.1984", "5.3.1984"]),
+    (is_date("%m/%d/%Y"), ["02/29/1984", "2/29/1984", "11/5/1984"]),
+    (is_date("%d/%m/%Y"), ["31/12/1984", "13/1/2099"]),
+    (is_date("%B %d, %Y"), ["March 5, 1984", "February 29, 2000", "September 30, 1900"]),
+    (is_date("%d %b %Y"), ["5 May 1984", "05 Oct 1984"]),
     (re.compile(r".+@.+\.com").fullmatch, ["jo.doe_77@mail3.example.com", "Jo.Doe_77@mail3.example.com"]),
 ]
 VALUES = [value for _, values in VALID for value in values]
 INNOCENT = [
     "4111111111111112", "DE88370400440532013000", "666-12-3456", "123-00-4567", "(102) 555-0143", "256.1.1.1",
     "01.2.3.4", "1.2.3.4.5", "1985-02-29", "1850-01-01", "Version 2.0.", "x4111111111111111", "@home", "in 1984", "",
+    "31/11/1984", "13/13/1984", "0/5/1984", "February 29, 1900", "April 31, 1984", "March 1984", "5 Maybe 1984",
 ]
 
 
@@ -89,6 +97,18 @@ def test_one_value_has_one_pseudonym_in_every_notation(pseudonyms):
     assert pseudonyms["Jo.Doe_77@mail3.example.com"].lower() == pseudonyms["jo.doe_77@mail3.example.com"]
 
 
+def test_every_day_keeps_its_layout_and_can_be_restored_in_notations_of_uneven_width(spark):
+    days = [date(1999, 1, 1) + timedelta(number) for number in range(731)]
+    notations = ["%-m/%-d/%Y", "%-d.%-m.%Y", "%B %-d, %Y", "%b. %d %Y", "%-d %B %Y", "%d-%b-%Y"]
+    cases = [(day, notation) for day in days for notation in notations + ["%d/%m/%Y", "%d-%-m-%Y"] * (day.day > 12)]
+    texts = [day.strftime(notation) for day, notation in cases]
+    replaced = rewritten(spark, texts)
+    for (_, notation), old, new in zip(cases, texts, replaced, strict=True):
+        assert layout(new) == layout(old) and is_date(notation.replace("%-", "%"))(new), (old, new)
+    assert sum(new == old for new, old in zip(replaced, texts, strict=True)) < 5
+    assert rewritten(spark, replaced, restore=True) == texts
+
+
 def test_texts_change_only_at_identifiers_and_can_be_restored(spark, pseudonyms):
     rng = random.Random(10)
     chosen = [rng.choices(VALUES + INNOCENT, k=rng.randint(0, 6)) for _ in range(150)] + [["word"] * 200_000 + VALUES]

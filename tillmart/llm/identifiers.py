@@ -116,10 +116,12 @@ IP_ADDRESS = Kind(
     write=_refilled(r"\d+", f"zip_with({_OCTETS}, digits, (octet, d) -> d + {_LEAST_OF_WIDTH})"),
 )
 
+_YEAR_FIRST, _DAY_FIRST, _MONTH_FIRST = ("year", "month", "day"), ("day", "month", "year"), ("month", "day", "year")
+
 
 def _date(pattern: str, order: tuple[str, str, str]) -> Kind:
-    """Real days from 1900 to 2099, of which there are 17 x 4297. A day has one pseudonym in every notation."""
-    year, month, day = (f"n[{order.index(field)}]" for field in ("year", "month", "day"))
+    """Real days from 1900 to 2099, of which there are 17 x 4297. A day has one pseudonym in all these notations."""
+    year, month, day = (f"n[{order.index(field)}]" for field in _YEAR_FIRST)
     day_number = let(
         "n",
         _numbers(r"\d+"),
@@ -140,10 +142,56 @@ def _date(pattern: str, order: tuple[str, str, str]) -> Kind:
     )
 
 
+# The English names of the months. Each may be cut to its first three letters.
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH_NAME = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTHS)})"
+_DATE_FIELD = r"\d+|[A-Za-z]+"
+
+
+def _uneven_date(pattern: str, order: tuple[str, str, str], first_day: int = 1) -> Kind:
+    """Real days from 1900 to 2099, in a notation whose fields vary in width.
+
+    A day moves among those that are written with the same widths, from the ``first_day`` of a month on. A leap day
+    moves among the leap days, and a day of "May" stays in that month, whose name may be a full or a short one.
+    """
+    year, month, day = (f"regexp_extract_all(value, r'{_DATE_FIELD}', 0)[{order.index(name)}]" for name in _YEAR_FIRST)
+    names = f"transform(split('{' '.join(_MONTHS)}', ' '), name -> if(length(own) = 3, left(name, 3), name))"
+    numbers = "transform(sequence(1, 12), m -> if(length(own) = 2, lpad(m, 2, '0'), string(m)))"
+    spellings = let("own", month, f"if(length(own) > 2, {names}, {numbers})")
+
+    # A day of the year is 100 times its month plus its day.
+    own_day = f"int(array_position({spellings}, {month}) * 100 + int({day}))"
+    last_day = "if(length(was.day) = 1, 9, day(last_day(make_date(2001, m + 1, 1))))"
+    in_month = f"sequence(100 * (m + 1) + {first_day}, 100 * (m + 1) + {last_day})"
+    fits = "length(spelt) = length(was.month) AND (spelt = 'May') = (was.month = 'May')"
+    alike = f"flatten(transform({spellings}, (spelt, m) -> if({fits}, {in_month}, array())))"
+    days = f"if({own_day} = 229, array(229), {let('was', f'struct({month} AS month, {day} AS day)', alike)})"
+    years = f"if({own_day} = 229, sequence(1904, 2096, 4), sequence(1900, 2099))"
+    places = f"array(array_position({days}, {own_day}) - 1, array_position({years}, int({year})) - 1)"
+    written = {
+        "year": f"string({years}[int(digits[1])])",
+        "month": f"element_at({spellings}, int(moved DIV 100))",
+        "day": f"lpad(moved % 100, length({day}), '0')",
+    }
+    fields = f"array({', '.join(written[name] for name in order)})"
+    return Kind(
+        "date",
+        pattern,
+        valid=f"array_min({places}) >= 0",
+        read=places,
+        radices=f"array(size({days}), size({years}))",
+        write=let("moved", f"{days}[int(digits[0])]", _refilled(_DATE_FIELD, fields)),
+    )
+
+
+# Between slashes or hyphens the month comes first, unless that number is above 12.
 DATES = (
-    _date(r"\d{4}[-/]\d\d[-/]\d\d", ("year", "month", "day")),
-    _date(r"\d\d\.\d\d\.\d{4}", ("day", "month", "year")),
-    _date(r"\d\d/\d\d/\d{4}", ("month", "day", "year")),
+    _date(r"\d{4}[-/]\d\d[-/]\d\d", _YEAR_FIRST),
+    _date(r"\d\d\.\d\d\.\d{4}", _DAY_FIRST),
+    _uneven_date(r"(?:1[3-9]|[23]\d)[-/]\d\d?[-/]\d{4}", _DAY_FIRST, first_day=13),
+    _date(r"\d\d[-/]\d\d[-/]\d{4}", _MONTH_FIRST),
+    _uneven_date(rf"\d\d?(?:\.\d\d?\.|[ -]{_MONTH_NAME}[ -])\d{{4}}", _DAY_FIRST),
+    _uneven_date(rf"(?:\d\d?[-/]\d\d?[-/]|{_MONTH_NAME}\.? \d\d?,? )\d{{4}}", _MONTH_FIRST),
 )
 
 # In an e-mail address A to Z become letters of the same case and digits become digits. All other characters and
