@@ -82,6 +82,13 @@ def test_no_examples_or_examples_of_one_label(spark, fit, score):
     assert scores(spark, score, one_sided, ["some words"])[0] > 0.9
 
 
+def test_toxicity_is_learned_from_words_too_short_to_have_a_stem(spark):
+    # "zut" is an insult made up for the test.
+    model = fit_toxicity_model(documents(spark, [(1, "oh zut"), (2, "oh hi")]), labels_of(spark, [(1, 1), (2, 0)]))
+    toxic, clean = scores(spark, toxicity_score, model, ["oh zut", "oh hi"])
+    assert clean < 0.5 < toxic
+
+
 def test_gradients_of_the_network_match_finite_differences():
     random_numbers = np.random.default_rng(1)
     weights = {name: values.astype(np.float64) for name, values in initial_weights(3, 2, random_numbers).items()}

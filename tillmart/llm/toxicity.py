@@ -1,11 +1,11 @@
 """Scoring toxicity with a bidirectional recurrent network that reads every text in overlapping windows.
 
-A word enters the network as its own embedding beside the pooled embeddings of its character n-grams, so new
-forms of a known insult are recognised. A text is as toxic as its worst window.
+A word enters the network as its own embedding beside the pooled embeddings of its character n-grams and of its
+possible stems, so new forms of a known insult are recognised. A text is as toxic as its worst window.
 
 Labels belong to whole documents, of which only a few words may be toxic. So training alternates between finding
 each example's worst window and fitting the network to those windows. The first search, and the first coordinate
-of each embedding, start from how much more often a word or n-gram occurs in toxic examples.
+of each embedding, start from how much more often a word, n-gram or stem occurs in toxic examples.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from tillmart.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from tillmart.llm.tasks import column_function, fitted_in_task, slices
 from tillmart.llm.words import Words, shingles
 
-WINDOW, STRIDE = 32, 24
-_GRAM_BYTES = 5
-_TABLES = ("words", "grams")
+WINDOW, STRIDE = 64, 48
+_GRAM_BYTES, _SHORTEST_STEM, _LONGEST_STEM = 5, 4, 8
+_TABLES = ("words", "grams", "stems")
 _TABLE_ROWS, _EMBEDDING, _HIDDEN = 4096, 8, 8
 _SEARCHES, _STEPS_PER_SEARCH, _TRAINING_BATCH, _SCORING_BATCH = 3, 100, 128, 1024
 _NETWORK_RATE, _EMBEDDING_RATE = 0.02, 0.001
@@ -43,7 +43,7 @@ class _Reading:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The words and n-grams that have an embedding, and all weights. Its size is fixed, at under 1 MB."""
+    """The words, n-grams and stems that have an embedding, and all weights. Its size is fixed, at under 1 MB."""
 
     known: dict[str, pd.Index]
     weights: Weights
@@ -138,6 +138,7 @@ def train(texts: pa.Array, labels: np.ndarray, seed: int = 0) -> ToxicityModel:
         any_clean = random.integers(windows.bounds[:-1], windows.bounds[1:])[labels == 0]
         for chosen in random.choice(np.append(worst, any_clean), (_STEPS_PER_SEARCH, _TRAINING_BATCH)):
             optimiser.step(model._gradients(reading, chosen, window_labels[chosen]))
+        optimiser.rates = {name: rate / 2 for name, rate in optimiser.rates.items()}
     return model
 
 
@@ -153,15 +154,21 @@ def overlapping_windows(tokens: Lists) -> Lists:
 
 
 def _spellings(texts: pa.Array) -> tuple[Lists, dict[str, Lists]]:
-    """Each text as numbers of distinct words, and for each of those its hash and its character n-grams."""
+    """Each text as numbers of distinct words, and for each of those its hash, its n-grams and its shorter starts."""
     words = Words.terms(texts)
     numbers, hashes = pd.factorize(words.hashes().values)
     example = np.empty(len(hashes), np.int64)
     example[numbers] = np.arange(len(numbers))
-    spaced = words.lengths[example] + 2
-    counts = np.maximum(spaced - _GRAM_BYTES + 1, 1)
-    grams = words.packed(spans(words.starts[example] - 1, counts), np.repeat(np.minimum(spaced, _GRAM_BYTES), counts))
-    keys = {"words": Lists(hashes, np.arange(len(hashes) + 1)), "grams": Lists(grams, bounds_of(counts))}
+    starts, lengths = words.starts[example], words.lengths[example]
+    n_grams = np.maximum(lengths + 2 - _GRAM_BYTES + 1, 1)
+    grams = words.packed(spans(starts - 1, n_grams), np.repeat(np.minimum(lengths + 2, _GRAM_BYTES), n_grams))
+    n_stems = np.clip(lengths, _SHORTEST_STEM, _LONGEST_STEM + 1) - _SHORTEST_STEM
+    stems = words.packed(np.repeat(starts, n_stems), spans(_SHORTEST_STEM, n_stems))
+    keys = {
+        "words": Lists(hashes, np.arange(len(hashes) + 1)),
+        "grams": Lists(grams, bounds_of(n_grams)),
+        "stems": Lists(stems, bounds_of(n_stems)),
+    }
     return Lists(numbers, words.bounds), keys
 
 
