@@ -1,6 +1,7 @@
 """The Jaccard join, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
@@ -34,9 +35,13 @@ def all_links(sets, threshold=Fraction(4, 5)):
     return [(a, b) for a, b in combinations(range(len(sets)), 2) if similar(sets[a], sets[b], threshold)]
 
 
-def brute_force(rows):
+def shingle_sets(rows):
     texts = [words_of(text, lower=True) for _, text in rows]
-    sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in texts]
+    return [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))} for words in texts]
+
+
+def brute_force(rows):
+    sets = shingle_sets(rows)
     ids = [[rows[n][0] for n in group if rows[n][0] is not None] for group in groups_of(len(rows), all_links(sets))]
     return tuples([(row[0], len(sets[n]), min(ids[n], default=None)) for n, row in enumerate(rows)])
 
@@ -96,6 +101,15 @@ def test_groups_equal_those_of_all_pairs(spark, options):
     assert tuples(near_duplicate_groups(documents(spark, rows), **options), *COLUMNS) == brute_force(rows)
 
 
+@pytest.mark.parametrize("options", [{}, {"tile_shingles": 900}], ids=["roomy", "tiled"])
+def test_link_counts_equal_those_of_all_pairs(spark, options):
+    rows = awkward_rows()
+    links = Counter(end for pair in all_links(shingle_sets(rows)) for end in pair)
+    counted = near_duplicate_groups(documents(spark, rows), count_links=True, **options)
+    assert tuples(counted, "doc_id", "n_links") == tuples([(row[0], links[n]) for n, row in enumerate(rows)])
+    assert tuples(counted, *COLUMNS) == brute_force(rows)
+
+
 def test_crowds_of_near_copies_and_of_boilerplate_are_not_compared_in_pairs(spark, monkeypatch):
     rng, tiled, placements = random.Random(18), verification._tiled, []
     original, boilerplate = prose(rng, 150), prose(rng, 100)
@@ -131,3 +145,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
+    assert near_duplicate_groups(documents(spark, []), count_links=True).isEmpty()

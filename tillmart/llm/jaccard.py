@@ -21,7 +21,7 @@ from tillmart.llm.arrays import Lists, mix, run_bounds, tally
 from tillmart.llm.partenum import Signatures
 from tillmart.llm.shards import Blocks, Layout, Question
 from tillmart.llm.tasks import unused_name
-from tillmart.llm.verification import TILE_SHINGLES, verified_links
+from tillmart.llm.verification import TILE_SHINGLES, Groups
 from tillmart.llm.words import Words, shingles
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import lookup
@@ -39,6 +39,7 @@ def near_duplicate_groups(
     threshold: float = 0.8,
     layout: Layout = Layout(),
     tile_shingles: int = TILE_SHINGLES,
+    count_links: bool = False,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more. No link is missed.
 
@@ -47,6 +48,9 @@ def near_duplicate_groups(
     ``n_shingles``, ``component_id``, the least id that links lead to, and ``text_hash``, which tells apart rows
     that share an id. Such rows are each judged by their own text. A row without an id links like any other, but
     gives no group its id. Other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the exact number of other rows that a row links with, its copies included.
+    No pairs are listed and copies cost nothing, but the time grows with the square of a crowd of near copies.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and be at most 1")
@@ -55,19 +59,21 @@ def near_duplicate_groups(
     commonness = blocks.ask(Question(join.sightings, _SIGHTINGS, _commonness, np.dtype(np.uint8)))
     sets = materialize(blocks.each(join.described, _SETS, commonness), release_shuffles=True)
 
-    links = verified_links(sets.where(F.isnotnull("set_id")), join.threshold, tile_shingles)
-    components = connected_components(links).withColumnRenamed("node", "set_id")
+    groups = Groups(sets.where(F.isnotnull("set_id")), join.threshold, tile_shingles)
+    components = connected_components(groups.links()).withColumnRenamed("node", "set_id")
     of_set = sets.where(F.isnotnull("set_id")).groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
     of_set = of_set.join(components, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     of_set = materialize(of_set)
     least = of_set.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = lookup(of_set, least, "component", source=of_set).select("set_id", "component_id")
+    if count_links:
+        named = named.join(materialize(groups.link_counts(), release_shuffles=True), "set_id")
 
     rows = sets.select("doc_id", "n_shingles", "text_hash", "set_id")
-    alone = rows.where(F.isnull("set_id")).withColumn("component_id", F.col("doc_id"))
+    alone = rows.where(F.isnull("set_id")).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
     linked = rows.where(F.isnotnull("set_id"))
-    result = alone.unionByName(lookup(linked, named, "set_id", source=linked))
-    return result.select("doc_id", "n_shingles", "component_id", "text_hash")
+    columns = ["doc_id", "n_shingles", *named.drop("set_id").columns, "text_hash"]
+    return alone.select(columns).union(lookup(linked, named, "set_id", source=linked).select(columns))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:

@@ -8,6 +8,8 @@ A larger group is a crowd of near copies, or of texts that are mostly the same b
 most of it. Every member is verified against the leader, and those that this leaves outside the main component are
 *loose*. And a member is *distinctive* if so many of its shingles are its own that it cannot resemble another such
 member. The group is then cut into tiles, and only pairs of tiles that could still add a link are compared.
+
+Links are counted in the same tiles, with every member loose. A pair counts in the first group that holds both sets.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmart.llm.arrays import Lists
+from tillmart.llm.arrays import Lists, bounds_of
 from tillmart.llm.tasks import column_function, whole_groups
 from tillmart.operators.components import connected_components
 from tillmart.operators.joins import lookup
@@ -32,35 +34,57 @@ TILE_SHINGLES = 2**19
 _SETS_PER_TILE = 1024
 _LINKS = "a binary, b binary"
 _TASK = ("leader", "first_tile", "second_tile")
+_PLACEMENT = (*_TASK, "tile", "set_id", "loose")
 
 # The kinds of tile as (loose, distinctive), and for each the kinds that it must be compared with.
 _KINDS = list(product((False, True), repeat=2))
 _RIVALS = [[n for n, b in enumerate(_KINDS) if (a[0] or b[0]) and not (a[1] and b[1])] for a in _KINDS]
 
 
-def verified_links(sets: DataFrame, threshold: Fraction, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
-    """Links ``a``, ``b`` that connect all similar sets among those that share a signature.
+class Groups:
+    """The sets that share a signature, in the groups of their leaders.
 
     ``sets`` is a stored table of ``set_id``, ``rank``, ``n_shingles``, ``shingles`` and ``signatures``. Rows with
     one ``set_id`` are copies.
     """
-    weight = F.greatest("n_shingles", F.lit(tile_shingles // _SETS_PER_TILE)).alias("weight")
-    distinct = sets.select("set_id", "rank", "n_shingles", weight, "shingles", "signatures").dropDuplicates(["set_id"])
-    distinct = materialize(distinct, release_shuffles=True)
-    members = materialize(_members(distinct), release_shuffles=True)
-    contents = distinct.select("set_id", "shingles")
-    totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
-    large = materialize(totals.where(F.col("total") > tile_shingles))
-
-    untiled = {"first_tile": F.lit(0), "second_tile": F.lit(0), "loose": F.lit(True)}
-    if large.isEmpty():
-        return _links_within_tasks(members.withColumns(untiled), contents, threshold)
-    members = materialize(lookup(members, large, "leader", source=members))
-    crowded = materialize(_not_ruled_out(members.where(F.isnotnull("total")), distinct, threshold))
-    stars = materialize(_links_to_leaders(crowded, large, distinct, threshold, tile_shingles), release_shuffles=True)
-    tasks = _tiled(crowded, stars, tile_shingles)
-    tasks = tasks.union(members.where(F.isnull("total")).withColumns(untiled).select(tasks.columns))
-    return stars.union(_links_within_tasks(tasks, contents, threshold))
+
+    def __init__(self, sets: DataFrame, threshold: Fraction, tile_shingles: int = TILE_SHINGLES):
+        self._rows, self._threshold, self._tile_shingles = sets, threshold, tile_shingles
+        weight = F.greatest("n_shingles", F.lit(tile_shingles // _SETS_PER_TILE)).alias("weight")
+        weighted = sets.select("set_id", "rank", "n_shingles", weight, "shingles", "signatures")
+        self._sets = materialize(weighted.dropDuplicates(["set_id"]), release_shuffles=True)
+        members = materialize(_members(self._sets), release_shuffles=True)
+        totals = members.groupBy("leader").agg(F.sum("weight").alias("total"))
+        self._large, self._crowded = materialize(totals.where(F.col("total") > tile_shingles)), None
+        if not self._large.isEmpty():
+            members = materialize(lookup(members, self._large, "leader", source=members))
+            self._crowded = materialize(_not_ruled_out(members.where(F.isnotnull("total")), self._sets, threshold))
+            members = members.where(F.isnull("total"))
+        one_tile = dict.fromkeys(("first_tile", "second_tile", "tile"), F.lit(0))
+        self._untiled = members.withColumns({**one_tile, "loose": F.lit(True)}).select(*_PLACEMENT)
+
+    def links(self) -> DataFrame:
+        """Links ``a``, ``b`` that connect all similar sets."""
+        if self._crowded is None:
+            return _links_within_tasks(self._untiled, self._sets, self._threshold)
+        stars = _links_to_leaders(self._crowded, self._large, self._sets, self._threshold, self._tile_shingles)
+        stars = materialize(stars, release_shuffles=True)
+        tasks = _tiled(self._crowded, stars, self._tile_shingles).union(self._untiled)
+        return stars.union(_links_within_tasks(tasks, self._sets, self._threshold))
+
+    def link_counts(self) -> DataFrame:
+        """For each ``set_id``, the ``n_links`` of any one of its rows: to its copies, and to rows of similar sets."""
+        tasks = self._untiled
+        memberships = tasks.select("set_id", "leader")
+        if self._crowded is not None:
+            tasks = tasks.union(_in_tile_pairs(self._crowded.withColumn("loose", F.lit(True)), self._tile_shingles))
+            memberships = memberships.union(self._crowded.select("set_id", "leader"))
+        # A set has no more leaders than signatures.
+        leaders = memberships.groupBy("set_id").agg(F.collect_list("leader").alias("leaders"))
+        copies = self._rows.groupBy("set_id").agg(F.count("*").alias("copies"))
+        contents = self._sets.select("set_id", "shingles").join(leaders, "set_id").join(copies, "set_id")
+        counts = _counts_within_tasks(tasks, contents, self._threshold).union(copies.selectExpr("set_id", "copies - 1"))
+        return counts.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
 
 
 def _members(sets: DataFrame) -> DataFrame:
@@ -109,16 +133,20 @@ def _links_to_leaders(
 
 
 def _tiled(crowded: DataFrame, stars: DataFrame, tile_shingles: int) -> DataFrame:
-    """Each member of a large group, once for every pair of tiles that it must appear in."""
+    """The pairs of tiles of the large groups, where those that the stars leave outside the main component are loose."""
     labels = connected_components(stars).withColumnRenamed("node", "set_id")
     labelled = crowded.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     labelled = materialize(labelled)
     components = labelled.groupBy("leader", "component").agg(F.sum("weight").alias("weight"))
     mains = components.groupBy("leader").agg(F.max(F.struct("weight", "component"))["component"].alias("main"))
     loose = F.col("component") != F.col("main")
-    kinds = {"loose": loose, "kind": loose.cast("int") * 2 + F.col("distinctive").cast("int")}
-    placed = materialize(lookup(labelled, mains, "leader", source=labelled).withColumns(kinds))
+    marked = lookup(labelled, mains, "leader", source=labelled).withColumn("loose", loose)
+    return _in_tile_pairs(materialize(marked), tile_shingles)
+
 
+def _in_tile_pairs(crowded: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each member of a large group, once for every pair of tiles that it must appear in."""
+    placed = crowded.withColumn("kind", F.col("loose").cast("int") * 2 + F.col("distinctive").cast("int"))
     weights = [F.sum(F.when(F.col("kind") == kind, F.col("weight")).otherwise(0)) for kind in range(len(_KINDS))]
     counts = F.array(*[F.ceil(weight / tile_shingles).cast("int") for weight in weights])
     counted = lookup(placed, placed.groupBy("leader").agg(counts.alias("tiles")), "leader", source=placed)
@@ -131,8 +159,8 @@ def _tiled(crowded: DataFrame, stars: DataFrame, tile_shingles: int) -> DataFram
 
     own = tile(F.col("kind"), F.pmod(F.xxhash64("set_id"), F.col("tiles")[F.col("kind")]))
     paired = counted.withColumn("rival", F.explode(F.flatten(F.transform(F.lit(_RIVALS)[F.col("kind")], all_tiles))))
-    tiles = F.least(own, "rival").alias("first_tile"), F.greatest(own, "rival").alias("second_tile")
-    return paired.select("leader", *tiles, "set_id", "loose")
+    tiles = {"first_tile": F.least(own, "rival"), "second_tile": F.greatest(own, "rival"), "tile": own}
+    return paired.withColumns(tiles).select(*_PLACEMENT)
 
 
 def _links_within_tasks(tasks: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
@@ -146,25 +174,47 @@ def _links_within_tasks(tasks: DataFrame, contents: DataFrame, threshold: Fracti
             ids = rows["set_id"].combine_chunks()
             yield pa.record_batch([ids.take(ends) for ends in np.concatenate(found).T], ["a", "b"])
 
-    rows = tasks.select(*_TASK, "set_id", "loose").join(contents, "set_id")
+    rows = tasks.drop("tile").join(contents.select("set_id", "shingles"), "set_id")
     return rows.repartition(*_TASK).sortWithinPartitions(*_TASK, "set_id").mapInArrow(link, _LINKS)
 
 
+def _counts_within_tasks(tasks: DataFrame, contents: DataFrame, threshold: Fraction) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, bounds in whole_groups(batches, _TASK):
+            counts = [_partner_counts(rows[start:end], threshold) for start, end in pairwise(bounds.tolist())]
+            yield pa.record_batch({"set_id": rows["set_id"].combine_chunks(), "n_links": np.concatenate(counts)})
+
+    rows = tasks.drop("loose").join(contents, "set_id").repartition(*_TASK)
+    return rows.sortWithinPartitions(*_TASK, "tile").mapInArrow(count, "set_id binary, n_links long")
+
+
+def _partner_counts(task: pa.Table, threshold: Fraction) -> np.ndarray:
+    """For each set of two tiles, in their order, its similar rows in the other tile that no earlier group counts."""
+    leader, first_tile, second_tile = (task[name][0].as_py() for name in _TASK)
+    sets, listed = Lists.from_bytes(task["shingles"], np.uint64), task["leaders"].combine_chunks()
+    leaders = Lists(listed.flatten().to_numpy(), bounds_of(listed.value_lengths().to_numpy()))
+    (bits, _), (earlier, _) = _bit_rows(sets), _bit_rows(leaders.where(leaders.values < leader))
+
+    sizes, tiles, copies = sets.sizes, task["tile"].to_numpy(), task["copies"].to_numpy()
+    counts, second_start = np.zeros(len(task), np.int64), np.searchsorted(tiles, second_tile)
+    for own in np.flatnonzero(tiles == first_tile):
+        others = slice(max(own + 1, second_start), None)
+        overlaps = np.bitwise_count(bits[others] & bits[own]).sum(axis=1, dtype=np.int64)
+        new = _similar(overlaps, sizes[others], sizes[own], threshold) & ~(earlier[others] & earlier[own]).any(axis=1)
+        counts[own] += copies[others][new].sum()
+        counts[others] += new * copies[own]
+    return counts
+
+
 def spanning_links(sets: Lists, loose: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Pairs that tie each set to the first that similar sets lead to. Sets that are not ``loose`` are connected.
 
     This is a graph search that never looks at a set again once it is reached. Intersections are counted on bit
     rows over the elements that occur twice, and a set with too few of those is not compared at all.
     """
-    elements, _ = pd.factorize(sets.values)
-    repeated = np.bincount(elements) > 1
-    shared = Lists(np.cumsum(repeated)[elements] - 1, sets.bounds).where(repeated[elements])
-    bits = np.zeros((len(loose), np.count_nonzero(repeated) // 64 + 1), np.uint64)
-    cells = shared.owners() * bits.shape[1] + (shared.values >> 6)
-    np.add.at(bits.ravel(), cells, np.uint64(1) << (shared.values & 63).astype(np.uint64))
-
+    bits, shared = _bit_rows(sets)
     sizes, links = sets.sizes, []
-    hopeful = _similar(shared.sizes, sizes, shared.sizes, threshold)
+    hopeful = _similar(shared, sizes, shared, threshold)
     reached, unreached = np.flatnonzero(hopeful & ~loose).tolist(), np.flatnonzero(hopeful & loose)
     first = reached[0] if reached else None
     while len(unreached):
@@ -179,5 +229,16 @@ def spanning_links(sets: Lists, loose: np.ndarray, threshold: Fraction) -> np.nd
     return np.array(links, np.int64).reshape(-1, 2)
 
 
+def _bit_rows(sets: Lists) -> tuple[np.ndarray, np.ndarray]:
+    """For each set, a row of bits over the elements that occur twice, and how many of those it has."""
+    elements, _ = pd.factorize(sets.values)
+    repeated = np.bincount(elements) > 1
+    shared = Lists(np.cumsum(repeated)[elements] - 1, sets.bounds).where(repeated[elements])
+    bits = np.zeros((len(sets.sizes), np.count_nonzero(repeated) // 64 + 1), np.uint64)
+    cells = shared.owners() * bits.shape[1] + (shared.values >> 6)
+    np.add.at(bits.ravel(), cells, np.uint64(1) << (shared.values & 63).astype(np.uint64))
+    return bits, shared.sizes
+
+
 def _similar(overlap: np.ndarray, size: np.ndarray, other_size: np.ndarray, threshold: Fraction) -> np.ndarray:
     return overlap * threshold.denominator >= (size + other_size - overlap) * threshold.numerator
