@@ -56,6 +56,13 @@ def test_clean_documents_stay_as_they_are(spark):
     assert tuples(kept, "doc_id", "matches") == [(2, "extra"), (3, "extra")]
 
 
+def test_typeset_quotes_dashes_and_spaces_do_not_hide_an_item(spark):
+    item = "Why didn't the \"old\" café - so they say - open at 9 am?"
+    typeset = "¿Why didn’t the “old” CAFÉ—so they say—open at 9\N{NO-BREAK SPACE}am?"
+    docs = documents(spark, [(1, f"Asked: «{typeset}»"), (2, typeset.replace("É", "E"))])
+    assert tuples(decontaminate(docs, benchmark(spark, [(1, item)])), "doc_id") == [(2,)]
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, [(1, "a b c")]), benchmark(spark, [])).count() == 1
     assert decontaminate(documents(spark, []), benchmark(spark, [(1, "a b c d e")])).count() == 0

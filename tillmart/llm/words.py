@@ -22,6 +22,7 @@ def _blanking(separators: str) -> bytes:
 _VERBATIM = _blanking(string.whitespace)
 _LOWER_CASE = _VERBATIM.lower()
 _UNPUNCTUATED = _blanking(string.whitespace + string.punctuation)
+_SEPARATOR_BEYOND_ASCII = r"[^\x00-\x7F\P{P}]|[^\x00-\x7F\P{Z}]"
 
 
 @dataclass(frozen=True)
@@ -45,8 +46,8 @@ class Words:
 
     @classmethod
     def terms(cls, texts: pa.Array) -> Words:
-        """Words as a reader would match them: all letters in lower case, and ASCII punctuation as a separator."""
-        return cls._split(pc.utf8_lower(texts), _UNPUNCTUATED)
+        """Words as a reader would match them: in lower case, and split at the punctuation and spaces of any script."""
+        return cls._split(pc.replace_substring_regex(pc.utf8_lower(texts), _SEPARATOR_BEYOND_ASCII, " "), _UNPUNCTUATED)
 
     @classmethod
     def _split(cls, texts: pa.Array, translation: bytes) -> Words:
