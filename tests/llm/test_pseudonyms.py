@@ -125,6 +125,18 @@ def test_identifiers_with_only_a_space_between_them_are_all_replaced(spark, pseu
     assert rewritten(spark, [" ".join(pair) for pair in pairs]) == expected
 
 
+def test_a_card_is_not_taken_for_the_year_of_the_day_before_it(spark, pseudonyms):
+    card, days = "4111 1111 1111 1111", ["May 5", "5 May", "March 5,"]
+    assert rewritten(spark, [f"{day} {card}" for day in days]) == [f"{day} {pseudonyms[card]}" for day in days]
+
+
+def test_only_the_public_secret_comes_with_a_warning(spark, configure, caplog):
+    assert queries.pseudonym_secret(spark) == queries.TRIAL_SECRET
+    configure({queries.SECRET_SETTING: SECRET})
+    assert queries.pseudonym_secret(spark) == SECRET
+    assert caplog.text.count(queries.SECRET_SETTING) == 1
+
+
 def test_another_secret_gives_other_pseudonyms(spark, pseudonyms):
     assert not set(rewritten(spark, VALUES, "another made-up secret")) & set(pseudonyms.values())
 

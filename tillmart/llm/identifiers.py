@@ -146,6 +146,8 @@ def _date(pattern: str, order: tuple[str, str, str]) -> Kind:
 _MONTHS = "January February March April May June July August September October November December".split()
 _MONTH_NAME = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTHS)})"
 _DATE_FIELD = r"\d+|[A-Za-z]+"
+# Any other four digits after a day and month may be the start of a card.
+_YEAR = r"(?:19|20)\d\d"
 
 
 def _uneven_date(pattern: str, order: tuple[str, str, str], first_day: int = 1) -> Kind:
@@ -188,10 +190,10 @@ def _uneven_date(pattern: str, order: tuple[str, str, str], first_day: int = 1)
 DATES = (
     _date(r"\d{4}[-/]\d\d[-/]\d\d", _YEAR_FIRST),
     _date(r"\d\d\.\d\d\.\d{4}", _DAY_FIRST),
-    _uneven_date(r"(?:1[3-9]|[23]\d)[-/]\d\d?[-/]\d{4}", _DAY_FIRST, first_day=13),
-    _date(r"\d\d[-/]\d\d[-/]\d{4}", _MONTH_FIRST),
-    _uneven_date(rf"\d\d?(?:\.\d\d?\.|[ -]{_MONTH_NAME}[ -])\d{{4}}", _DAY_FIRST),
-    _uneven_date(rf"(?:\d\d?[-/]\d\d?[-/]|{_MONTH_NAME}\.? \d\d?,? )\d{{4}}", _MONTH_FIRST),
+    _uneven_date(rf"(?:1[3-9]|[23]\d)[-/]\d\d?[-/]{_YEAR}", _DAY_FIRST, first_day=13),
+    _date(rf"\d\d[-/]\d\d[-/]{_YEAR}", _MONTH_FIRST),
+    _uneven_date(rf"\d\d?(?:\.\d\d?\.|[ -]{_MONTH_NAME}[ -]){_YEAR}", _DAY_FIRST),
+    _uneven_date(rf"(?:\d\d?[-/]\d\d?[-/]|{_MONTH_NAME}\.? \d\d?,? ){_YEAR}", _MONTH_FIRST),
 )
 
 # In an e-mail address A to Z become letters of the same case and digits become digits. All other characters and

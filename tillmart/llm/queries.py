@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,10 @@ def corpus_codec(docs: DataFrame, tokenizer_dir: str | None = None) -> Codec:
 
 def pseudonym_secret(spark: SparkSession) -> str:
     """The session's secret. Without one, a public one is used, with which anybody can restore the originals."""
-    return spark.conf.get(SECRET_SETTING, TRIAL_SECRET)
+    secret = spark.conf.get(SECRET_SETTING, None)
+    if not secret:
+        logging.getLogger(__name__).warning("%s is not set, so anybody can undo these pseudonyms", SECRET_SETTING)
+    return secret or TRIAL_SECRET
 
 
 def _predictions(docs: DataFrame, held_out: Column, score: Column, threshold: float) -> DataFrame:
