@@ -7,6 +7,7 @@ The rules are Spark SQL over ``value``, the text found; ``write`` also sees the
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from tillmart.llm.feistel import let
 
@@ -156,33 +157,37 @@ def _uneven_date(pattern: str, order: tuple[str, str, str], first_day: int = 1)
     A day moves among those that are written with the same widths, from the ``first_day`` of a month on. A leap day
     moves among the leap days, and a day of "May" stays in that month, whose name may be a full or a short one.
     """
-    year, month, day = (f"regexp_extract_all(value, r'{_DATE_FIELD}', 0)[{order.index(name)}]" for name in _YEAR_FIRST)
-    names = f"transform(split('{' '.join(_MONTHS)}', ' '), name -> if(length(own) = 3, left(name, 3), name))"
-    numbers = "transform(sequence(1, 12), m -> if(length(own) = 2, lpad(m, 2, '0'), string(m)))"
-    spellings = let("own", month, f"if(length(own) > 2, {names}, {numbers})")
-
+    names = f"transform(split('{' '.join(_MONTHS)}', ' '), name -> if(length(own.month) = 3, left(name, 3), name))"
+    numbers = "transform(sequence(1, 12), m -> if(length(own.month) = 2, lpad(m, 2, '0'), string(m)))"
+    fits = "length(spelt) = length(own.month) AND (spelt = 'May') = (own.month = 'May')"
     # A day of the year is 100 times its month plus its day.
-    own_day = f"int(array_position({spellings}, {month}) * 100 + int({day}))"
-    last_day = "if(length(was.day) = 1, 9, day(last_day(make_date(2001, m + 1, 1))))"
-    in_month = f"sequence(100 * (m + 1) + {first_day}, 100 * (m + 1) + {last_day})"
-    fits = "length(spelt) = length(was.month) AND (spelt = 'May') = (was.month = 'May')"
-    alike = f"flatten(transform({spellings}, (spelt, m) -> if({fits}, {in_month}, array())))"
-    days = f"if({own_day} = 229, array(229), {let('was', f'struct({month} AS month, {day} AS day)', alike)})"
-    years = f"if({own_day} = 229, sequence(1904, 2096, 4), sequence(1900, 2099))"
-    places = f"array(array_position({days}, {own_day}) - 1, array_position({years}, int({year})) - 1)"
+    last_day = "if(length(own.day) = 1, 9, day(last_day(make_date(2001, m + 1, 1))))"
+    in_month = f"if({fits}, sequence(100 * (m + 1) + {first_day}, 100 * (m + 1) + {last_day}), array())"
+    terms = {
+        "parts": f"regexp_extract_all(value, r'{_DATE_FIELD}', 0)",
+        "own": f"struct({', '.join(f'parts[{place}] AS {field}' for place, field in enumerate(order))})",
+        "months": f"if(length(own.month) > 2, {names}, {numbers})",
+        "own_day": "int(array_position(months, own.month) * 100 + int(own.day))",
+        "days": f"if(own_day = 229, array(229), flatten(transform(months, (spelt, m) -> {in_month})))",
+        "years": "if(own_day = 229, sequence(1904, 2096, 4), sequence(1900, 2099))",
+    }
+
+    def with_terms(body: str) -> str:
+        return reduce(lambda inner, term: let(*term, inner), reversed(terms.items()), body)
+
+    places = with_terms("array(array_position(days, own_day) - 1, array_position(years, int(own.year)) - 1)")
     written = {
-        "year": f"string({years}[int(digits[1])])",
-        "month": f"element_at({spellings}, int(moved DIV 100))",
-        "day": f"lpad(moved % 100, length({day}), '0')",
+        "year": "string(years[int(digits[1])])",
+        "month": "element_at(months, int(days[int(digits[0])] DIV 100))",
+        "day": "lpad(days[int(digits[0])] % 100, length(own.day), '0')",
     }
-    fields = f"array({', '.join(written[name] for name in order)})"
     return Kind(
         "date",
         pattern,
         valid=f"array_min({places}) >= 0",
         read=places,
-        radices=f"array(size({days}), size({years}))",
-        write=let("moved", f"{days}[int(digits[0])]", _refilled(_DATE_FIELD, fields)),
+        radices=with_terms("array(size(days), size(years))"),
+        write=with_terms(_refilled(_DATE_FIELD, f"array({', '.join(written[field] for field in order)})")),
     )
 
 
