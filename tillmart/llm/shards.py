@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import Lists, bucket_of, run_bounds, tally
 from tillmart.llm.parcels import PARCELS, Route
-from tillmart.llm.tasks import CorpusSize, corpus_size, distribute_library, summarize_partitions
+from tillmart.llm.tasks import CorpusSize, corpus_size, distribute_library, returning_memory, summarize_partitions
 from tillmart.sources.sizes import shuffle_partitions
 
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
@@ -92,7 +92,8 @@ class Blocks:
 
         def answer(parcels: pa.Table, *rows: pa.Table) -> pa.Table:
             blocks, records = there.receive(parcels)
-            replies = question.answer(records.values, *rows).astype(question.reply, copy=False)
+            with returning_memory():
+                replies = question.answer(records.values, *rows).astype(question.reply, copy=False)
             shard = parcels["address"][0].as_py() if len(parcels) else 0
             return back.send(shard, blocks, Lists(replies, records.bounds))
 
@@ -117,15 +118,19 @@ class Blocks:
         return self.ask(Question(ask, np.dtype("<u8"), answer, np.dtype("<i8")), table=counts)
 
     def _visit(self, work: Callable[..., pa.Table], schema: str, replies: Replies | None) -> DataFrame:
+        def visit(key: tuple[pa.Scalar], *block: object) -> pa.Table:
+            with returning_memory():
+                return work(key[0].as_py(), *block)
+
         lot = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
         columns = [F.col(name).alias(name) for name in self._docs.columns]
         placed = self._docs.select(F.pmod(lot, F.lit(self._blocks)).alias("block"), *columns)
         blocks = _dealt(placed, "block", self._blocks)
         if replies is None:
-            return blocks.applyInArrow(lambda key, block: work(key[0].as_py(), block), schema)
+            return blocks.applyInArrow(lambda key, block: visit(key, block), schema)
         route = replies.route
         return blocks.cogroup(_grouped(*replies)).applyInArrow(
-            lambda key, block, parcels: work(key[0].as_py(), block, route.receive(parcels)[1].values), schema
+            lambda key, block, parcels: visit(key, block, route.receive(parcels)[1].values), schema
         )
 
 

@@ -6,6 +6,7 @@ import io
 import pickle
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple, TypeVar
@@ -62,6 +63,14 @@ def distribute_library(spark: SparkSession) -> None:
     _applications_with_library.add(spark.sparkContext.applicationId)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Hand what the block freed back to the system. Spark keeps idle workers, and each would hold on to its peak."""
+    yield
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def slice_bounds(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Cut rows of these sizes into ranges of about ``limit``. No row is cut, and even an empty one has weight."""
     return pairwise(run_bounds(np.cumsum(sizes + 256, dtype=np.int64) // limit).tolist())
@@ -80,7 +89,8 @@ def column_function(
     distribute_library(spark)
 
     def in_slices(cells: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in slices(cells, limit)])
+        with returning_memory():
+            return pa.concat_arrays([compute(part) for part in slices(cells, limit)])
 
     return F.arrow_udf(in_slices, result_type)
 
@@ -104,7 +114,8 @@ def fitted_in_task(rows: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
-            yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(batches)))]})
+            with returning_memory():
+                yield pa.record_batch({"model": [pickle.dumps(fit(pa.Table.from_batches(batches)))]})
 
     fitted = rows.repartition(1).mapInArrow(run, "model binary").collect()
     return pickle.loads(fitted[0].model) if fitted else fit(to_arrow_schema(rows.schema).empty_table())
