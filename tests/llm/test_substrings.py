@@ -9,13 +9,14 @@ import pytest
 from tests.llm.corpora import CRAMPED, altered, documents, prose, tuples, words_of
 from tests.test_executor_loss import run_while_losing_shuffles
 from tillmart.llm import queries
-from tillmart.llm.shards import Layout
+from tillmart.llm.shards import Layout, row_lot
 from tillmart.llm.substrings import estimated_repeated, remove_repeated_passages
 
 
 def brute_force(rows, window):
+    """Rows that share an id are read in the order given."""
     seen, result = set(), []
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
         words, removed = words_of(text), set()
         for start in range(len(words) - window + 1):
             run = tuple(words[start : start + window])
@@ -39,6 +40,17 @@ def test_exactly_the_later_occurrences_go(spark, window, layout):
     assert tuples(result, *result.columns) == brute_force(rows, window)
 
 
+@pytest.mark.parametrize("layout", [Layout(), CRAMPED], ids=["roomy", "cramped"])
+def test_crowded_ids_and_much_repeated_rows_fare_alike_in_every_layout(spark, layout):
+    rng = random.Random(21)
+    passages = {doc_id: prose(rng, 30) for doc_id in (7, None)}
+    rows = [(doc_id, " ".join(prose(rng, 9) + passage)) for doc_id, passage in passages.items() for _ in range(40)]
+    rows += [rows[5]] * 60 + [rows[45]] * 2 + [(3, " ".join(prose(rng, 25)))] * 60 + [(4, "too short"), (5, None)] * 9
+    docs = documents(spark, rows)
+    in_order = docs.select("doc_id", "text").orderBy(row_lot()).collect()
+    assert tuples(remove_repeated_passages(docs, layout=layout).collect()) == brute_force(in_order, 20)
+
+
 def test_a_very_long_text_loses_its_repeated_end(spark):
     words = prose(random.Random(3), 200_000)
     result = remove_repeated_passages(documents(spark, [(1, " ".join(words + words[:25]))])).first()

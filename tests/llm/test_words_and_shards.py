@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import CRAMPED, documents, prose, words_of
-from tillmart.llm.shards import Layout, count_keys
+from tillmart.llm.shards import Blocks, Layout, count_keys
 from tillmart.llm.tasks import corpus_size, slices, whole_groups
 from tillmart.llm.words import Words, shingles
 
@@ -69,3 +69,23 @@ def test_counts_are_exact_however_they_are_routed(spark, layout):
     counted = count_keys(docs, lambda part: Words.verbatim(part).hashes().values, corpus_size(docs), layout)
     expected = Counter(Words.verbatim(pa.array(texts)).hashes().values.view(np.int64).tolist())
     assert sorted(map(tuple, counted.collect())) == sorted(expected.items())
+
+
+@pytest.mark.parametrize(
+    ("doc_id", "text"),
+    [("7", "string(id)"), ("7", "'again'"), ("null", "null")],
+    ids=["one id", "one row", "null rows"],
+)
+def test_blocks_stay_small_when_a_third_of_the_rows_are_alike(spark, doc_id, text):
+    hot = "id % 3 = 0"
+    docs = spark.range(60_000).selectExpr(f"if({hot}, {doc_id}, id) doc_id", f"if({hot}, {text}, string(id)) text")
+    blocks = Blocks(docs, Layout(block_bytes=70_000))
+    no_counts = spark.range(0).selectExpr("id AS key", "id AS count")
+    replies = blocks.look_up(lambda texts: Words.verbatim(texts).hashes().values, no_counts)
+
+    def with_size(block, _):
+        return block.select(["doc_id", "text"]).append_column("size", pa.array([len(block)] * len(block)))
+
+    seen = blocks.each(with_size, "doc_id long, text string, size long", replies).collect()
+    assert Counter(row[:2] for row in seen) == Counter(map(tuple, docs.collect()))
+    assert max(row.size for row in seen) < 1_200

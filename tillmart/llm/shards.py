@@ -1,7 +1,7 @@
 """Corpus-wide statistics of words and windows, which grow with the corpus and so cannot be broadcast.
 
-Documents are grouped into *blocks* by a hash of their id, and 64-bit keys into *shards* by their range. Both
-have a fixed size, so a larger corpus has more of them. A block aggregates its keys before it asks their shards
+Documents are grouped into *blocks* by a hash of their id and text, and 64-bit keys into *shards* by their range.
+Both have a fixed size, so a larger corpus has more of them. A block aggregates its keys before it asks their shards
 about them: a key that a third of all documents hold reaches its shard once per block.
 """
 
@@ -15,16 +15,19 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmart.llm.arrays import Lists, bucket_of, run_bounds, tally
 from tillmart.llm.parcels import PARCELS, Route
-from tillmart.llm.tasks import CorpusSize, corpus_size, distribute_library, returning_memory, summarize_partitions
+from tillmart.llm.tasks import CorpusSize, distribute_library, returning_memory, summarize_partitions
 from tillmart.sources.sizes import shuffle_partitions
 
 _COUNT = np.dtype([("key", "<u8"), ("count", "<i8")])
 _KEYS_HELD_BY_A_TASK = 2**21
+_ROW_BYTES = 64
+_COPIES_PER_PIECE = 2**14
+_ROW_ORDER = [(name, "ascending") for name in ("doc_id", "lot", "text", "copies")]
 
 
 @dataclass(frozen=True)
@@ -36,7 +39,7 @@ class Layout:
     fan_out: int = 1024  # parcels that a block or shard sends
 
     def blocks(self, size: CorpusSize) -> int:
-        return (size.text_bytes + 64 * size.documents) // self.block_bytes + 1
+        return (size.text_bytes + _ROW_BYTES * size.documents) // self.block_bytes + 1
 
     def shards(self, size: CorpusSize) -> int:
         return size.text_bytes // self.shard_bytes + 1
@@ -72,18 +75,58 @@ def _grouped(parcels: DataFrame, route: Route) -> GroupedData:
     return _dealt(route.relayed(parcels), "address", route.receivers)
 
 
+def row_lot() -> Column:
+    """A 32-bit hash of a row's id and text. Its range decides the block, and it orders the rows of one id."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32)
+
+
+def _measured(docs: DataFrame) -> tuple[CorpusSize, int]:
+    """The size of the documents, and the most bytes that the repeats of any one row take up."""
+    equal = docs.groupBy(F.xxhash64("doc_id", "text"), F.zeroifnull(F.octet_length("text")).alias("length")).count()
+    count, length = F.col("count"), F.col("length")
+    figures = equal.agg(F.sum(count), F.sum(count * length), F.max((count - 1) * (length + _ROW_BYTES))).first()
+    documents, text_bytes, repeated_bytes = (figure or 0 for figure in figures)
+    return CorpusSize(documents, text_bytes), repeated_bytes
+
+
+def _folded(docs: DataFrame) -> DataFrame:
+    """Of equal rows the first, and a second that stands for all other ``copies``, so the text still occurs twice."""
+    shares = F.array_remove(F.array(F.lit(1), F.col("count") - 1), 0)
+    return docs.groupBy(docs.columns).count().select(*docs.columns, F.explode(shares).alias("copies"))
+
+
+def _unfolded(rows: DataFrame) -> DataFrame:
+    """Each row as often as it has ``copies``, which many tasks write a piece at a time."""
+    pieces = rows.withColumn("copies", F.explode(F.sequence("copies", F.lit(1), F.lit(-_COPIES_PER_PIECE))))
+    spread = pieces.repartition(shuffle_partitions(rows), *pieces.columns)
+    repeats = F.sequence(F.lit(1), F.least("copies", F.lit(_COPIES_PER_PIECE)))
+    return spread.withColumn("copies", F.explode(repeats)).drop("copies")
+
+
 class Blocks:
-    """Documents in blocks. However often one query goes over them, their texts are shuffled once."""
+    """Documents in blocks. However often one query goes over them, their texts are shuffled once.
+
+    A block lists its rows by id and then by :func:`row_lot`, and a later block has greater lots. So the rows of one
+    id have the same order in every layout. If the repeats of some row would fill a block, equal rows are counted
+    first, at the cost of a second shuffle, and their results are repeated afterwards.
+    """
 
     def __init__(self, docs: DataFrame, layout: Layout = Layout()):
         distribute_library(docs.sparkSession)
-        size = corpus_size(docs)
-        self._docs, self._fan_out = docs, layout.fan_out
+        size, repeated_bytes = _measured(docs)
+        self._folds = repeated_bytes > layout.block_bytes
+        counted = _folded(docs) if self._folds else docs.withColumn("copies", F.lit(1).cast("long"))
+        self._docs, self._fan_out = counted.withColumn("lot", row_lot()), layout.fan_out
         self._blocks, self._shards = layout.blocks(size), layout.shards(size)
 
     def each(self, work: Callable[[pa.Table, np.ndarray], pa.Table], schema: str, replies: Replies) -> DataFrame:
-        """The rows that ``work`` makes of each block and its replies, which are in the order of its keys."""
-        return self._visit(lambda _, *block: work(*block), schema, replies)
+        """The row that ``work`` makes of each row of a block, given the replies in the order of the block's keys."""
+
+        def with_copies(_: int, block: pa.Table, answers: np.ndarray) -> pa.Table:
+            return work(block, answers).append_column("copies", block["copies"])
+
+        rows = self._visit(with_copies, f"{schema}, copies long", replies)
+        return _unfolded(rows) if self._folds else rows.drop("copies")
 
     def ask(self, question: Question, earlier: Replies | None = None, table: DataFrame | None = None) -> Replies:
         """Put a question. Blocks also see their ``earlier`` replies, and shards their part of a keyed ``table``."""
@@ -118,13 +161,12 @@ class Blocks:
         return self.ask(Question(ask, np.dtype("<u8"), answer, np.dtype("<i8")), table=counts)
 
     def _visit(self, work: Callable[..., pa.Table], schema: str, replies: Replies | None) -> DataFrame:
-        def visit(key: tuple[pa.Scalar], *block: object) -> pa.Table:
+        def visit(key: tuple[pa.Scalar], block: pa.Table, *answers: np.ndarray) -> pa.Table:
             with returning_memory():
-                return work(key[0].as_py(), *block)
+                return work(key[0].as_py(), block.sort_by(_ROW_ORDER), *answers)
 
-        lot = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
         columns = [F.col(name).alias(name) for name in self._docs.columns]
-        placed = self._docs.select(F.pmod(lot, F.lit(self._blocks)).alias("block"), *columns)
+        placed = self._docs.select(F.shiftright(F.col("lot") * self._blocks, 32).alias("block"), *columns)
         blocks = _dealt(placed, "block", self._blocks)
         if replies is None:
             return blocks.applyInArrow(lambda key, block: visit(key, block), schema)

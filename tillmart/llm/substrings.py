@@ -35,8 +35,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, layout: Layout =
     white space and compared as they are. Returns a row per input row with ``doc_id``, ``n_words``, ``n_removed``
     and ``text``, the kept words joined by one space. Other columns are ignored.
 
-    A null text has no words, and a text shorter than a window loses none. Rows that share an id follow each
-    other in the order of their texts, so one of two equal rows keeps its words. Rows without an id come last.
+    A null text has no words, and a text shorter than a window loses none. Rows that share an id follow each other
+    in the order of a hash of their texts, and one of equal rows keeps its words. Rows without an id come last.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")
@@ -59,10 +59,6 @@ def estimated_repeated(cells: np.ndarray) -> np.ndarray:
     return repeated
 
 
-def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-
-
 def _counted(hashes: np.ndarray) -> np.ndarray:
     """Of sorted hashes, the first two of each value: more would not move a counter."""
     counted = np.ones(len(hashes), bool)
@@ -79,7 +75,6 @@ def _sketch(window: int, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _suspects(window: int, block: pa.Table, estimates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The windows estimated repeated. Those that the block itself shows to be later go to arbitrary shards."""
-    block = _in_order(block)
     words = Words.verbatim(block["text"]).hashes()
     starts, hashes = window_starts(words, window).values, run_hashes(words.values, window)
     starts = starts[np.argsort(hashes[starts])]
@@ -108,7 +103,6 @@ def _later_words(found: np.ndarray) -> np.ndarray:
 
 
 def _cut(window: int, block: pa.Table, later: np.ndarray) -> pa.Table:
-    block = _in_order(block)
     words = Words.verbatim(block["text"])
     starts = later[later != _FIRST]
     changes = np.zeros(len(words.starts) + 1, np.int32)
