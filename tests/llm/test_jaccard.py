@@ -143,6 +143,22 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert tuples(kept, "doc_id", "component_id") == [(doc_id, "extra") for doc_id in (0, 2, 5, 6, 7)]
 
 
+def test_repeats_of_a_row_that_would_fill_a_block_all_count_as_links(spark):
+    rng = random.Random(22)
+    words = prose(rng, 100)
+    rows = [(5, " ".join(words))] * 40 + [(9, " ".join(prose(rng, 50)))] * 30 + [(2, " ".join(words[1:])), (3, "alone")]
+    counted = near_duplicate_groups(documents(spark, rows), layout=CRAMPED, count_links=True)
+    found = Counter(tuples(counted, "doc_id", "component_id", "n_links"))
+    assert found == {(5, 2, 40): 40, (9, 9, 29): 30, (2, 2, 40): 1, (3, 3, 0): 1}
+
+
+def test_repeated_rows_are_dropped_before_their_texts_are_shuffled(spark, like_a_cluster):
+    kept = drop_near_duplicates(documents(spark, [(1, "again")] * 50 + [(2, "Again"), (3, "once")]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    plan = kept._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert any("WindowGroupLimit" in step and "Partial" in step for step in plan.splitlines())
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     assert near_duplicate_groups(documents(spark, []), count_links=True).isEmpty()

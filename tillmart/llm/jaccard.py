@@ -81,13 +81,23 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 
     Rows without an id go if their group has a row with one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, threshold)
-    key, firsts = unused_name(docs), groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    groups, key = near_duplicate_groups(docs, shingle_words, threshold), unused_name(docs)
+    stays = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("stays")
+    fates = groups.groupBy(F.struct("doc_id", "text_hash").alias(key)).agg(stays, F.count("*").alias("copies"))
+    fates = materialize(fates, release_shuffles=True)
+
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
-    kept = docs.withColumn(key, own_key).join(firsts.select(F.struct("doc_id", "text_hash").alias(key)), key, "semi")
-    other_values = F.to_json(F.struct("*").dropFields("text"))
-    numbered = kept.withColumn(key, F.row_number().over(Window.partitionBy(key).orderBy(other_values)))
-    return numbered.where(F.col(key) == 1).drop(key)
+    keyed = docs.withColumn(key, own_key)
+    if not fates.where(F.col("copies") > 1).isEmpty():
+        keyed = _one_row_per_key(keyed, key)
+    return keyed.join(fates.where("stays").select(key), key, "semi").drop(key)
+
+
+def _one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Spark applies the limit before the shuffle too, so a much repeated row leaves each partition only once."""
+    place, other_values = unused_name(rows), F.to_json(F.struct("*").dropFields("text"))
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(key).orderBy(other_values)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 @dataclass(frozen=True)
