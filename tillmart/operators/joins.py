@@ -15,6 +15,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.sieve import possibly_in, surely_not_in
 from tillmart.sources.sizes import estimated_bytes, fits_one_task, shuffle_partitions
 
 _SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
@@ -101,12 +102,20 @@ def _salted_join(rows: DataFrame, table: DataFrame, key: str, how: str, hot: dic
 
 
 def narrowed_to(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """A table with a unique key, ready to be joined to a batch: if large, just the rows that the batch refers to.
+    """A table, ready to be joined to a written batch: if large, little more than the rows that the batch refers to.
 
     An outer join cannot broadcast the side that it preserves, so a small batch would make it shuffle the whole
-    table. Narrowing the table first needs only a scan.
+    table, as a large batch would in any join. Narrowing the table first needs only a scan.
     """
-    return table if fits_one_task(table) else table.join(batch.select(key).distinct(), key, "left_semi")
+    return table if fits_one_task(table) else possibly_in(table, batch, key)
+
+
+def without_keys(rows: DataFrame, keys: DataFrame, key: str, source: DataFrame | None = None) -> DataFrame:
+    """The rows whose key is not among ``keys``. Only those that may have to go are shuffled."""
+    if fits_one_task(keys):
+        return lookup(rows, keys, key, "left_anti", source)
+    cleared = lookup(possibly_in(rows, keys, key), keys, key, "left_anti", source)
+    return cleared.unionByName(surely_not_in(rows, keys, key))
 
 
 def resolve_key(

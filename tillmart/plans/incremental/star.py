@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.dates import date_literal
 from tillmart.operators.aggregates import stack_labeled
-from tillmart.operators.joins import attach_scalars, lookup
+from tillmart.operators.joins import attach_scalars, lookup, narrowed_to, without_keys
 from tillmart.plans.gold.dimensions import dim_date, purchase_span
 from tillmart.plans.gold.facts import fact_orders, fact_payments, star_for_batch
 from tillmart.plans.gold.layout import MONTH, with_month
@@ -123,7 +123,7 @@ def apply_changes(orders: DataFrame, gold: Layer, payments: DataFrame | None = N
         if children and not changes.reassigned.isEmpty():
             following += [start(_stage_children, fact, changes, gold) for fact in children]
         if SNAPSHOT.name in star:
-            totals = _updated_totals(affected.dropna(), star)
+            totals = _updated_totals(materialize(affected.dropna()), star)
             snapshot, notes = stage_snapshot(totals, star, gold, gold.notes()["best_score"])
             versions.append(snapshot)
     gold.publish(*versions, *[version.result() for version in following], notes=notes)
@@ -162,12 +162,14 @@ def _updated_totals(affected: DataFrame, star: Tables) -> DataFrame:
     """
     orders, payments = star["fact_orders"], star["fact_payments"]
     ownerless = orders.where(F.isnull("customer_id"))
-    owned = lookup(orders, affected, "customer_id", "inner", star.source("fact_orders"))
+    candidates = narrowed_to(orders, affected, "customer_id")
+    owned = lookup(candidates, affected, "customer_id", "inner", star.source("fact_orders"))
     their_orders = materialize(owned.unionByName(ownerless))
     order_ids = their_orders.select("order_id")
+    payments = narrowed_to(payments, order_ids, "order_id")
     their_payments = lookup(payments, order_ids, "order_id", "inner", star.source("fact_payments"))
     recomputed = keyed_totals(star.replacing(fact_orders=their_orders, fact_payments=their_payments))
 
-    untouched = star[SNAPSHOT.name].join(affected, "customer_id", "left_anti")
+    untouched = without_keys(star[SNAPSHOT.name], affected, "customer_id")
     carried = untouched.withColumn("last_purchase_date", F.date_sub("snapshot_date", F.col("recency_days")))
     return recomputed.union(carried.select(recomputed.columns))

@@ -20,8 +20,10 @@ from pyspark.sql.types import StructType
 from tillmart.frames import Tables
 from tillmart.operators.clustering import cluster_by
 from tillmart.operators.joins import lookup
+from tillmart.operators.sieve import possibly_in, surely_not_in
 from tillmart.sources.files import Folder, Journal
 from tillmart.sources.scratch import scratch_path
+from tillmart.sources.sizes import fits_one_task
 
 LOAD = "load_id"
 REMOVED = "is_removed"
@@ -127,18 +129,24 @@ class Layer:
         return self.open(version)
 
     def open(self, version: Version) -> DataFrame:
-        """The rows of a version, whether it is published or only staged."""
+        """The rows of a version, whether it is published or only staged.
+
+        Where the changed keys are too many to broadcast, rows that no change concerns still need no shuffle.
+        """
         rows = self._scan(version.table, version.schema, version.folders)
         if not version.changes:
             return rows.drop(LOAD)
         changes = self._scan(version.table, f"{version.schema}, {REMOVED} boolean", version.changes)
         last_changes = changes.groupBy(version.key).agg(F.max(LOAD).alias("_last"))
-        written = rows.union(changes.where(~F.col(REMOVED)).select(rows.columns))
+        is_small = not version.folders or fits_one_task(last_changes)
+        in_doubt = rows if is_small else possibly_in(rows, changes, version.key)
+        written = in_doubt.union(changes.where(~F.col(REMOVED)).select(rows.columns))
         if version.key_is_unique:
             dated = written.join(last_changes, version.key, "left")
         else:
             dated = lookup(written, last_changes, version.key, source=written)
-        return dated.where(F.isnull("_last") | (F.col(LOAD) >= F.col("_last"))).select(rows.columns).drop(LOAD)
+        current = dated.where(F.isnull("_last") | (F.col(LOAD) >= F.col("_last"))).select(rows.columns)
+        return (current if is_small else current.union(surely_not_in(rows, changes, version.key))).drop(LOAD)
 
     def stage(
         self, table: str, rows: DataFrame, partition_by: str | None = None, order_by: Sequence[str] = ()
