@@ -6,7 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tillmart.operators.constraints import REPEATED_KEY, inspect
 from tillmart.operators.joins import narrowed_to, without_keys
+from tillmart.plans.quality.checks import key_checks
+from tillmart.plans.silver.queries import silver_of
+from tillmart.schemas import EXTRACTS
 from tillmart.sources.scratch import materialize
 
 ROWS = 40_000
@@ -51,3 +55,25 @@ def test_a_batch_meets_a_table_without_shuffling_all_of_it(spark, shuffled_by):
     counts, shuffled = shuffled_by(lambda: [part.count() for part in parts])
     assert counts == [198, ROWS - 198]
     assert shuffled < ROWS * ID_BYTES / 8
+
+
+def test_stored_ids_take_less_room_than_their_text(spark, layer):
+    layer.refresh("table", made_up(spark, "md5(string(id)) AS key"))
+    assert sum(path.stat().st_size for path in Path(layer.path).rglob("*.parquet")) < ROWS * ID_BYTES * 0.7
+
+
+def test_a_key_is_checked_without_shuffling_its_text(spark, shuffled_by):
+    table = EXTRACTS["order_payments"].keys_only()
+    key = f"md5(string(nullif(id % {ROWS - 3}, 0))) AS order_id", "1 AS payment_sequential"
+    payments = made_up(spark, *key)
+    found, shuffled = shuffled_by(lambda: inspect(payments, table))
+    assert (found.row_count, found.violating_rows, found.breaches[REPEATED_KEY]) == (ROWS, 6, 3)
+    assert shuffled < ROWS * ID_BYTES * 0.7
+
+
+def test_the_lines_of_an_order_are_checked_under_one_copy_of_its_id(spark, empty_dir, shuffled_by):
+    line = "int(CASE id % 20 WHEN 0 THEN NULL WHEN 1 THEN NULL WHEN 2 THEN 8 ELSE id % 20 - 4 END) AS order_item_id"
+    lines = made_up(spark, "md5(string(id DIV 20)) AS order_id", line, "'p' AS product_id", "'s' AS seller_id")
+    found, shuffled = shuffled_by(key_checks(silver_of(spark, empty_dir).replacing(order_items=lines)).first)
+    assert (found.dup_order_items, found.orphan_order_items, found.orphan_items_sellers) == (ROWS // 10, ROWS, ROWS)
+    assert shuffled < ROWS * ID_BYTES * 0.7

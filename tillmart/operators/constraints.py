@@ -14,7 +14,9 @@ from tillmart.frames import Tables
 from tillmart.functions.arithmetic import or_zero
 from tillmart.operators.aggregates import aggregate_rows, duplicate_keys, named, null_cells, stack, stack_labeled
 from tillmart.operators.joins import find_orphans
+from tillmart.operators.sieve import possibly_in
 from tillmart.schemas import Field, ForeignKey, Table
+from tillmart.sources.sizes import fits_one_task
 
 REPEATED_KEY = "repeated key"
 
@@ -82,11 +84,20 @@ def _key_figures(table: Table) -> dict[str, Column]:
     return figures
 
 
+def _shared_key_figures(rows: DataFrame, key: list[Column | str], table: Table) -> DataFrame:
+    """The repeated keys, and their rows that break no other rule. Only keys whose hash repeats are compared."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    suspects = possibly_in(hashed, duplicate_keys(hashed, ["_hash"]), "_hash")
+    per_key = suspects.groupBy(*key).agg(F.count("*").alias("rows"), F.count_if(~breaks_row_rule(table)).alias("sound"))
+    return per_key.where(F.col("rows") > 1).agg(F.count("*").alias(REPEATED_KEY), F.sum("sound").alias("only repeated"))
+
+
 def inspect(rows: DataFrame, table: Table, known_unique: bool = False) -> Inspection:
     """Measure rows against their table's declaration; a row breaking several rules is one violating row.
 
     All rules share one scan, but for further unique columns. ``known_unique`` spares the shuffle for the primary
-    key where the rows were just deduplicated by it.
+    key where the rows were just deduplicated by it. A large table with text in its key is scanned for that
+    separately, so that hashes are shuffled instead of the text.
     """
     rules = row_rules(table)
     counts = {
@@ -95,16 +106,19 @@ def inspect(rows: DataFrame, table: Table, known_unique: bool = False) -> Inspec
         "violating": F.count_if(_any(rules.values())),
         **{rule: F.count_if(condition) for rule, condition in rules.items()},
     }
-    if table.key and not known_unique:
-        key = [F.lower(name) if table.key_ignores_case else name for name in table.key]
+    key = [F.lower(name) if table.key_ignores_case else name for name in table.key]
+    if not key or known_unique:
+        figures = rows.agg(*named(counts))
+    elif any(table.field(name).type == "string" for name in table.key) and not fits_one_task(rows):
+        figures = stack([rows.agg(*named(counts)), _shared_key_figures(rows, key, table)])
+    else:
         sums = {name: or_zero(F.sum(name)) for name in counts}
         figures = rows.groupBy(*key).agg(*named(counts)).agg(*named(sums | _key_figures(table)))
-    else:
-        figures = rows.agg(*named(counts))
     repeats = [duplicate_keys(rows, [name]).agg(F.count("*").alias(f"repeated {name}")) for name in table.unique]
 
     parts = stack([figures, *repeats]).collect()
     found = {name: value for part in parts for name, value in part.asDict().items() if value}
+    found["violating"] = found.get("violating", 0) + found.pop("only repeated", 0)
     totals = [found.pop(name, 0) for name in ("rows", "null cells", "violating")]
     key_range = found.pop("key range", None)
     return Inspection(table.name, *totals, breaches=found, key_range=key_range and tuple(key_range))

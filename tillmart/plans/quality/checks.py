@@ -22,6 +22,9 @@ OUTLIER_AMOUNT = 5000
 OUTLIER_LINES = 20
 _LISTED = ("order_id", "order_item_id", "price", "freight_value")
 
+# So many neighbouring line numbers of an order are counted in one row, which carries the order's id only once.
+_LINES_PER_PAGE = 8
+
 # Check name: the table whose key it examines.
 DUPLICATE_CHECKS = {
     "dup_customers": "customers",
@@ -123,7 +126,10 @@ def orphan_checks(silver: Tables, parent: str, *only: str) -> DataFrame:
 
 
 def _key_sightings(silver: Tables, table: str) -> DataFrame:
-    """From one scan, how often a table names each ``id`` of each ``parent``, in the ``role`` of a check or its own."""
+    """From one scan, how often a table names each ``id`` of each ``parent``, in the ``role`` of a check or its own.
+
+    Sightings of an order by its lines also tell how many of their numbers are ``repeated``.
+    """
     roles = {check: parent for parent, own in ORPHAN_CHECKS.items() for check, child in own.items() if child == table}
     roles |= {"own": table} if table in ORPHAN_CHECKS else {}
 
@@ -133,9 +139,12 @@ def _key_sightings(silver: Tables, table: str) -> DataFrame:
         return F.struct(*named({"parent": F.lit(parent), "id": F.col(key), "role": F.lit(role), "line": line}))
 
     sightings = silver[table].select(F.inline(F.array(*[sighting(*each) for each in roles.items()])))
-    if table == "order_items":
-        return sightings.groupBy(*sightings.columns).agg(F.count("*").alias("times"))
-    return sightings.withColumn("times", F.lit(1))
+    if table != "order_items":
+        return sightings.withColumn("times", F.lit(1))
+    page, place = F.floor(F.col("line") / _LINES_PER_PAGE), or_zero(F.pmod("line", F.lit(_LINES_PER_PAGE)))
+    copies = [F.count_if(place == each) for each in range(_LINES_PER_PAGE)]
+    figures = {"times": sum(copies), "repeated": sum((each > 1).cast("int") for each in copies)}
+    return sightings.groupBy("parent", "id", "role", page.alias("page")).agg(*named(figures)).drop("page")
 
 
 def key_checks(silver: Tables) -> DataFrame:
@@ -147,7 +156,7 @@ def key_checks(silver: Tables) -> DataFrame:
         return F.when(F.col("role") == role, F.col("times"))
 
     counts = {role: F.sum(times(role)) for role in ["own", *orphans]}
-    counts["repeated_lines"] = F.count_if(times("orphan_order_items") > 1)
+    counts["repeated_lines"] = F.sum(F.when(F.col("role") == "orphan_order_items", F.col("repeated")))
     per_id = stack(_key_sightings(silver, table) for table in tables).groupBy("parent", "id").agg(*named(counts))
 
     is_repeated, is_missing = F.col("own") > 1, F.isnull("own") & F.isnotnull("id")

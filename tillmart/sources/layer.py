@@ -22,7 +22,7 @@ from tillmart.operators.clustering import cluster_by
 from tillmart.operators.joins import lookup
 from tillmart.operators.sieve import possibly_in, surely_not_in
 from tillmart.sources.files import Folder, Journal
-from tillmart.sources.scratch import scratch_path
+from tillmart.sources.scratch import COMPRESSION, scratch_path
 from tillmart.sources.sizes import fits_one_task
 
 LOAD = "load_id"
@@ -283,7 +283,7 @@ class Layer:
     def _write(self, table: str, load: int, rows: DataFrame, partition_by: str | None = None) -> list[str]:
         folder = self._folder_of(table).new_name(_load_prefix(load))
         path = f"{self.path}/{table}/{folder}"
-        rows.write.parquet(path, partitionBy=partition_by)
+        rows.write.parquet(path, partitionBy=partition_by, compression=COMPRESSION)
         if not partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in Folder(self.spark, path).names(f"{partition_by}=*")]

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmart.session import overriding
 from tillmart.sources.files import Folder
 
+# For tables that consist mostly of ids. Snappy only shortens what repeats, and stores them nearly at full length.
+COMPRESSION = "zstd"
+
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _own_folders: dict[tuple[str, str], str] = {}
