@@ -10,7 +10,9 @@ from tillmart.operators.constraints import REPEATED_KEY, inspect
 from tillmart.operators.joins import narrowed_to, without_keys
 from tillmart.plans.quality.checks import key_checks
 from tillmart.plans.silver.queries import silver_of
+from tillmart.plans.warehouse.run import Load, Warehouse
 from tillmart.schemas import EXTRACTS
+from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
 ROWS = 40_000
@@ -77,3 +79,29 @@ def test_the_lines_of_an_order_are_checked_under_one_copy_of_its_id(spark, empty
     found, shuffled = shuffled_by(key_checks(silver_of(spark, empty_dir).replacing(order_items=lines)).first)
     assert (found.dup_order_items, found.orphan_order_items, found.orphan_items_sellers) == (ROWS // 10, ROWS, ROWS)
     assert shuffled < ROWS * ID_BYTES * 0.7
+
+
+@pytest.mark.parametrize("lines_change", [False, True])
+def test_a_resumed_star_load_writes_only_what_is_missing(spark, awkward_dir, tmp_path, monkeypatch, lines_change):
+    written, failing, stage = [], {"fact_payments"}, Layer.stage
+
+    def recording(layer, table, *arguments, **options):
+        if table in failing:
+            raise OSError("the disk is full")
+        written.append(table)
+        return stage(layer, table, *arguments, **options)
+
+    monkeypatch.setattr(Layer, "stage", recording)
+    with pytest.raises(OSError):
+        Warehouse(spark, str(tmp_path)).run(Load(landed_dir=awkward_dir, stages=("silver", "gold")))
+    restarted = Warehouse(spark, str(tmp_path))
+    silver, gold = restarted.layers["silver"], restarted.layers["gold"]
+    assert not gold.versions()
+    if lines_change:
+        silver.refresh("order_items", silver.read("order_items").limit(3))
+
+    written.clear()
+    failing.clear()
+    restarted.resume()
+    assert sorted(written) == (sorted(gold.versions()) if lines_change else ["fact_payments"])
+    assert gold.read("fact_order_items").count() == silver.read("order_items").count()

@@ -27,9 +27,16 @@ log = logging.getLogger(__name__)
 
 _AMOUNTS = {"fact_order_items": "line_total", "fact_payments": "payment_value"}
 
+# Given a table's name and a function that writes the table, this returns the staged version.
+Staging = Callable[[str, Callable[[str], Version]], Version]
+
+
+def _afresh(name: str, write: Callable[[str], Version]) -> Version:
+    return write(name)
+
 
 def _stage_star(
-    silver: Tables, gold: Layer, only: Collection[str], clustered: bool, start: Callable[..., Future]
+    silver: Tables, gold: Layer, only: Collection[str], clustered: bool, start: Callable[..., Future], staging: Staging
 ) -> tuple[list[Future], Tables]:
     """Start writing the tables named in ``only``. Reading one of the returned tables waits until it is written.
 
@@ -48,30 +55,31 @@ def _stage_star(
         return gold.stage(name, rows)
 
     for name in sorted(only, key=BUILD_ORDER.index):
-        staged[name] = start(stage, name)
+        staged[name] = start(staging, name, stage)
     return list(staged.values()), star
 
 
 def store_star(silver: Tables, gold: Layer, only: Collection[str] = tuple(STAR), clustered: bool = False) -> Tables:
     """Store star tables without checking them, and return them."""
     with job_pool(gold.spark) as start:
-        staged, star = _stage_star(silver, gold, only, clustered, start)
+        staged, star = _stage_star(silver, gold, only, clustered, start, _afresh)
     gold.publish(*[version.result() for version in staged], withdraw=[SNAPSHOT.name])
     return star
 
 
-def load_gold(silver: Tables, gold: Layer, clustered: bool = False) -> DataFrame:
+def load_gold(silver: Tables, gold: Layer, clustered: bool = False, staging: Staging = _afresh) -> DataFrame:
     """Replace the star schema and return its audit. ``clustered`` spends a sort on making lookups cheap.
 
     Breaches of primary and unique keys are logged and kept in the layer's notes. A broken foreign key fails the
-    load and leaves the previous star in place.
+    load and leaves the previous star in place. ``staging`` may supply tables that an interrupted load of the same
+    typed tables has written; they are checked like the others.
     """
 
     def check_keys(name: str) -> Inspection:
         return inspect(star[name], STAR[name].keys_only())
 
     with job_pool(gold.spark) as start:
-        staged, star = _stage_star(silver, gold, STAR, clustered, start)
+        staged, star = _stage_star(silver, gold, STAR, clustered, start, staging)
         checks = [start(check_keys, name) for name in STAR]
     inspections = [check.result() for check in checks]
     breaches = {found.table: found.reason for found in inspections if found.breaches}

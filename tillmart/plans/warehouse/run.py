@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -30,7 +30,7 @@ from tillmart.schemas import EXTRACTS, SNAPSHOT, STAR
 from tillmart.session import in_parallel, job_pool
 from tillmart.sources.files import Journal
 from tillmart.sources.landed import raw_tables
-from tillmart.sources.layer import Layer, TableNotLoaded
+from tillmart.sources.layer import Layer, TableNotLoaded, Version
 from tillmart.sources.metastore import register_layer
 from tillmart.sources.scratch import materialize, scratch_scope
 
@@ -82,11 +82,14 @@ class Warehouse:
 
     def run(self, load: Load) -> None:
         """Run a load from its first stage."""
-        self._start_run(load=asdict(load), finished={})
+        self._start_run(load=asdict(load), finished={}, drafts={})
         self._run_remaining_stages()
 
     def resume(self) -> None:
-        """Finish the last load from the run log alone, leaving its finished stages as they are."""
+        """Finish the last load from the run log alone, leaving its finished stages as they are.
+
+        Star tables that it had written in full, but not yet published, are not written again either.
+        """
         if not self._runs.read():
             raise TableNotLoaded("no load has been started in this warehouse")
         if self.remaining_stages():
@@ -215,6 +218,18 @@ class Warehouse:
     def _finish(self, stage: str) -> None:
         self._runs.update(lambda state: {**state, "finished": {**state["finished"], stage: state["run"]}})
 
+    def _stage_once(self, table: str, write: Callable[[str], Version]) -> Version:
+        """Write a star table and log it, unless this load has already, and no table has been published since."""
+        versions = [version for name in ("silver", "gold") for version in self.layers[name].versions().values()]
+        basis = sorted([version.table, version.load, max(version.load_folders(), default="")] for version in versions)
+        draft = self._runs.read().get("drafts", {}).get(table)
+        if draft and draft["basis"] == basis:
+            return Version(**draft["version"])
+        written = write(table)
+        draft = {"basis": basis, "version": asdict(written)}
+        self._runs.update(lambda state: {**state, "drafts": {**state.get("drafts", {}), table: draft}})
+        return written
+
     def _run_remaining_stages(self) -> None:
         load = Load(**self._runs.read()["load"])
         for stage in self.remaining_stages():
@@ -234,7 +249,7 @@ class Warehouse:
             case "quality":
                 run_quality_checks(silver.tables(), quality)
             case "gold":
-                load_gold(silver.tables(), gold, load.clustered)
+                load_gold(silver.tables(), gold, load.clustered, self._stage_once)
             case "snapshot":
                 refresh_snapshot(gold.tables(), gold, load.best_score)
             case "dashboard":
