@@ -1,17 +1,24 @@
 """How much the warehouse's steps shuffle and write once their tables are too large to broadcast."""
 
+import re
+from hashlib import md5
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import rows_of
+from tests.samples import write_landed
 from tillmart.operators.constraints import REPEATED_KEY, inspect
 from tillmart.operators.joins import narrowed_to, without_keys
+from tillmart.plans.gold.load import store_star
+from tillmart.plans.gold.star import without_canceled
 from tillmart.plans.quality.checks import key_checks
+from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, dashboard_reports
+from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
 from tillmart.plans.warehouse.run import Load, Warehouse
-from tillmart.schemas import EXTRACTS
+from tillmart.schemas import EXTRACTS, SNAPSHOT
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
@@ -105,3 +112,39 @@ def test_a_resumed_star_load_writes_only_what_is_missing(spark, awkward_dir, tmp
     restarted.resume()
     assert sorted(written) == (sorted(gold.versions()) if lines_change else ["fact_payments"])
     assert gold.read("fact_order_items").count() == silver.read("order_items").count()
+
+
+@pytest.fixture(scope="module")
+def typed(spark, tmp_path_factory):
+    """Made-up tables with five lines per order. Three lines in four are for one of a hundred products."""
+    ids = [md5(str(number).encode()).hexdigest() for number in range(ROWS // 5)]
+    products = [ids[row % 100 if row % 4 else row % len(ids)] for row in range(ROWS - 2)] + [None, "unknown"]
+    tables = {
+        **dict.fromkeys(["customers", "products"], [(each,) for each in ids]),
+        "orders": [(each, each, "delivered", "2018-01-01") for each in ids],
+        "order_items": [(ids[row // 5], str(row % 5), products[row], None, None, "2") for row in range(ROWS)],
+        "order_payments": [(each, "1", "wallet", "1", "10") for each in ids],
+    }
+    return silver_of(spark, write_landed(tmp_path_factory.mktemp("landed"), **tables))
+
+
+@pytest.fixture(scope="module")
+def star(spark, typed):
+    gold = Layer.temporary(spark, "gold")
+    refresh_snapshot(store_star(typed, gold), gold)
+    return gold.tables()
+
+
+@pytest.mark.parametrize("name", ["report_overview", "report_revenue_by_segment", "report_category_by_segment"])
+def test_reports_on_a_stored_star_shuffle_keys_instead_of_ids(star, like_a_cluster, capsys, name):
+    report = dashboard_reports(star, star[SNAPSHOT.name])[name]
+    report.explain("formatted")
+    assert not re.search(r"ReadSchema: .*(customer|product)_id", capsys.readouterr().out)
+    assert report.agg(F.sum(CONTROL_COLUMNS[name])).first()[0] == 2 * ROWS
+
+
+def test_leaving_out_canceled_orders_does_not_shuffle_the_other_lines(star, shuffled_by):
+    orders = star["fact_orders"].withColumn("is_canceled", F.col("customer_key") <= 10)
+    count, shuffled = shuffled_by(without_canceled(star.replacing(fact_orders=orders))["fact_order_items"].count)
+    assert count == ROWS - 50
+    assert shuffled < ROWS

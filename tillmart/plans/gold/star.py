@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import without_keys
 from tillmart.plans.gold import dimensions, facts
 from tillmart.schemas import STAR
 
@@ -48,6 +48,12 @@ def is_resolved(star: Tables) -> bool:
     return "customer_id" in star["fact_payments"].columns
 
 
+def link_column(entity: str, *tables: DataFrame) -> str:
+    """The column on which tables of one star meet: the short surrogate key if all have it, or else the id."""
+    key = f"{entity}_key"
+    return key if all(key in table.columns for table in tables) else f"{entity}_id"
+
+
 def without_canceled(star: Tables) -> Tables:
     """The star for reports that leave out canceled orders. Lines and payments of unknown orders stay."""
 
@@ -57,7 +63,7 @@ def without_canceled(star: Tables) -> Tables:
         if name not in _FACTS:
             return star[name]
         canceled = star["fact_orders"].where("is_canceled").select("order_id")
-        return lookup(star[name], canceled, "order_id", "left_anti", star.source(name))
+        return without_keys(star[name], canceled, "order_id", star.source(name))
 
     return Tables(star, table, star.source)
 

@@ -20,7 +20,7 @@ from tillmart.functions.dates import calendar_parts, date_of_key
 from tillmart.operators.aggregates import side_by_side, stack
 from tillmart.operators.joins import lookup
 from tillmart.plans.gold.amounts import amounts_per_order
-from tillmart.plans.gold.star import is_resolved
+from tillmart.plans.gold.star import is_resolved, link_column
 from tillmart.schemas import STAR
 
 MEASURES = ["revenue", "orders", "customers", "aov", "revenue_per_customer", "item_revenue"]
@@ -64,18 +64,22 @@ def _order_ledger(star: Tables, valid_only: bool, with_lines: bool) -> DataFrame
     return orders.join(amounts.withColumnsRenamed(names), "order_id", "left" if valid_only else "full")
 
 
-def _customer_ledger(star: Tables, with_lines: bool) -> DataFrame:
+def _customer_ledger(star: Tables, customer: str, with_lines: bool) -> DataFrame:
     """The rows of resolved facts under one another, for slices that need nothing from a row's order."""
     one = F.lit(1)
     entries = [
-        star["fact_orders"].select("customer_id", one.alias("orders"), F.lit(0).alias("item_revenue")),
-        star["fact_payments"].select("customer_id", one.alias("payments"), F.col("payment_value").alias("revenue")),
+        star["fact_orders"].select(customer, one.alias("orders"), F.lit(0).alias("item_revenue")),
+        star["fact_payments"].select(customer, one.alias("payments"), F.col("payment_value").alias("revenue")),
     ]
     if with_lines:
-        entries.append(star["fact_order_items"].select("customer_id", F.col("line_total").alias("item_revenue")))
+        entries.append(star["fact_order_items"].select(customer, F.col("line_total").alias("item_revenue")))
     return stack(entries)
 
 
+def _customer_link(star: Tables, snapshot: DataFrame | None = None) -> str:
+    return link_column("customer", star["fact_orders"], star["dim_customer"], *([] if snapshot is None else [snapshot]))
+
+
 def _per_customer(
     star: Tables, by: Sequence[str], snapshot: DataFrame | None, valid_only: bool, with_lines: bool
 ) -> DataFrame:
@@ -85,18 +89,19 @@ def _per_customer(
     """
     if unknown := set(by) - {*CALENDAR_SLICERS, *CUSTOMER_SLICERS}:
         raise ValueError(f"cannot slice by {sorted(unknown)}")
-    customers = star["dim_customer"].select("customer_id", *_places(by), F.lit(1).alias("customers"))
+    customer = _customer_link(star, snapshot)
+    customers = star["dim_customer"].select(customer, *_places(by), F.lit(1).alias("customers"))
     if "segment_name" in by:
         if snapshot is None:
             raise ValueError("slicing by segment_name needs a snapshot")
-        customers = customers.join(snapshot.select("customer_id", "segment_name"), "customer_id", "left")
+        customers = customers.join(snapshot.select(customer, "segment_name"), customer, "left")
 
     periods = _periods([name for name in by if name in CALENDAR_SLICERS])
     if periods or valid_only or not is_resolved(star):
         ledger = _order_ledger(star, valid_only, with_lines)
     else:
-        ledger = _customer_ledger(star, with_lines)
-    return ledger.groupBy("customer_id", *periods).agg(*_additive()).join(customers, "customer_id", "left")
+        ledger = _customer_ledger(star, customer, with_lines)
+    return ledger.groupBy(customer, *periods).agg(*_additive()).join(customers, customer, "left")
 
 
 def measures(
@@ -152,7 +157,7 @@ def measures_by_each(star: Tables, slicers: Sequence[str], snapshot: DataFrame |
     key, parts = ["slicer", "slice_value"], []
     if of_orders := [name for name in slicers if name not in SELLER_SLICERS]:
         rows = sliced(_per_customer(star, of_orders, snapshot, valid_only=False, with_lines=True), of_orders)
-        per_customer = rows.groupBy("customer_id", "customers", *key).agg(*_additive())
+        per_customer = rows.groupBy(_customer_link(star, snapshot), "customers", *key).agg(*_additive())
         sums = per_customer.groupBy(*key).agg(*_additive(), F.count("customers").alias("customers"))
         parts.append(_with_ratios(sums))
     if of_sellers := [name for name in slicers if name in SELLER_SLICERS]:
@@ -163,9 +168,10 @@ def measures_by_each(star: Tables, slicers: Sequence[str], snapshot: DataFrame |
 
 def overview(star: Tables) -> DataFrame:
     """The measures over everything, for which the facts need not be joined to each other at all."""
-    per_customer = star["fact_orders"].groupBy("customer_id").agg(F.count("*").alias("orders"))
-    known = star["dim_customer"].select("customer_id", F.lit(1).alias("customers"))
-    ordering = per_customer.join(known, "customer_id", "left")
+    customer = _customer_link(star)
+    per_customer = star["fact_orders"].groupBy(customer).agg(F.count("*").alias("orders"))
+    known = star["dim_customer"].select(customer, F.lit(1).alias("customers"))
+    ordering = per_customer.join(known, customer, "left")
     sums = side_by_side(
         [
             ordering.agg(or_zero(F.sum("orders")).alias("orders"), F.count("customers").alias("customers")),
@@ -184,7 +190,7 @@ def cube(star: Tables, snapshot: DataFrame) -> DataFrame:
     the finest slices instead of copying each order eight times.
     """
     slicers = ["purchase_month", "customer_state", "segment_name"]
-    is_first = F.row_number().over(Window.partitionBy("customer_id").orderBy("purchase_month")) == 1
+    is_first = F.row_number().over(Window.partitionBy(_customer_link(star, snapshot)).orderBy("purchase_month")) == 1
     rows = _per_customer(star, slicers, snapshot, valid_only=False, with_lines=True)
     rows = rows.withColumn("newcomers", F.when(is_first, F.col("customers")))
     head_counts = [F.count(name).alias(name) for name in ("customers", "newcomers")]

@@ -11,7 +11,7 @@ from tillmart.frames import Tables
 from tillmart.functions.arithmetic import total
 from tillmart.operators.joins import lookup
 from tillmart.operators.ranking import POSITION, top_k
-from tillmart.plans.gold.star import is_resolved
+from tillmart.plans.gold.star import is_resolved, link_column
 from tillmart.plans.segmentation.metrics import METRICS
 from tillmart.plans.segmentation.scoring import SEGMENTS
 
@@ -21,19 +21,23 @@ TARGET_SEGMENTS = ("At Risk", "Lost")
 
 def _with_segment(star: Tables, fact: str, snapshot: DataFrame) -> DataFrame:
     """The rows of a fact with the segment of the customer who placed their order."""
-    segments = snapshot.select("customer_id", "segment_name")
+    customer = link_column("customer", star[fact], snapshot)
+    segments = snapshot.select(customer, "segment_name")
     if is_resolved(star):
-        return lookup(star[fact], segments, "customer_id", source=star.source(fact))
+        return lookup(star[fact], segments, customer, source=star.source(fact))
     segmented = lookup(star["fact_orders"], segments, "customer_id", "inner", star.source("fact_orders"))
     return lookup(star[fact], segmented.select("order_id", "segment_name"), "order_id", source=star.source(fact))
 
 
-def _categories(star: Tables) -> DataFrame:
-    return star["dim_product"].select("product_id", F.col("product_category_english").alias("category"))
+def _with_product(sales: DataFrame, star: Tables, how: str) -> DataFrame:
+    """Sales per product with its ``product_id`` and ``category``."""
+    products = star["dim_product"].withColumnRenamed("product_category_english", "category")
+    return sales.join(products, link_column("product", sales), how)
 
 
 def _product_sales(lines: DataFrame, *by: str) -> DataFrame:
-    return lines.groupBy("product_id", *by).agg(F.count("*").alias("units"), total("line_total").alias("item_revenue"))
+    product = link_column("product", lines)
+    return lines.groupBy(product, *by).agg(F.count("*").alias("units"), total("line_total").alias("item_revenue"))
 
 
 def _product_sales_by_segment(star: Tables, snapshot: DataFrame) -> DataFrame:
@@ -42,13 +46,13 @@ def _product_sales_by_segment(star: Tables, snapshot: DataFrame) -> DataFrame:
 
 def item_revenue_by_category(star: Tables) -> DataFrame:
     """Units and item revenue per category. Payments cannot be split by product, but lines can."""
-    sales = _product_sales(star["fact_order_items"]).join(_categories(star), "product_id", "left")
+    sales = _with_product(_product_sales(star["fact_order_items"]), star, "left")
     return sales.groupBy("category").agg(F.sum("units").alias("units"), total("item_revenue").alias("item_revenue"))
 
 
 def category_matrix(star: Tables, snapshot: DataFrame, segments: Sequence[str] = SEGMENTS) -> DataFrame:
     """Item revenue with a row per category and a column per segment; a cell without lines is null."""
-    sales = _product_sales_by_segment(star, snapshot).join(_categories(star), "product_id", "left")
+    sales = _with_product(_product_sales_by_segment(star, snapshot), star, "left")
     headings = {**{name.lower().replace(" ", "_"): name for name in segments}, "unsegmented": None}
     cells = [
         F.sum(F.when(F.col("segment_name").eqNullSafe(name), F.col("item_revenue"))).alias(heading)
@@ -59,7 +63,7 @@ def category_matrix(star: Tables, snapshot: DataFrame, segments: Sequence[str] =
 
 def top_products(star: Tables, snapshot: DataFrame, k: int = 10) -> DataFrame:
     """Each segment's ``k`` known products with the highest item revenue."""
-    sales = _product_sales_by_segment(star, snapshot).join(_categories(star), "product_id")
+    sales = _with_product(_product_sales_by_segment(star, snapshot), star, "inner")
     best = top_k(sales, [F.desc("item_revenue"), "product_id"], k, within=["segment_name"])
     return best.select("segment_name", POSITION, "product_id", "category", "units", "item_revenue")
 
@@ -78,5 +82,6 @@ def payment_mix(star: Tables, snapshot: DataFrame) -> DataFrame:
 def target_list(star: Tables, snapshot: DataFrame, segments: Sequence[str] = TARGET_SEGMENTS) -> DataFrame:
     """Every customer of the given segments, with address and metrics."""
     contact = ["customer_id", "customer_unique_id", "customer_city", "customer_state"]
-    targets = snapshot.where(F.col("segment_name").isin(*segments)).select("customer_id", "segment_name", *METRICS)
-    return star["dim_customer"].select(contact).join(targets, "customer_id")
+    customer = link_column("customer", star["dim_customer"], star["fact_orders"], snapshot)
+    targets = snapshot.where(F.col("segment_name").isin(*segments)).select(customer, "segment_name", *METRICS)
+    return star["dim_customer"].join(targets, customer).select(*contact, "segment_name", *METRICS)
