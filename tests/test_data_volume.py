@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tests.samples import write_landed
 from tillmart.operators.constraints import REPEATED_KEY, inspect
 from tillmart.operators.joins import narrowed_to, without_keys
+from tillmart.plans.gold import facts
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.gold.star import without_canceled
 from tillmart.plans.quality.checks import key_checks
@@ -148,3 +149,11 @@ def test_leaving_out_canceled_orders_does_not_shuffle_the_other_lines(star, shuf
     count, shuffled = shuffled_by(without_canceled(star.replacing(fact_orders=orders))["fact_order_items"].count)
     assert count == ROWS - 50
     assert shuffled < ROWS
+
+
+def test_a_batch_of_lines_shuffles_only_its_own_orders_and_products(typed, star, shuffled_by):
+    batch = materialize(typed["order_items"].limit(100))
+    expected, whole = shuffled_by(lambda: rows_of(facts.fact_order_items(batch, star)))
+    found, shuffled = shuffled_by(lambda: rows_of(facts.fact_of_line_batch(batch, star)))
+    assert found == expected and len(found) == 100
+    assert shuffled < whole / 4

@@ -69,6 +69,11 @@ def fact_order_items(lines: DataFrame, star: Tables, source: DataFrame | None =
     return resolved.select(STAR["fact_order_items"].columns)
 
 
+def fact_of_line_batch(lines: DataFrame, star: Tables) -> DataFrame:
+    """:func:`fact_order_items` of a written batch, which shuffles only the orders and products that it needs."""
+    return fact_order_items(lines, star_for_batch(star, lines), source=lines)
+
+
 def fact_payments(payments: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
     """Typed payments with the key of the customer who placed their order."""
     return with_customer_of_order(payments, star["fact_orders"], source).select(STAR["fact_payments"].columns)

@@ -70,7 +70,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, release_shuffles: bool = False, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a written table.
 
     This cuts the lineage and fixes values that depend on partitioning. Unlike a checkpoint, Parquet also
@@ -79,5 +79,5 @@ def materialize(rows: DataFrame, release_shuffles: bool = False) -> DataFrame:
     """
     path = scratch_path(rows.sparkSession, "rows")
     with overriding(rows.sparkSession, _RELEASE_SHUFFLES) if release_shuffles else nullcontext():
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
