@@ -14,6 +14,7 @@ from tillmart.operators.joins import narrowed_to, without_keys
 from tillmart.plans.gold import facts
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.gold.star import without_canceled
+from tillmart.plans.incremental.payments import merge_payments
 from tillmart.plans.quality.checks import key_checks
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, dashboard_reports
 from tillmart.plans.segmentation.snapshot import refresh_snapshot
@@ -157,3 +158,14 @@ def test_a_batch_of_lines_shuffles_only_its_own_orders_and_products(typed, star,
     found, shuffled = shuffled_by(lambda: rows_of(facts.fact_of_line_batch(batch, star)))
     assert found == expected and len(found) == 100
     assert shuffled < whole / 4
+
+
+def test_delivered_payments_do_not_shuffle_those_of_other_orders(spark, typed, layer, shuffled_by, configure):
+    configure({"spark.sql.shuffle.partitions": 2})
+    stored = layer.refresh("order_payments", typed["order_payments"]).count()
+    payment = "md5('0')", "'1'", "'wallet'", "'1'", "'25'", "'new.csv'", "timestamp_ntz '2018-02-01'"
+    names = [*EXTRACTS["order_payments"].raw_columns, "file_name", "arrived_at"]
+    delivered = made_up(spark, *[f"{value} AS {name}" for value, name in zip(payment, names)], rows=1)
+    _, shuffled = shuffled_by(lambda: merge_payments(delivered, layer))
+    assert rows_of(layer.read("order_payments").groupBy("payment_value").count()) == [(10, stored - 1), (25, 1)]
+    assert shuffled < stored * ID_BYTES / 2

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmart.frames import Tables
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, narrowed_to
 from tillmart.plans.incremental.customers import update_dimension
 from tillmart.plans.incremental.payments import merge_payments
 from tillmart.plans.incremental.star import StarUpdate, apply_changes
@@ -44,6 +44,7 @@ def apply_deliveries(delivered: Tables, silver: Layer, gold: Layer, orders: Data
 
 def _orders_awaiting(customers: DataFrame, silver: Layer, gold: Layer) -> DataFrame:
     """The typed orders that name one of ``customers`` but came first, and so have no customer in the star."""
-    orders = silver.read("orders")
-    ownerless = orders.join(gold.read("fact_orders").where(F.isnull("customer_key")), "order_id", "left_semi")
-    return lookup(ownerless, customers.select("customer_id"), "customer_id", "inner", source=orders)
+    typed = silver.tables()
+    waiting = materialize(gold.read("fact_orders").where(F.isnull("customer_key")).select("order_id"))
+    ownerless = narrowed_to(typed["orders"], waiting, "order_id").join(waiting, "order_id", "left_semi")
+    return lookup(ownerless, customers.select("customer_id"), "customer_id", "inner", source=typed.source("orders"))

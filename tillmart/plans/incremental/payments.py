@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmart.operators.aggregates import stack
-from tillmart.operators.joins import lookup
+from tillmart.operators.joins import lookup, narrowed_to
 from tillmart.plans.incremental.typed import FILE
 from tillmart.plans.silver.tables import convert, has_usable_key
 from tillmart.schemas import EXTRACTS, PAYMENT_LEDGER
@@ -38,7 +38,8 @@ def merge_payments(delivered: DataFrame, silver: Layer) -> DataFrame:
 
     def of_orders(table: str) -> DataFrame:
         stored = silver.tables()
-        return _keyed(lookup(stored[table], orders, "order_id", "inner", stored.source(table)))
+        candidates = narrowed_to(stored[table], offered, "order_id")
+        return _keyed(lookup(candidates, orders, "order_id", "inner", stored.source(table)))
 
     stored = materialize(of_orders(_PAYMENTS.name))
     has_ledger = silver.version(PAYMENT_LEDGER).load

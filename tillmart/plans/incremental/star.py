@@ -38,7 +38,8 @@ class OrderChanges:
     def of(cls, orders: DataFrame, star: Tables) -> OrderChanges:
         """The changes that a written table of typed orders makes to the star's order fact."""
         new = materialize(with_month(fact_orders(orders, star_for_batch(star, orders), source=orders)))
-        return cls(materialize(with_month(star["fact_orders"]).join(new, "order_id", "left_semi")), new)
+        stored = narrowed_to(star["fact_orders"], new, "order_id")
+        return cls(materialize(with_month(stored).join(new, "order_id", "left_semi")), new)
 
     def touched(self, column: str) -> DataFrame:
         """The distinct values that a column has or had in the changed orders."""
@@ -133,7 +134,7 @@ def apply_changes(orders: DataFrame, gold: Layer, payments: DataFrame | None = N
 def _stage_children(fact: str, changes: OrderChanges, gold: Layer, replacements: DataFrame | None = None) -> Version:
     """Hand the lines or payments of reassigned orders to their new customer, unless ``replacements`` has them."""
     star = gold.tables()
-    unowned = star[fact].drop("customer_key", "customer_id")
+    unowned = narrowed_to(star[fact], changes.reassigned, "order_id").drop("customer_key", "customer_id")
     rows = lookup(unowned, changes.reassigned, "order_id", "inner", star.source(fact))
     if replacements is not None:
         replaced = replacements.select("order_id").distinct()
