@@ -21,6 +21,7 @@ from tillmart.plans.segmentation.snapshot import refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
 from tillmart.plans.warehouse.run import Load, Warehouse
 from tillmart.schemas import EXTRACTS, SNAPSHOT
+from tillmart.sources.buckets import KeyIndex
 from tillmart.sources.layer import Layer
 from tillmart.sources.scratch import materialize
 
@@ -169,3 +170,12 @@ def test_delivered_payments_do_not_shuffle_those_of_other_orders(spark, typed, l
     _, shuffled = shuffled_by(lambda: merge_payments(delivered, layer))
     assert rows_of(layer.read("order_payments").groupBy("payment_value").count()) == [(10, stored - 1), (25, 1)]
     assert shuffled < stored * ID_BYTES / 2
+
+
+def test_batches_with_keys_in_every_bucket_do_not_copy_the_table(spark, like_a_cluster, written_plans):
+    table, batch = (made_up(spark, "md5(string(id)) AS key", rows=rows) for rows in (ROWS, 500))
+    index = KeyIndex(table, "key")
+    written_plans.clear()
+    for _ in range(3):
+        assert index.rows_for(batch).join(batch, "key").count() == 500
+    assert not written_plans

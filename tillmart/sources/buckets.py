@@ -17,10 +17,13 @@ def in_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets))).hint("rebalance", BUCKET)
 
 
+def _wanted_buckets(batch: DataFrame, key: str, buckets: int) -> list[int]:
+    return batch.agg(F.collect_set(F.pmod(F.xxhash64(key), F.lit(buckets)))).first()[0]
+
+
 def buckets_of(bucketed: DataFrame, batch: DataFrame, key: str, buckets: int) -> DataFrame:
     """The rows in the buckets where a written batch has keys. The other folders are not opened."""
-    wanted = batch.agg(F.collect_set(F.pmod(F.xxhash64(key), F.lit(buckets)))).first()[0]
-    return bucketed.where(F.col(BUCKET).isin(wanted)).drop(BUCKET)
+    return bucketed.where(F.col(BUCKET).isin(_wanted_buckets(batch, key, buckets))).drop(BUCKET)
 
 
 class KeyIndex:
@@ -28,6 +31,7 @@ class KeyIndex:
 
     The first batch scans the table. Only if a second one comes is the table copied into buckets, so a job that
     runs once does not pay for a copy. The copy lies in the checkpoint folder until the application ends.
+    A batch with keys in every bucket would skip nothing, so it scans the table too.
     """
 
     def __init__(self, table: DataFrame, key: str):
@@ -40,9 +44,12 @@ class KeyIndex:
         if fits_one_task(self._table) or not self._was_scanned:
             self._was_scanned = True
             return narrowed_to(self._table, batch, self._key)
+        wanted = _wanted_buckets(batch, self._key, self._buckets)
+        if len(wanted) == self._buckets:
+            return narrowed_to(self._table, batch, self._key)
         if self._copy is None:
             spark, rows = self._table.sparkSession, in_buckets(self._table, self._key, self._buckets)
             path = lasting_path(spark, "index")
             rows.write.parquet(path, partitionBy=BUCKET)
             self._copy = spark.read.schema(rows.schema).parquet(path)
-        return narrowed_to(buckets_of(self._copy, batch, self._key, self._buckets), batch, self._key)
+        return narrowed_to(self._copy.where(F.col(BUCKET).isin(wanted)).drop(BUCKET), batch, self._key)

@@ -15,7 +15,7 @@ from tillmart.plans.silver.tables import clean_table
 from tillmart.schemas import EXTRACTS
 from tillmart.sources.buckets import KeyIndex
 from tillmart.sources.layer import Layer, Version
-from tillmart.sources.scratch import materialize
+from tillmart.sources.scratch import COMPRESSION, materialize
 from tillmart.streaming.sink import LayerSink
 
 CURRENT_ORDERS = "current_orders"
@@ -52,7 +52,7 @@ def append_order_lines(raw_lines: DataFrame, gold: LayerSink) -> StreamingQuery:
         return indexes[table][1]
 
     def stage(batch: DataFrame) -> list[Version]:
-        lines = materialize(batch)
+        lines = materialize(batch, compression=COMPRESSION)
         if silver.layer.version("order_items").load:
             silver.publish(silver.layer.stage_append("order_items", lines))
         star = Tables(LOOKUP_IDS, lambda table: index_of(table).rows_for(lines))
