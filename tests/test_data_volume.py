@@ -7,17 +7,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_stated, rows_of
 from tests.samples import write_landed
 from tillmart.operators.constraints import REPEATED_KEY, inspect
-from tillmart.operators.joins import narrowed_to, without_keys
+from tillmart.operators.joins import exchange_ids_for_keys, narrowed_to, without_keys
 from tillmart.plans.gold import facts
 from tillmart.plans.gold.load import store_star
 from tillmart.plans.gold.star import without_canceled
 from tillmart.plans.incremental.payments import merge_payments
 from tillmart.plans.quality.checks import key_checks
 from tillmart.plans.reports.dashboard import CONTROL_COLUMNS, dashboard_reports
-from tillmart.plans.segmentation.snapshot import refresh_snapshot
+from tillmart.plans.segmentation.snapshot import keyed_totals, refresh_snapshot
 from tillmart.plans.silver.queries import silver_of
 from tillmart.plans.warehouse.run import Load, Warehouse
 from tillmart.schemas import EXTRACTS, SNAPSHOT
@@ -179,3 +179,32 @@ def test_batches_with_keys_in_every_bucket_do_not_copy_the_table(spark, like_a_c
     for _ in range(3):
         assert index.rows_for(batch).join(batch, "key").count() == 500
     assert not written_plans
+
+
+def test_facts_of_popular_products_are_resolved_without_a_shuffle(spark, configure, shuffled_by):
+    products = made_up(spark, "md5(string(id)) AS product_id", "id + 1 AS product_key", rows=2000)
+    number = "if(id % 5 = 0, nullif(id DIV 5 % 2100, 0), id % 50)"
+    lines = made_up(spark, "md5(string(id)) AS order_id", f"md5(string({number})) AS product_id")
+
+    def resolved():
+        keyed, restore = exchange_ids_for_keys(lines, products, "product_id", "product_key", source=lines)
+        return rows_of(restore(keyed).select("order_id", "product_id", "product_key"))
+
+    expected, whole = shuffled_by(resolved)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "32k"})
+    found, shuffled = shuffled_by(resolved)
+    assert found == expected and len(found) == ROWS
+    assert shuffled < whole / 2
+
+
+@pytest.mark.parametrize("threshold", ["200", "2k", "20k"])
+def test_the_line_fact_is_exact_however_much_of_a_dimension_is_broadcast(spark, medium_dir, configure, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    stored = store_star(silver_of(spark, medium_dir), Layer.temporary(spark, "gold"))
+    assert_matches_stated(stored["fact_order_items"], "fact_order_items", medium_dir)
+
+
+def test_lines_and_totals_do_not_carry_customer_ids_through_their_shuffles(typed, star, like_a_cluster, capsys):
+    for rows in (facts.fact_order_items(typed["order_items"], star), keyed_totals(star)):
+        rows.explain("formatted")
+        assert len(re.findall(r"Exchange\nInput .*customer_id", capsys.readouterr().out)) == 1

@@ -1,12 +1,12 @@
 """Joins for tables in which one key may hold a large share of the rows.
 
-No side is broadcast by hint: Spark broadcasts a table when it finds it small, and shuffles otherwise.
+No whole side is broadcast by hint: Spark broadcasts a table when it finds it small, and shuffles otherwise.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from math import ceil, log2
 from threading import Lock
@@ -15,8 +15,10 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmart.operators.aggregates import stack
 from tillmart.operators.sieve import possibly_in, surely_not_in
-from tillmart.sources.sizes import estimated_bytes, fits_one_task, shuffle_partitions
+from tillmart.sources.scratch import materialize
+from tillmart.sources.sizes import broadcast_bytes, estimated_bytes, fits_one_task, shuffle_partitions
 
 _SAMPLE_BYTES_PER_PARTITION = 16 * 2**10
 _MIN_SAMPLE_FRACTION = 0.001
@@ -24,6 +26,11 @@ _MIN_SIGHTINGS = 10
 _PIECES_PER_FULL_PARTITION = 4
 _SALT = "_salt"
 
+# To find a dimension's popular rows, a sample is taken of so many broadcasts' size, up to this share of the facts.
+_POPULARITY_SAMPLE_BROADCASTS = 5
+_MAX_POPULARITY_FRACTION = 0.15
+_ID_AND_KEY_BYTES = 40
+
 
 @dataclass
 class _Findings:
@@ -118,6 +125,44 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str, source: DataFrame |
     return cleared.unionByName(surely_not_in(rows, keys, key))
 
 
+def _popular_rows(keys: DataFrame, source: DataFrame, business_id: str) -> DataFrame:
+    """Of a dimension's ids and keys, those that a sample of ``source`` names most often, as many as fit a broadcast.
+
+    They are written, so that every step of a plan, and every retry, sees the same ones.
+    """
+    room = broadcast_bytes(keys)
+    fraction = min(room * _POPULARITY_SAMPLE_BROADCASTS / estimated_bytes(source), _MAX_POPULARITY_FRACTION)
+    seen = source.select(business_id).sample(fraction, seed=1).groupBy(business_id).count().where(F.col("count") > 1)
+    popular = seen.orderBy(F.desc("count"), business_id).limit(room // _ID_AND_KEY_BYTES)
+    return materialize(keys.join(F.broadcast(popular), business_id, "left_semi"))
+
+
+def exchange_ids_for_keys(
+    facts: DataFrame, dimension: DataFrame, business_id: str, surrogate_key: str, source: DataFrame | None = None
+) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """:func:`resolve_key` in two halves, for many facts that have further shuffles ahead of them.
+
+    Returns the facts with their key, and a function that gives them their ids back after those shuffles. Both use a
+    broadcast: of the dimension if it is small, or else of its most popular rows. Only the facts that refer to the
+    other rows are shuffled to the dimension, and keep their ids throughout.
+    """
+    if source is None or broadcast_bytes(facts) <= 0 or fits_one_task(source):
+        return resolve_key(facts, dimension, business_id, surrogate_key, source), lambda rows: rows
+
+    at_hand, parts = dimension.select(business_id, surrogate_key), []
+    if not fits_one_task(at_hand):
+        at_hand = F.broadcast(_popular_rows(at_hand, source, business_id))
+        facts, rare = (facts.join(at_hand, business_id, how) for how in ("left_semi", "left_anti"))
+        parts.append(resolve_key(rare, dimension, business_id, surrogate_key, source))
+    parts.append(facts.join(at_hand, business_id, "left").withColumn(business_id, F.lit(None)))
+
+    def restore(rows: DataFrame) -> DataFrame:
+        named = rows.join(at_hand.withColumnRenamed(business_id, "_id"), surrogate_key, "left")
+        return named.withColumn(business_id, F.coalesce(business_id, "_id")).drop("_id")
+
+    return stack(parts), restore
+
+
 def resolve_key(
     facts: DataFrame, dimension: DataFrame, business_id: str, surrogate_key: str, source: DataFrame | None = None
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from tillmart.frames import Tables
 from tillmart.functions import orders as terms
 from tillmart.functions.dates import date_key
 from tillmart.operators.aggregates import named
-from tillmart.operators.joins import lookup, narrowed_to, resolve_key
+from tillmart.operators.joins import exchange_ids_for_keys, lookup, narrowed_to, resolve_key
 from tillmart.schemas import STAR
 
 ORDER_DATE_KEYS = {
@@ -57,16 +57,20 @@ def star_for_batch(star: Tables, batch: DataFrame) -> Tables:
 
 def fact_orders(orders: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
     """Typed orders with their customer's key, their date keys, status flags and elapsed times."""
-    resolved = _resolve(describe_orders(orders), star, "customer", source)
+    resolved = resolve_key(describe_orders(orders), star["dim_customer"], "customer_id", "customer_key", source)
     return resolved.select(STAR["fact_orders"].columns)
 
 
 def fact_order_items(lines: DataFrame, star: Tables, source: DataFrame | None = None) -> DataFrame:
-    """Typed lines with the keys of their customer, product and seller, and their total."""
-    resolved = with_customer_of_order(describe_lines(lines), star["fact_orders"], source)
-    for entity in ("product", "seller"):
-        resolved = _resolve(resolved, star, entity, source)
-    return resolved.select(STAR["fact_order_items"].columns)
+    """Typed lines with the keys of their customer, product and seller, and their total.
+
+    Lines pass the shuffles with as few ids as possible. So the customer comes last, as that lookup alone adds one.
+    """
+    keyed = describe_lines(lines).drop("line_total")
+    keyed, with_seller_id = exchange_ids_for_keys(keyed, star["dim_seller"], "seller_id", "seller_key", source)
+    keyed, with_product_id = exchange_ids_for_keys(keyed, star["dim_product"], "product_id", "product_key", source)
+    resolved = with_seller_id(with_product_id(with_customer_of_order(keyed, star["fact_orders"], source)))
+    return resolved.withColumn("line_total", terms.line_total()).select(STAR["fact_order_items"].columns)
 
 
 def fact_of_line_batch(lines: DataFrame, star: Tables) -> DataFrame:
@@ -83,7 +87,3 @@ def with_customer_of_order(rows: DataFrame, order_fact: DataFrame, source: DataF
     """Take the customer from the order fact, where it is already resolved, which saves the rows a shuffle."""
     buyers = order_fact.where(F.isnotnull("customer_key")).select("order_id", "customer_key", "customer_id")
     return lookup(rows, buyers, "order_id", source=source)
-
-
-def _resolve(rows: DataFrame, star: Tables, entity: str, source: DataFrame | None = None) -> DataFrame:
-    return resolve_key(rows, star[f"dim_{entity}"], f"{entity}_id", f"{entity}_key", source)

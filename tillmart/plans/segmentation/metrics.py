@@ -27,10 +27,10 @@ def paid_per_order(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
 
 
-def purchases(star: Tables) -> DataFrame:
+def purchases(star: Tables, account: str = "customer_id") -> DataFrame:
     """The orders that are not canceled, with their ``purchase_date`` and what was ``paid``, where on record."""
     orders = star["fact_orders"].where(~F.col("is_canceled"))
-    dated = orders.select("order_id", "customer_id", date_of_key(F.col("purchase_date_key")).alias("purchase_date"))
+    dated = orders.select("order_id", account, date_of_key(F.col("purchase_date_key")).alias("purchase_date"))
     return dated.join(paid_per_order(star["fact_payments"]), "order_id", "left")
 
 
@@ -52,9 +52,9 @@ def _pooled_totals() -> list[Column]:
     ]
 
 
-def account_totals(bought: DataFrame) -> DataFrame:
-    """Last purchase, order count and payments per ``customer_id`` with valid orders, known or not."""
-    return bought.groupBy("customer_id").agg(*named(purchase_totals())).where(F.col("frequency_orders") > 0)
+def account_totals(bought: DataFrame, account: str = "customer_id") -> DataFrame:
+    """Last purchase, order count and payments per ``account`` with valid orders, known or not."""
+    return bought.groupBy(account).agg(*named(purchase_totals())).where(F.col("frequency_orders") > 0)
 
 
 def customer_totals(star: Tables) -> DataFrame:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillmart.frames import Tables
 from tillmart.functions.arithmetic import or_zero
 from tillmart.operators.constraints import inspect
+from tillmart.plans.gold.star import link_column
 from tillmart.plans.segmentation.metrics import account_totals, current_metrics, purchases
 from tillmart.plans.segmentation.scoring import add_scores, add_segments
 from tillmart.schemas import SNAPSHOT
 from tillmart.sources.layer import Layer, Version
-from tillmart.sources.scratch import materialize
+from tillmart.sources.scratch import COMPRESSION, materialize
 
 log = logging.getLogger(__name__)
 
@@ -22,7 +23,8 @@ log = logging.getLogger(__name__)
 def keyed_totals(star: Tables) -> DataFrame:
     """Totals per account with its ``customer_key``, which is null for accounts that are not known."""
     keys = star["dim_customer"].select("customer_id", "customer_key")
-    return account_totals(purchases(star)).join(keys, "customer_id", "left")
+    account = link_column("customer", star["fact_orders"])
+    return account_totals(purchases(star, account), account).join(keys, account, "left")
 
 
 def stage_snapshot(totals: DataFrame, star: Tables, gold: Layer, best_score: int) -> tuple[Version, dict]:
@@ -31,7 +33,7 @@ def stage_snapshot(totals: DataFrame, star: Tables, gold: Layer, best_score: int
     Orders without a known customer belong to nobody who could be addressed. They are left out and counted.
     """
     gold.create({SNAPSHOT.name: SNAPSHOT.schema})
-    metrics = materialize(current_metrics(totals, star))
+    metrics = materialize(current_metrics(totals, star), compression=COMPRESSION)
     is_known = F.isnotnull("customer_key")
     left_out = metrics.where(~is_known).agg(or_zero(F.sum("frequency_orders"))).first()[0]
     if left_out:

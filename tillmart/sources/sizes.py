@@ -10,9 +10,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The size up to which the session broadcasts a table; it is negative if the session never does."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_one_task(rows: DataFrame) -> bool:
     """Whether the rows lie within ``spark.sql.autoBroadcastJoinThreshold``, the session's own idea of small."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
